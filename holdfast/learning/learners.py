@@ -5,19 +5,14 @@ from dataclasses import asdict, dataclass
 from typing import ClassVar, NamedTuple
 
 from pyspark.ml import Model, Transformer
-from pyspark.ml.classification import (
-    GBTClassifier,
-    LogisticRegression,
-    MultilayerPerceptronClassifier,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
 from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.draws import uniform
 from holdfast.functions.sql import literal
-from holdfast.learning.stages import MeanVote
+from holdfast.learning.stages import BoostingClassifier, ForestClassifier, MeanVote
 from holdfast.operators.quantiles import Histograms
 from holdfast.operators.reshape import melt
 from holdfast.operators.splits import SEED
@@ -88,15 +83,18 @@ class RandomForest(Learner):
     n_trees: int = 300
     max_depth: int = 8
     min_leaf_rows: int = 4
+    min_leaf_share: float = 0.0
     balanced: bool = True
 
     def train(self, examples: Examples) -> list[Transformer]:
-        forest = RandomForestClassifier(
+        forest = ForestClassifier(
             **_COLUMNS,
             weightCol="weight",
             numTrees=self.n_trees,
             maxDepth=self.max_depth,
             minInstancesPerNode=self.min_leaf_rows,
+            minWeightFractionPerNode=self.min_leaf_share,
+            cacheNodeIds=True,
             seed=self.seed,
         )
         return _voting([forest.fit(examples.weighted(examples.balancing_weight if self.balanced else 1))])
@@ -120,13 +118,14 @@ class BalancedForest(Learner):
         cuts = drawn.values_at({draw: [last] for draw in lots})
 
         def grow(draw: str) -> Model:
-            forest = RandomForestClassifier(
+            forest = ForestClassifier(
                 **_COLUMNS,
                 numTrees=len(range(int(draw), self.n_trees, len(lots))),
                 maxDepth=self.max_depth,
                 minInstancesPerNode=self.min_leaf_rows,
                 featureSubsetStrategy="sqrt",
                 bootstrap=False,
+            cacheNodeIds=True,
                 seed=self.seed + int(draw),
             )
             return forest.fit(examples.rows.where(f"label <> {larger} OR {lots[draw]} <= {literal(cuts[draw][last])}"))
@@ -149,7 +148,7 @@ class BoostedTrees(Learner):
     churn_weight: float | None = None
 
     def train(self, examples: Examples) -> list[Transformer]:
-        boosting = GBTClassifier(
+        boosting = BoostingClassifier(
             **_COLUMNS,
             weightCol="weight",
             maxIter=self.n_trees,

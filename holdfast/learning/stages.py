@@ -1,8 +1,14 @@
-"""The Spark ML stages that stand before and after a classifier."""
+"""The Spark ML stages that models are assembled from."""
 
 from collections.abc import Sequence
 
 from pyspark.ml import Transformer
+from pyspark.ml.classification import (
+    GBTClassificationModel,
+    GBTClassifier,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
@@ -39,3 +45,27 @@ class MeanVote(Transformer, DefaultParamsReadable, DefaultParamsWritable):
         votes = self.getOrDefault(self.votes)
         mean = sum(vector_to_array(vote)[1] for vote in votes) / len(votes)
         return classified.withColumn("churn_probability", mean).drop("inputs", *votes)
+
+
+# While it lists a new model's parameters, PySpark evaluates the cached property ``trees``, which costs 75 calls into
+# the JVM per tree and holds up all concurrent fits. It skips plain properties, so these models make ``trees`` one.
+class _ForestModel(RandomForestClassificationModel):
+    trees = property(lambda self: super().trees)
+
+
+class _BoostingModel(GBTClassificationModel):
+    trees = property(lambda self: super().trees)
+
+
+class ForestClassifier(RandomForestClassifier):
+    """Spark's random forest, whose trees stay in the JVM until they are asked for."""
+
+    def _create_model(self, java_model) -> RandomForestClassificationModel:
+        return _ForestModel(java_model)
+
+
+class BoostingClassifier(GBTClassifier):
+    """Spark's gradient boosting, whose trees stay in the JVM until they are asked for."""
+
+    def _create_model(self, java_model) -> GBTClassificationModel:
+        return _BoostingModel(java_model)
