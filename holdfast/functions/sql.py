@@ -10,8 +10,12 @@ from collections.abc import Iterable
 _NEEDS_NO_ESCAPE = re.compile(r"[\w .,:()/-]*", re.ASCII)
 
 
-def literal(value: str | float) -> str:
-    """A SQL literal for a number or for any text, whatever quotes or control characters it holds."""
+def literal(value: str | float | list | None) -> str:
+    """A SQL literal for a number, a list or any text, whatever quotes or control characters it holds."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, list):
+        return array_of(map(literal, value))
     if isinstance(value, str):
         return f"'{value}'" if _NEEDS_NO_ESCAPE.fullmatch(value) else f"CAST(X'{value.encode().hex()}' AS STRING)"
     return f"{float(value)!r}D" if isinstance(value, float) else str(value)

@@ -1,16 +1,6 @@
 """Tail probabilities that Spark SQL lacks. They are applied to test statistics, never to customer rows."""
 
 import math
-import sys
-from collections.abc import Callable
-
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-# The functions travel with their tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def chi_square_tail(statistic: float, freedom: int) -> float:
@@ -46,18 +36,6 @@ def inversions_tail(inversions: int, size: int) -> float:
     return min(1.0, 2 * sum(chances))
 
 
-def p_value(tail: Callable[[float, int], float], statistic: Column | str, size: Column | str) -> Column:
-    """One of the tails above as a column: null where an argument is, and 0 below 1e-9."""
-
-    @F.arrow_udf("double")
-    def evaluate(statistics: pa.Array, sizes: pa.Array) -> pa.Array:
-        pairs = zip(statistics.to_pylist(), sizes.to_pylist())
-        chances = (None if None in pair else tail(*pair) for pair in pairs)
-        return pa.array([0.0 if chance and chance < 1e-9 else chance for chance in chances], pa.float64())
-
-    return evaluate(statistic, size)
-
-
 def _incomplete_beta(a: float, b: float, x: float, terms: int = 400) -> float:
     """The regularised incomplete beta function by its continued fraction (DLMF 8.17.22), from the last term up."""
     fraction = 1.0

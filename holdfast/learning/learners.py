@@ -172,7 +172,9 @@ class NeuralNet(Learner):
 
     def train(self, examples: Examples) -> list[Transformer]:
         is_set_aside = f"{uniform('early_stopping', self.seed)} < 0.1"
-        network = MultilayerPerceptronClassifier(**_COLUMNS, layers=[examples.width, *self.hidden_layers, 2], seed=self.seed)
+        network = MultilayerPerceptronClassifier(
+            **_COLUMNS, layers=[examples.width, *self.hidden_layers, 2], seed=self.seed
+        )
         log_loss = "coalesce(avg(-ln(greatest(1 - abs(label - churn_probability), 1e-15))), 0)"
         best, best_loss = [], math.inf
         for done in range(0, self.max_passes, self.passes_per_stint):
@@ -202,5 +204,7 @@ class Logistic(Learner):
 
 def _voting(models: list[Model]) -> list[Transformer]:
     votes = [f"vote_{number}" for number in range(len(models))]
-    voters = (model.setProbabilityCol(vote).setRawPredictionCol("").setPredictionCol("") for model, vote in zip(models, votes))
+    voters = (
+        model.setProbabilityCol(vote).setRawPredictionCol("").setPredictionCol("") for model, vote in zip(models, votes)
+    )
     return [*voters, MeanVote(votes)]

@@ -52,7 +52,9 @@ class TrainingSet:
         cores = encoded.sparkSession.sparkContext.defaultParallelism
         partitions = max(min(math.ceil(total / _FEWEST_ROWS_PER_PARTITION), cores), total // _MOST_ROWS_PER_PARTITION)
         label = F.col("churned").cast("double").alias("label", metadata=_TWO_CLASSES)
-        rows = dealt.select("customer_id", "churned", "fold_no", "features", label).repartition(partitions, "customer_id")
+        rows = dealt.select(
+            "customer_id", "churned", "fold_no", "features", label
+        ).repartition(partitions, "customer_id")
         return cls(materialize(rows.sortWithinPartitions("customer_id")), tuple(names), tuple(names), folds, sizes)
 
     @property
@@ -102,12 +104,6 @@ class Split:
         )
         return cls(marked, encoder, training, test)
 
-    @property
-    def everyone(self) -> DataFrame:
-        """Both sides encoded, told apart by ``data_split``."""
-        sides = {"train": self.training.rows, "test": self.test}
-        return union_all([rows.selectExpr("customer_id", "churned", f"'{side}' AS data_split", "features") for side, rows in sides.items()])
-
     def with_encoder(self, model: PipelineModel) -> PipelineModel:
         """A model that scores raw customer rows."""
         return PipelineModel([self.encoder, *model.stages])
@@ -115,7 +111,9 @@ class Split:
 
 def scores_of(model: PipelineModel, encoded: DataFrame, *keep: str) -> DataFrame:
     """The model's probabilities as ``score``, checkpointed so that later plans need not carry the model."""
-    return materialize(model.transform(encoded).selectExpr(*keep, "customer_id", "churned", "churn_probability AS score"))
+    return materialize(
+        model.transform(encoded).selectExpr(*keep, "customer_id", "churned", "churn_probability AS score")
+    )
 
 
 def out_of_fold(candidates: Sequence[tuple[TrainingSet, Learner]]) -> list[DataFrame]:
@@ -127,7 +125,9 @@ def out_of_fold(candidates: Sequence[tuple[TrainingSet, Learner]]) -> list[DataF
         return scores_of(data.fit(learner, fold), data.rows.where(f"fold_no = {fold}"), "fold_no")
 
     parts = in_parallel(candidates[0][0].spark, score_fold, jobs)
-    return [union_all([part for job, part in zip(jobs, parts) if job[0] == number]) for number in range(len(candidates))]
+    return [
+        union_all([part for job, part in zip(jobs, parts) if job[0] == number]) for number in range(len(candidates))
+    ]
 
 
 def mean_auc(scores: Sequence[DataFrame]) -> list[float]:

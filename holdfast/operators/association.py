@@ -4,16 +4,14 @@ from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from holdfast.functions.sql import flushed
-from holdfast.functions.tails import chi_square_tail, inversions_tail, p_value, squared_t_tail
+from holdfast.functions.tails import chi_square_tail, inversions_tail, squared_t_tail
 from holdfast.operators.information import mirrored, pair_counts
 from holdfast.operators.reshape import named, with_group_totals
+from holdfast.operators.significance import SIGNIFICANCE, with_p_values
 from holdfast.runtime import local_frame, materialize
 
-SIGNIFICANCE = 0.05
-
 
 def cramers_v(levels: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Chi-square and Bergsma's bias-corrected V for all ordered pairs of columns, over the rows that have both.
@@ -22,7 +20,9 @@ def cramers_v(levels: DataFrame, columns: Sequence[str]) -> DataFrame:
     are whatever the occupied cells leave of n.
     """
     pair = ["feature_a", "feature_b"]
-    cells = materialize(pair_counts(levels, columns, diagonal=True).where("level_a IS NOT NULL AND level_b IS NOT NULL"))
+    cells = materialize(
+        pair_counts(levels, columns, diagonal=True).where("level_a IS NOT NULL AND level_b IS NOT NULL")
+    )
     margins = with_group_totals(cells, pair, n="sum(customers)")
     for side in "ab":
         keys = [*pair, f"level_{side}"]
@@ -57,13 +57,17 @@ def cramers_v(levels: DataFrame, columns: Sequence[str]) -> DataFrame:
 def variance_ratios(values: DataFrame, key: str) -> DataFrame:
     """The one-way analysis of variance between churned and retained customers, for each ``key`` of long-form values."""
     classes = values.groupBy(key, "churned").agg(
-        *named(size="DOUBLE(count(*))", mean="avg(value)", squares="IF(min(value) < max(value), count(*) * var_pop(value), 0)")
+        *named(
+            size="DOUBLE(count(*))",
+            mean="avg(value)",
+            squares="IF(min(value) < max(value), count(*) * var_pop(value), 0)",
+        )
     )
     between = "min(size) * max(size) / sum(size) * pow(max(mean) - min(mean), 2)"
     statistic = f"IF(count(*) = 2, try_divide({between} * (sum(size) - 2), sum(squares)), NULL)"
     tests = classes.groupBy(key).agg(*named(f_statistic=flushed(statistic, 1e-9), freedom="BIGINT(sum(size)) - 2"))
-    return tests.select(key, "f_statistic", p_value(squared_t_tail, "f_statistic", "freedom").alias("p_value")).selectExpr(
-        "*", f"(p_value < {SIGNIFICANCE}) IS TRUE AS significant"
+    return with_p_values(tests, p_value=(squared_t_tail, "f_statistic", "freedom")).selectExpr(
+        "* EXCEPT (freedom)", f"(p_value < {SIGNIFICANCE}) IS TRUE AS significant"
     )
 
 
@@ -107,11 +111,21 @@ def rank_correlation(ranks: DataFrame, first: str, second: str) -> DataFrame:
         "IF(defined, 2 * surplus / sqrt((pairs - pairs_x) * (pairs - pairs_y)), NULL) AS kendall_tau",
         "IF(defined AND pairs_x + pairs_y = 0, INT((pairs / 2 - surplus) / 2), NULL) AS inversions",
         f"IF(defined, surplus * surplus / {variance}, NULL) AS z_squared",
+        "n - 2 AS t_freedom",
+        "1 AS z_freedom",
+    )
+    tested = with_p_values(
+        statistics,
+        spearman_p=(squared_t_tail, "t_squared", "t_freedom"),
+        exact_p=(inversions_tail, "inversions", "n"),
+        normal_p=(chi_square_tail, "z_squared", "z_freedom"),
     )
-    return statistics.select(
-        *named(n_features="n", mean_abs_rank_difference="try_divide(distance, n)", spearman_rho="spearman_rho"),
-        p_value(squared_t_tail, "t_squared", F.expr("n - 2")).alias("spearman_p"),
+    return tested.selectExpr(
+        "n AS n_features",
+        "try_divide(distance, n) AS mean_abs_rank_difference",
+        "spearman_rho",
+        "spearman_p",
         "kendall_tau",
-        F.coalesce(p_value(inversions_tail, "inversions", "n"), p_value(chi_square_tail, "z_squared", F.lit(1))).alias("kendall_p"),
-        *named(agreement="CASE WHEN spearman_rho > 0.8 THEN 'high' WHEN spearman_rho > 0.5 THEN 'moderate' ELSE 'low' END"),
+        "coalesce(exact_p, normal_p) AS kendall_p",
+        "CASE WHEN spearman_rho > 0.8 THEN 'high' WHEN spearman_rho > 0.5 THEN 'moderate' ELSE 'low' END AS agreement",
     )

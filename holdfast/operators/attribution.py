@@ -18,7 +18,10 @@ MAGNITUDES = {"very_high": 0.5, "high": 0.2, "medium": 0.1}
 
 @dataclass(frozen=True)
 class Explained:
-    """Rows with an ``attributions`` array, one entry per feature, which adds up to the margin minus ``base_value``."""
+    """Rows with an ``attributions`` array that adds up to the margin minus ``base_value``.
+
+    The array follows ``features``, which are in order of name; that order also breaks ties.
+    """
 
     rows: DataFrame
     features: Sequence[str]
@@ -31,32 +34,34 @@ class Explained:
         return cls(customers.withColumn("attributions", attributions), model.features, base_value(model))
 
     def long_form(self, *keep: str) -> DataFrame:
-        """One row per input row and feature, with ``feature`` and ``attribution``."""
-        return self._by_position(*keep).selectExpr(*keep, f"{self._names}[place] AS feature", "attribution")
+        """One row per input row and feature, with ``feature``, ``attribution`` and ``base_value``."""
+        return self._by_position(*keep).selectExpr(
+            *keep, f"{self._names}[place] AS feature", "attribution", f"{literal(self.base_value)} AS base_value"
+        )
 
     def with_factors(self, count: int = 3) -> DataFrame:
         """Add ``factors``: the row's strongest attributions in order, each with its direction and size in words."""
-        by_name = sorted(self.features)
-        keyed = array_of(
-            (
-                f"struct(-{at_decimals(f'abs(attributions[{place}])', 9)}, {by_name.index(name)}, attributions[{place}])"
-                for place, name in enumerate(self.features)
-            ),
-            "struct<weakness: double, name_order: int, value: double>",
+        width = max(len(self.features), 1)
+        # Strength and position share one integer, because plain numbers sort far faster than structs.
+        keys = f"transform(attributions, (value, place) -> place - {width} * BIGINT({at_decimals('abs(value)', 9)}))"
+        places = f"transform(slice(sort_array({keys}), 1, {count}), key -> INT(pmod(key, {width})))"
+        value = "attributions[place]"
+        sizes = " ".join(f"WHEN abs({value}) > {literal(limit)} THEN '{word}'" for word, limit in MAGNITUDES.items())
+        factors = f"""transform({places}, place -> struct(
+            {self._names}[place] AS feature,
+            {value} AS attribution,
+            IF({value} > 0, 'increases_risk', 'decreases_risk') AS direction,
+            CASE {sizes} ELSE 'low' END AS magnitude))"""
+        return self.rows.selectExpr(
+            "* EXCEPT (attributions)", f"{literal(self.base_value)} AS base_value", f"{factors} AS factors"
         )
-        sizes = " ".join(f"WHEN abs(factor.value) > {literal(limit)} THEN '{word}'" for word, limit in MAGNITUDES.items())
-        described = f"""struct(
-            {array_of(map(literal, by_name), "string")}[factor.name_order] AS feature,
-            factor.value AS attribution,
-            IF(factor.value > 0, 'increases_risk', 'decreases_risk') AS direction,
-            CASE {sizes} ELSE 'low' END AS magnitude)"""
-        factors = f"transform(slice(sort_array({keyed}), 1, {count}), factor -> {described})"
-        return self.rows.selectExpr("* EXCEPT (attributions)", f"{literal(self.base_value)} AS base_value", f"{factors} AS factors")
 
     def importance(self) -> DataFrame:
         """The features ranked by their mean absolute attribution."""
         facts = named(mean_abs_attribution="avg(abs(attribution))", **_SPREAD)
-        ranked = self._by_position().groupBy("place").agg(*facts).selectExpr(f"{self._names}[place] AS feature", "* EXCEPT (place)")
+        ranked = self._by_position().groupBy("place").agg(*facts).selectExpr(
+            f"{self._names}[place] AS feature", "* EXCEPT (place)"
+        )
         order = f"{at_decimals('mean_abs_attribution', 9)} DESC, feature"
         return ranked.selectExpr("*", f"row_number() OVER (ORDER BY {order}) AS importance_rank")
 
@@ -76,7 +81,9 @@ class Explained:
             .groupBy("feature", "value_number", "value_text")
             .agg(*named(customers="count(*)", **_SPREAD, strength="sum(abs(attribution))"))
         )
-        strengths = points.groupBy("feature").agg(*named(weakness=f"-{at_decimals('sum(strength) / sum(customers)', 9)}"))
+        strengths = points.groupBy("feature").agg(
+            *named(weakness=f"-{at_decimals('sum(strength) / sum(customers)', 9)}")
+        )
         strongest = strengths.selectExpr("min(struct(weakness, feature)).feature AS strongest")
         return points.drop("strength").withColumn("is_top_feature", F.col("feature") == strongest.scalar())
 
@@ -89,7 +96,12 @@ class Explained:
         return (
             self.with_factors(len(self.features))
             .selectExpr(*keep, "base_value", f"{shown} AS shown", f"posexplode({shown}) AS (place, step)")
-            .selectExpr(*keep, "place + 1 AS step_no", "step.*", f"base_value + {_total('slice(shown, 1, place + 1)')} AS running_margin")
+            .selectExpr(
+                *keep,
+                "place + 1 AS step_no",
+                "step.*",
+                f"base_value + {_total('slice(shown, 1, place + 1)')} AS running_margin",
+            )
         )
 
     @property
@@ -98,10 +110,16 @@ class Explained:
 
     def _by_position(self, *keep: str) -> DataFrame:
         # The outer form stops Spark from adding an "is not empty" filter, which would attribute every row twice.
-        return self.rows.selectExpr(*keep, "posexplode_outer(attributions) AS (place, attribution)").where("place IS NOT NULL")
+        return self.rows.selectExpr(
+            *keep, "posexplode_outer(attributions) AS (place, attribution)"
+        ).where("place IS NOT NULL")
 
 
-_SPREAD = {"mean_attribution": "avg(attribution)", "min_attribution": "min(attribution)", "max_attribution": "max(attribution)"}
+_SPREAD = {
+    "mean_attribution": "avg(attribution)",
+    "min_attribution": "min(attribution)",
+    "max_attribution": "max(attribution)",
+}
 _DEPENDENCE_CELL = "struct<feature: string, value_number: double, value_text: string, attribution: double>"
 
 
@@ -111,9 +129,15 @@ def _total(steps: str) -> str:
 
 def exemplars(scored: DataFrame) -> DataFrame:
     """The customers with the highest and the lowest margin, named in ``exemplar``. Ties go to the lowest id."""
-    margin = F.expr(at_decimals("margin", 6))
-    highest = scored.orderBy(margin.desc(), "customer_id").limit(1).selectExpr("'highest_risk' AS exemplar", "*")
-    return highest.union(scored.orderBy(margin, "customer_id").limit(1).selectExpr("'lowest_risk' AS exemplar", "*"))
+    margin = at_decimals("margin", 6)
+    extremes = scored.agg(
+        *named(
+            highest=f"min_by(struct(*), struct(-{margin}, customer_id))",
+            lowest=f"min_by(struct(*), struct({margin}, customer_id))",
+        )
+    )
+    both = extremes.selectExpr("stack(2, 'highest_risk', highest, 'lowest_risk', lowest) AS (exemplar, customer)")
+    return both.where("customer IS NOT NULL").select("exemplar", "customer.*")
 
 
 def compare_rankings(information: DataFrame, importance: DataFrame, top: int = 15) -> DataFrame:
@@ -168,4 +192,6 @@ def key_findings(comparison: DataFrame, agreement: DataFrame) -> DataFrame:
                IF(rank_difference > 0, 'it seems to matter together with other features.',
                   'the model gets this signal elsewhere or leaves it unused.')) AS finding""",
     )
-    return overall.union(gaps).selectExpr("row_number() OVER (ORDER BY mi_rank, feature) AS finding_no", "feature", "finding")
+    return overall.union(gaps).selectExpr(
+        "row_number() OVER (ORDER BY mi_rank, feature) AS finding_no", "feature", "finding"
+    )

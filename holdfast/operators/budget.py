@@ -81,7 +81,9 @@ def allocate(candidates: DataFrame, budget_cents: int, max_customers: int) -> Da
     return picks_of(funded).where("pick_no IS NOT NULL").select(*candidates.columns, "pick_no", "spent_cents")
 
 
-def allocate_to_all(candidates: DataFrame, budget_cents: int, max_walk: int = MAX_WALK // SHORTLIST_FACTOR) -> DataFrame:
+def allocate_to_all(
+    candidates: DataFrame, budget_cents: int, max_walk: int = MAX_WALK // SHORTLIST_FACTOR
+) -> DataFrame:
     """Walk all candidates, however many.
 
     Everyone before the first skip is found at once, by a running total. Only later candidates that cost no more than
@@ -90,7 +92,9 @@ def allocate_to_all(candidates: DataFrame, budget_cents: int, max_walk: int = MA
     taken, picks, spent = [], 0, 0
 
     def numbered(rows: DataFrame, pick_no: str, spent_cents: str) -> DataFrame:
-        return rows.selectExpr(*candidates.columns, f"{picks} + {pick_no} AS pick_no", f"{spent} + {spent_cents} AS spent_cents")
+        return rows.selectExpr(
+            *candidates.columns, f"{picks} + {pick_no} AS pick_no", f"{spent} + {spent_cents} AS spent_cents"
+        )
 
     waiting = materialize(candidates)
     while (count := waiting.count()) > max_walk:

@@ -75,7 +75,9 @@ def tenure_curves(customers: DataFrame) -> DataFrame:
 
 def missing_values(customers: DataFrame) -> DataFrame:
     """The customer columns that have nulls, with their number and percentage."""
-    counts = customers.agg(*named(n_rows="count(*)", **{name: f"count(*) - count({name})" for name in CUSTOMER_COLUMNS}))
+    counts = customers.agg(
+        *named(n_rows="count(*)", **{name: f"count(*) - count({name})" for name in CUSTOMER_COLUMNS})
+    )
     missing = melt(counts, list(CUSTOMER_COLUMNS), "bigint", keep=["n_rows"], names=("column_name", "missing_rows"))
     return missing.where("missing_rows > 0").selectExpr(
         "column_name", "missing_rows", "100 * missing_rows / n_rows AS missing_pct"

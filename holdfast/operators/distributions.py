@@ -76,7 +76,9 @@ def kernel_density(values: DataFrame, keys: Sequence[str], points: int = 1000) -
         .selectExpr("*", f"explode(sequence({first}, {last})) AS point_no")
         .selectExpr(*keys, "start", "step", "point_no", f"weight / size * {kernel} AS share")
     )
-    every_point = grids.selectExpr(*keys, "start", "step", f"explode(sequence(0, {points - 1})) AS point_no", "0D AS share")
+    every_point = grids.selectExpr(
+        *keys, "start", "step", f"explode(sequence(0, {points - 1})) AS point_no", "0D AS share"
+    )
     return (
         shares.unionByName(every_point)
         .groupBy(*keys, "point_no")
@@ -115,4 +117,6 @@ def sketched_profile(values: DataFrame, keys: Sequence[str]) -> DataFrame:
             quartiles="percentile_approx(value, array(0.25, 0.5, 0.75), 1000)",
         )
     )
-    return sketches.selectExpr("* EXCEPT (quartiles)", "quartiles[0] AS q25", "quartiles[1] AS q50", "quartiles[2] AS q75")
+    return sketches.selectExpr(
+        "* EXCEPT (quartiles)", "quartiles[0] AS q25", "quartiles[1] AS q50", "quartiles[2] AS q75"
+    )

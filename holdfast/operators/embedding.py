@@ -1,26 +1,15 @@
 """A two-dimensional map of encoded customers."""
 
-import numpy as np
 from pyspark.ml.feature import PCA
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 
-from holdfast.functions.sql import literal
-from holdfast.runtime import together
 
-
-def principal_plane(encoded: DataFrame) -> list[str]:
-    """SQL for a row's two coordinates along the directions in which ``features`` varies most, centred on the mean."""
-    vectors = encoded.select(array_to_vector("features").alias("vector"))
-    plane, mean = together(
-        encoded.sparkSession,
-        lambda: PCA(k=2, inputCol="vector").fit(vectors).pc.toArray(),
-        lambda: vectors.select(Summarizer.mean(vectors.vector)).first()[0].toArray(),
-    )
+def on_principal_plane(encoded: DataFrame) -> DataFrame:
+    """Add ``x`` and ``y``: a row's place along the two directions in which ``features`` varies most."""
+    vectors = encoded.withColumn("vector", array_to_vector("features"))
+    plane = PCA(k=2, inputCol="vector", outputCol="point").fit(vectors.select("vector"))
     # A direction's sign is arbitrary. Pointing its largest entry upwards makes every run draw the same map.
-    axes = [axis * np.sign(axis[np.abs(axis).argmax()]) for axis in plane.T]
-    return [
-        " + ".join([literal(-float(axis @ mean)), *(f"{literal(weight)} * features[{place}]" for place, weight in enumerate(axis))])
-        for axis in axes
-    ]
+    signs = [1 if max(axis, key=abs) > 0 else -1 for axis in plane.pc.toArray().T]
+    coordinates = {name: sign * vector_to_array("point")[place] for place, (name, sign) in enumerate(zip("xy", signs))}
+    return plane.transform(vectors).withColumns(coordinates).drop("vector", "point")

@@ -2,7 +2,7 @@
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from fractions import Fraction
 from typing import NamedTuple
 
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast.functions.sql import array_of, literal
 from holdfast.operators.features import CHARGE_FEATURES, RISK_FLAGS, engineer
 from holdfast.operators.quantiles import Histograms
-from holdfast.operators.reshape import melt
+from holdfast.operators.reshape import melt, with_costly_column
 from holdfast.runtime import collect_at_most, local_frame, together
 from holdfast.schema import BINARY_FEATURES, CATEGORICAL_FEATURES, NOMINAL_FEATURES, NUMERIC_FEATURES
 
@@ -30,11 +30,12 @@ MAX_LEVELS = 5_000
 
 
 class Entry(NamedTuple):
-    """One position of the feature vector: its name, the SQL that computes it, and what was learned for it."""
+    """One position of the feature vector: its name, its SQL, its average over the fitted rows, and what was learned."""
 
     feature: str
     source_column: str
     expression: str
+    average: float
     fill_value: float | None = None
     mean_value: float | None = None
     divisor: float | None = None
@@ -49,23 +50,31 @@ class CustomerEncoderModel(Model, DefaultParamsReadable, DefaultParamsWritable):
     @property
     def entries(self) -> list[Entry]:
         """The vector's layout: scaled numerics, level codes of binaries, one-hot nominals, then the contract's rank."""
-        learned = json.loads(self.getOrDefault(self.learned))
+        scaling, levels = self._learned()
+
+        def coded(feature: str, column: str, order: Sequence) -> Entry:
+            average = sum((place + 1) * levels[column].get(level, 0) for place, level in enumerate(order)) - 1.0
+            return Entry(feature, column, level_code(column, order), average, n_levels=len(order))
+
         entries = []
         for column in NUMERIC_BLOCK:
-            fill, mean, divisor = learned["scaling"][column]
+            fill, mean, divisor = scaling[column]
             scaled = f"(coalesce({column}, {literal(fill)}) - {literal(mean)}) / {literal(divisor)}"
-            entries.append(Entry(f"num__{column}", column, scaled, fill, mean, divisor))
-        for column in BINARY_BLOCK:
-            levels = learned["levels"][column]
-            entries.append(Entry(f"bin__{column}", column, level_code(column, levels), n_levels=len(levels)))
+            entries.append(Entry(f"num__{column}", column, scaled, 0.0, fill, mean, divisor))
+        entries += [coded(f"bin__{column}", column, list(levels[column])) for column in BINARY_BLOCK]
         for column in NOMINAL_BLOCK:
-            levels = learned["levels"][column]
+            shares = list(levels[column].items())
             entries += [
-                Entry(f"nom__{column}_{level}", column, f"DOUBLE({column} <=> {literal(level)})", n_levels=len(levels))
-                for level in (levels[1:] if len(levels) == 2 else levels)
+                Entry(
+                    f"nom__{column}_{level}",
+                    column,
+                    f"DOUBLE({column} <=> {literal(level)})",
+                    share,
+                    n_levels=len(shares),
+                )
+                for level, share in (shares[1:] if len(shares) == 2 else shares)
             ]
-        contract = level_code("contract", CONTRACT_ORDER)
-        return [*entries, Entry("ord_contract__contract", "contract", contract, n_levels=len(CONTRACT_ORDER))]
+        return [*entries, coded("ord_contract__contract", "contract", CONTRACT_ORDER)]
 
     @property
     def names(self) -> list[str]:
@@ -76,24 +85,30 @@ class CustomerEncoderModel(Model, DefaultParamsReadable, DefaultParamsWritable):
         """What was learned, as one row per entry."""
         return local_frame(
             spark,
-            ((number, feature, column, *facts) for number, (feature, column, _, *facts) in enumerate(self.entries)),
+            ((number, feature, column, *facts) for number, (feature, column, _, _, *facts) in enumerate(self.entries)),
             "entry_no int, feature string, source_column string,"
             " fill_value double, mean_value double, divisor double, n_levels int",
         )
 
     def unseen_values(self) -> str:
         """SQL that counts a row's categorical values which did not occur when the encoder was fitted."""
-        levels = json.loads(self.getOrDefault(self.learned))["levels"]
+        _, levels = self._learned()
         return " + ".join(
             f"IF({column} IS NOT NULL AND {level_code(column, levels[column])} < 0, 1, 0)"
             for column in CATEGORICAL_FEATURES
         )
 
+    def _learned(self) -> tuple[dict, dict]:
+        learned = json.loads(self.getOrDefault(self.learned))
+        return learned["scaling"], {column: dict(pairs) for column, pairs in learned["levels"].items()}
+
     def _transform(self, customers: DataFrame) -> DataFrame:
         vector = array_of(entry.expression for entry in self.entries)
-        given = (f"`{name}`" if name != "total_charges" else "_given_total AS total_charges" for name in customers.columns)
+        given = (
+            f"`{name}`" if name != "total_charges" else "_given_total AS total_charges" for name in customers.columns
+        )
         engineered = engineer(customers.selectExpr("*", "total_charges AS _given_total"))
-        return engineered.selectExpr(*given, f"{vector} AS features")
+        return with_costly_column(engineered, "features", vector).selectExpr(*given, "features")
 
 
 class CustomerEncoder(Estimator, DefaultParamsReadable, DefaultParamsWritable):
@@ -104,15 +119,15 @@ class CustomerEncoder(Estimator, DefaultParamsReadable, DefaultParamsWritable):
         scaling, levels = together(
             customers.sparkSession,
             lambda: _scaling(engineered),
-            lambda: sorted_levels(engineered, (*CATEGORICAL_FEATURES, *RISK_FLAGS)),
+            lambda: level_shares(engineered, (*CATEGORICAL_FEATURES, *RISK_FLAGS)),
         )
-        return CustomerEncoderModel()._set(learned=json.dumps({"scaling": scaling, "levels": levels}))
+        pairs = {column: list(shares.items()) for column, shares in levels.items()}
+        return CustomerEncoderModel()._set(learned=json.dumps({"scaling": scaling, "levels": pairs}))
 
 
 def entry_values(encoded: DataFrame) -> DataFrame:
     """Encoded customers in long form: ``churned``, ``entry_no`` and ``value``."""
-    # The outer form stops Spark from adding an "is not empty" filter, which would compute the vector a second time.
-    return encoded.selectExpr("churned", "posexplode_outer(features) AS (entry_no, value)")
+    return encoded.selectExpr("churned", "posexplode(features) AS (entry_no, value)")
 
 
 def name_entries(frame: DataFrame, names: list[str]) -> DataFrame:
@@ -120,15 +135,20 @@ def name_entries(frame: DataFrame, names: list[str]) -> DataFrame:
     return frame.selectExpr(f"{array_of(map(literal, names))}[entry_no] AS feature", "* EXCEPT (entry_no)")
 
 
-def sorted_levels(customers: DataFrame, columns: Sequence[str]) -> dict[str, list]:
-    """The distinct non-null values of each text or integer column, in order."""
-    seen = melt(customers, columns, "string").where("value IS NOT NULL").distinct()
-    found = collect_at_most(seen, MAX_LEVELS, "levels in the categorical columns")
+def level_shares(customers: DataFrame, columns: Sequence[str]) -> dict[str, dict]:
+    """The distinct non-null values of each text or integer column, in order, with their shares of all rows."""
+    counts = melt(customers, columns, "string").groupBy("feature", "value").count()
     readers = {column: str if kind == "string" else int for column, kind in customers.dtypes}
-    return {column: sorted(readers[column](row.value) for row in found if row.feature == column) for column in columns}
+    found = collect_at_most(counts, MAX_LEVELS, "levels in the categorical columns")
+    rows = sum(count for _, _, count in found) / len(columns)
+    shares = {column: {} for column in columns}
+    for column, level, count in found:
+        if level is not None:
+            shares[column][readers[column](level)] = count / rows
+    return {column: dict(sorted(levels.items())) for column, levels in shares.items()}
 
 
-def level_code(column: str, levels: Sequence) -> str:
+def level_code(column: str, levels: Collection) -> str:
     """SQL for the place of the column's value among the levels, or -1 if it is null or none of them."""
     cases = " ".join(f"WHEN {literal(level)} THEN {place}D" for place, level in enumerate(levels))
     return f"CASE {column} {cases} ELSE -1D END" if levels else "-1D"

@@ -31,7 +31,9 @@ def segment_errors(scored: DataFrame, threshold: float = DEFAULT_THRESHOLD, mont
 def business_summary(segmented: DataFrame) -> DataFrame:
     """One row: the size of each segment, how many churners are caught and missed, and the revenue at risk."""
     counts = {segment.lower(): f"count_if(segment = '{segment}')" for segment in SEGMENTS}
-    totals = segmented.agg(*named(customers="count(*)", **counts, total="sum(revenue_at_risk)", mean="avg(revenue_at_risk)"))
+    totals = segmented.agg(
+        *named(customers="count(*)", **counts, total="sum(revenue_at_risk)", mean="avg(revenue_at_risk)")
+    )
     return totals.selectExpr(
         "customers",
         *counts,
@@ -46,15 +48,21 @@ def business_summary(segmented: DataFrame) -> DataFrame:
 def segment_profiles(segmented: DataFrame) -> DataFrame:
     """The box plots of tenure, charges and predicted probability in each segment. The input is read several times."""
     measures = {**{name: name for name in NUMERIC_FEATURES}, "prediction": "churn_probability"}
-    values = melt(segmented, measures, "double", keep=["segment"]).selectExpr("concat(segment, ' ', feature) AS series", "value")
+    values = melt(segmented, measures, "double", keep=["segment"]).selectExpr(
+        "concat(segment, ' ', feature) AS series", "value"
+    )
     boxes = box_plots(values, [f"{segment} {measure}" for segment in SEGMENTS for measure in measures])
-    return boxes.selectExpr("split_part(series, ' ', 1) AS segment", "split_part(series, ' ', 2) AS measure", "* EXCEPT (series)")
+    return boxes.selectExpr(
+        "split_part(series, ' ', 1) AS segment", "split_part(series, ' ', 2) AS measure", "* EXCEPT (series)"
+    )
 
 
 def missed_by_level(segmented: DataFrame, features: tuple[str, ...] = ("contract", "payment_method")) -> DataFrame:
     """The missed churners and their revenue at risk for each level of the given features."""
     missed = melt(segmented.where("segment = 'FN'"), features, "string", ["revenue_at_risk"], ("feature", "level_text"))
-    levels = missed.groupBy("feature", "level_text").agg(*named(missed="count(*)", revenue_at_risk="coalesce(sum(revenue_at_risk), 0)"))
+    levels = missed.groupBy("feature", "level_text").agg(
+        *named(missed="count(*)", revenue_at_risk="coalesce(sum(revenue_at_risk), 0)")
+    )
     return (
         with_group_totals(materialize(levels), ["feature"], everyone="sum(missed)")
         .where("level_text IS NOT NULL")

@@ -58,7 +58,9 @@ def pair_counts(levels: DataFrame, features: Sequence[str] = FEATURES, diagonal:
 def feature_information(levels: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Each feature's entropies and its mutual information with churn, ranked from the most informative."""
     counts = melt(levels, features, "string", keep=["churned"]).groupBy("feature", "value")
-    entropies = counts.agg(*named(customers="count(*)", churned="sum(churned)")).groupBy("feature").agg(*named(**_ENTROPIES))
+    entropies = counts.agg(
+        *named(customers="count(*)", churned="sum(churned)")
+    ).groupBy("feature").agg(*named(**_ENTROPIES))
     return entropies.selectExpr(
         "feature",
         "alone AS entropy_bits",
@@ -96,7 +98,9 @@ def mirrored(pairs: DataFrame, first: str, second: str) -> DataFrame:
     """Complete a symmetric matrix in long form from one of its halves."""
     both = f"array_distinct(array(array({first}, {second}), array({second}, {first})))"
     sides = {first: f"_sides[0] AS {first}", second: f"_sides[1] AS {second}"}
-    return pairs.selectExpr("*", f"explode({both}) AS _sides").selectExpr(*(sides.get(name, name) for name in pairs.columns))
+    return pairs.selectExpr("*", f"explode({both}) AS _sides").selectExpr(
+        *(sides.get(name, name) for name in pairs.columns)
+    )
 
 
 def shared_information(pairs: DataFrame) -> DataFrame:

@@ -103,7 +103,9 @@ def nested_report(report: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _by_score(scores: DataFrame, keys: Sequence[str], **more: str) -> DataFrame:
     """Positives and negatives at, and at or above, each distinct score. Ties collapse before anything is sorted."""
-    counts = scores.groupBy(*keys, "score").agg(*named(pos="count_if(churned = 1)", neg="count_if(churned = 0)", **more))
+    counts = scores.groupBy(*keys, "score").agg(
+        *named(pos="count_if(churned = 1)", neg="count_if(churned = 0)", **more)
+    )
     return running_totals(counts, [F.desc("score")], ["pos", "neg"], keys)
 
 
@@ -188,7 +190,9 @@ def profit_sweep(
     scores: DataFrame, keys: Sequence[str], catch_value: int = CATCH_VALUE, false_alarm_cost: int = FALSE_ALARM_COST
 ) -> DataFrame:
     """The profit of contacting everyone flagged; ``is_best`` marks each run's lowest threshold with the highest."""
-    swept = sweep(scores, keys, PROFIT_GRID).selectExpr("* EXCEPT (fn, tn)", f"{catch_value} * tp - {false_alarm_cost} * fp AS profit")
+    swept = sweep(scores, keys, PROFIT_GRID).selectExpr(
+        "* EXCEPT (fn, tn)", f"{catch_value} * tp - {false_alarm_cost} * fp AS profit"
+    )
     return _mark_best(swept, keys, "profit")
 
 
@@ -215,4 +219,6 @@ def tuning_gains(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _mark_best(swept: DataFrame, keys: Sequence[str], merit: str) -> DataFrame:
-    return swept.selectExpr("*", f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {merit} DESC, step_no) = 1 AS is_best")
+    return swept.selectExpr(
+        "*", f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {merit} DESC, step_no) = 1 AS is_best"
+    )

@@ -1,7 +1,7 @@
 """Pricing retention offers.
 
 An offer returns the lifetime value that it is expected to save, less its cost. The catalog is short, so it is written
-into the plan and every customer is priced within the own row, without a join or a shuffle.
+into the plan and every customer is priced within their own row, without a join or a shuffle.
 """
 
 from dataclasses import dataclass
@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, Row
 from holdfast.functions.money import cents, dollars
 from holdfast.functions.risk import RISK_SEGMENTS, risk_segment
 from holdfast.functions.sql import array_of, literal
-from holdfast.operators.reshape import named
+from holdfast.operators.reshape import named, with_costly_column
 from holdfast.runtime import collect_at_most, local_frame
+from holdfast.schema import TABLES, ddl
 
 MAX_OFFERS = 500
 
@@ -23,16 +24,15 @@ NO_ACTION = "no_action"
 
 COST, ROI = f"{dollars('cost_cents')} AS cost", f"{dollars('roi_cents')} AS roi"
 
-# Ordered so that the greatest option is the best one.
-_OPTION = (
-    "struct<roi_cents: bigint, precedence: bigint, policy_id: string, policy_name: string,"
-    " cost_cents: bigint, exact_cost: double, retention_boost: double>"
-)
+_ELIGIBLE = """(monthly_charges IS NOT NULL AND tenure >= offer.min_tenure AND tenure <= offer.max_tenure
+    AND array_contains(offer.target_segments, risk_segment))"""
+_EXACT_COST = """IF(offer.cost_type = 'percentage_of_charges',
+    monthly_charges * offer.cost_value * offer.cost_months, offer.fixed_cost)"""
 
 
 @dataclass(frozen=True)
 class Catalog:
-    """The offers in force. Its methods take customers with ``churn_probability``, ``tenure`` and ``monthly_charges``."""
+    """The offers in force, in list order. Its methods take customers with ``churn_probability``, ``tenure`` and ``monthly_charges``."""
 
     offers: tuple[Row, ...]
     lifetime_months: int = LIFETIME_MONTHS
@@ -45,30 +45,27 @@ class Catalog:
 
     def options(self, scored: DataFrame) -> DataFrame:
         """One row per customer and eligible offer, with its economics."""
-        return (
-            self._priced(scored)
-            .selectExpr("*", "inline_outer(options)")
-            .where("policy_id IS NOT NULL")
-            .selectExpr(
-                "*",
-                f"{self.lifetime_months} * monthly_charges AS ltv",
-                COST,
-                ROI,
-                "1 - churn_probability AS retention_without",
-                "least(1, retention_without + retention_boost) AS retention_with",
-                f"{dollars(cents('ltv * retention_with - exact_cost'))} AS benefit",
-            )
+        return self._eligible(_segmented(scored)).selectExpr(
+            "*",
+            f"{self.lifetime_months} * monthly_charges AS ltv",
+            COST,
+            ROI,
+            "1 - churn_probability AS retention_without",
+            "least(1, retention_without + offer.retention_boost) AS retention_with",
+            f"{dollars(cents(f'ltv * retention_with - {_EXACT_COST}'))} AS benefit",
         )
 
     def best(self, scored: DataFrame) -> DataFrame:
         """Add each customer's offer with the highest return, even a negative one, or ``no_action`` if none is open."""
-        chosen = self._priced(scored).selectExpr("* EXCEPT (options)", "explode(array(array_max(options))) AS best")
+        chosen = self._with_best_place(scored).selectExpr(
+            "* EXCEPT (best_place)", f"get({self._table}, best_place) AS offer"
+        )
         return chosen.selectExpr(
-            "* EXCEPT (best)",
-            f"coalesce(best.policy_id, '{NO_ACTION}') AS policy_id",
-            "best.policy_name",
-            "best.cost_cents",
-            "coalesce(best.roi_cents, 0) AS roi_cents",
+            "* EXCEPT (offer)",
+            f"coalesce(offer.policy_id, '{NO_ACTION}') AS policy_id",
+            "offer.policy_name",
+            f"{cents(_EXACT_COST)} AS cost_cents",
+            f"coalesce({self._roi_cents}, 0) AS roi_cents",
         )
 
     def candidates(self, scored: DataFrame) -> DataFrame:
@@ -77,8 +74,8 @@ class Catalog:
 
     def what_if(self, scored: DataFrame) -> DataFrame:
         """Per offer and risk segment: cost and return if everyone eligible got it, and where it is the best choice."""
-        eligible = self.options(scored).selectExpr(
-            "policy_id", "risk_segment", "cost_cents", "roi_cents", "precedence = array_max(options).precedence AS is_best"
+        eligible = self._eligible(self._with_best_place(scored)).selectExpr(
+            "policy_id", "risk_segment", "cost_cents", "roi_cents", "place = best_place AS is_best"
         )
         every_pair = local_frame(
             scored.sparkSession,
@@ -99,21 +96,29 @@ class Catalog:
             )
         )
 
-    def _priced(self, scored: DataFrame) -> DataFrame:
-        segmented = scored.selectExpr("*", f"{risk_segment('churn_probability')} AS risk_segment")
-        return segmented.selectExpr("*", f"{array_of(map(self._option, self.offers), _OPTION)} AS options")
+    @property
+    def _table(self) -> str:
+        """The catalog as a SQL array of structs."""
+        columns = TABLES["retention_policies"]
+        rows = (f"struct({', '.join(literal(offer[name]) for name in columns)})" for offer in self.offers)
+        return array_of(rows, f"struct<{ddl(columns)}>")
+
+    @property
+    def _roi_cents(self) -> str:
+        return cents(
+            f"{self.lifetime_months} * monthly_charges * least(churn_probability, offer.retention_boost) - {_EXACT_COST}"
+        )
 
-    def _option(self, offer: Row) -> str:
-        """SQL for the priced offer, null unless the customer is eligible."""
-        eligible = (
-            f"array_contains({array_of(map(literal, filter(None, offer.target_segments)), 'string')}, risk_segment)"
-            f" AND tenure >= {offer.min_tenure} AND tenure <= {offer.max_tenure} AND monthly_charges IS NOT NULL"
+    def _eligible(self, segmented: DataFrame) -> DataFrame:
+        offered = segmented.selectExpr("*", f"posexplode({self._table}) AS (place, offer)").where(_ELIGIBLE)
+        return offered.selectExpr(
+            "*", "offer.policy_id", f"{cents(_EXACT_COST)} AS cost_cents", f"{self._roi_cents} AS roi_cents"
         )
-        if offer.cost_type == "percentage_of_charges":
-            cost = f"monthly_charges * {literal(offer.cost_value)} * {offer.cost_months}"
-        else:
-            cost = literal(offer.fixed_cost)
-        boost = literal(offer.retention_boost)
-        saved = f"{self.lifetime_months} * monthly_charges * least(churn_probability, {boost})"
-        identity = f"{-offer.list_order}, {literal(offer.policy_id)}, {literal(offer.policy_name)}"
-        return f"IF({eligible}, struct({cents(f'{saved} - {cost}')}, {identity}, {cents(cost)}, {cost}, {boost}), NULL)"
+
+    def _with_best_place(self, scored: DataFrame) -> DataFrame:
+        losses = f"transform({self._table}, (offer, place) -> IF({_ELIGIBLE}, struct(-{self._roi_cents}, place), NULL))"
+        return with_costly_column(_segmented(scored), "best_place", f"array_min({losses}).place")
+
+
+def _segmented(scored: DataFrame) -> DataFrame:
+    return scored.selectExpr("*", f"{risk_segment('churn_probability')} AS risk_segment")

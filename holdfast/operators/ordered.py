@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.operators.reshape import named
-from holdfast.runtime import materialize
+from holdfast.runtime import broadcast_if_small, materialize
 
 
 def running_totals(
@@ -23,7 +23,7 @@ def running_totals(
     piece = ["_slice", *group_by]
     so_far = Window.partitionBy(*piece).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
 
-    if sliced.rdd.getNumPartitions() <= 1:
+    if (slices := sliced.rdd.getNumPartitions()) <= 1:
         sums = {f"{amount}_running": F.sum(amount).over(so_far) for amount in amounts}
         sums |= {f"{amount}_total": F.sum(amount).over(Window.partitionBy(*piece)) for amount in amounts}
         return sliced.coalesce(1).withColumns(sums).drop("_slice")
@@ -37,10 +37,13 @@ def running_totals(
         *(F.sum(amount).over(group).alias(f"{amount}_total") for amount in amounts),
     )
     sums = {f"{amount}_running": F.col(f"{amount}_running") + F.sum(amount).over(so_far) for amount in amounts}
-    return sliced.join(carried, piece).withColumns(sums).drop("_slice")
+    one_slice_per_task = sliced.repartitionById(slices, F.col("_slice"))
+    return one_slice_per_task.join(broadcast_if_small(carried), piece).withColumns(sums).drop("_slice")
 
 
-def row_numbers(frame: DataFrame, name: str, order_by: Sequence[Column | str], group_by: Sequence[str] = ()) -> DataFrame:
+def row_numbers(
+    frame: DataFrame, name: str, order_by: Sequence[Column | str], group_by: Sequence[str] = ()
+) -> DataFrame:
     """Number the rows of each group from 1, however large the group."""
     counted = running_totals(frame.withColumn("_row", F.lit(1)), order_by, ["_row"], group_by)
     return counted.withColumnRenamed("_row_running", name).drop("_row", "_row_total")

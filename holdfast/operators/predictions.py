@@ -27,7 +27,9 @@ def with_logged_risk(customers: DataFrame, log: DataFrame, keep_unscored: bool =
     """
     latest = latest_predictions(log.select("customer_id", "scored_at", "score_id", "prediction"))
     joined = customers.join(latest, "customer_id", "left" if keep_unscored else "inner")
-    return joined.selectExpr("* EXCEPT (scored_at, prediction)", f"coalesce(prediction, {UNKNOWN_RISK}D) AS churn_probability")
+    return joined.selectExpr(
+        "* EXCEPT (scored_at, prediction)", f"coalesce(prediction, {UNKNOWN_RISK}D) AS churn_probability"
+    )
 
 
 def most_at_risk(scored: DataFrame, count: int) -> DataFrame:
@@ -42,7 +44,9 @@ def logged_auc(log: DataFrame, customers: DataFrame, tolerance: float) -> DataFr
     Scores are pooled instead of sorted, and before the join, which leaves even the most frequent customer only one row
     per pool. Versions whose scores lie too close together for the pools to prove the tolerance are ranked exactly.
     """
-    scores = log.where("prediction IS NOT NULL").selectExpr("score_id", "customer_id", "model_version", "prediction AS score").distinct()
+    scores = log.where("prediction IS NOT NULL").selectExpr(
+        "score_id", "customer_id", "model_version", "prediction AS score"
+    ).distinct()
     labels = customers.select("customer_id", "churned")
     pools = (
         scores.groupBy("customer_id", "model_version", F.expr(f"INT(score * {_POOLS}) AS pool"))
@@ -57,4 +61,6 @@ def logged_auc(log: DataFrame, customers: DataFrame, tolerance: float) -> DataFr
     if doubtful.isEmpty():
         return proven
     labelled = join_customers(scores.join(doubtful, "model_version", "left_semi"), labels, "score_id", "inner")
-    return proven.union(ranking_quality(labelled, ["model_version"]).select("model_version", "n_rows", "positives", "roc_auc"))
+    return proven.union(
+        ranking_quality(labelled, ["model_version"]).select("model_version", "n_rows", "positives", "roc_auc")
+    )

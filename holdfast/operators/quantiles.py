@@ -116,7 +116,9 @@ class Histograms:
 
     @staticmethod
     def _count(values: DataFrame, *finer_keys) -> pd.DataFrame:
-        facts = named(low="min(value)", high="max(value)", rows="count(*)", mean="avg(value)", variance="var_pop(value)")
+        facts = named(
+            low="min(value)", high="max(value)", rows="count(*)", mean="avg(value)", variance="var_pop(value)"
+        )
         return values.groupBy("series", "band", *finer_keys).agg(*facts).drop("start", "part").toArrow().to_pandas()
 
 

@@ -51,7 +51,10 @@ _SENTENCES = {
         "Contacte a %s clientes por %s, con un retorno esperado de %s: %s.",
     ),
     "ranking": ("Highest churn risk: %s.", "Mayor riesgo de baja: %s."),
-    "what_if": ("Expected return if every eligible customer gets the offer: %s.", "Retorno esperado si la reciben todos los clientes aptos: %s."),
+    "what_if": (
+        "Expected return if every eligible customer gets the offer: %s.",
+        "Retorno esperado si la reciben todos los clientes aptos: %s.",
+    ),
     "too_long": ("An answer can list at most %s customers.", "Una respuesta puede listar como máximo %s clientes."),
     "out_of_scope": (
         "Ask about a customer's profile, risk, reasons or best offer, or about a budget, an offer or the riskiest customers.",
@@ -103,12 +106,16 @@ def about_customers(asked: DataFrame, facts: DataFrame) -> DataFrame:
     factors = "array_join(transform(factors, factor -> format_string('%s %+.2f', factor.feature, factor.attribution)), ', ')"
     offer = _say("offer", "policy_name", _money(dollars("cost_cents")), _money(dollars("roi_cents")))
     sentences = {
-        "profile": _say("profile", "contract", "tenure", "internet_service", "payment_method", _money("monthly_charges")),
+        "profile": _say(
+            "profile", "contract", "tenure", "internet_service", "payment_method", _money("monthly_charges")
+        ),
         "risk": _say("risk", percent_text("churn_probability"), "risk_segment"),
         "reasons": _say("reasons", factors),
         "offer": f"nvl2(policy_name, concat_ws(' ', {offer}, IF(roi_cents <= 0, {_say('loss')}, NULL)), {_say('no_offer')})",
     }
-    wanted = ", ".join(f"IF(array_contains(covered, '{topic}'), {sentence}, NULL)" for topic, sentence in sentences.items())
+    wanted = ", ".join(
+        f"IF(array_contains(covered, '{topic}'), {sentence}, NULL)" for topic, sentence in sentences.items()
+    )
     return (
         join_customers(mentions(asked), facts, "request_id")
         .selectExpr("*", f"IF(size(topics) > 0, topics, {array_of(map(literal, TOPICS))}) AS covered")
@@ -131,7 +138,10 @@ def about_budgets(asked: DataFrame, candidates: DataFrame, longest: int) -> Data
     plan = ["budget_cents", "max_customers"]
     brief = candidates.select("customer_id", "policy_name", "cost_cents", "roi_cents")
     funded = budgeting.fund(brief, asked.select(*plan).distinct(), longest)
-    cost, roi = (_money(dollars(f"aggregate(picks, 0L, (total, pick) -> total + pick.candidate.{name})")) for name in ("cost_cents", "roi_cents"))
+    cost, roi = (
+        _money(dollars(f"aggregate(picks, 0L, (total, pick) -> total + pick.candidate.{name})"))
+        for name in ("cost_cents", "roi_cents")
+    )
     names = "array_join(transform(picks, pick -> concat(pick.candidate.customer_id, ' (', pick.candidate.policy_name, ')')), ', ')"
     return _reply(asked.join(funded, plan), _say("budget", "size(picks)", cost, roi, names))
 
@@ -142,20 +152,27 @@ def about_ranking(asked: DataFrame, scored: DataFrame, longest: int) -> DataFram
     ranking = most_at_risk(scored.select("customer_id", "churn_probability"), longest).selectExpr(
         f"sort_array(collect_list(struct(risk_rank, {entry} AS entry))).entry"
     )
-    return _reply(asked.withColumn("ranking", ranking.scalar()), _say("ranking", "array_join(slice(ranking, 1, max_customers), ', ')"))
+    return _reply(
+        asked.withColumn("ranking", ranking.scalar()),
+        _say("ranking", "array_join(slice(ranking, 1, max_customers), ', ')"),
+    )
 
 
 def about_offers(asked: DataFrame, what_if: DataFrame) -> DataFrame:
     """Answer what each offer would return in the risk segments that a question names, or in all."""
     entry = f"format_string('%s for %d %s-risk: %s', policy_id, eligible_customers, risk_segment, {_money('total_roi')})"
-    table = what_if.where("eligible_customers > 0").selectExpr(f"sort_array(collect_list(struct(-total_roi, risk_segment, {entry} AS entry)))")
+    table = what_if.where("eligible_customers > 0").selectExpr(
+        f"sort_array(collect_list(struct(-total_roi, risk_segment, {entry} AS entry)))"
+    )
     relevant = "filter(outcomes, outcome -> size(segments) = 0 OR array_contains(segments, outcome.risk_segment)).entry"
     return _reply(asked.withColumn("outcomes", table.scalar()), _say("what_if", f"array_join({relevant}, '; ')"))
 
 
 def decline(asked: DataFrame) -> DataFrame:
     """Say why a question gets no answer."""
-    return _reply(asked, f"IF(kind = 'too_long', {_say('too_long', str(MAX_LIST_LENGTH))}, {_say('out_of_scope')})", "kind")
+    return _reply(
+        asked, f"IF(kind = 'too_long', {_say('too_long', str(MAX_LIST_LENGTH))}, {_say('out_of_scope')})", "kind"
+    )
 
 
 def _reply(asked: DataFrame, answer: str, status: str = "'answered'") -> DataFrame:

@@ -30,6 +30,17 @@ def melt(
     return frame.selectExpr(*keep, f"stack({len(values)}, {cells}) AS ({', '.join(names)})")
 
 
+def with_costly_column(frame: DataFrame, name: str, expression: str) -> DataFrame:
+    """Add a column with a very long expression, such as a whole model, so that it is computed once and fast.
+
+    Whole-stage code generation would put the expression into one Java method too long for the JIT compiler. The lambda
+    takes this projection out of it, and Spark then splits the code into short methods, which run several times faster.
+    Passing the value through a generator keeps later filters from being rewritten into copies of the expression.
+    """
+    computed = frame.selectExpr("*", f"IF(exists(array(true), always -> always), {expression}, NULL) AS _costly")
+    return computed.selectExpr("* EXCEPT (_costly)", f"explode(array(_costly)) AS {name}")
+
+
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name."""
     return reduce(DataFrame.unionByName, frames)

@@ -23,7 +23,7 @@ def base_value(model: TreeModel) -> float:
 
 
 def shapley_values(spark: SparkSession, model: TreeModel) -> Column:
-    """A row's attributions in log-odds, as an array in the order of ``model.features``.
+    """A row's attributions in the unit of the leaves, as an array in the order of ``model.features``.
 
     The JVM turns texts into numbers, so each Arrow batch is one numeric matrix.
     """
@@ -35,12 +35,14 @@ def shapley_values(spark: SparkSession, model: TreeModel) -> Column:
         if node.node_kind == "leaf":
             return None, None, node.leaf_value, node.cover
         if node.node_kind == "number":
-            value, limit = f"coalesce(DOUBLE({node.feature}), DOUBLE('nan'))", node.threshold
+            value, limit = f"coalesce(DOUBLE({node.operand or node.feature}), DOUBLE('nan'))", node.threshold
         else:
             value, limit = f"IF(CAST({node.feature} AS STRING) = {literal(node.match_text)}, 0D, 1D)", 0.5
         return model.features.index(node.feature), inputs.setdefault(value, len(inputs)), limit, node.cover
 
-    trees = spark.sparkContext.broadcast([{number: packed(node) for number, node in tree.items()} for tree in model.trees])
+    trees = spark.sparkContext.broadcast(
+        [{number: packed(node) for number, node in tree.items()} for tree in model.trees]
+    )
     width, players = len(inputs), len(model.features)
     depth = min(players, max(max(tree) for tree in model.trees).bit_length() - 1)
     points, weights = np.polynomial.legendre.leggauss((depth + 1) // 2)
@@ -68,7 +70,9 @@ def shapley_values(spark: SparkSession, model: TreeModel) -> Column:
                         pending.append((child, longer, missed | leaves_path * (1 << list(longer).index(feature))))
                 elif path:
                     few = 1 << len(path) <= len(rows)
-                    patterns, places = (np.arange(1 << len(path)), missed) if few else np.unique(missed, return_inverse=True)
+                    patterns, places = (np.arange(1 << len(path)), missed) if few else np.unique(
+                        missed, return_inverse=True
+                    )
                     for player, shares in zip(path, value * leaf_shares(np.array([*path.values()]), patterns)):
                         totals[player] += shares.take(places)
         totals[np.abs(totals) < 1e-12] = 0

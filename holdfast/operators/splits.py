@@ -33,7 +33,9 @@ def hold_out(customers: DataFrame, test_share: float = 0.2, seed: int = SEED) ->
     quota = {"0": test_size - churners, "1": churners}
     first_left = histograms.values_at({label: [quota[label]] for label in sizes if quota[label] < sizes[label]})
     cut = {label: literal(first_left[label][quota[label]] if label in first_left else 1.0) for label in quota}
-    return customers.selectExpr("*", f"IF({draw} < IF(churned = 1, {cut['1']}, {cut['0']}), 'test', 'train') AS data_split")
+    return customers.selectExpr(
+        "*", f"IF({draw} < IF(churned = 1, {cut['1']}, {cut['0']}), 'test', 'train') AS data_split"
+    )
 
 
 def deal_folds(
@@ -46,14 +48,19 @@ def deal_folds(
     draws = {column: uniform(column, seed) for column in columns}
     drawn = melt(customers.where(among), draws, "double", keep=["churned"])
     histograms = Histograms(drawn.selectExpr("concat(feature, churned) AS series", "value"))
-    ranks = {name: [series.count * fold // folds for fold in range(1, folds)] for name, series in histograms.series.items()}
+    ranks = {
+        name: [series.count * fold // folds for fold in range(1, folds)] for name, series in histograms.series.items()
+    }
     cuts = histograms.values_at(ranks)
 
     def fold_number(column: str, label: int) -> str:
         name = f"{column}{label}"
         return " + ".join(f"INT({draws[column]} >= {literal(cuts[name][rank])})" for rank in ranks.get(name, ())) or "0"
 
-    dealt = (f"IF({among}, IF(churned = 1, {fold_number(name, 1)}, {fold_number(name, 0)}), NULL) AS {name}" for name in columns)
+    dealt = (
+        f"IF({among}, IF(churned = 1, {fold_number(name, 1)}, {fold_number(name, 0)}), NULL) AS {name}"
+        for name in columns
+    )
     return customers.selectExpr("*", *dealt)
 
 

@@ -7,18 +7,18 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from holdfast.functions.sql import literal
+from holdfast.operators.reshape import with_costly_column
 from holdfast.runtime import collect_at_most
 from holdfast.sources.tables import require_columns
 
 MAX_NODES = 200_000
 
-# Adds nothing, but takes its projection out of whole-stage code generation. There, all trees would share one Java
-# method too long for the JIT compiler; outside it, Spark splits the code into short methods that run seven times faster.
-_SHORT_METHODS = "aggregate(array(0D), 0D, (total, zero) -> total + zero)"
-
 
 class Node(NamedTuple):
-    """A node of a tree. Node k sends a customer to 2k if its test holds, and to 2k + 1 otherwise or on null."""
+    """A node of a tree. Node k sends a customer to 2k if its test holds, and to 2k + 1 otherwise or on null.
+
+    The test reads the feature's column, unless ``operand`` gives SQL for a value derived from it.
+    """
 
     node_kind: str
     feature: str
@@ -26,6 +26,7 @@ class Node(NamedTuple):
     match_text: str
     leaf_value: float
     cover: float
+    operand: str = ""
 
 
 @dataclass(frozen=True)
@@ -38,7 +39,7 @@ class TreeModel:
     @classmethod
     def from_table(cls, nodes: DataFrame, version: int) -> "TreeModel":
         """Load one version from a table with one row per node."""
-        wanted = nodes.where(f"model_version = {version:d}").select("tree_no", "node_no", *Node._fields)
+        wanted = nodes.where(f"model_version = {version:d}").select("tree_no", "node_no", *Node._fields[:-1])
         trees: dict[int, dict[int, Node]] = {}
         for tree_no, node_no, *node in sorted(collect_at_most(wanted, MAX_NODES, "tree nodes")):
             trees.setdefault(tree_no, {})[node_no] = Node(*node)
@@ -54,13 +55,8 @@ class TreeModel:
     def score(self, customers: DataFrame) -> DataFrame:
         """Add ``margin`` (log-odds) and ``churn_probability``. The trees run as one JVM expression, without a shuffle."""
         require_columns(customers, self.features, f"The input of model version {self.version}")
-        margin = _balanced_sum([_SHORT_METHODS, *(_leaf_reached(tree, 1) for tree in self.trees)])
-        # Passing the margin through a generator keeps later filters from being rewritten into copies of the trees.
-        return (
-            customers.selectExpr("*", f"{margin} AS _margin")
-            .selectExpr("* EXCEPT (_margin)", "explode(array(_margin)) AS margin")
-            .selectExpr("*", "1 / (1 + exp(-margin)) AS churn_probability")
-        )
+        scored = with_costly_column(customers, "margin", _balanced_sum([_leaf_reached(tree, 1) for tree in self.trees]))
+        return scored.selectExpr("*", "1 / (1 + exp(-margin)) AS churn_probability")
 
 
 def _leaf_reached(tree: dict[int, Node], number: int) -> str:
@@ -68,7 +64,7 @@ def _leaf_reached(tree: dict[int, Node], number: int) -> str:
     if node.node_kind == "leaf":
         return literal(node.leaf_value)
     if node.node_kind == "number":
-        test = f"{node.feature} <= {literal(node.threshold)}"
+        test = f"{node.operand or node.feature} <= {literal(node.threshold)}"
     else:
         test = f"CAST({node.feature} AS STRING) = {literal(node.match_text)}"
     return f"IF({test}, {_leaf_reached(tree, 2 * number)}, {_leaf_reached(tree, 2 * number + 1)})"

@@ -32,7 +32,9 @@ def denoised(value: str) -> str:
 
 def stacked(table: str, columns: Iterable[str], kind: str, keep: str) -> str:
     """The columns of a table one below the other, as ``feature`` and ``v``."""
-    return " UNION ALL ".join(f"SELECT {keep}, '{name}' AS feature, {name}::{kind} AS v FROM {table}" for name in columns)
+    return " UNION ALL ".join(
+        f"SELECT {keep}, '{name}' AS feature, {name}::{kind} AS v FROM {table}" for name in columns
+    )
 
 
 _TYPED = f"* REPLACE ({as_number('total_charges')} AS total_charges), coalesce(churn = 'Yes', false)::INT AS churned"

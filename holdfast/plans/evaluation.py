@@ -37,7 +37,9 @@ def classification_report(spark: SparkSession, data_dir: str, output_dir: str |
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try every threshold from 5% to 95% on each run's out-of-fold customers, and mark the best macro F1."""
     swept = metrics.f1_sweep(_usable_scores(spark, data_dir, "oof"), RUN)
-    return swept.selectExpr(*RUN, "INT(rint(100 * threshold)) AS threshold_pct", "tp", "fp", "fn", "tn", "f1_macro", "is_best")
+    return swept.selectExpr(
+        *RUN, "INT(rint(100 * threshold)) AS threshold_pct", "tp", "fp", "fn", "tn", "f1_macro", "is_best"
+    )
 
 
 def profit_curve(
@@ -70,7 +72,9 @@ def blend_weight_search(spark: SparkSession, data_dir: str, output_dir: str | No
     tuning = customers.where("data_split = 'oof'")
     blend = blending.search_blend(tuning, len(models))
 
-    held_out = customers.where("data_split = 'test'").selectExpr("customer_id", "churned", f"{blending.blended(blend.weights)} AS score")
+    held_out = customers.where("data_split = 'test'").selectExpr(
+        "customer_id", "churned", f"{blending.blended(blend.weights)} AS score"
+    )
     stored = Output(spark, output_dir).publish("blended_test_scores", held_out)
     members = array_of(f"struct({literal(name)}, {literal(weight)})" for name, weight in zip(models, blend.weights))
     return metrics.confusion(stored, [], literal(blend.threshold)).selectExpr(f"inline({members}) AS (model_name, weight)", "*").select(

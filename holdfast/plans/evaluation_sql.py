@@ -59,7 +59,9 @@ def class_report_of(counts: str, keys: str) -> str:
     FROM classes GROUP BY {keys}, accuracy"""
 
 
-CLASSIFICATION_REPORT = class_report_of(f"FROM ({CONFUSION_MATRICES}) WHERE data_split = 'test'", "model_name, repeat_no")
+CLASSIFICATION_REPORT = class_report_of(
+    f"FROM ({CONFUSION_MATRICES}) WHERE data_split = 'test'", "model_name, repeat_no"
+)
 
 THRESHOLD_SWEEP = f"""
 WITH {_USABLE},

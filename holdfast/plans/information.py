@@ -36,7 +36,9 @@ def information_diagnostics(
         return small_table(relevance.raw_feature_scores(customers, min_information), len(FEATURES), "features")
 
     def pair_up() -> DataFrame | None:
-        return None if scores_only else small_table(information.pair_information(as_levels(customers)), len(FEATURES) ** 2, "pairs")
+        return None if scores_only else small_table(
+            information.pair_information(as_levels(customers)), len(FEATURES) ** 2, "pairs"
+        )
 
     scores, pairs = together(spark, score, pair_up)
     tables = {
@@ -49,7 +51,9 @@ def information_diagnostics(
         interactions = information.interactions(pairs, ranked[:INTERACTION_FEATURES])
         tables |= {
             "redundancy": lambda: information.redundancies(pairs, _in_rank_order(scores.where("selected"))),
-            "conditional_information": lambda: information.conditional_information(pairs, ranked[:CONDITIONAL_FEATURES]),
+            "conditional_information": lambda: information.conditional_information(
+                pairs, ranked[:CONDITIONAL_FEATURES]
+            ),
             "interactions": lambda: interactions,
             "notable_pairs": lambda: interactions.where("feature_a < feature_b AND verdict <> 'neutral'"),
         }
@@ -86,7 +90,9 @@ def redundant_feature_pairs(spark: SparkSession, data_dir: str, min_information:
     return information.redundancies(*_leading_pairs(spark, data_dir, f"mi_nats >= {literal(min_information)}"))
 
 
-def lineage_feature_retention(spark: SparkSession, data_dir: str, min_information: float = MIN_INFORMATION) -> DataFrame:
+def lineage_feature_retention(
+    spark: SparkSession, data_dir: str, min_information: float = MIN_INFORMATION
+) -> DataFrame:
     """Keep each entry of the feature vector that derives from at least one informative raw feature."""
     customers = read_customers(spark, data_dir)
     informative = f"mi_nats >= {literal(min_information)}"

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.functions.risk import DEFAULT_THRESHOLD
 from holdfast.operators import errors
-from holdfast.operators.embedding import principal_plane
+from holdfast.operators.embedding import on_principal_plane
 from holdfast.operators.encoding import CustomerEncoder
 from holdfast.operators.predictions import logged_auc, with_logged_risk
 from holdfast.runtime import materialize, together
@@ -39,7 +39,9 @@ def false_negative_report(
         revenue_histogram=lambda: errors.revenue_histogram(segmented),
         revenue_concentration=lambda: errors.revenue_concentration(segmented),
     )
-    tenure = report["segment_profiles"].where("segment = 'FN' AND measure = 'tenure'").selectExpr("struct(mean_value, q50)")
+    tenure = report["segment_profiles"].where("segment = 'FN' AND measure = 'tenure'").selectExpr(
+        "struct(mean_value, q50)"
+    )
     return report["summary"].withColumn("tenure", tenure.scalar()).selectExpr(
         "* EXCEPT (tenure)", "tenure.mean_value AS fn_tenure_mean", "tenure.q50 AS fn_tenure_median"
     )
@@ -79,14 +81,20 @@ def logged_auc_approx(spark: SparkSession, data_dir: str, tolerance: float = 0.0
     return logged_auc(read_table(spark, data_dir, "score_log"), read_customers(spark, data_dir), tolerance)
 
 
-def error_segment_embedding(spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+def error_segment_embedding(
+    spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD, model_dir: str | None = None
+) -> DataFrame:
     """Place every encoded customer on a plane, marked by error segment, to see whom the missed churners resemble."""
     customers = read_customers(spark, data_dir)
-    model, encoder = together(spark, ModelRegistry(spark, data_dir).load, lambda: CustomerEncoder().fit(customers))
-    x, y = principal_plane(encoder.transform(customers))
+    model, encoder = together(
+        spark, ModelRegistry(spark, data_dir, model_dir).load, lambda: CustomerEncoder().fit(customers)
+    )
     segmented = errors.segment_errors(model.score(encoder.transform(customers)), threshold)
-    return segmented.selectExpr("customer_id", "segment", "churn_probability", f"{x} AS x", f"{y} AS y")
+    facts = ("customer_id", "segment", "churn_probability")
+    return on_principal_plane(materialize(segmented.select(*facts, "features"))).select(*facts, "x", "y")
 
 
 def _logged_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return errors.segment_errors(with_logged_risk(read_customers(spark, data_dir), read_table(spark, data_dir, "score_log")))
+    return errors.segment_errors(
+        with_logged_risk(read_customers(spark, data_dir), read_table(spark, data_dir, "score_log"))
+    )

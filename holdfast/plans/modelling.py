@@ -9,6 +9,7 @@ from holdfast.functions.sql import array_of, literal
 from holdfast.learning import ensembles, selection
 from holdfast.learning.benchmark import feature_importance, held_out_quality
 from holdfast.learning.ensembles import Member
+from holdfast.learning.explaining import explain
 from holdfast.learning.learners import (
     BalancedForest,
     BoostedTrees,
@@ -26,10 +27,11 @@ from holdfast.operators.encoding import CustomerEncoder
 from holdfast.operators.relevance import entry_information
 from holdfast.operators.reshape import union_all
 from holdfast.operators.splits import SEED, deal_folds, hold_out
-from holdfast.runtime import in_parallel, local_frame, together
+from holdfast.runtime import in_parallel, local_frame, spread, together
 from holdfast.schema import FEATURES, ddl
 from holdfast.sources.artifacts import save_artifact
 from holdfast.sources.feature_sets import store_feature_set
+from holdfast.sources.registry import TrainedModel
 from holdfast.sources.store import Output
 from holdfast.sources.tables import read_customers
 
@@ -90,7 +92,23 @@ def forest_feature_importance(
 ) -> DataFrame:
     """Rank the entries of the feature vector by how much a forest trained on all customers uses them."""
     data = _everyone(read_customers(spark, data_dir), folds=1)
-    return feature_importance(spark, data.fit(learner), data.names).selectExpr("*", f"importance_rank <= {top} AS is_top")
+    return feature_importance(spark, data.fit(learner), data.names).selectExpr(
+        "*", f"importance_rank <= {top} AS is_top"
+    )
+
+
+def trained_model_attribution_importance(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, learner: Learner = COMPACT_BOOSTING
+) -> DataFrame:
+    """Train and save a model, and rank its raw and engineered features by their mean absolute Shapley value."""
+    return explain(*_train(spark, data_dir, output_dir, learner)).importance()
+
+
+def logistic_attributions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, learner: Learner = Logistic()
+) -> DataFrame:
+    """Train and save a logistic regression, and split every customer's log-odds into one part per feature."""
+    return explain(*_train(spark, data_dir, output_dir, learner)).long_form("customer_id")
 
 
 def out_of_fold_predictions(spark: SparkSession, data_dir: str, learner: Learner = COMPACT_BOOSTING) -> DataFrame:
@@ -105,7 +123,9 @@ def out_of_fold_predictions(spark: SparkSession, data_dir: str, learner: Learner
 
     scores = union_all(in_parallel(spark, score_fold, range(FOLDS)))
     (threshold,) = best_thresholds([scores])
-    return scores.selectExpr("customer_id", "churned", "fold_no", "score AS oof_probability", f"{literal(threshold)} AS oof_threshold")
+    return scores.selectExpr(
+        "customer_id", "churned", "fold_no", "score AS oof_probability", f"{literal(threshold)} AS oof_threshold"
+    )
 
 
 def random_settings_search(
@@ -140,14 +160,19 @@ def stacked_ensemble(
     forest: Learner = COMPACT_FOREST,
 ) -> DataFrame:
     """Train boosted trees, a forest, and a logistic model on their out-of-fold probabilities; save them as one model."""
-    split, learners = Split.of(read_customers(spark, data_dir)), {"boosted_probability": boosting, "forest_probability": forest}
+    split, learners = Split.of(read_customers(spark, data_dir)), {
+        "boosted_probability": boosting,
+        "forest_probability": forest,
+    }
     members = dict(zip(learners, _members(split, learners.values())))
     training, test = ensembles.stacking_inputs(members)
     combiner = training.fit(Logistic())
     settings = {name: learner.settings for name, learner in {**learners, "combiner": Logistic()}.items()}
     model = split.with_encoder(ensembles.stacked_model(members, combiner))
     save_artifact(spark, model, Output(spark, output_dir).path("model"), settings)
-    scored = combiner.transform(replace(split, training=training, test=test).everyone)
+    sides = {"train": training.rows, "test": test}
+    everyone = union_all([rows.selectExpr(*test.columns, f"'{side}' AS data_split") for side, rows in sides.items()])
+    scored = combiner.transform(everyone)
     shown = (f"features[{place}] AS {name}" for place, name in enumerate(members))
     return scored.selectExpr("customer_id", "churned", "data_split", *shown, "churn_probability")
 
@@ -166,7 +191,12 @@ def ensemble_comparison(
     split = Split.of(read_customers(spark, data_dir))
     learners = [network, balanced_forest, forest, *(replace(boosting, seed=seed) for seed in seeds)]
     net, balanced, weighted, *boosted = _members(split, learners)
-    singles = {"boosted_trees": boosted[0], "seed_average": ensembles.average(boosted), "neural_net": net, "balanced_forest": balanced}
+    singles = {
+        "boosted_trees": boosted[0],
+        "seed_average": ensembles.average(boosted),
+        "neural_net": net,
+        "balanced_forest": balanced,
+    }
     stacked, (blended, found) = together(
         spark,
         lambda: ensembles.stack({"boosted_trees": boosted[0], "random_forest": weighted}),
@@ -180,7 +210,9 @@ def ensemble_comparison(
         .selectExpr("*", "row_number() OVER (ORDER BY test_roc_auc DESC, model_name) AS auc_rank")
     )
     weights = local_frame(spark, zip(singles, found.weights), "model_name string, weight double")
-    return Output(spark, output_dir).publish_all(comparison=lambda: comparison, blend_weights=lambda: weights)["comparison"]
+    return Output(spark, output_dir).publish_all(
+        comparison=lambda: comparison, blend_weights=lambda: weights
+    )["comparison"]
 
 
 def hill_climbing_selection(
@@ -194,10 +226,15 @@ def hill_climbing_selection(
     data = _everyone(read_customers(spark, data_dir), selection.CLIMBING_FOLDS)
     ranked = sorted(entry_information(data.rows, list(data.names)).collect(), key=lambda row: row.mi_rank)
     attempts = selection.climb(data, [row.feature for row in ranked], learner, max_features)
-    store_feature_set(Output(spark, output_dir), "hill_climbing", [attempt.feature for attempt in attempts if attempt.accepted])
+    store_feature_set(
+        Output(spark, output_dir), "hill_climbing", [attempt.feature for attempt in attempts if attempt.accepted]
+    )
     return local_frame(
         spark,
-        ((row.mi_rank, row.feature, row.mi_nats, attempt.cv_f1_macro, attempt.accepted) for row, attempt in zip(ranked, attempts)),
+        (
+            (row.mi_rank, row.feature, row.mi_nats, attempt.cv_f1_macro, attempt.accepted)
+            for row, attempt in zip(ranked, attempts)
+        ),
         "try_no int, feature string, mi_nats double, cv_f1_macro double, accepted boolean",
     )
 
@@ -212,7 +249,9 @@ def greedy_forward_selection(
     """Build a small set of raw features by always adding the one that helps most, and store the history."""
     data = TrainingSet.of(selection.coded_raw_features(read_customers(spark, data_dir)), FEATURES)
     additions, (baseline,) = together(
-        spark, lambda: selection.add_greedily(data, learner, max_features), lambda: mean_auc(out_of_fold([(data, learner)]))
+        spark, lambda: selection.add_greedily(data, learner, max_features), lambda: mean_auc(
+            out_of_fold([(data, learner)])
+        )
     )
     history = local_frame(
         spark,
@@ -223,19 +262,31 @@ def greedy_forward_selection(
 
 
 def _everyone(customers: DataFrame, folds: int) -> TrainingSet:
-    encoder, dealt = together(customers.sparkSession, lambda: CustomerEncoder().fit(customers), lambda: deal_folds(customers, folds))
+    encoder, dealt = together(
+        customers.sparkSession, lambda: CustomerEncoder().fit(customers), lambda: deal_folds(customers, folds)
+    )
     return TrainingSet.of(encoder.transform(dealt), encoder.names, folds)
 
 
 def _members(split: Split, learners) -> list[Member]:
-    return in_parallel(split.training.spark, lambda learner: Member.train(split.training, split.test, learner), learners)
+    return in_parallel(
+        split.training.spark, lambda learner: Member.train(split.training, split.test, learner), learners
+    )
+
+
+def _train(
+    spark: SparkSession, data_dir: str, output_dir: str | None, learner: Learner
+) -> tuple[DataFrame, TrainedModel]:
+    """All customers, marked by their side of the split, and the saved model that learned from the training side."""
+    split, path = Split.of(read_customers(spark, data_dir), seed=learner.seed), Output(spark, output_dir).path("model")
+    fitted = split.with_encoder(split.training.fit(learner))
+    save_artifact(spark, fitted, path, learner.settings)
+    return spread(split.customers), TrainedModel(0, path, fitted)
 
 
 def _train_and_score(spark: SparkSession, data_dir: str, output_dir: str | None, learner: Learner) -> DataFrame:
-    split = Split.of(read_customers(spark, data_dir), seed=learner.seed)
-    model = split.training.fit(learner)
-    save_artifact(spark, split.with_encoder(model), Output(spark, output_dir).path("model"), learner.settings)
-    return model.transform(split.everyone).select("customer_id", "churned", "data_split", "churn_probability")
+    customers, model = _train(spark, data_dir, output_dir, learner)
+    return model.score(customers).select("customer_id", "churned", "data_split", "churn_probability")
 
 
 def _tune_boosting(
@@ -250,9 +301,24 @@ def _tune_boosting(
         lambda: metrics.ranking_quality(scores_of(model, split.test), []).first().roc_auc,
         lambda: save_artifact(spark, split.with_encoder(model), output.path("model"), best.learner.settings),
     )
-    settings = {"n_trees": "int", "max_depth": "int", "learning_rate": "double", "row_share": "double", "churn_weight": "int"}
+    settings = {
+        "n_trees": "int",
+        "max_depth": "int",
+        "learning_rate": "double",
+        "row_share": "double",
+        "churn_weight": "int",
+    }
     rows = (
-        (number, *map(trial.learner.settings.get, settings), trial.cv_auc, trial is best, test_auc if trial is best else None)
+        (
+            number,
+            *map(trial.learner.settings.get, settings),
+            trial.cv_auc,
+            trial is best,
+            test_auc if trial is best else None,
+        )
         for number, trial in enumerate(trials, 1)
     )
-    return output.publish("trials", local_frame(spark, rows, f"trial_no int, {ddl(settings)}, cv_auc double, is_best boolean, test_auc double"))
+    return output.publish(
+        "trials",
+        local_frame(spark, rows, f"trial_no int, {ddl(settings)}, cv_auc double, is_best boolean, test_auc double"),
+    )

@@ -103,7 +103,9 @@ performance AS MATERIALIZED (
 
 PERFORMANCE_BY_WEEK = f"WITH {_PERFORMANCE} FROM performance"
 
-CLASS_REPORT_BY_WEEK = class_report_of(f"SELECT period_name, tp, fp, fn, tn FROM ({PERFORMANCE_BY_WEEK})", "period_name")
+CLASS_REPORT_BY_WEEK = class_report_of(
+    f"SELECT period_name, tp, fp, fn, tn FROM ({PERFORMANCE_BY_WEEK})", "period_name"
+)
 
 WEEKLY_RETRAIN_DECISIONS = f"""
 WITH {_PERFORMANCE}, {BY_WEEK}

@@ -90,7 +90,9 @@ def stratified_split(spark: SparkSession, data_dir: str, test_share: float = 0.2
     return splits.deal_folds(customers, 5, seed, folds, among="data_split = 'train'")
 
 
-def split_class_balance(spark: SparkSession, data_dir: str, test_share: float = 0.2, seed: int = splits.SEED) -> DataFrame:
+def split_class_balance(
+    spark: SparkSession, data_dir: str, test_share: float = 0.2, seed: int = splits.SEED
+) -> DataFrame:
     """Show that training and test customers churn alike, and how many retained customers there are per churner."""
     return churn.class_balance(splits.hold_out(read_customers(spark, data_dir), test_share, seed), "data_split")
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.functions.money import cents
 from holdfast.functions.sql import array_of, literal
+from holdfast.learning.explaining import explain
 from holdfast.operators import budget as budgeting
-from holdfast.operators.attribution import Explained
 from holdfast.operators.budget import DEFAULT_BUDGET, SPENT
 from holdfast.operators.offers import COST, LIFETIME_MONTHS, ROI, Catalog
 from holdfast.operators.predictions import most_at_risk, with_logged_risk
@@ -41,7 +41,16 @@ def retention_campaign(
     budget_cents = budgeting.whole_cents(budget)
     scored = model.score(customers).select("customer_id", "tenure", "monthly_charges", "churn_probability")
     picks = materialize(budgeting.allocate(catalog.candidates(scored), budget_cents, max_customers))
-    columns = ("customer_id", "INT(pick_no) AS pick_no", "churn_probability", "risk_segment", "policy_id", COST, ROI, SPENT)
+    columns = (
+        "customer_id",
+        "INT(pick_no) AS pick_no",
+        "churn_probability",
+        "risk_segment",
+        "policy_id",
+        COST,
+        ROI,
+        SPENT,
+    )
     stored = Output(spark, output_dir).publish_all(
         allocation=lambda: picks.selectExpr(*columns),
         summary=lambda: picks.agg(*budgeting.outcome(str(budget_cents))),
@@ -50,10 +59,10 @@ def retention_campaign(
 
 
 def campaign_call_sheet(
-    spark: SparkSession, data_dir: str, budget: float = DEFAULT_BUDGET, max_customers: int = 20
+    spark: SparkSession, data_dir: str, budget: float = DEFAULT_BUDGET, max_customers: int = 20, model_dir: str | None = None
 ) -> DataFrame:
     """Tell whom to call first and why: the campaign's customers with offer, account facts and three main factors."""
-    model, catalog, customers = _campaign_inputs(spark, data_dir)
+    model, catalog, customers = _campaign_inputs(spark, data_dir, model_dir)
     picks = budgeting.allocate(catalog.candidates(model.score(customers)), budgeting.whole_cents(budget), max_customers)
     factors = (
         f"get(factors, {place}).{field} AS {name}_{place + 1}"
@@ -61,7 +70,7 @@ def campaign_call_sheet(
         for field, name in (("feature", "factor"), ("attribution", "attribution"))
     )
     offer = ("INT(pick_no) AS pick_no", "churn_probability", "policy_name", COST, ROI)
-    explained = Explained.by_trees(picks, model).with_factors()
+    explained = explain(picks, model).with_factors()
     return explained.selectExpr("customer_id", *offer, "contract", "tenure", "monthly_charges", *factors)
 
 
@@ -91,7 +100,9 @@ def policy_what_if(spark: SparkSession, data_dir: str, lifetime_months: int = LI
 def full_base_allocation(spark: SparkSession, data_dir: str, revenue_share: float = 0.01) -> DataFrame:
     """Spend a share of the monthly revenue across the whole customer base, however many customers that reaches."""
     catalog, customers = _logged_inputs(spark, data_dir)
-    revenue_cents = read_customers(spark, data_dir).selectExpr(f"coalesce(sum({cents('monthly_charges')}), 0)").first()[0]
+    revenue_cents = read_customers(spark, data_dir).selectExpr(
+        f"coalesce(sum({cents('monthly_charges')}), 0)"
+    ).first()[0]
     candidates = catalog.candidates(customers).select("customer_id", "policy_id", "cost_cents", "roi_cents")
     picks = budgeting.allocate_to_all(candidates, int(revenue_cents * as_written(revenue_share)))
     return picks.selectExpr("customer_id", "pick_no", "policy_id", COST, ROI, SPENT)
@@ -108,7 +119,9 @@ def budget_sensitivity(
     catalog, customers = _logged_inputs(spark, data_dir)
     budgets = [budgeting.whole_cents(budget) * percentage // 100 for percentage in percentages]
     outcomes = budgeting.compare_budgets(catalog.candidates(customers), budgets, max_customers)
-    return outcomes.selectExpr(f"{array_of(map(literal, percentages))}[campaign_no] AS budget_pct", "* EXCEPT (campaign_no)")
+    return outcomes.selectExpr(
+        f"{array_of(map(literal, percentages))}[campaign_no] AS budget_pct", "* EXCEPT (campaign_no)"
+    )
 
 
 def targeted_vs_random_outreach(
@@ -116,10 +129,16 @@ def targeted_vs_random_outreach(
 ) -> DataFrame:
     """Compare a targeted campaign with spending the same budget on the cheapest contact with random customers."""
     catalog, customers = _logged_inputs(spark, data_dir)
-    price = as_written(min((offer.fixed_cost for offer in catalog.offers if offer.fixed_cost > 0), default=DEFAULT_CONTACT_COST))
+    price = as_written(
+        min((offer.fixed_cost for offer in catalog.offers if offer.fixed_cost > 0), default=DEFAULT_CONTACT_COST)
+    )
     contacts = as_written(budget) // price
-    drawn = budgeting.random_contacts(read_customers(spark, data_dir).select("customer_id", "monthly_charges"), contacts, seed)
-    at_random = drawn.selectExpr(f"struct(count(*) AS size, {literal(RANDOM_RETURN)} * coalesce(sum(monthly_charges), 0) AS roi)")
+    drawn = budgeting.random_contacts(
+        read_customers(spark, data_dir).select("customer_id", "monthly_charges"), contacts, seed
+    )
+    at_random = drawn.selectExpr(
+        f"struct(count(*) AS size, {literal(RANDOM_RETURN)} * coalesce(sum(monthly_charges), 0) AS roi)"
+    )
     targeted = budgeting.compare_budgets(catalog.candidates(customers), [budgeting.whole_cents(budget)], max_customers)
     return targeted.withColumn("at_random", at_random.scalar()).select(
         *named(
@@ -142,7 +161,7 @@ def top_at_risk_customers(spark: SparkSession, data_dir: str, count: int = 20) -
     return most_at_risk(scored.select("customer_id", *facts), count).select("customer_id", "risk_rank", *facts)
 
 
-def _campaign_inputs(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> list:
+def _campaign_inputs(spark: SparkSession, data_dir: str, model_dir: str | None) -> list:
     return together(
         spark,
         ModelRegistry(spark, data_dir, model_dir).load,
@@ -155,5 +174,7 @@ def _logged_inputs(spark: SparkSession, data_dir: str, lifetime_months: int = LI
     return together(
         spark,
         lambda: Catalog.from_table(read_table(spark, data_dir, "retention_policies"), lifetime_months),
-        lambda: with_logged_risk(read_customers(spark, data_dir), read_table(spark, data_dir, "score_log"), keep_unscored=True),
+        lambda: with_logged_risk(
+            read_customers(spark, data_dir), read_table(spark, data_dir, "score_log"), keep_unscored=True
+        ),
     )

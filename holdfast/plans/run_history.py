@@ -14,7 +14,9 @@ _AUC_COLUMNS = ("run_id", "experiment_id", "repeat_no", "feature_set", "model_na
 
 def benchmark_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Summarise every metric by mean and deviation per experiment, feature set and model, and store that as CSV."""
-    summary = materialize(experiments.summarize(read_table(spark, data_dir, "benchmark_runs").drop("oof_threshold").distinct()))
+    summary = materialize(
+        experiments.summarize(read_table(spark, data_dir, "benchmark_runs").drop("oof_threshold").distinct())
+    )
     Output(spark, output_dir).publish("summary", experiments.with_summary_text(summary), "csv")
     return summary
 

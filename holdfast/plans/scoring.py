@@ -1,13 +1,17 @@
-"""Scoring customers with the served model, and explaining the scores."""
+"""Scoring customers with the served model, and explaining the scores.
+
+With ``model_dir``, the registry and the models that a training job stored there take the place of the input tables.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.functions.risk import risk_segment
-from holdfast.functions.sql import literal
+from holdfast.learning.explaining import explain
 from holdfast.operators import attribution
 from holdfast.operators.association import rank_correlation
 from holdfast.operators.attribution import Explained
 from holdfast.operators.binning import as_levels
+from holdfast.operators.features import CHARGE_FEATURES, RISK_FLAGS
 from holdfast.operators.information import feature_information
 from holdfast.runtime import materialize, small_table, spread, together
 from holdfast.schema import FEATURES
@@ -21,25 +25,25 @@ _RISK = ("churn_probability", f"{risk_segment('churn_probability')} AS risk_segm
 def batch_scoring(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """Store every customer's churn probability and risk segment under the served model.
-
-    With ``model_dir``, the registry and the models that a training job stored there take over.
-    """
+    """Store every customer's churn probability and risk segment under the served model."""
     model = ModelRegistry(spark, data_dir, model_dir).load()
-    scores = model.score(read_customers(spark, data_dir)).selectExpr("customer_id", f"{model.version}L AS model_version", *_RISK)
+    scores = model.score(read_customers(spark, data_dir)).selectExpr(
+        "customer_id", f"{model.version}L AS model_version", *_RISK
+    )
     return Output(spark, output_dir).publish("scores", scores)
 
 
-def tree_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
+def tree_attributions(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Split every customer's margin into a base value and one exact Shapley value per feature."""
-    explained = _explained(spark, data_dir)
-    return explained.long_form("customer_id").selectExpr("*", f"{literal(explained.base_value)} AS base_value")
+    return _explained(spark, data_dir, model_dir).long_form("customer_id")
 
 
-def customer_explanations(spark: SparkSession, data_dir: str, output_dir: str | None = None, factors: int = 3) -> DataFrame:
+def customer_explanations(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, factors: int = 3, model_dir: str | None = None
+) -> DataFrame:
     """Explain every score by its strongest factors. Stores a JSON record per customer, and the global importance."""
-    model = ModelRegistry(spark, data_dir).load()
-    fresh = Explained.by_trees(model.score(spread(read_customers(spark, data_dir))), model)
+    model = ModelRegistry(spark, data_dir, model_dir).load()
+    fresh = explain(model.score(spread(read_customers(spark, data_dir))), model)
     kept = materialize(fresh.rows.selectExpr("customer_id", *_RISK, "attributions"))
     explained = Explained(kept, fresh.features, fresh.base_value)
     records, output = explained.with_factors(factors), Output(spark, output_dir)
@@ -49,33 +53,37 @@ def customer_explanations(spark: SparkSession, data_dir: str, output_dir: str |
         lambda: output.publish("global_importance", explained.importance()),
     )
     ranked = records.selectExpr("*", "posexplode_outer(factors) AS (place, factor)").where("place IS NOT NULL")
-    return ranked.selectExpr("customer_id", "place + 1 AS factor_rank", "churn_probability", "risk_segment", "base_value", "factor.*")
+    return ranked.selectExpr(
+        "customer_id", "place + 1 AS factor_rank", "churn_probability", "risk_segment", "base_value", "factor.*"
+    )
 
 
-def global_attribution_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def global_attribution_importance(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Rank the features by their mean absolute contribution to the scores of all customers."""
-    return _explained(spark, data_dir).importance()
+    return _explained(spark, data_dir, model_dir).importance()
 
 
-def attribution_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
+def attribution_dependence(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Show how each feature's contribution changes with its value."""
-    return _explained(spark, data_dir).dependence()
+    return _explained(spark, data_dir, model_dir).dependence()
 
 
-def exemplar_waterfalls(spark: SparkSession, data_dir: str) -> DataFrame:
+def exemplar_waterfalls(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Trace the scores of the riskiest and the safest customer from the base value, factor by factor."""
-    model = ModelRegistry(spark, data_dir).load()
+    model = ModelRegistry(spark, data_dir, model_dir).load()
     chosen = attribution.exemplars(model.score(read_customers(spark, data_dir)))
-    steps = Explained.by_trees(chosen, model).waterfall("exemplar", "customer_id")
+    steps = explain(chosen, model).waterfall("exemplar", "customer_id")
     return steps.select("exemplar", "step_no", "customer_id", "feature", "attribution", "running_margin")
 
 
-def mi_attribution_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def mi_attribution_comparison(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Compare how informative each feature is with how much the model relies on it.
 
     Stores the comparison, the rank correlations and the key findings.
     """
-    comparison = _comparison(spark, data_dir)
+    comparison = _comparison(spark, data_dir, model_dir)
     agreement = small_table(_agreement(comparison), 1, "summary")
     Output(spark, output_dir).publish_all(
         comparison=lambda: comparison,
@@ -85,29 +93,33 @@ def mi_attribution_comparison(spark: SparkSession, data_dir: str, output_dir: st
     return comparison
 
 
-def rank_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_agreement(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Sum up in one row how well the information ranking and the model's ranking of the features agree."""
-    return _agreement(_comparison(spark, data_dir))
+    return _agreement(_comparison(spark, data_dir, model_dir))
 
 
-def attribution_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+def attribution_findings(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Say in a few sentences where the model's use of the features departs from their information about churn."""
-    comparison = _comparison(spark, data_dir)
+    comparison = _comparison(spark, data_dir, model_dir)
     return attribution.key_findings(comparison, _agreement(comparison))
 
 
-def _explained(spark: SparkSession, data_dir: str) -> Explained:
-    return Explained.by_trees(*together(spark, lambda: spread(read_customers(spark, data_dir)), ModelRegistry(spark, data_dir).load))
+def _explained(spark: SparkSession, data_dir: str, model_dir: str | None) -> Explained:
+    return explain(
+        *together(
+            spark, lambda: spread(read_customers(spark, data_dir)), ModelRegistry(spark, data_dir, model_dir).load
+        )
+    )
 
 
-def _comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def _comparison(spark: SparkSession, data_dir: str, model_dir: str | None) -> DataFrame:
     def per_feature(scores: DataFrame) -> DataFrame:
-        return small_table(scores, len(FEATURES), "features")
+        return small_table(scores, len(FEATURES + CHARGE_FEATURES + RISK_FLAGS), "features")
 
     information, importance = together(
         spark,
         lambda: per_feature(feature_information(as_levels(read_customers(spark, data_dir)))),
-        lambda: per_feature(global_attribution_importance(spark, data_dir)),
+        lambda: per_feature(global_attribution_importance(spark, data_dir, model_dir)),
     )
     return per_feature(attribution.compare_rankings(information, importance))
 

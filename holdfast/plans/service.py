@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.learning.explaining import explain
 from holdfast.operators import profiles, questions
-from holdfast.operators.attribution import Explained
 from holdfast.operators.offers import Catalog
 from holdfast.runtime import materialize, together
 from holdfast.sources.registry import ModelRegistry
@@ -21,7 +21,7 @@ def requested_customer_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.look_up(requests, read_customers(spark, data_dir))
 
 
-def agent_question_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+def agent_question_answers(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Answer the logged plain-language questions: one row per question and customer named, or one if it names none.
 
     Only the customers asked about are explained, each once, and the whole base is ranked only if a question needs it.
@@ -30,12 +30,12 @@ def agent_question_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     asked, model, catalog, customers = together(
         spark,
         lambda: materialize(questions.interpret(logged).distinct()),
-        ModelRegistry(spark, data_dir).load,
+        ModelRegistry(spark, data_dir, model_dir).load,
         lambda: Catalog.from_table(read_table(spark, data_dir, "retention_policies")),
         lambda: read_customers(spark, data_dir),
     )
     named = customers.join(questions.mentions(asked).select("customer_id").distinct(), "customer_id", "left_semi")
-    answers = questions.about_customers(asked, Explained.by_trees(catalog.best(model.score(named)), model).with_factors())
+    answers = questions.about_customers(asked, explain(catalog.best(model.score(named)), model).with_factors())
 
     for kind, longest in asked.where("kind <> 'customer'").groupBy("kind").max("max_customers").collect():
         these = asked.where(f"kind = '{kind}'")

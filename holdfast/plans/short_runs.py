@@ -17,28 +17,28 @@ SMALL_MODELS = {
 }
 
 
-def quick_benchmark(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def short_quick_benchmark(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Benchmark the model families on one split, with two trials of small models each."""
     return benchmarks.quick_benchmark(spark, data_dir, output_dir, trials=2, spaces=SMALL_MODELS)
 
 
-def repeated_benchmark(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def short_repeated_benchmark(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Benchmark all families and feature sets over two splits, with one trial of a small model each."""
     return benchmarks.repeated_benchmark(spark, data_dir, output_dir, repeats=2, trials=1, spaces=SMALL_MODELS)
 
 
-def retrain_and_promote(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def short_retrain_and_promote(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Retrain and promote if the latest week calls for it, with two trials of small models per family."""
     return benchmarks.retrain_and_promote(spark, data_dir, output_dir, trials=2, spaces=SMALL_MODELS)
 
 
-def random_settings_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def short_random_settings_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Try two random settings from the cheapest corner of the grid: 100 trees of depth 3."""
     space = GRIDS["boosted_trees"].narrowed(n_trees=[100], max_depth=[3])
     return modelling.random_settings_search(spark, data_dir, output_dir, trials=2, space=space)
 
 
-def adaptive_settings_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def short_adaptive_settings_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Try two random and then two proposed settings, all with 100 trees of depth 3."""
     space = BOOSTING_RANGES.narrowed(n_trees=[100], max_depth=[3])
     return modelling.adaptive_settings_search(spark, data_dir, output_dir, trials=4, space=space)

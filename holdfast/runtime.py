@@ -67,6 +67,14 @@ def small_table(frame: DataFrame, limit: int, what: str) -> DataFrame:
     return local_frame(frame.sparkSession, collect_at_most(frame, limit, what), frame.schema)
 
 
+def broadcast_if_small(frame: DataFrame, limit: int = 200_000) -> DataFrame:
+    """A join side that is broadcast if it turns out to have at most ``limit`` rows, and shuffled otherwise."""
+    rows = frame.coalesce(1).take(limit + 1)
+    return local_frame(
+        frame.sparkSession, rows, frame.schema
+    ).hint("broadcast") if len(rows) <= limit else frame.hint("merge")
+
+
 def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit the independent Spark work of ``action`` for several items at once, and keep the items' order."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:

@@ -29,7 +29,12 @@ def save_artifact(spark: SparkSession, stage: MLWritable, path: str, settings: M
 
 def load_artifact(spark: SparkSession, kind: type[Stage], path: str | None, what: str) -> Stage:
     """Load the stage that was saved last at ``path``."""
-    return kind.read().session(spark).load(f"{path}/{_saved(spark, path, what).folder}")
+    return kind.read().session(spark).load(artifact_folder(spark, path, what))
+
+
+def artifact_folder(spark: SparkSession, path: str | None, what: str) -> str:
+    """The folder with the files of the stage that was saved last at ``path``."""
+    return f"{path}/{_saved(spark, path, what).folder}"
 
 
 def load_settings(spark: SparkSession, path: str) -> dict:

@@ -8,8 +8,14 @@ from holdfast.schema import TABLES
 
 # The JSON members whose names differ from their columns.
 _MEMBERS = {"policy_name": "name", "retention_boost": "retention_probability_boost"}
-_COLUMNS = {name: kind for name, kind in TABLES["retention_policies"].items() if name not in ("policy_id", "list_order")}
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "unreadable"}
+_COLUMNS = {
+    name: kind for name, kind in TABLES["retention_policies"].items() if name not in ("policy_id", "list_order")
+}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "unreadable",
+}
 
 
 def read_catalog_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -20,7 +26,9 @@ def read_catalog_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_catalogs(files: DataFrame) -> DataFrame:
     """One row per offer in each valid file, with its place in the text as ``list_order``."""
-    offers = _documents(files).where("is_json").selectExpr("file_id", "posexplode(policies) AS (list_order, policy_id, offer)")
+    offers = _documents(files).where("is_json").selectExpr(
+        "file_id", "posexplode(policies) AS (list_order, policy_id, offer)"
+    )
     return offers.selectExpr(
         "file_id",
         "policy_id",

@@ -19,13 +19,19 @@ class TrainedModel:
     """A version that this library trained. It scores like a ``TreeModel``."""
 
     version: int
-    stages: PipelineModel
+    path: str
+    fitted: PipelineModel
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, version: int = 0) -> "TrainedModel":
+        """Load the model that a training job saved at ``path``."""
+        return cls(version, path, load_artifact(spark, PipelineModel, path, "model"))
 
     def score(self, customers: DataFrame) -> DataFrame:
         """Add ``margin`` (log-odds) and ``churn_probability``."""
         require_columns(customers, FEATURES, f"The input of model version {self.version}")
         margin = "ln(greatest(churn_probability, 1e-300)) - ln(greatest(1 - churn_probability, 1e-300)) AS margin"
-        return self.stages.transform(customers).selectExpr(*customers.columns, margin, "churn_probability")
+        return self.fitted.transform(customers).selectExpr(*customers.columns, margin, "churn_probability")
 
 
 class ModelRegistry:
@@ -58,7 +64,7 @@ class ModelRegistry:
         if entry is None:
             raise LookupError(f"The registry has no model version {version}.")
         if self.model_dir and exists(self.spark, path := self.model_path(entry.run_id)):
-            return TrainedModel(entry.model_version, load_artifact(self.spark, PipelineModel, path, "model"))
+            return TrainedModel.load(self.spark, path, entry.model_version)
         return TreeModel.from_table(read_table(self.spark, self.data_dir, "model_trees"), entry.model_version)
 
     def model_path(self, run_id: str) -> str:
@@ -73,8 +79,12 @@ class ModelRegistry:
             f"{highest} + place AS model_version", "'Staging' AS stage", "run_id", "current_timestamp() AS registered_at"
         )
         stored = self._stored.replace(versions.unionByName(fresh)).drop("registered_at")
-        return runs.join(newest_per_key(stored, ["run_id"], ["model_version"]), "run_id").select(*runs.columns, "model_version", "stage")
+        return runs.join(
+            newest_per_key(stored, ["run_id"], ["model_version"]), "run_id"
+        ).select(*runs.columns, "model_version", "stage")
 
     def promote(self, version: int) -> None:
         """Move a version to Production."""
-        self._stored.replace(self.versions().withColumn("stage", F.expr(f"IF(model_version = {version:d}, 'Production', stage)")))
+        self._stored.replace(
+            self.versions().withColumn("stage", F.expr(f"IF(model_version = {version:d}, 'Production', stage)"))
+        )

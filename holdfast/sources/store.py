@@ -80,6 +80,10 @@ class StoredTable:
         rows = self._load(folders)
         return self.merge(rows) if self.merge and len(folders) > 1 else rows
 
+    def read_tagged(self, wanted: Callable[[str], bool]) -> DataFrame:
+        """The rows of only those writes whose tags are wanted."""
+        return self._load([write.folder for write in self._writes() if wanted(write.tag) and self._is_complete(write)])
+
     def holds(self, tag: str) -> bool:
         """Whether a write with this tag was completed."""
         return any(write.tag == tag and self._is_complete(write) for write in self._writes())
@@ -92,7 +96,10 @@ class StoredTable:
         """Add rows, unless those with this tag are there already."""
         if self.holds(tag):
             return
-        self._write(self.merge(rows) if self.merge else rows, "added", tag)
+        if self.merge and not self.folders():
+            self._write(self.merge(rows), "whole", tag)
+        else:
+            self._write(rows, "added", tag)
         if self.merge and len(self.folders()) > MAX_ADDITIONS:
             self.compact()
 

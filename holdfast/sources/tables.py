@@ -26,7 +26,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     table = spark.read.parquet(path)
     require_columns(table, declared, f"Table {name}")
     found = dict(table.dtypes)
-    if wrong := [f"{column} is {found[column]}, not {kind}" for column, kind in declared.items() if found[column] != kind]:
+    if wrong := [
+        f"{column} is {found[column]}, not {kind}" for column, kind in declared.items() if found[column] != kind
+    ]:
         raise ValueError(f"In table {name}, {'; '.join(wrong)}.")
     return table if list(found) == list(declared) else table.select(*declared)
 

@@ -4,52 +4,53 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from holdfast.runtime import together
 from holdfast.sources.store import Output
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+Handler = Callable[[DataFrame, str], None]
 
 
-def first_arrivals(stream: DataFrame, row_id: str, event_time: str, max_lateness: str | None = None) -> DataFrame:
-    """Drop the repeated deliveries of a row.
-
-    By default a row counts however late it comes, so every id stays in the state store. ``max_lateness``, such as
-    ``"30 days"``, bounds that state and in return ignores rows that are later still.
-    """
-    if max_lateness:
-        return stream.withWatermark(event_time, max_lateness).dropDuplicatesWithinWatermark([row_id])
-    return stream.dropDuplicates([row_id])
-
-
-def run_batches(
-    stream: DataFrame, output: Output, handle: Callable[[DataFrame, str], None], poll_every: str | None = None
-) -> None:
-    """Pass each batch to ``handle`` with a tag that stays the same when a restart replays it.
+def run_batches(stream: DataFrame, output: Output, handle: Handler, poll_every: str | None = None) -> None:
+    """Pass each batch to ``handle`` with a tag that stays the same when a restart replays the batch.
 
     Stored tables ignore a tag that they already hold, so no row is lost or doubled. The stream stops once it has
     caught up, unless ``poll_every`` gives an interval such as ``"1 minute"``.
     """
-
-    def handle_once_computed(batch: DataFrame, number: int) -> None:
-        # The count also commits the stream's state when a replayed batch has nothing left to write.
-        batch.persist().count()
-        try:
-            handle(batch, f"batch{number}")
-        finally:
-            batch.unpersist()
-
-    trigger = {"processingTime": poll_every} if poll_every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(handle_once_computed).trigger(**trigger)
-    settings = stream.sparkSession.conf
-    chosen_store = settings.get(_STATE_STORE, None)
-    # RocksDB keeps state on disk rather than on the heap. The query copies the setting as it starts.
-    settings.set(_STATE_STORE, chosen_store or _ROCKS_DB)
-    try:
-        query = writer.option("checkpointLocation", output.path("stream_checkpoint")).start()
-    finally:
-        if not chosen_store:
-            settings.unset(_STATE_STORE)
+    query = (
+        stream.writeStream.foreachBatch(lambda batch, number: handle(batch, f"batch{number}"))
+        .trigger(**({"processingTime": poll_every} if poll_every else {"availableNow": True}))
+        .option("checkpointLocation", output.path("stream_checkpoint"))
+        .start()
+    )
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def on_first_arrival(handle: Handler, output: Output, row_id: str, event_time: str) -> Handler:
+    """Let a handler see each row once, however often and however late it is delivered.
+
+    A watermark would lose the latest stragglers, and without one the state store would grow for ever. So each batch
+    stores its ids under its newest event time instead. Copies share their event time, which lets a batch skip the ids
+    of all batches that ended before its own oldest event.
+    """
+    seen = output.table("seen_ids", schema=f"{row_id} bigint")
+
+    def handle_new_rows(batch: DataFrame, tag: str) -> None:
+        oldest, newest = batch.selectExpr(
+            f"unix_seconds(min({event_time}))", f"unix_seconds(max({event_time}))"
+        ).first()
+        if oldest is None:
+            return
+
+        def may_hold_copies(stored_tag: str) -> bool:
+            other_batch, until = stored_tag.split("_until_")
+            return other_batch != tag and int(until) >= oldest
+
+        fresh = batch.join(seen.read_tagged(may_hold_copies), row_id, "left_anti").distinct().select(*batch.columns)
+        together(
+            output.spark, lambda: handle(fresh, tag), lambda: seen.add(batch.select(row_id), f"{tag}_until_{newest}")
+        )
+
+    return handle_new_rows

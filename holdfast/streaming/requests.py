@@ -8,14 +8,17 @@ from holdfast.functions.text import plain_decimal
 from holdfast.operators.budget import DEFAULT_BUDGET
 from holdfast.operators.lookup import join_customers
 from holdfast.operators.offers import COST, ROI, Catalog
+from holdfast.runtime import materialize
 from holdfast.sources.registry import ModelRegistry
 from holdfast.sources.store import Output
 from holdfast.sources.tables import read_customers, read_table, stream_table
-from holdfast.streaming.batches import first_arrivals, run_batches
+from holdfast.streaming.batches import on_first_arrival, run_batches
 
 # HTTP statuses.
 OK, NOT_FOUND, UNPROCESSABLE = 200, 404, 422
 
+_REQUEST = ("request_id", "customer_id", "requested_at")
+
 
 def predict_request_stream(
     spark: SparkSession,
@@ -23,7 +26,6 @@ def predict_request_stream(
     output_dir: str | None = None,
     model_dir: str | None = None,
     files_per_batch: int | None = None,
-    max_lateness: str | None = None,
     poll_every: str | None = None,
 ) -> DataFrame:
     """Answer each ``/predict`` request once, with churn probability and risk segment or an error status.
@@ -38,8 +40,8 @@ def predict_request_stream(
         f"{risk_segment('churn_probability')} AS risk_segment",
         f"{model.version}L AS model_version",
     )
-    requests = _requests(spark, data_dir, "/predict", files_per_batch, max_lateness)
-    checked = requests.selectExpr("request_id", "customer_id", "customer_id IS NOT NULL AS is_valid")
+    requests = _requests(spark, data_dir, "/predict", files_per_batch)
+    checked = requests.selectExpr(*_REQUEST, "customer_id IS NOT NULL AS is_valid")
     return _respond(checked, answers, Output(spark, output_dir), poll_every)
 
 
@@ -49,7 +51,6 @@ def policy_request_stream(
     output_dir: str | None = None,
     model_dir: str | None = None,
     files_per_batch: int | None = None,
-    max_lateness: str | None = None,
     poll_every: str | None = None,
 ) -> DataFrame:
     """Answer each ``/policy`` request once, with the best offer and its return or an error status.
@@ -59,9 +60,8 @@ def policy_request_stream(
     model = ModelRegistry(spark, data_dir, model_dir).load()
     catalog = Catalog.from_table(read_table(spark, data_dir, "retention_policies"))
     offers = catalog.best(model.score(read_customers(spark, data_dir)))
-    checked = _requests(spark, data_dir, "/policy", files_per_batch, max_lateness).selectExpr(
-        "request_id",
-        "customer_id",
+    checked = _requests(spark, data_dir, "/policy", files_per_batch).selectExpr(
+        *_REQUEST,
         f"nvl2(budget, {plain_decimal('budget')}, {literal(DEFAULT_BUDGET)}) AS available_budget",
         "customer_id IS NOT NULL AND (available_budget >= 0) IS TRUE AS is_valid",
     )
@@ -69,22 +69,19 @@ def policy_request_stream(
     return _respond(checked, answers, Output(spark, output_dir), poll_every)
 
 
-def _requests(
-    spark: SparkSession, data_dir: str, endpoint: str, files_per_batch: int | None, max_lateness: str | None
-) -> DataFrame:
-    calls = stream_table(spark, data_dir, "api_requests", files_per_batch).where(f"endpoint = '{endpoint}'")
-    return first_arrivals(calls.select("request_id", "customer_id", "budget", "requested_at"), "request_id", "requested_at", max_lateness)
+def _requests(spark: SparkSession, data_dir: str, endpoint: str, files_per_batch: int | None) -> DataFrame:
+    return stream_table(spark, data_dir, "api_requests", files_per_batch).where(f"endpoint = '{endpoint}'")
 
 
 def _respond(requests: DataFrame, answers: DataFrame, output: Output, poll_every: str | None) -> DataFrame:
     """Every customer's answer is computed once at the start, so that a batch only has to look its customers up."""
     prepared = output.publish("answers", answers).selectExpr("*", "true AS is_known")
-    payload = {name: kind for name, kind in requests.dtypes + answers.dtypes if name not in ("request_id", "customer_id", "is_valid")}
+    payload = {name: kind for name, kind in requests.dtypes + answers.dtypes if name not in (*_REQUEST, "is_valid")}
     columns = ", ".join(f"{name} {kind}" for name, kind in payload.items())
     responses = output.table("responses", schema=f"request_id bigint, customer_id string, status int, {columns}")
 
     def answer(batch: DataFrame, tag: str) -> None:
-        answered = join_customers(batch, prepared, "request_id").selectExpr(
+        answered = join_customers(materialize(batch), prepared, "request_id").selectExpr(
             "request_id",
             "customer_id",
             f"CASE WHEN NOT is_valid THEN {UNPROCESSABLE} WHEN is_known THEN {OK} ELSE {NOT_FOUND} END AS status",
@@ -92,5 +89,5 @@ def _respond(requests: DataFrame, answers: DataFrame, output: Output, poll_every
         )
         responses.add(answered, tag)
 
-    run_batches(requests, output, answer, poll_every)
+    run_batches(requests, output, on_first_arrival(answer, output, "request_id", "requested_at"), poll_every)
     return responses.read()

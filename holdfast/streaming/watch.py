@@ -14,7 +14,7 @@ from holdfast.operators.reshape import named
 from holdfast.runtime import small_table
 from holdfast.sources.store import Output
 from holdfast.sources.tables import read_customers, stream_table, typed_customers
-from holdfast.streaming.batches import first_arrivals, run_batches
+from holdfast.streaming.batches import on_first_arrival, run_batches
 
 # Predictions are counted on a grid of this many steps. That moves a distance by at most one step, which is 0.004 even
 # in units of the smallest allowed deviation.
@@ -26,7 +26,6 @@ def weekly_drift_stream(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
-    max_lateness: str | None = None,
     poll_every: str | None = None,
 ) -> DataFrame:
     """Keep a report of how far each week's fresh records lie from the subscribers, column by column.
@@ -35,13 +34,18 @@ def weekly_drift_stream(
     Returns the stored report once the stream has caught up.
     """
     output = Output(spark, output_dir)
-    reference = output.publish("reference_counts", drift.value_counts(read_customers(spark, data_dir), drift.WATCHED_COLUMNS))
+    reference = output.publish(
+        "reference_counts", drift.value_counts(read_customers(spark, data_dir), drift.WATCHED_COLUMNS)
+    )
     counts = output.table("weekly_counts", merge=partial(_add_up, amounts=["rows"]))
-    report = output.table("report", schema="week_start date, column_name string, current_values bigint, distance double, drifted boolean")
+    report = output.table(
+        "report", schema="week_start date, column_name string, current_values bigint, distance double, drifted boolean"
+    )
 
     def update(batch: DataFrame, tag: str) -> None:
+        if not (weeks := drift.weeks_of(batch)):
+            return
         counts.add(drift.value_counts(batch, drift.WATCHED_COLUMNS, "week_start"), tag)
-        weeks = drift.weeks_of(batch)
         touched = F.col("week_start").isin(weeks)
         compared = drift.compare(drift.for_each_week(reference, weeks), counts.read().where(touched), "week_start")
         report.replace(drift.distance_verdicts(compared, "week_start").unionByName(report.read().where(~touched)))
@@ -49,7 +53,7 @@ def weekly_drift_stream(
     records = typed_customers(stream_table(spark, data_dir, "weekly_feed", files_per_batch)).selectExpr(
         "record_id", "observed_at", f"{week_start('observed_at')} AS week_start", *drift.WATCHED_COLUMNS
     )
-    run_batches(first_arrivals(records, "record_id", "observed_at", max_lateness), output, update, poll_every)
+    run_batches(records, output, on_first_arrival(update, output, "record_id", "observed_at"), poll_every)
     return report.read()
 
 
@@ -58,7 +62,6 @@ def prediction_drift_stream(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
-    max_lateness: str | None = None,
     poll_every: str | None = None,
 ) -> DataFrame:
     """Keep a report of how far each week's logged predictions have moved from those of the first week.
@@ -87,11 +90,13 @@ def prediction_drift_stream(
         all_weeks = sorted({*weeks, *drift.weeks_of(report.read())})
         stale = all_weeks if all_weeks[0] in weeks else [all_weeks[0], *weeks]
         touched = F.col("week_start").isin(stale)
-        report.replace(_prediction_shifts(counts.read().where(touched), stale).unionByName(report.read().where(~touched)))
+        report.replace(
+            _prediction_shifts(counts.read().where(touched), stale).unionByName(report.read().where(~touched))
+        )
 
     scores = stream_table(spark, data_dir, "score_log", files_per_batch).where("prediction IS NOT NULL")
     dated = scores.selectExpr("score_id", "scored_at", f"{week_start('scored_at')} AS week_start", "prediction")
-    run_batches(first_arrivals(dated, "score_id", "scored_at", max_lateness), output, update, poll_every)
+    run_batches(dated, output, on_first_arrival(update, output, "score_id", "scored_at"), poll_every)
     return report.read()
 
 

@@ -78,7 +78,11 @@ def tree_rows(version: int, trees: list[dict]) -> list[dict]:
     rows = []
     for tree_no, tree in enumerate(trees):
         for node_no, (kind, *facts, cover) in tree.items():
-            fields = {"leaf": ["leaf_value"], "number": ["feature", "threshold"], "text": ["feature", "match_text"]}[kind]
+            fields = {
+                "leaf": ["leaf_value"],
+                "number": ["feature", "threshold"],
+                "text": ["feature", "match_text"],
+            }[kind]
             unused = {"feature": "", "threshold": 0.0, "match_text": "", "leaf_value": 0.0}
             place = {"model_version": version, "tree_no": tree_no, "node_no": node_no}
             rows.append({**place, "node_kind": kind, "cover": cover, **unused, **dict(zip(fields, facts))})
@@ -90,8 +94,12 @@ def _customer(chance, customer_id) -> dict:
         customer_id,
         **{name: chance.choice([*_LEVELS.get(name, _ANSWERS) * 3, None]) for name in CATEGORICAL_FEATURES},
         tenure=chance.choice([None, 0, 0, 1, 6, 12, 12, 24, 24, 24, 24, 72, 90]),
-        monthly_charges=chance.choice([None, 0.0, 20.05, 20.15, 70.0, 70.0, 100.1, 1001.0, chance.randrange(12000) / 100]),
-        total_charges=chance.choice([None, " ", "NaN", "1e3", "1,204.50", "12.", "\t5", "7\n", " 300.5 ", "-3.10", "-0", "950"]),
+        monthly_charges=chance.choice(
+            [None, 0.0, 20.05, 20.15, 70.0, 70.0, 100.1, 1001.0, chance.randrange(12000) / 100]
+        ),
+        total_charges=chance.choice(
+            [None, " ", "NaN", "1e3", "1,204.50", "12.", "\t5", "7\n", " 300.5 ", "-3.10", "-0", "950"]
+        ),
         churn=chance.choice(["Yes", "Yes", "Yes", "No", "No", "yes", "", None]),
     )
 
@@ -116,7 +124,9 @@ def _score_log(chance, ids) -> list[dict]:
             "customer_id": chance.choice(ids),
             "model_version": chance.choice([1, 2]),
             "scored_at": day(chance.choice([0, 6.99999, 7, 20])),
-            "prediction": chance.choice([None, 0.0, 0.3, 0.5, 0.6, 1.0, round(chance.random(), 4), round(chance.random(), 4)]),
+            "prediction": chance.choice(
+                [None, 0.0, 0.3, 0.5, 0.6, 1.0, round(chance.random(), 4), round(chance.random(), 4)]
+            ),
         }
         for score_id in range(220)
     ]
@@ -140,7 +150,11 @@ def _candidate_scores(chance, ids) -> list[dict]:
     runs = [("dummy", 0), ("forest", 0), ("boosted", 0), ("boosted", 1)]
     rows = []
     for customer_id in ids:
-        facts = {"customer_id": customer_id, "data_split": chance.choice(["oof", "test"]), "y_true": chance.randrange(2)}
+        facts = {
+            "customer_id": customer_id,
+            "data_split": chance.choice(["oof", "test"]),
+            "y_true": chance.randrange(2),
+        }
         one_class_runs = [("boosted", 2 + facts["y_true"])] if facts["data_split"] == "test" else []
         for model_name, repeat_no in runs + one_class_runs:
             score = chance.choice([None, 0.0, 0.05, 0.07, 0.29, 0.35, 0.5, 0.57, 0.95, 1.0, chance.random()])

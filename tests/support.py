@@ -5,6 +5,7 @@ from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -56,6 +57,14 @@ def read_rows(folder, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
 
+def copy_tables(source: str, folder, **replaced: list[dict]) -> str:
+    """A copy of the input tables in which some have other rows."""
+    for name in TABLES:
+        if name in replaced or (Path(source) / f"{name}.parquet").exists():
+            write_table(folder, name, replaced[name] if name in replaced else read_rows(source, name))
+    return str(folder)
+
+
 def run_sql(folder: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns with their types, and the rows, of a DuckDB query over the tables in a folder."""
     with duckdb.connect() as database:
@@ -80,6 +89,18 @@ def assert_same_rows(found, expected) -> None:
         assert _same(row, wanted), f"{row} instead of {wanted}"
 
 
+def roc_auc(labels, scores) -> float:
+    """The share of all pairs of a positive and a negative that are ordered rightly."""
+    labels, scores = np.array(labels, bool), np.array(scores, float)
+    return (np.sign(scores[labels][:, None] - scores[~labels]).mean() + 1) / 2
+
+
+def macro_f1(labels, scores, threshold: float) -> float:
+    labels, flagged = np.array(labels, bool), np.array(scores) >= threshold
+    classes = ((labels, flagged), (~labels, ~flagged))
+    return np.mean([2 * (true & said).sum() / max(true.sum() + said.sum(), 1) for true, said in classes])
+
+
 def _same(value, wanted) -> bool:
     if isinstance(value, (list, tuple)) and isinstance(wanted, (list, tuple)):
         return len(value) == len(wanted) and all(map(_same, value, wanted))
