@@ -71,7 +71,8 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             if parameter.name != "output_dir" and (reading := _reading(parameter)):
                 required = parameter.default is parameter.empty
-                option, hint = f"--{parameter.name.replace('_', '-')}", None if required else f"default: {parameter.default}"
+                option = "--" + parameter.name.replace("_", "-")
+                hint = None if required else f"default: {parameter.default}"
                 command.add_argument(option, required=required, default=argparse.SUPPRESS, help=hint, **reading)
     return parser
 
@@ -93,10 +94,8 @@ def _reading(parameter: inspect.Parameter) -> dict | None:
     if kind is bool:
         return {"action": "store_true"}
     if kind is Learner:
-        return {
-            "metavar": "JSON",
-            "type": lambda text: Learner.from_settings(parameter.default.settings | json.loads(text)),
-        }
+        defaults = parameter.default.settings if parameter.default else {}
+        return {"metavar": "JSON", "type": lambda text: Learner.from_settings(defaults | json.loads(text))}
     if isinstance(parameter.default, tuple):
         return {"type": kind, "nargs": "+"}
     return {"type": kind} if kind in (str, int, float) and not isinstance(parameter.default, dict) else None

@@ -17,8 +17,6 @@ def squared_t_tail(statistic: float, freedom: int) -> float:
     """P(T^2 >= statistic) for Student's t, which is also the upper tail of F with 1 and ``freedom`` degrees."""
     if statistic <= 0:
         return 1.0
-    if math.isinf(statistic):
-        return 0.0
     if freedom > 100_000:
         # The log-gamma terms cancel badly here, while this normalising transform is good to nine digits.
         return math.erfc(math.sqrt((freedom - 0.5) * math.log1p(statistic / freedom) / 2))

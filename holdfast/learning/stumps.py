@@ -1,0 +1,107 @@
+"""Cross-validating boosted decision stumps on many feature sets, without training on the customers each time.
+
+Under squared loss, the residual sum of a stump's side depends on the customers only through the counts of every two
+levels. Spark counts those once per fold; every set and fold is then boosted from the counts, and one more pass scores
+all sets at once. Trying all features as additions thus takes one pass instead of five Spark ML fits per feature.
+"""
+
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from holdfast.functions.sql import array_of
+from holdfast.learning.training import FOLDS, mean_auc
+from holdfast.operators.binning import numeric_histograms, quantile_bins
+from holdfast.operators.encoding import level_code, level_shares
+from holdfast.operators.information import pair_counts
+from holdfast.operators.splits import SEED, deal_folds
+from holdfast.runtime import local_frame, materialize, spread, together
+from holdfast.schema import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES
+
+STUMPS = 200
+LEARNING_RATE = 0.2
+NUMERIC_BINS = 32
+
+# The counts grow with the square of the number of levels.
+MAX_LEVELS = 1_000
+
+
+class BoostedStumps:
+    """Class-weighted boosted stumps on the raw features, in fixed stratified folds."""
+
+    def __init__(self, customers: DataFrame, seed: int = SEED):
+        bins, levels, dealt = together(
+            customers.sparkSession,
+            lambda: quantile_bins(numeric_histograms(customers), NUMERIC_BINS),
+            lambda: level_shares(customers, CATEGORICAL_FEATURES),
+            lambda: deal_folds(customers, FOLDS, seed),
+        )
+        # The levels of all features are numbered through, and each remembers its feature.
+        owners, codes = [], []
+        for name in FEATURES:
+            if name in levels:
+                code, size = f"1 + INT({level_code(name, levels[name])})", len(levels[name]) + 1
+            else:
+                code, size = (bins[name].number, len(bins[name].edges) - 1) if name in bins else ("0", 1)
+            codes.append(f"{len(owners)} + {code} AS {name}")
+            owners += [name] * size
+        if len(owners) > MAX_LEVELS:
+            raise ValueError(
+                f"The features have over {MAX_LEVELS:,} levels; select them with a Spark ML learner instead."
+            )
+        self._owners = np.array(owners)
+        self._rows = materialize(spread(dealt).selectExpr("fold_no", "churned", *codes))
+
+        # Stump s sends left the levels up to s of a numeric feature, or level s alone of a categorical one.
+        up_to = np.tril(self._owners[:, None] == self._owners)
+        self._left = np.where(np.isin(owners, NUMERIC_FEATURES), up_to, np.eye(len(owners)))
+        retained, churned = self._count_pairs()
+        self._moments = [
+            self._training_moments(retained.sum(axis=0) - retained[fold], churned.sum(axis=0) - churned[fold])
+            for fold in range(FOLDS)
+        ]
+
+    def mean_auc(self, feature_sets: Sequence[Sequence[str]]) -> list[float]:
+        """Each set's ROC-AUC, averaged over the folds."""
+        models = local_frame(
+            self._rows.sparkSession,
+            (
+                (candidate, fold, [FEATURES.index(name) for name in features], self._boost(features, fold).tolist())
+                for candidate, features in enumerate(feature_sets)
+                for fold in range(FOLDS)
+            ),
+            "candidate int, fold_no int, used array<int>, worth array<double>",
+        )
+        held_out = self._rows.selectExpr("fold_no", "churned", f"{array_of(FEATURES)} AS levels")
+        score = "aggregate(used, 0D, (total, place) -> total + worth[levels[place]]) AS score"
+        return mean_auc(held_out.join(models.hint("broadcast"), "fold_no").selectExpr("*", score))
+
+    def _count_pairs(self) -> np.ndarray:
+        """Retained and churned customers by fold, level and level."""
+        cells = pair_counts(self._rows, FEATURES, diagonal=True, keys=["fold_no"]).toArrow().to_pandas()
+        first, second = cells.level_a.astype(int), cells.level_b.astype(int)
+        counts = np.zeros((2, FOLDS, len(self._owners), len(self._owners)))
+        for label, size in enumerate((cells.customers - cells.churned, cells.churned)):
+            counts[label, cells.fold_no, first, second] = counts[label, cells.fold_no, second, first] = size
+        return counts
+
+    def _training_moments(self, retained: np.ndarray, churned: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The covariances of the stumps' left sides with each other and with churn, each class weighing a half."""
+        retained, churned = (pairs / max(pairs.trace() / len(FEATURES), 1) / 2 for pairs in (retained, churned))
+        both_left = self._left @ (retained + churned) @ self._left.T
+        left = both_left.diagonal()
+        return both_left - np.outer(left, left), self._left @ churned.diagonal() - left / 2
+
+    def _boost(self, features: Sequence[str], without_fold: int) -> np.ndarray:
+        """What the stumps, summed up, add to the score for each level."""
+        covariances, with_churn = self._moments[without_fold]
+        usable = np.flatnonzero(np.isin(self._owners, features) & (covariances.diagonal() > 1e-12))
+        covariances, with_residual = covariances[np.ix_(usable, usable)], with_churn[usable]
+        heights = np.zeros(len(usable))
+        for _ in range(STUMPS if len(usable) else 0):
+            best = np.argmax(with_residual**2 / covariances.diagonal())
+            step = LEARNING_RATE * with_residual[best] / covariances[best, best]
+            heights[best] += step
+            with_residual -= step * covariances[best]
+        return heights @ self._left[usable]

@@ -4,6 +4,7 @@ import math
 import threading
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -36,31 +37,33 @@ class TrainingSet:
     rows: DataFrame
     names: tuple[str, ...]
     used: tuple[str, ...]
-    folds: int
     sizes: dict[tuple[int, int], int]
 
     @classmethod
-    def of(cls, encoded: DataFrame, names: Sequence[str], folds: int = FOLDS, seed: int = SEED) -> "TrainingSet":
-        """Prepare rows with ``customer_id``, ``churned`` and ``features``, dealing folds unless they have ``fold_no``.
+    def of(cls, encoded: DataFrame, names: Sequence[str]) -> "TrainingSet":
+        """Prepare rows with ``customer_id``, ``churned``, ``fold_no`` and ``features``.
 
         The rows are laid out by id, so a model depends on the customers and its seed but not on the input files.
         """
-        dealt = encoded if "fold_no" in encoded.columns else deal_folds(encoded, folds, seed)
-        sizes = {(fold, label): size for fold, label, size in dealt.groupBy("fold_no", "churned").count().collect()}
+        sizes = {(fold, label): size for fold, label, size in encoded.groupBy("fold_no", "churned").count().collect()}
         if not (total := sum(sizes.values())):
             raise ValueError("There are no customers to train on.")
         cores = encoded.sparkSession.sparkContext.defaultParallelism
         partitions = max(min(math.ceil(total / _FEWEST_ROWS_PER_PARTITION), cores), total // _MOST_ROWS_PER_PARTITION)
         label = F.col("churned").cast("double").alias("label", metadata=_TWO_CLASSES)
-        rows = dealt.select(
+        rows = encoded.select(
             "customer_id", "churned", "fold_no", "features", label
         ).repartition(partitions, "customer_id")
-        return cls(materialize(rows.sortWithinPartitions("customer_id")), tuple(names), tuple(names), folds, sizes)
+        return cls(materialize(rows.sortWithinPartitions("customer_id")), tuple(names), tuple(names), sizes)
 
     @property
     def spark(self) -> SparkSession:
         return self.rows.sparkSession
 
+    @property
+    def folds(self) -> list[int]:
+        return sorted({fold for fold, _ in self.sizes})
+
     @property
     def size(self) -> int:
         return sum(self.sizes.values())
@@ -89,26 +92,32 @@ class Split:
     customers: DataFrame
     encoder: CustomerEncoderModel
     training: TrainingSet
-    test: DataFrame
 
     @classmethod
-    def of(cls, customers: DataFrame, test_share: float = 0.2, seed: int = SEED) -> "Split":
-        """Split typed customers, fit the encoder, and encode both sides once."""
-        spark, marked = customers.sparkSession, hold_out(customers, test_share, seed)
-        known, held_out = marked.where("data_split = 'train'"), marked.where("data_split = 'test'")
-        encoder, dealt = together(spark, lambda: CustomerEncoder().fit(known), lambda: deal_folds(known, FOLDS, seed))
-        training, test = together(
-            spark,
-            lambda: TrainingSet.of(encoder.transform(dealt), encoder.names),
-            lambda: materialize(encoder.transform(held_out).select("customer_id", "churned", "features")),
-        )
-        return cls(marked, encoder, training, test)
+    def of(cls, customers: DataFrame, test_share: float = 0.2, seed: int = SEED, folds: int = FOLDS) -> "Split":
+        """Split typed customers, fit the encoder, and prepare the training side."""
+        marked = hold_out(customers, test_share, seed)
+        return cls(marked, *encode_for_training(marked.where("data_split = 'train'"), folds, seed))
+
+    @cached_property
+    def test(self) -> DataFrame:
+        """The encoded test customers."""
+        held_out = self.encoder.transform(self.customers.where("data_split = 'test'"))
+        return materialize(held_out.select("customer_id", "churned", "features"))
 
     def with_encoder(self, model: PipelineModel) -> PipelineModel:
         """A model that scores raw customer rows."""
         return PipelineModel([self.encoder, *model.stages])
 
 
+def encode_for_training(customers: DataFrame, folds: int, seed: int = SEED) -> tuple[CustomerEncoderModel, TrainingSet]:
+    """Fit the encoder on the customers, and make them a training set."""
+    encoder, dealt = together(
+        customers.sparkSession, lambda: CustomerEncoder().fit(customers), lambda: deal_folds(customers, folds, seed)
+    )
+    return encoder, TrainingSet.of(encoder.transform(dealt), encoder.names)
+
+
 def scores_of(model: PipelineModel, encoded: DataFrame, *keep: str) -> DataFrame:
     """The model's probabilities as ``score``, checkpointed so that later plans need not carry the model."""
     return materialize(
@@ -118,7 +127,7 @@ def scores_of(model: PipelineModel, encoded: DataFrame, *keep: str) -> DataFrame
 
 def out_of_fold(candidates: Sequence[tuple[TrainingSet, Learner]]) -> list[DataFrame]:
     """For each candidate, every training customer's ``score`` from a model that did not see the customer's fold."""
-    jobs = [(number, fold) for number, (data, _) in enumerate(candidates) for fold in range(data.folds)]
+    jobs = [(number, fold) for number, (data, _) in enumerate(candidates) for fold in data.folds]
 
     def score_fold(job: tuple[int, int]) -> DataFrame:
         (data, learner), fold = candidates[job[0]], job[1]
@@ -130,19 +139,19 @@ def out_of_fold(candidates: Sequence[tuple[TrainingSet, Learner]]) -> list[DataF
     ]
 
 
-def mean_auc(scores: Sequence[DataFrame]) -> list[float]:
-    """Each candidate's ROC-AUC, averaged over its folds. A fold with only one class counts as chance."""
-    return _fold_means(metrics.ranking_quality(numbered(scores), ["candidate", "fold_no"]), "coalesce(roc_auc, 0.5)")
+def mean_auc(scores: DataFrame) -> list[float]:
+    """Each ``candidate``'s ROC-AUC, averaged over its folds. A fold with only one class counts as chance."""
+    return _fold_means(metrics.ranking_quality(scores, ["candidate", "fold_no"]), "coalesce(roc_auc, 0.5)")
 
 
-def mean_f1(scores: Sequence[DataFrame]) -> list[float]:
-    """Each candidate's macro F1 at the default threshold, averaged over its folds."""
-    return _fold_means(metrics.confusion(numbered(scores), ["candidate", "fold_no"]), metrics.MEASURES["f1_macro"])
+def mean_f1(scores: DataFrame) -> list[float]:
+    """Each ``candidate``'s macro F1 at the default threshold, averaged over its folds."""
+    return _fold_means(metrics.confusion(scores, ["candidate", "fold_no"]), metrics.MEASURES["f1_macro"])
 
 
-def best_thresholds(scores: Sequence[DataFrame], grid: metrics.Grid = metrics.PERCENT_GRID) -> list[float]:
-    """Each candidate's lowest threshold with the best macro F1."""
-    best = metrics.f1_sweep(numbered(scores), ["candidate"], grid).where("is_best")
+def best_thresholds(scores: DataFrame, grid: metrics.Grid = metrics.PERCENT_GRID) -> list[float]:
+    """Each ``candidate``'s lowest threshold with the best macro F1."""
+    best = metrics.f1_sweep(scores, ["candidate"], grid).where("is_best")
     return [threshold for _, threshold in sorted(best.select("candidate", "threshold").collect())]
 
 

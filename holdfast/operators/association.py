@@ -1,16 +1,23 @@
 """Classical measures of association: Cramér's V, analysis of variance and rank correlation."""
 
+import math
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from holdfast.functions.sql import flushed
 from holdfast.functions.tails import chi_square_tail, inversions_tail, squared_t_tail
 from holdfast.operators.information import mirrored, pair_counts
 from holdfast.operators.reshape import named, with_group_totals
-from holdfast.operators.significance import SIGNIFICANCE, with_p_values
-from holdfast.runtime import local_frame, materialize
+from holdfast.operators.significance import SIGNIFICANCE, reported, with_p_value
+from holdfast.runtime import collect_at_most, local_frame, materialize
+
+# How well two rankings agree, by the Spearman correlation that they exceed; anything less is "low".
+AGREEMENT = {"high": 0.8, "moderate": 0.5}
+
+MAX_RANKED = 200
 
 
 def cramers_v(levels: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -66,66 +73,41 @@ def variance_ratios(values: DataFrame, key: str) -> DataFrame:
     between = "min(size) * max(size) / sum(size) * pow(max(mean) - min(mean), 2)"
     statistic = f"IF(count(*) = 2, try_divide({between} * (sum(size) - 2), sum(squares)), NULL)"
     tests = classes.groupBy(key).agg(*named(f_statistic=flushed(statistic, 1e-9), freedom="BIGINT(sum(size)) - 2"))
-    return with_p_values(tests, p_value=(squared_t_tail, "f_statistic", "freedom")).selectExpr(
+    return with_p_value(tests, squared_t_tail, "f_statistic", "freedom").selectExpr(
         "* EXCEPT (freedom)", f"(p_value < {SIGNIFICANCE}) IS TRUE AS significant"
     )
 
 
 def rank_correlation(ranks: DataFrame, first: str, second: str) -> DataFrame:
     """One row on how two rankings of the features agree: Spearman's rho and Kendall's tau-b with two-sided p-values."""
+    x, y = np.array(collect_at_most(ranks.select(first, second), MAX_RANKED, "ranked features"), float).reshape(-1, 2).T
+    rho = rho_p = tau = tau_p = None
+    if len(x) >= 3 and np.ptp(x) and np.ptp(y):
+        orders = np.sign(x[:, None] - x), np.sign(y[:, None] - y)
+        (rho, rho_p), (tau, tau_p) = _spearman(*orders), _kendall(*orders)
+    agreement = next((word for word, limit in AGREEMENT.items() if rho is not None and rho > limit), "low")
+    return local_frame(
+        ranks.sparkSession,
+        [(len(x), np.abs(x - y).mean() if len(x) else None, rho, reported(rho_p), tau, reported(tau_p), agreement)],
+        "n_features int, mean_abs_rank_difference double, spearman_rho double, spearman_p double,"
+        " kendall_tau double, kendall_p double, agreement string",
+    )
 
-    def over_features(term: str, name: str = "f") -> str:
-        return f"aggregate(ranks, 0D, (total_{name}, {name}) -> total_{name} + {term})"
-
-    def centred(side: str) -> str:
-        return over_features(f"signum(f.{side} - g.{side})", "g")
 
-    def tied_with(side: str) -> str:
-        return f"(size(filter(ranks, g -> g.{side} = f.{side})) - 1)"
+def _spearman(x_order: np.ndarray, y_order: np.ndarray) -> tuple[float, float]:
+    """From the signs of all differences, whose row sums are twice the centred average ranks."""
+    x, y = x_order.sum(axis=1), y_order.sum(axis=1)
+    rho, freedom = x @ y / math.sqrt((x @ x) * (y @ y)), len(x) - 2
+    return rho, squared_t_tail(freedom * rho**2 / (1 - rho**2), freedom) if abs(rho) < 1 else 0.0
 
-    def ties(side: str) -> dict[str, str]:
-        others = tied_with(side)
-        return {f"pairs_{side}": over_features(others), f"triples_{side}": over_features(f"{others} * ({others} - 1)")}
 
-    listed = ranks.agg(*named(ranks=f"collect_list(struct({first} AS x, {second} AS y))", n="INT(count(*))"))
-    sums = listed.select(
-        "n",
-        *named(
-            distance=over_features("abs(f.x - f.y)"),
-            xx=over_features(f"pow({centred('x')}, 2)"),
-            yy=over_features(f"pow({centred('y')}, 2)"),
-            xy=over_features(f"{centred('x')} * {centred('y')}"),
-            surplus=over_features(over_features("signum(f.x - g.x) * signum(f.y - g.y) / 2", "g")),
-            pairs="n * (n - 1D)",
-            **ties("x"),
-            **ties("y"),
-        ),
-    )
-    variance = """((pairs * (2 * n + 5) - 2 * (triples_x + triples_y) - 9 * (pairs_x + pairs_y)) / 18
-                   + pairs_x * pairs_y / (2 * pairs) + triples_x * triples_y / (9 * pairs * (n - 2)))"""
-    statistics = sums.selectExpr(
-        "*",
-        "n >= 3 AND xx > 0 AND yy > 0 AS defined",
-        "IF(defined, xy / sqrt(xx * yy), NULL) AS spearman_rho",
-        "IF(defined, coalesce(try_divide((n - 2) * xy * xy, xx * yy - xy * xy), DOUBLE('inf')), NULL) AS t_squared",
-        "IF(defined, 2 * surplus / sqrt((pairs - pairs_x) * (pairs - pairs_y)), NULL) AS kendall_tau",
-        "IF(defined AND pairs_x + pairs_y = 0, INT((pairs / 2 - surplus) / 2), NULL) AS inversions",
-        f"IF(defined, surplus * surplus / {variance}, NULL) AS z_squared",
-        "n - 2 AS t_freedom",
-        "1 AS z_freedom",
-    )
-    tested = with_p_values(
-        statistics,
-        spearman_p=(squared_t_tail, "t_squared", "t_freedom"),
-        exact_p=(inversions_tail, "inversions", "n"),
-        normal_p=(chi_square_tail, "z_squared", "z_freedom"),
-    )
-    return tested.selectExpr(
-        "n AS n_features",
-        "try_divide(distance, n) AS mean_abs_rank_difference",
-        "spearman_rho",
-        "spearman_p",
-        "kendall_tau",
-        "coalesce(exact_p, normal_p) AS kendall_p",
-        "CASE WHEN spearman_rho > 0.8 THEN 'high' WHEN spearman_rho > 0.5 THEN 'moderate' ELSE 'low' END AS agreement",
-    )
+def _kendall(x_order: np.ndarray, y_order: np.ndarray) -> tuple[float, float]:
+    """The p-value is exact without ties, and otherwise normal with the tie-corrected variance."""
+    size, surplus = len(x_order), (x_order * y_order).sum() / 2
+    pairs, x_untied, y_untied = size * (size - 1), np.count_nonzero(x_order), np.count_nonzero(y_order)
+    tau = 2 * surplus / math.sqrt(x_untied * y_untied)
+    if x_untied == y_untied == pairs:
+        return tau, inversions_tail(round((pairs / 2 - surplus) / 2), size)
+    x_triples, y_triples = ((order.sum(axis=1) ** 2).sum() - np.count_nonzero(order) for order in (x_order, y_order))
+    variance = x_untied * y_untied / (2 * pairs) + x_triples * y_triples / (pairs * (size - 2))
+    return tau, chi_square_tail(surplus**2 / variance, 1)

@@ -15,6 +15,13 @@ from holdfast.runtime import materialize
 # A factor's size in words, by the log-odds that its absolute attribution exceeds; anything smaller is "low".
 MAGNITUDES = {"very_high": 0.5, "high": 0.2, "medium": 0.1}
 
+_SPREAD = {
+    "mean_attribution": "avg(attribution)",
+    "min_attribution": "min(attribution)",
+    "max_attribution": "max(attribution)",
+}
+_DEPENDENCE_CELL = "struct<feature: string, value_number: double, value_text: string, attribution: double>"
+
 
 @dataclass(frozen=True)
 class Explained:
@@ -68,14 +75,12 @@ class Explained:
     def dependence(self) -> DataFrame:
         """How each feature's attribution varies with its value; the most important feature's rows are marked."""
         types = dict(self.rows.dtypes)
-        cells = array_of(
-            (
-                f"struct('{name}', {f'NULL, {name}' if types[name] == 'string' else f'{name}, NULL'}, attributions[{place}])"
-                f"::{_DEPENDENCE_CELL}"
-                for place, name in enumerate(self.features)
-            ),
-            _DEPENDENCE_CELL,
-        )
+
+        def cell(place: int, name: str) -> str:
+            number, text = ("NULL", name) if types[name] == "string" else (name, "NULL")
+            return f"CAST(struct('{name}', {number}, {text}, attributions[{place}]) AS {_DEPENDENCE_CELL})"
+
+        cells = array_of((cell(place, name) for place, name in enumerate(self.features)), _DEPENDENCE_CELL)
         points = materialize(
             self.rows.selectExpr(f"inline({cells})")
             .groupBy("feature", "value_number", "value_text")
@@ -92,7 +97,8 @@ class Explained:
         shown = "transform(factors, factor -> struct(factor.feature AS feature, factor.attribution AS attribution))"
         if len(self.features) > steps:
             rest = _total(f"slice(factors, {steps}, {len(self.features)})")
-            shown = f"array_append(slice({shown}, 1, {steps - 1}), struct('other_features' AS feature, {rest} AS attribution))"
+            pooled = f"struct('other_features' AS feature, {rest} AS attribution)"
+            shown = f"array_append(slice({shown}, 1, {steps - 1}), {pooled})"
         return (
             self.with_factors(len(self.features))
             .selectExpr(*keep, "base_value", f"{shown} AS shown", f"posexplode({shown}) AS (place, step)")
@@ -115,14 +121,6 @@ class Explained:
         ).where("place IS NOT NULL")
 
 
-_SPREAD = {
-    "mean_attribution": "avg(attribution)",
-    "min_attribution": "min(attribution)",
-    "max_attribution": "max(attribution)",
-}
-_DEPENDENCE_CELL = "struct<feature: string, value_number: double, value_text: string, attribution: double>"
-
-
 def _total(steps: str) -> str:
     return f"aggregate({steps}, 0D, (so_far, each) -> so_far + each.attribution)"
 
@@ -168,12 +166,13 @@ def compare_rankings(information: DataFrame, importance: DataFrame, top: int = 1
         "leads",
     ).where("leads")
     kind = "signum(rank_difference), abs(rank_difference) > 3"
+    place_in_kind = f"row_number() OVER (PARTITION BY {kind} ORDER BY mi_rank, feature)"
     return compared.selectExpr("* EXCEPT (leads)", "mi_rank - attribution_rank AS rank_difference").selectExpr(
         "*",
         """CASE WHEN rank_difference > 2 THEN 'model_ranks_higher'
                 WHEN rank_difference < -2 THEN 'information_ranks_higher'
                 ELSE 'agree' END AS verdict""",
-        f"abs(rank_difference) > 3 AND row_number() OVER (PARTITION BY {kind} ORDER BY mi_rank, feature) <= 3 AS key_finding",
+        f"abs(rank_difference) > 3 AND {place_in_kind} <= 3 AS key_finding",
     )
 
 

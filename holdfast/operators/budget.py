@@ -7,7 +7,7 @@ whoever does not fit into the remaining budget is skipped, since a later and che
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.draws import uniform
@@ -23,8 +23,8 @@ DEFAULT_BUDGET = 5000.0
 # A campaign for n customers considers the best 3 * n candidates.
 SHORTLIST_FACTOR = 3
 
-# The most candidates that are walked one by one, within a single row.
-MAX_WALK = 3_000
+# Up to this many customers, a campaign's shortlist is walked one by one within a single row.
+MAX_CAMPAIGN = 1_000
 
 SPENT = f"{dollars('spent_cents')} AS spent"
 
@@ -47,21 +47,21 @@ def fund(candidates: DataFrame, plans: DataFrame, largest: int) -> DataFrame:
 
     The candidates are ranked once, by a top-k without a full sort, however many campaigns there are.
     """
-    if SHORTLIST_FACTOR * largest > MAX_WALK:
-        raise ValueError(f"Campaigns compared side by side can reach at most {MAX_WALK // SHORTLIST_FACTOR} customers.")
-    shortlist = _best_first(candidates, SHORTLIST_FACTOR * largest).agg(
+    if largest > MAX_CAMPAIGN:
+        raise ValueError(f"Campaigns compared side by side can reach at most {MAX_CAMPAIGN} customers.")
+    leaders = candidates.orderBy(*_order()).limit(SHORTLIST_FACTOR * largest)
+    shortlist = leaders.agg(
         F.expr("sort_array(collect_list(struct(-roi_cents AS loss, customer_id, struct(*) AS candidate))).candidate")
     )
     pick = f"struct<spent_cents: bigint, candidate: {candidates.schema.simpleString()}>"
+    with_next = "coalesce(try_element_at(picks, -1).spent_cents, 0) + next.cost_cents"
     walk = f"""aggregate(
         slice(shortlist, 1, {SHORTLIST_FACTOR} * max_customers),
-        struct(0L AS spent, CAST(array() AS ARRAY<{pick}>) AS picks),
-        (so_far, next) -> IF(
-            size(so_far.picks) < max_customers AND so_far.spent + next.cost_cents <= budget_cents,
-            struct(so_far.spent + next.cost_cents AS spent,
-                   array_append(so_far.picks, struct(so_far.spent + next.cost_cents AS spent_cents, next AS candidate)) AS picks),
-            so_far)
-    ).picks"""
+        CAST(array() AS ARRAY<{pick}>),
+        (picks, next) -> IF(
+            size(picks) < max_customers AND {with_next} <= budget_cents,
+            array_append(picks, struct({with_next} AS spent_cents, next AS candidate)),
+            picks))"""
     return plans.withColumn("shortlist", shortlist.scalar()).selectExpr("* EXCEPT (shortlist)", f"{walk} AS picks")
 
 
@@ -73,7 +73,7 @@ def picks_of(funded: DataFrame) -> DataFrame:
 
 def allocate(candidates: DataFrame, budget_cents: int, max_customers: int) -> DataFrame:
     """The customers of one campaign."""
-    if SHORTLIST_FACTOR * max_customers > MAX_WALK:
+    if max_customers > MAX_CAMPAIGN:
         ranked = running_totals(candidates.withColumn("heads", F.lit(1)), _order(), ["heads"])
         shortlist = ranked.where(f"heads_running <= {SHORTLIST_FACTOR * max_customers}").select(*candidates.columns)
         return allocate_to_all(shortlist, budget_cents).where(f"pick_no <= {max_customers}")
@@ -82,12 +82,13 @@ def allocate(candidates: DataFrame, budget_cents: int, max_customers: int) -> Da
 
 
 def allocate_to_all(
-    candidates: DataFrame, budget_cents: int, max_walk: int = MAX_WALK // SHORTLIST_FACTOR
+    candidates: DataFrame, budget_cents: int
 ) -> DataFrame:
     """Walk all candidates, however many.
 
-    Everyone before the first skip is found at once, by a running total. Only later candidates that cost no more than
-    what is then left can still be taken; the step repeats on those until they are few enough to walk one by one.
+    Everyone before the first skip is found at once, by a running total over just those candidates whose return the
+    budget reaches. Only later candidates that cost no more than what is then left can still be taken; the step repeats
+    on those until they are few enough to walk one by one.
     """
     taken, picks, spent = [], 0, 0
 
@@ -97,17 +98,20 @@ def allocate_to_all(
         )
 
     waiting = materialize(candidates)
-    while (count := waiting.count()) > max_walk:
-        ranked = materialize(running_totals(waiting.withColumn("heads", F.lit(1)), _order(), ["heads", "cost_cents"]))
+    while (count := waiting.count()) > MAX_CAMPAIGN:
+        is_reached = f"roi_cents >= {_lowest_return_reached(waiting, budget_cents - spent)}"
+        leaders = waiting.where(is_reached).withColumn("heads", F.lit(1))
+        ranked = materialize(running_totals(leaders, _order(), ["heads", "cost_cents"]))
         fits = f"cost_cents_running <= {budget_cents - spent}"
         taken.append(numbered(ranked.where(fits), "heads_running", "cost_cents_running"))
         more_picks, more_spent = ranked.where(fits).selectExpr("count(*)", "coalesce(sum(cost_cents), 0)").first()
         picks, spent = picks + more_picks, spent + more_spent
-        waiting = ranked.where(f"NOT {fits} AND cost_cents <= {budget_cents - spent}").select(*candidates.columns)
+        passed_over = ranked.where(f"NOT {fits}").select(*candidates.columns)
+        waiting = passed_over.union(waiting.where(f"NOT {is_reached}")).where(f"cost_cents <= {budget_cents - spent}")
     return union_all([*taken, numbered(allocate(waiting, budget_cents - spent, count), "pick_no", "spent_cents")])
 
 
-def outcome(budget_cents: str) -> list:
+def outcome(budget_cents: str) -> list[Column]:
     """Aggregates over a campaign's picks: its reach, cost and return."""
     cost, roi = "coalesce(sum(cost_cents), 0)", "coalesce(sum(roi_cents), 0)"
     return named(
@@ -132,9 +136,12 @@ def random_contacts(customers: DataFrame, count: int, seed: int) -> DataFrame:
     return customers.orderBy(F.expr(uniform("outreach", seed)), "customer_id").limit(count)
 
 
-def _order() -> list:
+def _order() -> list[Column]:
     return [F.desc("roi_cents"), "customer_id"]
 
 
-def _best_first(candidates: DataFrame, count: int) -> DataFrame:
-    return candidates.orderBy(*_order()).limit(count)
+def _lowest_return_reached(candidates: DataFrame, budget_cents: int) -> int:
+    """The return of the first candidate who does not fit, or the lowest of all, found from the cost per return."""
+    costs = candidates.groupBy("roi_cents").agg(*named(cost="sum(cost_cents)"))
+    reached = running_totals(costs, [F.desc("roi_cents")], ["cost"]).where(f"cost_running - cost <= {budget_cents}")
+    return reached.selectExpr("min(roi_cents)").first()[0]

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 
 def on_principal_plane(encoded: DataFrame) -> DataFrame:
     """Add ``x`` and ``y``: a row's place along the two directions in which ``features`` varies most."""
+    if encoded.limit(2).count() < 2:
+        return encoded.selectExpr("*", "0D AS x", "0D AS y")
     vectors = encoded.withColumn("vector", array_to_vector("features"))
     plane = PCA(k=2, inputCol="vector", outputCol="point").fit(vectors.select("vector"))
     # A direction's sign is arbitrary. Pointing its largest entry upwards makes every run draw the same map.

@@ -71,7 +71,7 @@ def missed_by_level(segmented: DataFrame, features: tuple[str, ...] = ("contract
 
 
 def revenue_concentration(segmented: DataFrame) -> DataFrame:
-    """The Lorenz curve of revenue at risk. The row that completes four fifths of the customers shows what the rest hold."""
+    """The Lorenz curve of revenue at risk. The row at four fifths of the customers shows what the rest hold."""
     missed = segmented.where("revenue_at_risk IS NOT NULL").select(
         "customer_id", "revenue_at_risk", F.lit(1).alias("heads"), *named(cents=cents("revenue_at_risk"))
     )

@@ -35,21 +35,23 @@ _ENTROPIES = {
 _CHURN_ENTROPY = "coalesce(-churn_share * log2(churn_share) - (1 - churn_share) * log2(1 - churn_share), 0D)"
 
 
-def pair_counts(levels: DataFrame, features: Sequence[str] = FEATURES, diagonal: bool = False) -> DataFrame:
+def pair_counts(
+    levels: DataFrame, features: Sequence[str] = FEATURES, diagonal: bool = False, keys: Sequence[str] = ()
+) -> DataFrame:
     """Customers and churners for each combination of levels of each pair of features, ``feature_a`` first by name.
 
     Customers with the same levels are counted together before a row fans out into its fixed number of feature pairs.
     """
     ordered = sorted(features)
     names = array_of(map(literal, ordered), "string")
-    profiles = levels.groupBy(*ordered).agg(*named(customers="count(*)", churned="sum(churned)"))
+    profiles = levels.groupBy(*keys, *ordered).agg(*named(customers="count(*)", churned="sum(churned)"))
     row_levels = array_of((f"STRING({name})" for name in ordered), "string")
     cells = (
-        profiles.selectExpr("customers", "churned", f"{row_levels} AS levels")
+        profiles.selectExpr(*keys, "customers", "churned", f"{row_levels} AS levels")
         .selectExpr("*", "posexplode_outer(levels) AS (a, level_a)")
         .selectExpr("*", "posexplode_outer(levels) AS (b, level_b)")
         .where("a <= b" if diagonal else "a < b")
-        .groupBy("a", "b", "level_a", "level_b")
+        .groupBy(*keys, "a", "b", "level_a", "level_b")
         .agg(*named(customers="sum(customers)", churned="sum(churned)"))
     )
     return cells.selectExpr(f"{names}[a] AS feature_a", f"{names}[b] AS feature_b", "* EXCEPT (a, b)")

@@ -32,7 +32,10 @@ _EXACT_COST = """IF(offer.cost_type = 'percentage_of_charges',
 
 @dataclass(frozen=True)
 class Catalog:
-    """The offers in force, in list order. Its methods take customers with ``churn_probability``, ``tenure`` and ``monthly_charges``."""
+    """The offers in force, in list order.
+
+    Its methods take customers with ``churn_probability``, ``tenure`` and ``monthly_charges``.
+    """
 
     offers: tuple[Row, ...]
     lifetime_months: int = LIFETIME_MONTHS
@@ -105,9 +108,8 @@ class Catalog:
 
     @property
     def _roi_cents(self) -> str:
-        return cents(
-            f"{self.lifetime_months} * monthly_charges * least(churn_probability, offer.retention_boost) - {_EXACT_COST}"
-        )
+        saved = f"{self.lifetime_months} * monthly_charges * least(churn_probability, offer.retention_boost)"
+        return cents(f"{saved} - {_EXACT_COST}")
 
     def _eligible(self, segmented: DataFrame) -> DataFrame:
         offered = segmented.selectExpr("*", f"posexplode({self._table}) AS (place, offer)").where(_ELIGIBLE)

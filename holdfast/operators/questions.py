@@ -29,7 +29,7 @@ _SPANISH_WORDS = r"¿|\b(qué|cuál|quién|cómo|cliente|clientes|riesgo|oferta|
 _SEGMENT_WORDS = {"high": "high.risk|alto", "medium": "medium.risk|medio", "low": "low.risk|bajo"}
 
 DEFAULT_LIST_LENGTH = 20
-MAX_LIST_LENGTH = budgeting.MAX_WALK // budgeting.SHORTLIST_FACTOR
+MAX_LIST_LENGTH = budgeting.MAX_CAMPAIGN
 
 # Each sentence in English and in Spanish.
 _SENTENCES = {
@@ -57,8 +57,8 @@ _SENTENCES = {
     ),
     "too_long": ("An answer can list at most %s customers.", "Una respuesta puede listar como máximo %s clientes."),
     "out_of_scope": (
-        "Ask about a customer's profile, risk, reasons or best offer, or about a budget, an offer or the riskiest customers.",
-        "Pregunte por el perfil, el riesgo, los motivos o la mejor oferta de un cliente, o por un presupuesto o una oferta.",
+        "Ask about a customer's profile, risk, reasons or offer, or about a budget or the riskiest customers.",
+        "Pregunte por el perfil, riesgo, motivos u oferta de un cliente, por un presupuesto o por los de mayor riesgo.",
     ),
 }
 
@@ -102,16 +102,18 @@ def mentions(asked: DataFrame) -> DataFrame:
 
 
 def about_customers(asked: DataFrame, facts: DataFrame) -> DataFrame:
-    """Answer from ``facts``: scored customers with their best offer and ``factors``. No topic at all means every topic."""
-    factors = "array_join(transform(factors, factor -> format_string('%s %+.2f', factor.feature, factor.attribution)), ', ')"
+    """Answer from scored customers with their best offer and ``factors``. No topic at all means every topic."""
+    factor = "format_string('%s %+.2f', factor.feature, factor.attribution)"
+    factors = f"array_join(transform(factors, factor -> {factor}), ', ')"
     offer = _say("offer", "policy_name", _money(dollars("cost_cents")), _money(dollars("roi_cents")))
+    warning = f"IF(roi_cents <= 0, {_say('loss')}, NULL)"
     sentences = {
         "profile": _say(
             "profile", "contract", "tenure", "internet_service", "payment_method", _money("monthly_charges")
         ),
         "risk": _say("risk", percent_text("churn_probability"), "risk_segment"),
         "reasons": _say("reasons", factors),
-        "offer": f"nvl2(policy_name, concat_ws(' ', {offer}, IF(roi_cents <= 0, {_say('loss')}, NULL)), {_say('no_offer')})",
+        "offer": f"nvl2(policy_name, concat_ws(' ', {offer}, {warning}), {_say('no_offer')})",
     }
     wanted = ", ".join(
         f"IF(array_contains(covered, '{topic}'), {sentence}, NULL)" for topic, sentence in sentences.items()
@@ -142,7 +144,8 @@ def about_budgets(asked: DataFrame, candidates: DataFrame, longest: int) -> Data
         _money(dollars(f"aggregate(picks, 0L, (total, pick) -> total + pick.candidate.{name})"))
         for name in ("cost_cents", "roi_cents")
     )
-    names = "array_join(transform(picks, pick -> concat(pick.candidate.customer_id, ' (', pick.candidate.policy_name, ')')), ', ')"
+    name = "concat(pick.candidate.customer_id, ' (', pick.candidate.policy_name, ')')"
+    names = f"array_join(transform(picks, pick -> {name}), ', ')"
     return _reply(asked.join(funded, plan), _say("budget", "size(picks)", cost, roi, names))
 
 
@@ -160,7 +163,8 @@ def about_ranking(asked: DataFrame, scored: DataFrame, longest: int) -> DataFram
 
 def about_offers(asked: DataFrame, what_if: DataFrame) -> DataFrame:
     """Answer what each offer would return in the risk segments that a question names, or in all."""
-    entry = f"format_string('%s for %d %s-risk: %s', policy_id, eligible_customers, risk_segment, {_money('total_roi')})"
+    roi = _money("total_roi")
+    entry = f"format_string('%s for %d %s-risk: %s', policy_id, eligible_customers, risk_segment, {roi})"
     table = what_if.where("eligible_customers > 0").selectExpr(
         f"sort_array(collect_list(struct(-total_roi, risk_segment, {entry} AS entry)))"
     )

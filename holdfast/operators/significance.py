@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from holdfast.runtime import collect_at_most, local_frame
@@ -10,25 +10,16 @@ from holdfast.runtime import collect_at_most, local_frame
 SIGNIFICANCE = 0.05
 MAX_TESTS = 200_000
 
-Test = tuple[Callable[[float, int], float], str, str]
 
+def reported(p_value: float | None) -> float | None:
+    """A p-value as it is reported: 0 below 1e-9, where its digits no longer mean anything."""
+    return 0.0 if p_value is not None and p_value < 1e-9 else p_value
 
-def with_p_values(statistics: DataFrame, **tests: Test) -> DataFrame:
-    """Add p-values to a table with one row per test, such as per feature or per week and column.
-
-    Each is given by a tail function and the two columns that it takes. It is null where one of these is, and 0 below 1e-9.
-    """
-
-    def p_value(row: Row, test: Test) -> float | None:
-        tail, statistic, size = test
-        if row[statistic] is None or row[size] is None:
-            return None
-        chance = tail(row[statistic], row[size])
-        return chance if chance >= 1e-9 else 0.0
 
+def with_p_value(tests: DataFrame, tail: Callable[[float, int], float], statistic: str, freedom: str) -> DataFrame:
+    """Add ``p_value`` to a table with one row per test, such as per feature. It is null where the statistic is."""
     rows = (
-        (*row, *(p_value(row, test) for test in tests.values()))
-        for row in collect_at_most(statistics, MAX_TESTS, "tests")
+        (*row, None if row[statistic] is None else reported(tail(row[statistic], row[freedom])))
+        for row in collect_at_most(tests, MAX_TESTS, "tests")
     )
-    schema = StructType([*statistics.schema, *(StructField(name, DoubleType()) for name in tests)])
-    return local_frame(statistics.sparkSession, rows, schema)
+    return local_frame(tests.sparkSession, rows, StructType([*tests.schema, StructField("p_value", DoubleType())]))

@@ -21,7 +21,7 @@ SEED = 42
 
 
 def hold_out(customers: DataFrame, test_share: float = 0.2, seed: int = SEED) -> DataFrame:
-    """Add ``data_split``: ``test`` for a random share of the customers, rounded up, with their churn rate; else ``train``."""
+    """Add ``data_split``: ``test`` for a stratified random share of the customers, rounded up; else ``train``."""
     if not 0 < test_share < 1:
         raise ValueError("The test share must lie between 0 and 1.")
     draw = uniform("hold_out", seed)
@@ -45,6 +45,8 @@ def deal_folds(
 
     Rows that fail the condition ``among`` get null.
     """
+    if folds == 1:
+        return customers.selectExpr("*", *(f"IF({among}, 0, NULL) AS {column}" for column in columns))
     draws = {column: uniform(column, seed) for column in columns}
     drawn = melt(customers.where(among), draws, "double", keep=["churned"])
     histograms = Histograms(drawn.selectExpr("concat(feature, churned) AS series", "value"))
@@ -65,7 +67,7 @@ def deal_folds(
 
 
 def split_by_tenure(customers: DataFrame, reference_share: float = 0.7) -> DataFrame:
-    """Add ``period_name``: ``reference`` for the first share by tenure (nulls last) and id, rounded down; else ``current``.
+    """Add ``period_name``: ``reference`` for the first share by tenure (nulls last) and id; else ``current``.
 
     Only the ids of the customers whose tenure the cut falls on are ranked, and those in many tasks.
     """

@@ -53,7 +53,7 @@ class TreeModel:
         return sorted({node.feature for tree in self.trees for node in tree.values() if node.node_kind != "leaf"})
 
     def score(self, customers: DataFrame) -> DataFrame:
-        """Add ``margin`` (log-odds) and ``churn_probability``. The trees run as one JVM expression, without a shuffle."""
+        """Add ``margin`` (log-odds) and ``churn_probability``. The trees run as one JVM expression."""
         require_columns(customers, self.features, f"The input of model version {self.version}")
         scored = with_costly_column(customers, "margin", _balanced_sum([_leaf_reached(tree, 1) for tree in self.trees]))
         return scored.selectExpr("*", "1 / (1 + exp(-margin)) AS churn_probability")

@@ -90,7 +90,8 @@ steps AS MATERIALIZED (
 ),
 stumps AS (SELECT coalesce(sum(leaf_value), 0) AS bias FROM nodes WHERE node_no = 1 AND node_kind = 'leaf')"""
 
-ON_PATH = """coalesce(CASE node_kind WHEN 'number' THEN TRY_CAST(v AS DOUBLE) <= threshold ELSE v = match_text END, false)
+ON_PATH = """coalesce(CASE node_kind WHEN 'number' THEN TRY_CAST(v AS DOUBLE) <= threshold ELSE v = match_text END,
+    false)
     = must_hold"""
 
 
@@ -102,7 +103,8 @@ def scored(name: str, table: str, key: str) -> str:
     FROM stumps, {table} t LEFT JOIN (
         SELECT {key}, sum(leaf_value) AS reached FROM (
             SELECT {key}, leaf_value
-            FROM ({stacked(table, (*NUMERIC_FEATURES, *CATEGORICAL_FEATURES), "VARCHAR", key)}) JOIN steps USING (feature)
+            FROM ({stacked(table, (*NUMERIC_FEATURES, *CATEGORICAL_FEATURES), "VARCHAR", key)})
+            JOIN steps USING (feature)
             GROUP BY {key}, tree_no, leaf_no, leaf_value HAVING bool_and({ON_PATH})
         ) GROUP BY {key}
     ) USING ({key})

@@ -77,7 +77,8 @@ def blend_weight_search(spark: SparkSession, data_dir: str, output_dir: str | No
     )
     stored = Output(spark, output_dir).publish("blended_test_scores", held_out)
     members = array_of(f"struct({literal(name)}, {literal(weight)})" for name, weight in zip(models, blend.weights))
-    return metrics.confusion(stored, [], literal(blend.threshold)).selectExpr(f"inline({members}) AS (model_name, weight)", "*").select(
+    counts = metrics.confusion(stored, [], literal(blend.threshold))
+    return counts.selectExpr(f"inline({members}) AS (model_name, weight)", "*").select(
         "model_name",
         "weight",
         *named(

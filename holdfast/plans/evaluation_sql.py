@@ -5,8 +5,10 @@ from holdfast.plans.common_sql import share
 _USABLE = "usable AS (SELECT * FROM candidate_scores WHERE y_proba IS NOT NULL)"
 
 _COUNTS = """
-    count(*) FILTER (y_proba >= threshold AND y_true = 1) AS tp, count(*) FILTER (y_proba >= threshold AND y_true = 0) AS fp,
-    count(*) FILTER (y_proba < threshold AND y_true = 1) AS fn, count(*) FILTER (y_proba < threshold AND y_true = 0) AS tn"""
+    count(*) FILTER (y_proba >= threshold AND y_true = 1) AS tp,
+    count(*) FILTER (y_proba >= threshold AND y_true = 0) AS fp,
+    count(*) FILTER (y_proba < threshold AND y_true = 1) AS fn,
+    count(*) FILTER (y_proba < threshold AND y_true = 0) AS tn"""
 
 _MACRO_F1 = f"({share('2 * tp', '2 * tp + fp + fn')} + {share('2 * tn', '2 * tn + fp + fn')}) / 2"
 
@@ -19,7 +21,8 @@ ranked AS (
            down AS (PARTITION BY model_name, repeat_no, data_split ORDER BY y_proba DESC)
 )
 SELECT model_name, repeat_no, data_split, count(*) AS n_rows, sum(y_true)::BIGINT AS positives,
-       (sum(mid_rank * y_true) - positives * (positives + 1) / 2) / nullif(positives * (n_rows - positives), 0) AS roc_auc,
+       (sum(mid_rank * y_true) - positives * (positives + 1) / 2) / nullif(positives * (n_rows - positives),
+           0) AS roc_auc,
        avg(precision_here) FILTER (y_true = 1) AS average_precision, average_precision / avg(y_true) AS lift
 FROM ranked GROUP BY model_name, repeat_no, data_split
 """
@@ -71,7 +74,8 @@ swept AS (
     WHERE data_split = 'oof' GROUP BY ALL
 )
 SELECT *, {_MACRO_F1} AS f1_macro,
-       row_number() OVER (PARTITION BY model_name, repeat_no ORDER BY round(f1_macro, 12) DESC, threshold_pct) = 1 AS is_best
+       row_number() OVER (PARTITION BY model_name, repeat_no
+           ORDER BY round(f1_macro, 12) DESC, threshold_pct) = 1 AS is_best
 FROM swept
 """
 

@@ -53,11 +53,13 @@ def histogram_of(amounts: str, bins: int) -> str:
     return f"""
     WITH amounts AS (SELECT grp, round(v * 100)::BIGINT AS c FROM ({amounts}) WHERE v IS NOT NULL),
     spans AS (
-        SELECT grp, count(*) AS n, min(c) - 50 * (min(c) = max(c))::INT AS lo, max(c) + 50 * (min(c) = max(c))::INT AS hi
+        SELECT grp, count(*) AS n, min(c) - 50 * (min(c) = max(c))::INT AS lo,
+               max(c) + 50 * (min(c) = max(c))::INT AS hi
         FROM amounts GROUP BY grp
     ),
     edges AS (
-        SELECT *, {bins} * lo + bin_no * (hi - lo) AS first, first + hi - lo AS last FROM spans, range({bins}) AS r(bin_no)
+        SELECT *, {bins} * lo + bin_no * (hi - lo) AS first, first + hi - lo AS last
+        FROM spans, range({bins}) AS r(bin_no)
     )
     SELECT e.grp, bin_no::INT AS bin_no, first / {bins * 100} AS lower_edge, last / {bins * 100} AS upper_edge,
            count(c) AS customers, count(c) / n / (upper_edge - lower_edge) AS density
@@ -68,7 +70,8 @@ def histogram_of(amounts: str, bins: int) -> str:
 
 CHARGES_HISTOGRAM = f"""
 WITH {PEOPLE}
-SELECT grp AS churned, * EXCLUDE (grp) FROM ({histogram_of("SELECT churned AS grp, monthly_charges AS v FROM people", 40)})
+SELECT grp AS churned, * EXCLUDE (grp)
+FROM ({histogram_of("SELECT churned AS grp, monthly_charges AS v FROM people", 40)})
 """
 
 TENURE_SURVIVAL = f"""
@@ -89,7 +92,8 @@ cells AS MATERIALIZED (
 ),
 grid AS (
     SELECT column_a, column_b, n, r, k, in_row * in_column / n AS expected, abs(coalesce(observed, 0) - expected) AS gap
-    FROM (SELECT column_a, column_b, sum(observed) AS n, count(DISTINCT x) AS r, count(DISTINCT y) AS k FROM cells GROUP BY ALL)
+    FROM (SELECT column_a, column_b, sum(observed) AS n, count(DISTINCT x) AS r, count(DISTINCT y) AS k FROM cells
+        GROUP BY ALL)
     JOIN (SELECT column_a, column_b, x, sum(observed) AS in_row FROM cells GROUP BY ALL) USING (column_a, column_b)
     JOIN (SELECT column_a, column_b, y, sum(observed) AS in_column FROM cells GROUP BY ALL) USING (column_a, column_b)
     LEFT JOIN cells USING (column_a, column_b, x, y)

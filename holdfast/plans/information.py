@@ -105,7 +105,7 @@ def lineage_feature_retention(
 
 
 def anova_feature_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the entries of the feature vector by how clearly their means differ between churned and retained customers."""
+    """Rank the vector's entries by how clearly their means differ between churned and retained customers."""
     customers = read_customers(spark, data_dir)
     encoder = CustomerEncoder().fit(customers)
     return relevance.entry_variance_ratios(encoder.transform(customers), encoder.names)
@@ -114,7 +114,7 @@ def anova_feature_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def mi_feature_filter(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, min_information: float = MIN_INFORMATION
 ) -> DataFrame:
-    """Select the entries of the feature vector that tell enough about churn, and store them as the feature set ``mi``."""
+    """Select the vector's entries that tell enough about churn, and store them as the feature set ``mi``."""
     customers = read_customers(spark, data_dir)
     encoder = CustomerEncoder().fit(customers)
     scores = relevance.entry_information(encoder.transform(customers), encoder.names, min_information)

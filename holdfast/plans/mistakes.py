@@ -48,7 +48,7 @@ def false_negative_report(
 
 
 def error_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mark each customer's last logged prediction as hit, miss, false alarm or correct rejection, and price the misses."""
+    """Mark each last logged prediction as hit, miss, false alarm or correct rejection, and price the misses."""
     return _logged_segments(spark, data_dir).selectExpr(
         "customer_id", "score_id", "churn_probability AS prediction", "segment", "revenue_at_risk"
     )

@@ -9,7 +9,8 @@ WITH {SCORED}
 SELECT count(*) AS customers,
        count(*) FILTER (p >= 0.5 AND churned = 1) AS tp, count(*) FILTER (p < 0.5 AND churned = 0) AS tn,
        count(*) FILTER (p >= 0.5 AND churned = 0) AS fp, count(*) FILTER (missed) AS fn,
-       {share("tp", "tp + fp")} AS flag_precision, {share("tp", "tp + fn")} AS recall, {share("fn", "tp + fn")} AS miss_rate,
+       {share("tp", "tp + fp")} AS flag_precision, {share("tp", "tp + fn")} AS recall,
+       {share("fn", "tp + fn")} AS miss_rate,
        coalesce(sum(3 * monthly_charges) FILTER (missed), 0) AS revenue_at_risk_total,
        avg(3 * monthly_charges) FILTER (missed) AS revenue_at_risk_avg,
        avg(tenure) FILTER (missed) AS fn_tenure_mean, median(tenure) FILTER (missed) AS fn_tenure_median
@@ -33,9 +34,12 @@ boxes AS (
     SELECT segment, feature, quantile_cont(v, 0.25) AS q25, quantile_cont(v, 0.5) AS q50, quantile_cont(v, 0.75) AS q75
     FROM measures GROUP BY ALL
 )
-SELECT segment, feature AS measure, count(*) AS n_values, avg(v) AS mean_value, stddev_samp(v) AS std_value, q25, q50, q75,
-       min(v) FILTER (NOT far) AS whisker_low, max(v) FILTER (NOT far) AS whisker_high, count(*) FILTER (far) AS outliers
-FROM (SELECT *, greatest(q25 - v, v - q75) - 1.5 * (q75 - q25) > 1e-9 AS far FROM measures JOIN boxes USING (segment, feature))
+SELECT segment, feature AS measure, count(*) AS n_values, avg(v) AS mean_value, stddev_samp(v) AS std_value, q25, q50,
+       q75,
+       min(v) FILTER (NOT far) AS whisker_low, max(v) FILTER (NOT far) AS whisker_high,
+       count(*) FILTER (far) AS outliers
+FROM (SELECT *, greatest(q25 - v, v - q75) - 1.5 * (q75 - q25) > 1e-9 AS far FROM measures
+    JOIN boxes USING (segment, feature))
 GROUP BY segment, feature, q25, q50, q75
 """
 
@@ -52,11 +56,13 @@ WITH {_SEGMENTS},
 curve AS (
     SELECT customer_id, row_number() OVER w AS row_no, revenue_at_risk, count(*) OVER () AS n,
            100 * row_no / n AS customers_pct,
-           100 * sum(round(100 * monthly_charges)) OVER w / nullif(sum(round(100 * monthly_charges)) OVER (), 0) AS revenue_pct
+           100 * sum(round(100 * monthly_charges)) OVER w / nullif(sum(round(100 * monthly_charges)) OVER (),
+               0) AS revenue_pct
     FROM segments WHERE revenue_at_risk IS NOT NULL WINDOW w AS (ORDER BY revenue_at_risk, customer_id)
 )
 SELECT * EXCLUDE (n),
-       CASE row_no WHEN (SELECT min(row_no) FROM curve WHERE 5 * row_no >= 4 * n) THEN 100 - revenue_pct END AS top_fifth_pct
+       CASE row_no WHEN (SELECT min(row_no) FROM curve
+           WHERE 5 * row_no >= 4 * n) THEN 100 - revenue_pct END AS top_fifth_pct
 FROM curve
 """
 

@@ -1,6 +1,8 @@
 """Training single models and ensembles, tuning them, and selecting their features."""
 
+from collections.abc import Iterable
 from dataclasses import replace
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +23,16 @@ from holdfast.learning.learners import (
     RandomGuess,
 )
 from holdfast.learning.search import BOOSTING_RANGES, GRIDS, Space, best_of, search
-from holdfast.learning.training import FOLDS, Split, TrainingSet, best_thresholds, mean_auc, out_of_fold, scores_of
+from holdfast.learning.stumps import BoostedStumps
+from holdfast.learning.training import (
+    FOLDS,
+    Split,
+    TrainingSet,
+    best_thresholds,
+    encode_for_training,
+    numbered,
+    scores_of,
+)
 from holdfast.operators import metrics
 from holdfast.operators.encoding import CustomerEncoder
 from holdfast.operators.relevance import entry_information
@@ -91,7 +102,7 @@ def forest_feature_importance(
     spark: SparkSession, data_dir: str, learner: Learner = COMPACT_FOREST, top: int = 15
 ) -> DataFrame:
     """Rank the entries of the feature vector by how much a forest trained on all customers uses them."""
-    data = _everyone(read_customers(spark, data_dir), folds=1)
+    _, data = encode_for_training(read_customers(spark, data_dir), folds=1)
     return feature_importance(spark, data.fit(learner), data.names).selectExpr(
         "*", f"importance_rank <= {top} AS is_top"
     )
@@ -112,7 +123,7 @@ def logistic_attributions(
 
 
 def out_of_fold_predictions(spark: SparkSession, data_dir: str, learner: Learner = COMPACT_BOOSTING) -> DataFrame:
-    """Score every customer with an encoder and a model that never saw the customer, and choose the threshold from that."""
+    """Score each customer with an encoder and a model that never saw them, and choose the threshold from that."""
     customers = deal_folds(read_customers(spark, data_dir), FOLDS, learner.seed)
 
     def score_fold(fold: int) -> DataFrame:
@@ -122,7 +133,7 @@ def out_of_fold_predictions(spark: SparkSession, data_dir: str, learner: Learner
         return scores_of(model, encoder.transform(customers.where(f"fold_no = {fold}")), "fold_no")
 
     scores = union_all(in_parallel(spark, score_fold, range(FOLDS)))
-    (threshold,) = best_thresholds([scores])
+    (threshold,) = best_thresholds(numbered([scores]))
     return scores.selectExpr(
         "customer_id", "churned", "fold_no", "score AS oof_probability", f"{literal(threshold)} AS oof_threshold"
     )
@@ -148,7 +159,7 @@ def adaptive_settings_search(
     space: Space = BOOSTING_RANGES,
     seed: int = SEED,
 ) -> DataFrame:
-    """Tune boosted trees with settings proposed from earlier results; store the trials, and refit, test and save the best."""
+    """Tune boosted trees guided by earlier results; store the trials, and refit, test and save the best."""
     return _tune_boosting(spark, data_dir, output_dir, trials, space, seed, guided=True)
 
 
@@ -159,7 +170,7 @@ def stacked_ensemble(
     boosting: Learner = COMPACT_BOOSTING,
     forest: Learner = COMPACT_FOREST,
 ) -> DataFrame:
-    """Train boosted trees, a forest, and a logistic model on their out-of-fold probabilities; save them as one model."""
+    """Train boosted trees, a forest and a logistic model on their out-of-fold scores; save them as one model."""
     split, learners = Split.of(read_customers(spark, data_dir)), {
         "boosted_probability": boosting,
         "forest_probability": forest,
@@ -187,7 +198,7 @@ def ensemble_comparison(
     forest: Learner = COMPACT_FOREST,
     seeds: tuple[int, ...] = AVERAGED_SEEDS,
 ) -> DataFrame:
-    """Compare single models with seed averaging, stacking and blending on one split; store the table and the weights."""
+    """Compare single models with seed averaging, stacking and blending; store the table and the blend weights."""
     split = Split.of(read_customers(spark, data_dir))
     learners = [network, balanced_forest, forest, *(replace(boosting, seed=seed) for seed in seeds)]
     net, balanced, weighted, *boosted = _members(split, learners)
@@ -222,8 +233,8 @@ def hill_climbing_selection(
     max_features: int = selection.CLIMBING_LIMIT,
     learner: Learner = selection.CLIMBING_FOREST,
 ) -> DataFrame:
-    """Try each vector entry once, most informative first, and store those that help as the feature set ``hill_climbing``."""
-    data = _everyone(read_customers(spark, data_dir), selection.CLIMBING_FOLDS)
+    """Try each vector entry once, most informative first, and store those that help as the set ``hill_climbing``."""
+    _, data = encode_for_training(read_customers(spark, data_dir), selection.CLIMBING_FOLDS)
     ranked = sorted(entry_information(data.rows, list(data.names)).collect(), key=lambda row: row.mi_rank)
     attempts = selection.climb(data, [row.feature for row in ranked], learner, max_features)
     store_feature_set(
@@ -244,14 +255,17 @@ def greedy_forward_selection(
     data_dir: str,
     output_dir: str | None = None,
     max_features: int | None = None,
-    learner: Learner = selection.FORWARD_FOREST,
+    learner: Learner | None = None,
 ) -> DataFrame:
-    """Build a small set of raw features by always adding the one that helps most, and store the history."""
-    data = TrainingSet.of(selection.coded_raw_features(read_customers(spark, data_dir)), FEATURES)
+    """Build a small set of raw features by always adding the one that helps most, and store the history.
+
+    Class-weighted boosted stumps judge the sets in one pass per step. A ``learner`` with deeper trees also sees
+    interactions, but takes five fits for every candidate at every step.
+    """
+    customers = read_customers(spark, data_dir)
+    judge = selection.judged_by(learner, customers) if learner else BoostedStumps(customers).mean_auc
     additions, (baseline,) = together(
-        spark, lambda: selection.add_greedily(data, learner, max_features), lambda: mean_auc(
-            out_of_fold([(data, learner)])
-        )
+        spark, lambda: selection.add_greedily(judge, max_features), lambda: judge([FEATURES])
     )
     history = local_frame(
         spark,
@@ -261,24 +275,16 @@ def greedy_forward_selection(
     return Output(spark, output_dir).publish("selection_history", history)
 
 
-def _everyone(customers: DataFrame, folds: int) -> TrainingSet:
-    encoder, dealt = together(
-        customers.sparkSession, lambda: CustomerEncoder().fit(customers), lambda: deal_folds(customers, folds)
-    )
-    return TrainingSet.of(encoder.transform(dealt), encoder.names, folds)
-
-
-def _members(split: Split, learners) -> list[Member]:
-    return in_parallel(
-        split.training.spark, lambda learner: Member.train(split.training, split.test, learner), learners
-    )
+def _members(split: Split, learners: Iterable[Learner]) -> list[Member]:
+    return in_parallel(split.training.spark, partial(Member.train, split.training, split.test), learners)
 
 
 def _train(
     spark: SparkSession, data_dir: str, output_dir: str | None, learner: Learner
 ) -> tuple[DataFrame, TrainedModel]:
     """All customers, marked by their side of the split, and the saved model that learned from the training side."""
-    split, path = Split.of(read_customers(spark, data_dir), seed=learner.seed), Output(spark, output_dir).path("model")
+    split = Split.of(read_customers(spark, data_dir), seed=learner.seed, folds=1)
+    path = Output(spark, output_dir).path("model")
     fitted = split.with_encoder(split.training.fit(learner))
     save_artifact(spark, fitted, path, learner.settings)
     return spread(split.customers), TrainedModel(0, path, fitted)

@@ -10,7 +10,8 @@ from holdfast.schema import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 _DISTANCES = f"""
 number_steps AS (
     SELECT *, lead(v) OVER up - v AS width,
-           abs(sum(old) OVER up / nullif(sum(old) OVER whole, 0) - sum(new) OVER up / nullif(sum(new) OVER whole, 0)) AS gap
+           abs(sum(old) OVER up / nullif(sum(old) OVER whole, 0) - sum(new) OVER up / nullif(sum(new) OVER whole,
+               0)) AS gap
     FROM (SELECT week_start, feature, v, count(v) FILTER (NOT is_new) AS old, count(v) FILTER (is_new) AS new
           FROM number_sides GROUP BY ALL)
     WINDOW whole AS (PARTITION BY week_start, feature), up AS (PARTITION BY week_start, feature ORDER BY v)
@@ -22,10 +23,12 @@ level_shares AS (
     WINDOW whole AS (PARTITION BY week_start, feature)
 ),
 distances AS (
-    SELECT week_start, feature AS column_name, m::BIGINT AS current_values, CASE WHEN n > 0 AND m > 0 THEN d END AS distance,
+    SELECT week_start, feature AS column_name, m::BIGINT AS current_values,
+           CASE WHEN n > 0 AND m > 0 THEN d END AS distance,
            coalesce(distance >= 0.1, false) AS drifted
     FROM (
-        SELECT week_start, feature, sum(old) AS n, sum(new) AS m, coalesce(sum(gap * width), 0) / greatest(unit, 0.001) AS d
+        SELECT week_start, feature, sum(old) AS n, sum(new) AS m,
+               coalesce(sum(gap * width), 0) / greatest(unit, 0.001) AS d
         FROM number_steps JOIN (
             SELECT week_start, feature, stddev_pop(v) FILTER (NOT is_new) AS unit FROM number_sides GROUP BY ALL
         ) USING (week_start, feature)
@@ -53,7 +56,8 @@ TENURE_DRIFT_BY_COLUMN = f"WITH {_BY_TENURE} SELECT * EXCLUDE (week_start) FROM
 
 TENURE_DRIFT_DECISION = f"""
 WITH {_BY_TENURE}
-SELECT (SELECT count(*) FROM sides WHERE NOT is_new) AS reference_size, (SELECT count(*) FROM sides WHERE is_new) AS current_size,
+SELECT (SELECT count(*) FROM sides WHERE NOT is_new) AS reference_size,
+       (SELECT count(*) FROM sides WHERE is_new) AS current_size,
        coalesce(string_agg(column_name, ',' ORDER BY column_name), '') AS drifted_columns, count(*)::INT AS n_drifted,
        n_drifted / 11 AS drift_share, drift_share >= 0.5 AS should_retrain
 FROM distances WHERE drifted
@@ -69,7 +73,9 @@ FROM number_steps GROUP BY week_start, feature
 
 DATA_QUALITY_COMPARISON = f"""
 WITH {PEOPLE}, {FRESH},
-records AS MATERIALIZED (SELECT 'reference' AS period_name, * FROM people UNION ALL BY NAME SELECT 'current' AS period_name, * FROM fresh),
+records AS MATERIALIZED (
+    SELECT 'reference' AS period_name, * FROM people UNION ALL BY NAME SELECT 'current' AS period_name, * FROM fresh
+),
 counts AS (
     SELECT *, count(*) AS n FROM ({stacked("records", CATEGORICAL_FEATURES, "VARCHAR", "period_name")}) GROUP BY ALL
 )
@@ -78,7 +84,8 @@ SELECT period_name, feature, sum(n)::BIGINT AS n_rows, coalesce(sum(n) FILTER (v
        max(n) FILTER (v IS NOT NULL) AS top_rows
 FROM counts GROUP BY period_name, feature
 UNION ALL BY NAME
-SELECT period_name, feature, count(*) AS n_rows, count(*) - count(v) AS missing_rows, count(DISTINCT v) AS distinct_values,
+SELECT period_name, feature, count(*) AS n_rows, count(*) - count(v) AS missing_rows,
+       count(DISTINCT v) AS distinct_values,
        avg(v) AS mean_value, stddev_samp(v) AS std_value, min(v) AS min_value, quantile_cont(v, 0.25) AS q25,
        quantile_cont(v, 0.5) AS q50, quantile_cont(v, 0.75) AS q75, max(v) AS max_value
 FROM ({stacked("records", NUMERIC_FEATURES, "DOUBLE", "period_name")}) GROUP BY period_name, feature

@@ -79,7 +79,9 @@ def kmeans_bins(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame
     """Cut each numeric feature into bins that follow its natural clusters."""
     clusters = binning.cluster_bins(binning.numeric_histograms(read_customers(spark, data_dir)), bins)
     return local_frame(
-        spark, clusters, "feature string, bin_no int, centre double, customers bigint, min_value double, max_value double"
+        spark,
+        clusters,
+        "feature string, bin_no int, centre double, customers bigint, min_value double, max_value double",
     )
 
 

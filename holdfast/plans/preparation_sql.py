@@ -122,7 +122,8 @@ WITH {PEOPLE}, {NUMBERS}, {DECILES},
 starts AS (
     SELECT feature, unnest(['quantile', 'uniform']) AS strategy, lo AS lower_edge FROM ranges
     UNION ALL SELECT feature, 'quantile', cut FROM deciles
-    UNION ALL SELECT feature, 'uniform', round(lo + k * (hi - lo) / 10, 8) FROM ranges, range(1, 10) AS r(k) WHERE lo < hi
+    UNION ALL SELECT feature, 'uniform', round(lo + k * (hi - lo) / 10, 8) FROM ranges, range(1, 10) AS r(k)
+    WHERE lo < hi
 ),
 bins AS (
     SELECT *, (row_number() OVER w - 1)::INT AS bin_no, lead(lower_edge) OVER w AS next_edge

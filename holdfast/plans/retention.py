@@ -59,7 +59,11 @@ def retention_campaign(
 
 
 def campaign_call_sheet(
-    spark: SparkSession, data_dir: str, budget: float = DEFAULT_BUDGET, max_customers: int = 20, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    budget: float = DEFAULT_BUDGET,
+    max_customers: int = 20,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Tell whom to call first and why: the campaign's customers with offer, account facts and three main factors."""
     model, catalog, customers = _campaign_inputs(spark, data_dir, model_dir)
@@ -78,7 +82,15 @@ def policy_options(spark: SparkSession, data_dir: str, lifetime_months: int = LI
     """Price every offer for every customer who is eligible for it, at the customer's last logged risk."""
     catalog, customers = _logged_inputs(spark, data_dir, lifetime_months)
     return catalog.options(customers).select(
-        "customer_id", "policy_id", "risk_segment", "ltv", "cost", "roi", "benefit", "retention_without", "retention_with"
+        "customer_id",
+        "policy_id",
+        "risk_segment",
+        "ltv",
+        "cost",
+        "roi",
+        "benefit",
+        "retention_without",
+        "retention_with",
     )
 
 

@@ -9,15 +9,19 @@ scored AS (SELECT people.*, coalesce(prediction, 0.5) AS p FROM people LEFT JOIN
 OFFERS = f"""
 segmented AS (SELECT *, {segment_of("p")} AS risk_segment, monthly_charges::DECIMAL(19, 2) AS m FROM scored),
 options AS MATERIALIZED (
-    SELECT *, round(exact_cost, 2) AS cost, round(24 * m * least(p, retention_boost)::DECIMAL(16, 14) - exact_cost, 2) AS roi,
+    SELECT *, round(exact_cost, 2) AS cost,
+           round(24 * m * least(p, retention_boost)::DECIMAL(16, 14) - exact_cost, 2) AS roi,
            row_number() OVER (PARTITION BY customer_id ORDER BY roi DESC, list_order) = 1 AS is_best
     FROM (
         SELECT *, CASE cost_type WHEN 'percentage_of_charges' THEN m * cost_value::DECIMAL(9, 6) * cost_months
                                  ELSE fixed_cost::DECIMAL(18, 6) END AS exact_cost
         FROM segmented, retention_policies
-        WHERE list_contains(target_segments, risk_segment) AND tenure BETWEEN min_tenure AND max_tenure AND m IS NOT NULL)
+        WHERE list_contains(target_segments,
+            risk_segment) AND tenure BETWEEN min_tenure AND max_tenure AND m IS NOT NULL)
 ),
-best AS MATERIALIZED (SELECT *, row_number() OVER (ORDER BY roi DESC, customer_id) AS place FROM options WHERE is_best)"""
+best AS MATERIALIZED (
+    SELECT *, row_number() OVER (ORDER BY roi DESC, customer_id) AS place FROM options WHERE is_best
+)"""
 
 
 def _walk(budgets: str, longest: str, most: str) -> str:
@@ -39,7 +43,8 @@ _MONEY = "cost::DOUBLE AS cost, roi::DOUBLE AS roi"
 
 RETENTION_CAMPAIGN = f"""
 WITH RECURSIVE {SCORED}, {_CAMPAIGN}
-SELECT customer_id, pick_no::INT AS pick_no, p AS churn_probability, risk_segment, policy_id, {_MONEY}, spent::DOUBLE AS spent
+SELECT customer_id, pick_no::INT AS pick_no, p AS churn_probability, risk_segment, policy_id, {_MONEY},
+       spent::DOUBLE AS spent
 FROM walk JOIN best USING (place)
 """
 
@@ -67,7 +72,8 @@ FROM options
 
 BEST_POLICY_PER_CUSTOMER = f"""
 WITH {_LOGGED}, {OFFERS}
-SELECT customer_id, s.p AS churn_probability, s.risk_segment, coalesce(policy_id, 'no_action') AS policy_id, policy_name,
+SELECT customer_id, s.p AS churn_probability, s.risk_segment, coalesce(policy_id, 'no_action') AS policy_id,
+       policy_name,
        cost::DOUBLE AS cost, coalesce(roi, 0)::DOUBLE AS roi
 FROM segmented s LEFT JOIN best USING (customer_id)
 """
@@ -90,7 +96,8 @@ SELECT customer_id, pick_no, policy_id, {_MONEY}, spent::DOUBLE AS spent FROM wa
 """
 
 BUDGET_SENSITIVITY = f"""
-WITH RECURSIVE {_LOGGED}, {OFFERS}, {_walk("SELECT 50 * unnest([60, 80, 90, 100, 110, 120, 150]) AS budget", "300", "100")}
+WITH RECURSIVE {_LOGGED}, {OFFERS},
+    {_walk("SELECT 50 * unnest([60, 80, 90, 100, 110, 120, 150]) AS budget", "300", "100")}
 SELECT (budget / 50)::INT AS budget_pct, budget::DOUBLE AS budget, count(customer_id)::INT AS customers_targeted,
        coalesce(sum(cost), 0)::DOUBLE AS total_cost, coalesce(sum(roi), 0)::DOUBLE AS total_roi,
        100 * total_cost / walk.budget AS budget_utilization, {share("total_roi", "total_cost")} AS roi_per_dollar

@@ -20,7 +20,9 @@ GROUP BY experiment_id, feature_set, model_name, feature
 # Enumerates every assignment of signs as the bits of a number.
 MODEL_PAIR_WILCOXON = f"""
 WITH {_CONTENDERS},
-repeats AS (SELECT experiment_id, feature_set, model_name, repeat_no, avg(test_roc_auc) AS auc FROM contenders GROUP BY ALL),
+repeats AS (
+    SELECT experiment_id, feature_set, model_name, repeat_no, avg(test_roc_auc) AS auc FROM contenders GROUP BY ALL
+),
 gaps AS MATERIALIZED (
     SELECT experiment_id, feature_set, a.model_name AS model_a, b.model_name AS model_b,
            dense_rank() OVER (ORDER BY experiment_id, feature_set, model_a, model_b) AS pair,
@@ -49,11 +51,15 @@ FROM gaps LEFT JOIN chances USING (pair)
 BEST_RUN_REGISTRATION = f"""
 WITH {_CONTENDERS},
 best AS (
-    FROM (SELECT *, avg(test_roc_auc) OVER (PARTITION BY experiment_id, feature_set, model_name) AS roc_auc_mean FROM contenders)
+    FROM (SELECT *, avg(test_roc_auc) OVER (PARTITION BY experiment_id, feature_set, model_name) AS roc_auc_mean
+        FROM contenders)
     QUALIFY row_number() OVER (PARTITION BY experiment_id
-                               ORDER BY round(roc_auc_mean, 9) DESC, feature_set, model_name, test_roc_auc DESC, run_id) = 1
+                               ORDER BY round(roc_auc_mean, 9) DESC, feature_set, model_name, test_roc_auc DESC,
+                               run_id) = 1
 ),
-known AS (SELECT run_id, max(model_version) AS version, arg_max(stage, model_version) AS held FROM model_registry GROUP BY ALL)
+known AS (
+    SELECT run_id, max(model_version) AS version, arg_max(stage, model_version) AS held FROM model_registry GROUP BY ALL
+)
 SELECT experiment_id, feature_set, model_name, roc_auc_mean, run_id, test_roc_auc,
        coalesce(version, (SELECT coalesce(max(model_version), 0) FROM model_registry)
                          + row_number() OVER (PARTITION BY version IS NULL ORDER BY experiment_id)) AS model_version,

@@ -28,10 +28,12 @@ worth AS MATERIALIZED (
 ),
 gains AS (
     SELECT p.tree_no, p.leaf_no, a.pattern, feature,
-           sum((b.worth - a.worth) * gamma(bit_count(a.known) + 1) * gamma(size - bit_count(a.known)) / gamma(size + 1)) AS gain
+           sum((b.worth - a.worth) * gamma(bit_count(a.known) + 1) * gamma(size - bit_count(a.known))
+               / gamma(size + 1)) AS gain
     FROM players p
     JOIN worth a ON a.tree_no = p.tree_no AND a.leaf_no = p.leaf_no AND a.known & bit = 0
-    JOIN worth b ON b.tree_no = p.tree_no AND b.leaf_no = p.leaf_no AND b.pattern = a.pattern AND b.known = a.known + bit
+    JOIN worth b ON b.tree_no = p.tree_no AND b.leaf_no = p.leaf_no AND b.pattern = a.pattern
+        AND b.known = a.known + bit
     GROUP BY ALL
 ),
 patterns AS (
@@ -42,7 +44,8 @@ patterns AS (
 base AS (SELECT (FROM stumps) + coalesce(sum(worth), 0) AS base_value FROM worth WHERE pattern = 0 AND known = 0),
 attributions AS MATERIALIZED (
     SELECT customer_id, feature, {denoised("sum(gain)")} AS attribution,
-           row_number() OVER (PARTITION BY customer_id ORDER BY round(abs(attribution), 9) DESC, feature)::INT AS factor_rank
+           row_number() OVER (PARTITION BY customer_id
+               ORDER BY round(abs(attribution), 9) DESC, feature)::INT AS factor_rank
     FROM patterns JOIN gains USING (tree_no, leaf_no, pattern) GROUP BY customer_id, feature
 ),
 importance AS (
@@ -58,7 +61,8 @@ GLOBAL_IMPORTANCE = f"WITH {ATTRIBUTIONS} FROM importance"
 
 CUSTOMER_EXPLANATIONS = f"""
 WITH {ATTRIBUTIONS}
-SELECT customer_id, factor_rank, p AS churn_probability, {segment_of("p")} AS risk_segment, base_value, feature, attribution,
+SELECT customer_id, factor_rank, p AS churn_probability, {segment_of("p")} AS risk_segment, base_value, feature,
+       attribution,
        CASE WHEN attribution > 0 THEN 'increases_risk' ELSE 'decreases_risk' END AS direction,
        CASE WHEN abs(attribution) > 0.5 THEN 'very_high' WHEN abs(attribution) > 0.2 THEN 'high'
             WHEN abs(attribution) > 0.1 THEN 'medium' ELSE 'low' END AS magnitude
@@ -87,7 +91,8 @@ bars AS (
            CASE count(*) WHEN 1 THEN min(feature) ELSE 'other_features' END AS feature, sum(attribution) AS attribution
     FROM chosen JOIN attributions USING (customer_id) GROUP BY exemplar, step_no, customer_id
 )
-SELECT bars.*, base_value + sum(attribution) OVER (PARTITION BY exemplar ORDER BY step_no) AS running_margin FROM bars, base
+SELECT bars.*, base_value + sum(attribution) OVER (PARTITION BY exemplar ORDER BY step_no) AS running_margin
+FROM bars, base
 """
 
 MI_ATTRIBUTION_COMPARISON = f"""
@@ -108,9 +113,11 @@ compared AS (
     FROM by_information i LEFT JOIN by_model m USING (feature), (SELECT count(*) AS tested FROM by_model)
     WHERE leads OR importance_rank <= 15
 )
-SELECT *, CASE WHEN rank_difference > 2 THEN 'model_ranks_higher' WHEN rank_difference < -2 THEN 'information_ranks_higher'
+SELECT *, CASE WHEN rank_difference > 2 THEN 'model_ranks_higher' WHEN rank_difference < -2
+       THEN 'information_ranks_higher'
                ELSE 'agree' END AS verdict,
        feature IN (SELECT feature FROM compared WHERE rank_difference > 3 ORDER BY mi_rank, feature LIMIT 3)
-       OR feature IN (SELECT feature FROM compared WHERE rank_difference < -3 ORDER BY mi_rank, feature LIMIT 3) AS key_finding
+       OR feature IN (SELECT feature FROM compared WHERE rank_difference < -3
+           ORDER BY mi_rank, feature LIMIT 3) AS key_finding
 FROM compared
 """

@@ -49,7 +49,7 @@ def spread(scan: DataFrame) -> DataFrame:
 
 def collect_at_most(frame: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a frame that is meant to be small, and fail rather than cut it off if it is not."""
-    rows = frame.coalesce(1).take(limit + 1)
+    rows = frame.take(limit + 1)
     if len(rows) > limit:
         raise ValueError(f"Expected at most {limit:,} {what}, but found more.")
     return rows
@@ -69,7 +69,7 @@ def small_table(frame: DataFrame, limit: int, what: str) -> DataFrame:
 
 def broadcast_if_small(frame: DataFrame, limit: int = 200_000) -> DataFrame:
     """A join side that is broadcast if it turns out to have at most ``limit`` rows, and shuffled otherwise."""
-    rows = frame.coalesce(1).take(limit + 1)
+    rows = frame.take(limit + 1)
     return local_frame(
         frame.sparkSession, rows, frame.schema
     ).hint("broadcast") if len(rows) <= limit else frame.hint("merge")

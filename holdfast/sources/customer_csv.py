@@ -39,7 +39,7 @@ def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """One row per line that is neither blank nor a header, with its ``status`` and, if that is ``ok``, its typed values.
+    """One row per line that is neither blank nor a header, with its ``status`` and, if ``ok``, its typed values.
 
     The other statuses are ``malformed``, ``no_id``, ``bad_number`` and ``repeat`` (of an id that loaded before).
     """

@@ -50,7 +50,11 @@ def _documents(files: DataFrame) -> DataFrame:
     offer = ", ".join(f"{_MEMBERS.get(name, name)}: {kind}" for name, kind in _COLUMNS.items())
     document = F.from_json("json_text", f"policies map<string, struct<{offer}>>, unreadable string", _STRICT_JSON)
     # The parser stops after the first value. Only a text that is exactly one value also fits into both of these arrays.
-    is_one_value = "json_array_length(concat('[', json_text, ']')) = 1 AND json_array_length(concat('[', json_text, ',0]')) = 2"
+    is_one_value = """json_array_length(concat('[', json_text, ']')) = 1
+        AND json_array_length(concat('[', json_text, ',0]')) = 2"""
     return files.select("*", F.explode(F.array(document)).alias("document")).selectExpr(
-        "file_id", "json_text", "document.policies", f"(document.unreadable IS NULL AND {is_one_value}) IS TRUE AS is_json"
+        "file_id",
+        "json_text",
+        "document.policies",
+        f"(document.unreadable IS NULL AND {is_one_value}) IS TRUE AS is_json",
     )

@@ -37,7 +37,7 @@ class TrainedModel:
 class ModelRegistry:
     """The input table ``model_registry``, or its stored copy in ``model_dir`` once a job has changed it.
 
-    Every change replaces the stored copy in one step, so readers never see half a change. Run one changing job at a time.
+    Every change replaces the stored copy in one step, so readers never see half of it. Run one such job at a time.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, model_dir: str | None = None):
@@ -72,11 +72,14 @@ class ModelRegistry:
         return f"{self.model_dir}/models/{run_id}"
 
     def register(self, runs: DataFrame, order_by: str = "run_id") -> DataFrame:
-        """Give the runs that have no version yet the next ones, in Staging; return all with ``model_version`` and ``stage``."""
+        """Give new runs the next versions, in Staging, and return all runs with ``model_version`` and ``stage``."""
         versions = self.versions()
         highest = versions.agg(F.max("model_version")).first()[0] or 0
         fresh = row_numbers(runs.join(versions, "run_id", "left_anti"), "place", [order_by]).selectExpr(
-            f"{highest} + place AS model_version", "'Staging' AS stage", "run_id", "current_timestamp() AS registered_at"
+            f"{highest} + place AS model_version",
+            "'Staging' AS stage",
+            "run_id",
+            "current_timestamp() AS registered_at",
         )
         stored = self._stored.replace(versions.unionByName(fresh)).drop("registered_at")
         return runs.join(

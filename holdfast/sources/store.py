@@ -72,6 +72,13 @@ class StoredTable:
                 break
         return current
 
+    def superseded(self) -> list[str]:
+        """The subfolders that a later whole write has replaced, which a retention job may remove."""
+        writes = self._writes()
+        whole = (write.number for write in reversed(writes) if write.kind == "whole" and self._is_complete(write))
+        newest = next(whole, 0)
+        return [write.folder for write in writes if write.number < newest]
+
     def read(self) -> DataFrame:
         """The table's rows. A table that was never written is empty if it has a declared schema."""
         folders = self.folders()

@@ -24,11 +24,13 @@ answers AS (
     FROM segmented s LEFT JOIN best USING (customer_id)
 ),
 calls AS (
-    SELECT DISTINCT request_id, customer_id, CASE WHEN budget IS NULL THEN 5000 ELSE {as_number("budget")} END AS amount,
+    SELECT DISTINCT request_id, customer_id,
+           CASE WHEN budget IS NULL THEN 5000 ELSE {as_number("budget")} END AS amount,
            coalesce(customer_id IS NOT NULL AND amount >= 0, false) AS is_valid
     FROM api_requests WHERE endpoint = '/policy'
 )
-SELECT request_id, r.customer_id, CASE WHEN NOT is_valid THEN 422 WHEN a.customer_id IS NULL THEN 404 ELSE 200 END AS status,
+SELECT request_id, r.customer_id,
+       CASE WHEN NOT is_valid THEN 422 WHEN a.customer_id IS NULL THEN 404 ELSE 200 END AS status,
        CASE status WHEN 200 THEN amount END AS available_budget, a.* EXCLUDE (customer_id)
 FROM calls r LEFT JOIN answers a ON a.customer_id = CASE WHEN is_valid THEN r.customer_id END
 """

@@ -79,7 +79,8 @@ def prediction_drift_stream(
     counts = output.table("weekly_counts", merge=partial(_add_up, amounts=list(amounts)))
     report = output.table(
         "report",
-        schema="week_start date, n_scores bigint, mean_prediction double, high_risk_scores bigint, distance double, drifted boolean",
+        schema="week_start date, n_scores bigint, mean_prediction double, high_risk_scores bigint,"
+        " distance double, drifted boolean",
     )
 
     def update(batch: DataFrame, tag: str) -> None:
@@ -114,7 +115,12 @@ def current_risk_stream(
     """
     output = Output(spark, output_dir)
     scores = stream_table(spark, data_dir, "score_log", files_per_batch).selectExpr(
-        "customer_id", "score_id", "scored_at", "model_version", "prediction", f"{risk_segment('prediction')} AS risk_segment"
+        "customer_id",
+        "score_id",
+        "scored_at",
+        "model_version",
+        "prediction",
+        f"{risk_segment('prediction')} AS risk_segment",
     )
     table = output.table("current_risk", merge=latest_predictions, schema=scores.schema)
     run_batches(scores, output, table.add, poll_every)
@@ -142,6 +148,8 @@ def _prediction_shifts(counts: DataFrame, weeks: list) -> DataFrame:
     values = counts.selectExpr("week_start", "'prediction' AS column_name", "number", "STRING(NULL) AS level", "rows")
     reference = drift.for_each_week(values.where(is_reference).drop("week_start"), weeks)
     distances = drift.compare(reference, values, "week_start").selectExpr(
-        "week_start", f"{drift.in_deviations('wasserstein', unit)} AS distance", f"distance >= {literal(drift.DRIFT_DISTANCE)} AS drifted"
+        "week_start",
+        f"{drift.in_deviations('wasserstein', unit)} AS distance",
+        f"distance >= {literal(drift.DRIFT_DISTANCE)} AS drifted",
     )
     return summary.drop("deviation").join(distances, "week_start")

@@ -89,6 +89,7 @@ def test_a_failed_write_leaves_the_stored_table_as_it_was(spark, tmp_path):
     assert StoredTable(spark, str(tmp_path)).read().count() == 3
     table.replace(spark.range(5))
     assert StoredTable(spark, str(tmp_path)).read().count() == 5
+    assert len(table.superseded()) == 2 and not set(table.superseded()) & set(table.folders())
 
 
 def test_additions_count_once_and_get_compacted(spark, tmp_path):

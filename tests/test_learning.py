@@ -4,12 +4,14 @@ import json
 from dataclasses import replace
 
 import numpy as np
+import pandas as pd
 import pytest
 
-from holdfast.learning import benchmark, search, selection
+from holdfast.learning import benchmark, search, selection, stumps
 from holdfast.learning.explaining import explain
 from holdfast.learning.learners import BalancedForest, BoostedTrees, Learner, Logistic, NeuralNet, RandomForest
 from holdfast.learning.search import GRIDS, Space, Trial
+from holdfast.operators.splits import deal_folds
 from holdfast.plans import benchmarks, modelling, scoring
 from holdfast.sources.artifacts import load_settings
 from holdfast.sources.feature_sets import load_feature_set
@@ -149,11 +151,35 @@ def test_looking_ahead_climbs_like_trying_one_entry_at_a_time(spark, small_dir,
     assert_same_rows(modelling.hill_climbing_selection(spark, small_dir, None, 3, learner).collect(), tries)
 
 
-def test_forward_selection_starts_with_a_strong_feature(spark, medium_dir):
-    (step,) = modelling.greedy_forward_selection(
-        spark, medium_dir, None, 1, replace(FOREST, n_trees=3, max_depth=2)
-    ).collect()
-    assert step.feature in ("tenure", "contract") and 0.65 < step.gain == step.cv_auc < step.baseline_auc
+def test_forward_selection_reaches_the_quality_of_all_features_with_few(spark, medium_dir):
+    steps = modelling.greedy_forward_selection(spark, medium_dir).orderBy("step_no").toPandas()
+    assert steps.feature[0] in ("tenure", "contract") and steps.feature.is_unique and len(steps) < 12
+    assert steps.gain.min() >= 0.001 and steps.gain.cumsum().tolist() == pytest.approx(steps.cv_auc.tolist())
+    assert 0.8 < steps.baseline_auc[0] < steps.cv_auc.max() + 0.01 < 0.92
+
+
+def test_a_spark_learner_can_judge_feature_sets(spark, medium_dir):
+    weak, strong = selection.judged_by(FOREST, read_customers(spark, medium_dir))([["gender"], ["tenure", "contract"]])
+    assert weak < 0.55 and strong > 0.72
+
+
+def test_stumps_boosted_from_counts_equal_stumps_boosted_on_rows(spark, small_dir):
+    features, customers = ["contract", "payment_method", "tech_support"], read_customers(spark, small_dir)
+    rows = deal_folds(customers).toPandas()
+    sides, labels, aucs = pd.get_dummies(rows[features], dummy_na=True).to_numpy().T, rows.churned.to_numpy(), []
+    for fold in range(5):
+        known, scores = (rows.fold_no != fold).to_numpy(), np.zeros(len(rows))
+        weights = known / np.bincount(labels[known])[labels]
+        for _ in range(stumps.STUMPS):
+            residuals = labels - scores
+            trees = [
+                np.where(left, *(np.average(residuals[side], weights=weights[side]) for side in (left, ~left)))
+                for left in sides
+                if left[known].any()
+            ]
+            scores += stumps.LEARNING_RATE * min(trees, key=lambda tree: weights @ (residuals - tree) ** 2)
+        aucs.append(roc_auc(labels[~known], scores[~known]))
+    assert stumps.BoostedStumps(customers).mean_auc([features]) == pytest.approx([np.mean(aucs)])
 
 
 def test_the_quick_benchmark_reports_and_registers_its_winner(spark, small_dir, tmp_path):

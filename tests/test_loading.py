@@ -134,7 +134,8 @@ def test_catalogs_agree_with_the_json_module(spark, small_dir, tmp_path):
     files = read_rows(small_dir, "policy_files") + [
         {"file_id": -place, "json_text": text} for place, text in enumerate(texts)
     ]
-    members = "name cost_type cost_value cost_months fixed_cost retention_probability_boost target_segments min_tenure max_tenure"
+    members = "name cost_type cost_value cost_months fixed_cost retention_probability_boost"
+    members += " target_segments min_tenure max_tenure"
     expected = []
     for file in files:
         try:
