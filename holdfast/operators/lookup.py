@@ -6,16 +6,29 @@ from pyspark.sql import functions as F
 # A customer with at least this share of the events counts as hot, so there are at most 1 / HOT_SHARE of them.
 HOT_SHARE = 0.002
 
+# Up to this many events are too few to cause skew, and the hashes of their ids are few enough to broadcast.
+FEW_EVENTS = 500_000
 
-def join_customers(events: DataFrame, customers: DataFrame, event_id: str, how: str = "left") -> DataFrame:
-    """Join on ``customer_id``, dealing the events of hot customers over all shuffle partitions.
+_ID_HASH = "xxhash64(customer_id)"
 
-    A frequent-items sketch finds the hot ids, null among them. Only their customer rows are copied, once per
-    partition; everyone else joins as usual. ``events`` is read twice.
+
+def join_customers(
+    events: DataFrame, customers: DataFrame, event_id: str, how: str = "left", few_events: int = FEW_EVENTS
+) -> DataFrame:
+    """Join on ``customer_id``. ``events`` is read several times, so it should be cheap to read.
+
+    With few events, only the customers whom they name reach the shuffle. With many, a frequent-items sketch finds the
+    hot ids, null among them, and their events are dealt over all shuffle partitions. Only those customers' rows are
+    copied, once per partition; everyone else joins as usual.
     """
+    hashes = events.selectExpr(f"{_ID_HASH} AS id_hash")
+    if events.count() <= few_events:
+        named = customers.join(F.broadcast(hashes), F.expr(f"{_ID_HASH} = id_hash"), "left_semi")
+        return events.join(named, "customer_id", how)
+
     partitions = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot_ids = events.selectExpr("xxhash64(customer_id) AS id").freqItems(["id"], HOT_SHARE).first()[0]
-    is_hot = f"xxhash64(customer_id) IN ({', '.join(f'{hot}L' for hot in hot_ids)})" if hot_ids else "false"
-    salted = events.withColumn("_salt", F.expr(f"IF({is_hot}, pmod(hash({event_id}), {partitions}), 0)"))
+    hot_ids = hashes.freqItems(["id_hash"], HOT_SHARE).first()[0]
+    is_hot = f"{_ID_HASH} IN ({', '.join(f'{hot}L' for hot in hot_ids)})" if hot_ids else "false"
+    salted = events.selectExpr("*", f"IF({is_hot}, pmod(hash({event_id}), {partitions}), 0) AS _salt")
     copied = customers.selectExpr("*", f"explode(IF({is_hot}, sequence(0, {partitions - 1}), array(0))) AS _salt")
     return salted.join(copied, ["customer_id", "_salt"], how).drop("_salt")

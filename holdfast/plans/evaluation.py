@@ -2,15 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.functions.sql import array_of, literal
+from holdfast.functions.sql import literal
 from holdfast.operators import blending, metrics
-from holdfast.operators.reshape import named
-from holdfast.runtime import materialize
+from holdfast.runtime import local_frame, materialize
 from holdfast.sources.store import Output
 from holdfast.sources.tables import read_table
 
 RUN = ("model_name", "repeat_no")
 
+_BLEND = (
+    "model_name string, weight double, threshold double, oof_customers bigint, test_customers bigint,"
+    " oof_f1_macro double, test_f1_macro double"
+)
+
 
 def ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure exact ROC-AUC, average precision and lift of every run, on out-of-fold and on test customers."""
@@ -67,7 +71,7 @@ def blend_weight_search(spark: SparkSession, data_dir: str, output_dir: str | No
     scores = _all_scores(spark, data_dir).where("model_name <> 'dummy'")
     models = blending.model_names(scores)
     if not models:
-        raise ValueError("There are no candidate models to blend.")
+        return local_frame(spark, [], _BLEND)
     customers = materialize(blending.side_by_side(scores, models))
     tuning = customers.where("data_split = 'oof'")
     blend = blending.search_blend(tuning, len(models))
@@ -76,19 +80,10 @@ def blend_weight_search(spark: SparkSession, data_dir: str, output_dir: str | No
         "customer_id", "churned", f"{blending.blended(blend.weights)} AS score"
     )
     stored = Output(spark, output_dir).publish("blended_test_scores", held_out)
-    members = array_of(f"struct({literal(name)}, {literal(weight)})" for name, weight in zip(models, blend.weights))
     counts = metrics.confusion(stored, [], literal(blend.threshold))
-    return counts.selectExpr(f"inline({members}) AS (model_name, weight)", "*").select(
-        "model_name",
-        "weight",
-        *named(
-            threshold=literal(blend.threshold),
-            oof_customers=f"{tuning.count()}L",
-            test_customers="tp + fp + fn + tn",
-            oof_f1_macro=literal(blend.f1_macro),
-            test_f1_macro=metrics.MEASURES["f1_macro"],
-        ),
-    )
+    test_customers, test_f1 = counts.selectExpr("tp + fp + fn + tn", metrics.MEASURES["f1_macro"]).first()
+    shared = (blend.threshold, tuning.count(), test_customers, blend.f1_macro, test_f1)
+    return local_frame(spark, ((*member, *shared) for member in zip(models, blend.weights)), _BLEND)
 
 
 def _all_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,10 +31,10 @@ def risk_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_preparation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fit and save the encoder, and store every customer's feature vector after checking that it is finite."""
+    """Fit the encoder and save it with its entry names, then check and store every customer's feature vector."""
     customers, output = read_customers(spark, data_dir), Output(spark, output_dir)
     encoder = CustomerEncoder().fit(customers)
-    save_artifact(spark, encoder, output.path("encoder"))
+    save_artifact(spark, encoder, output.path("encoder"), {"entries": encoder.names})
     encoded = encoder.transform(customers).selectExpr("customer_id", "churned", _CHECKED_FEATURES)
     return output.publish("encoded_customers", encoded)
 

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.functions.text import plain_decimal, plain_integer
 from holdfast.operators.ordered import row_numbers
-from holdfast.operators.reshape import named
-from holdfast.runtime import materialize
+from holdfast.operators.reshape import named, with_costly_column
 from holdfast.schema import CUSTOMER_COLUMNS
 from holdfast.sources.store import exists
 
@@ -16,12 +15,13 @@ _STRICT_NUMBERS = ("senior_citizen", "tenure", "monthly_charges")
 _READERS = {"int": plain_integer, "double": plain_decimal, "string": str}
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
+_UNQUOTED = """IF(startswith(field, '"'), replace(substring(field, 2, length(field) - 2), '""', '"'), field)"""
 
-# Spark's CSV reader accepts unclosed quotes and cannot say why it rejects a line, hence the own split.
+# Spark's CSV reader accepts unclosed quotes and cannot say why it rejects a line, so lines are split here.
 _FIELDS = rf"""CASE
     WHEN NOT contains(raw_line, '"') THEN split(raw_line, ',', {len(LOADED_COLUMNS) + 1})
     WHEN raw_line RLIKE r'^{_FIELD}(?:,{_FIELD}){{{len(LOADED_COLUMNS) - 1}}}\z'
-        THEN regexp_extract_all(concat(raw_line, ','), r'({_FIELD}),')
+        THEN transform(regexp_extract_all(concat(raw_line, ','), r'({_FIELD}),'), field -> {_UNQUOTED})
 END"""
 
 
@@ -44,30 +44,24 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     The other statuses are ``malformed``, ``no_id``, ``bad_number`` and ``repeat`` (of an id that loaded before).
     """
     records = lines.where("trim(raw_line) <> '' AND NOT startswith(raw_line, 'customerID,')")
-    texts = records.selectExpr("*", f"{_FIELDS} AS fields").selectExpr(
-        "* EXCEPT (fields)",
-        f"array_size(fields) <=> {len(LOADED_COLUMNS)} AS is_whole",
-        *(f"{_unquoted(f'get(fields, {place})')} AS {name}_text" for place, name in enumerate(LOADED_COLUMNS)),
-    )
-    unreadable = " OR ".join(f"{name}_text IS NOT NULL AND {name} IS NULL" for name in _STRICT_NUMBERS)
-    parsed = materialize(
-        texts.selectExpr(
-            *lines.columns,
-            *(f"{_READERS[kind](f'{name}_text')} AS {name}" for name, kind in LOADED_COLUMNS.items()),
-            f"""CASE WHEN NOT is_whole THEN 'malformed'
-                     WHEN customer_id IS NULL THEN 'no_id'
-                     WHEN {unreadable} THEN 'bad_number' END AS fault""",
-        )
-    )
+    firsts = _typed(records).where("fault IS NULL").groupBy("customer_id").agg(*named(line_id="min(line_id)"))
     # Joining back on the line, not on the id, keeps the lines of an id that repeats endlessly spread out.
-    firsts = parsed.where("fault IS NULL").groupBy("customer_id").agg(*named(line_id="min(line_id)"))
-    return parsed.join(firsts.selectExpr("line_id", "true AS is_first"), "line_id", "left").selectExpr(
+    marked = records.join(firsts.selectExpr("line_id", "true AS is_first").hint("merge"), "line_id", "left")
+    return _typed(marked).selectExpr(
         *lines.columns,
         "coalesce(fault, IF(is_first, 'ok', 'repeat')) AS status",
         *(f"IF(is_first, {name}, NULL) AS {name}" for name in LOADED_COLUMNS),
     )
 
 
-def _unquoted(field: str) -> str:
-    inner = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
-    return f"""CASE WHEN {field} IN ('', '""') THEN NULL WHEN startswith({field}, '"') THEN {inner} ELSE {field} END"""
+def _typed(records: DataFrame) -> DataFrame:
+    """Add the line's values, and its ``fault`` if it has one."""
+    texts = {name: f"nullif(get(fields, {place}), '')" for place, name in enumerate(LOADED_COLUMNS)}
+    unreadable = " OR ".join(f"{texts[name]} IS NOT NULL AND {name} IS NULL" for name in _STRICT_NUMBERS)
+    return with_costly_column(records, "fields", _FIELDS).selectExpr(
+        *records.columns,
+        *(f"{_READERS[kind](texts[name])} AS {name}" for name, kind in LOADED_COLUMNS.items()),
+        f"""CASE WHEN NOT array_size(fields) <=> {len(LOADED_COLUMNS)} THEN 'malformed'
+                 WHEN customer_id IS NULL THEN 'no_id'
+                 WHEN {unreadable} THEN 'bad_number' END AS fault""",
+    )

@@ -126,7 +126,8 @@ class StoredTable:
         number = max((write.number for write in self._writes()), default=0) + 1
         folder = f"{self.path}/{number:06d}-{kind}" + (f"-{tag}" if tag else "")
         options = {**_FORMAT_OPTIONS[self.file_format], "mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
-        rows.write.save(folder, self.file_format, partitionBy=list(partition_by) or None, **options)
+        writer = (rows.coalesce(1) if rows.isLocal() else rows).write
+        writer.save(folder, self.file_format, partitionBy=list(partition_by) or None, **options)
         self.schema = rows.schema
         return folder
 

@@ -62,7 +62,9 @@ def test_quantiles_are_exact_whatever_the_distribution(spark, median_for_nulls):
 def test_a_hot_customer_is_joined_in_many_tasks(spark, many_slices):
     events = [(number, ["hot", None, f"id{number}"][number % 3]) for number in range(3000)]
     customers = local_frame(spark, [("hot", 1), ("id2", 2), ("idle", 3)], "customer_id string, fact int").hint("merge")
-    joined = join_customers(local_frame(spark, events, "event_id int, customer_id string"), customers, "event_id")
+    joined = join_customers(
+        local_frame(spark, events, "event_id int, customer_id string"), customers, "event_id", few_events=100
+    )
     found = joined.selectExpr("event_id", "fact", "spark_partition_id() AS task").collect()
 
     assert_same_rows([row[:2] for row in found], [(number, {"hot": 1, "id2": 2}.get(name)) for number, name in events])
