@@ -60,7 +60,7 @@ class Explained:
             IF({value} > 0, 'increases_risk', 'decreases_risk') AS direction,
             CASE {sizes} ELSE 'low' END AS magnitude))"""
         return self.rows.selectExpr(
-            "* EXCEPT (attributions)", f"{literal(self.base_value)} AS base_value", f"{factors} AS factors"
+            "*", f"{literal(self.base_value)} AS base_value", f"{factors} AS factors"
         )
 
     def importance(self) -> DataFrame:
@@ -128,14 +128,11 @@ def _total(steps: str) -> str:
 def exemplars(scored: DataFrame) -> DataFrame:
     """The customers with the highest and the lowest margin, named in ``exemplar``. Ties go to the lowest id."""
     margin = at_decimals("margin", 6)
-    extremes = scored.agg(
-        *named(
-            highest=f"min_by(struct(*), struct(-{margin}, customer_id))",
-            lowest=f"min_by(struct(*), struct({margin}, customer_id))",
-        )
-    )
-    both = extremes.selectExpr("stack(2, 'highest_risk', highest, 'lowest_risk', lowest) AS (exemplar, customer)")
-    return both.where("customer IS NOT NULL").select("exemplar", "customer.*")
+    firsts = named(highest=f"min(struct(-{margin}, customer_id))", lowest=f"min(struct({margin}, customer_id))")
+    highest, lowest = scored.agg(*firsts).select("highest.customer_id", "lowest.customer_id").first()
+    roles = f"stack(2, 'highest_risk', {literal(highest)}, 'lowest_risk', {literal(lowest)}) AS (exemplar, chosen_id)"
+    both = scored.where(F.col("customer_id").isin(highest, lowest))
+    return both.selectExpr(roles, "*").where("customer_id = chosen_id").drop("chosen_id")
 
 
 def compare_rankings(information: DataFrame, importance: DataFrame, top: int = 15) -> DataFrame:

@@ -4,6 +4,7 @@ An offer returns the lifetime value that it is expected to save, less its cost.
 into the plan and every customer is priced within their own row, without a join or a shuffle.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
@@ -24,10 +25,29 @@ NO_ACTION = "no_action"
 
 COST, ROI = f"{dollars('cost_cents')} AS cost", f"{dollars('roi_cents')} AS roi"
 
-_ELIGIBLE = """(monthly_charges IS NOT NULL AND tenure >= offer.min_tenure AND tenure <= offer.max_tenure
-    AND array_contains(offer.target_segments, risk_segment))"""
-_EXACT_COST = """IF(offer.cost_type = 'percentage_of_charges',
-    monthly_charges * offer.cost_value * offer.cost_months, offer.fixed_cost)"""
+
+@dataclass(frozen=True)
+class _Pricing:
+    """SQL that prices one offer for a customer's row. ``field`` gives the SQL for each of the offer's columns."""
+
+    field: Callable[[str], str]
+    lifetime_months: int
+
+    @property
+    def is_eligible(self) -> str:
+        in_range = f"tenure >= {self.field('min_tenure')} AND tenure <= {self.field('max_tenure')}"
+        is_targeted = f"array_contains(CAST({self.field('target_segments')} AS ARRAY<STRING>), risk_segment)"
+        return f"(monthly_charges IS NOT NULL AND {in_range} AND {is_targeted})"
+
+    @property
+    def cost(self) -> str:
+        discount = f"monthly_charges * {self.field('cost_value')} * {self.field('cost_months')}"
+        return f"IF({self.field('cost_type')} = 'percentage_of_charges', {discount}, {self.field('fixed_cost')})"
+
+    @property
+    def roi_cents(self) -> str:
+        saved = f"{self.lifetime_months} * monthly_charges * least(churn_probability, {self.field('retention_boost')})"
+        return cents(f"{saved} - {self.cost}")
 
 
 @dataclass(frozen=True)
@@ -55,7 +75,7 @@ class Catalog:
             ROI,
             "1 - churn_probability AS retention_without",
             "least(1, retention_without + offer.retention_boost) AS retention_with",
-            f"{dollars(cents(f'ltv * retention_with - {_EXACT_COST}'))} AS benefit",
+            f"{dollars(cents(f'ltv * retention_with - {self._pricing.cost}'))} AS benefit",
         )
 
     def best(self, scored: DataFrame) -> DataFrame:
@@ -67,13 +87,13 @@ class Catalog:
             "* EXCEPT (offer)",
             f"coalesce(offer.policy_id, '{NO_ACTION}') AS policy_id",
             "offer.policy_name",
-            f"{cents(_EXACT_COST)} AS cost_cents",
-            f"coalesce({self._roi_cents}, 0) AS roi_cents",
+            f"{cents(self._pricing.cost)} AS cost_cents",
+            f"coalesce({self._pricing.roi_cents}, 0) AS roi_cents",
         )
 
     def candidates(self, scored: DataFrame) -> DataFrame:
         """The customers for whom there is an offer, with the best one."""
-        return self.best(scored).where("cost_cents IS NOT NULL")
+        return self.best(scored).where(f"policy_id <> '{NO_ACTION}'")
 
     def what_if(self, scored: DataFrame) -> DataFrame:
         """Per offer and risk segment: cost and return if everyone eligible got it, and where it is the best choice."""
@@ -107,19 +127,22 @@ class Catalog:
         return array_of(rows, f"struct<{ddl(columns)}>")
 
     @property
-    def _roi_cents(self) -> str:
-        saved = f"{self.lifetime_months} * monthly_charges * least(churn_probability, offer.retention_boost)"
-        return cents(f"{saved} - {_EXACT_COST}")
+    def _pricing(self) -> _Pricing:
+        """Prices the offer in the struct column ``offer``."""
+        return _Pricing(lambda name: f"offer.{name}", self.lifetime_months)
 
     def _eligible(self, segmented: DataFrame) -> DataFrame:
-        offered = segmented.selectExpr("*", f"posexplode({self._table}) AS (place, offer)").where(_ELIGIBLE)
-        return offered.selectExpr(
-            "*", "offer.policy_id", f"{cents(_EXACT_COST)} AS cost_cents", f"{self._roi_cents} AS roi_cents"
-        )
+        offered = segmented.selectExpr("*", f"posexplode({self._table}) AS (place, offer)")
+        prices = named(cost_cents=cents(self._pricing.cost), roi_cents=self._pricing.roi_cents)
+        return offered.where(self._pricing.is_eligible).select("*", "offer.policy_id", *prices)
 
     def _with_best_place(self, scored: DataFrame) -> DataFrame:
-        losses = f"transform({self._table}, (offer, place) -> IF({_ELIGIBLE}, struct(-{self._roi_cents}, place), NULL))"
-        return with_costly_column(_segmented(scored), "best_place", f"array_min({losses}).place")
+        def roi_if_eligible(offer: Row) -> str:
+            pricing = _Pricing(lambda name: literal(offer[name]), self.lifetime_months)
+            return f"IF({pricing.is_eligible}, {pricing.roi_cents}, NULL)"
+
+        priced = with_costly_column(_segmented(scored), "rois", array_of(map(roi_if_eligible, self.offers), "bigint"))
+        return priced.selectExpr("* EXCEPT (rois)", "INT(array_position(rois, array_max(rois))) - 1 AS best_place")
 
 
 def _segmented(scored: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Splits and folds of exact size.
 
 Each split finds its few cut points first and is then a plain condition on the row, so the customers are never
-shuffled, and the same customers and seed always give the same split.
+shuffled, and the same customers and seed always give the same split. Draws have 53 bits; in the rare case that
+two are equal right at a cut, both customers go to the same side.
 """
 
 import math

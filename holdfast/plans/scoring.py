@@ -3,6 +3,8 @@
 With ``model_dir``, the registry and the models that a training job stored there take the place of the input tables.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.functions.risk import risk_segment
@@ -44,15 +46,17 @@ def customer_explanations(
     """Explain every score by its strongest factors. Stores a JSON record per customer, and the global importance."""
     model = ModelRegistry(spark, data_dir, model_dir).load()
     fresh = explain(model.score(spread(read_customers(spark, data_dir))), model)
-    kept = materialize(fresh.rows.selectExpr("customer_id", *_RISK, "attributions"))
-    explained = Explained(kept, fresh.features, fresh.base_value)
-    records, output = explained.with_factors(factors), Output(spark, output_dir)
+    kept = materialize(
+        fresh.with_factors(factors).selectExpr("customer_id", *_RISK, "base_value", "factors", "attributions")
+    )
+    explained, records = replace(fresh, rows=kept), kept.drop("attributions")
+    output = Output(spark, output_dir)
     together(
         spark,
         lambda: output.publish("explanations", records, "json"),
         lambda: output.publish("global_importance", explained.importance()),
     )
-    ranked = records.selectExpr("*", "posexplode_outer(factors) AS (place, factor)").where("place IS NOT NULL")
+    ranked = records.selectExpr("*", "posexplode(factors) AS (place, factor)")
     return ranked.selectExpr(
         "customer_id", "place + 1 AS factor_rank", "churn_probability", "risk_segment", "base_value", "factor.*"
     )

@@ -104,6 +104,13 @@ def test_cluster_bins_equal_kmeans_on_every_customer(spark, request, tables):
     assert_same_rows(preparation.kmeans_bins(spark, folder).collect(), expected)
 
 
+def test_a_median_between_two_close_values_stays_inside_its_cluster(spark, tmp_path):
+    rows = [customer(str(charge), monthly_charges=charge) for charge in (1.0, 500.01, 500.03, 900.0, None)]
+    bins = preparation.kmeans_bins(spark, write_table(tmp_path, "subscribers", rows))
+    middle = bins.where("feature = 'monthly_charges' AND customers > 1").first()
+    assert middle[2:] == pytest.approx((500.02, 3, 500.01, 500.03), abs=1e-9)
+
+
 def test_split_and_folds_are_exact_and_ignore_the_file_layout(spark, data_dir, tmp_path):
     rows = preparation.stratified_split(spark, data_dir).collect()
     test = [row for row in rows if row.data_split == "test"]
