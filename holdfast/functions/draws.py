@@ -13,5 +13,6 @@ def uniform(purpose: str, seed: int, key: str = "customer_id") -> str:
 
 def normal(purpose: str, seed: int, key: str = "customer_id") -> str:
     """SQL for a standard normal draw, by the Box-Muller transform."""
-    radius, angle = uniform(f"{purpose}:radius", seed, key), uniform(f"{purpose}:angle", seed, key)
+    radius = uniform(f"{purpose}:radius", seed, key)
+    angle = uniform(f"{purpose}:angle", seed, key)
     return f"(sqrt(-2 * ln(1 - {radius})) * cos(2 * pi() * {angle}))"

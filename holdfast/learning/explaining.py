@@ -54,11 +54,14 @@ def _linear(encoded: DataFrame, classifier: LogisticRegressionModel, inputs: Seq
 
 def _saved_trees(spark: SparkSession, model: TrainedModel, inputs: Sequence[Input]) -> TreeModel:
     """Read the trees from the node tables in which Spark ML saved the model's ensembles."""
-    folder, ensembles, trees = artifact_folder(spark, model.path, "model"), model.fitted.stages[2:-1], []
+    folder = artifact_folder(spark, model.path, "model")
+    ensembles = model.fitted.stages[2:-1]
+    trees = []
     for ensemble in ensembles:
         table = spark.read.parquet(f"{folder}/stages/*_{ensemble.uid}/data").select("treeID", "nodeData.*")
         saved = {(row.treeID, row.id): row for row in collect_at_most(table, MAX_TRAINED_NODES, "tree nodes")}
-        is_boosted, weights = isinstance(ensemble, GBTClassificationModel), ensemble.treeWeights
+        is_boosted = isinstance(ensemble, GBTClassificationModel)
+        weights = ensemble.treeWeights
         for tree_no, weight in enumerate(weights):
             # Spark's boosted margin is half the log-odds; a forest averages its leaves' churn rates.
             scale = 2 * weight if is_boosted else 1 / (len(weights) * len(ensembles))
@@ -75,6 +78,7 @@ def _subtree(
         return {number: Node("leaf", "", 0.0, "", scale * value, cover)}
     nodes = _subtree(saved, saved[row.treeID, row.leftChild], 2 * number, inputs, scale, is_boosted)
     nodes |= _subtree(saved, saved[row.treeID, row.rightChild], 2 * number + 1, inputs, scale, is_boosted)
-    (place, entry), (threshold,) = inputs[row.split.featureIndex], row.split.leftCategoriesOrThreshold
+    (place, entry) = inputs[row.split.featureIndex]
+    (threshold,) = row.split.leftCategoriesOrThreshold
     cover = nodes[2 * number].cover + nodes[2 * number + 1].cover
     return {number: Node("number", entry.source_column, threshold, "", 0.0, cover, f"features[{place}]"), **nodes}

@@ -16,7 +16,7 @@ from holdfast.learning.stages import BoostingClassifier, ForestClassifier, MeanV
 from holdfast.operators.quantiles import Histograms
 from holdfast.operators.reshape import melt
 from holdfast.operators.splits import SEED
-from holdfast.runtime import in_parallel
+from holdfast.runtime import in_parallel, materialize
 
 _COLUMNS = {"featuresCol": "inputs", "labelCol": "label"}
 
@@ -111,7 +111,8 @@ class BalancedForest(Learner):
     draws: int = 8
 
     def train(self, examples: Examples) -> list[Transformer]:
-        larger, size = int(examples.churned > examples.retained), min(examples.churned, examples.retained)
+        larger = int(examples.churned > examples.retained)
+        size = min(examples.churned, examples.retained)
         lots = {str(draw): uniform(f"undersample{draw}", self.seed) for draw in range(min(self.draws, self.n_trees))}
         drawn = Histograms(melt(examples.rows.where(f"label = {larger}"), lots, "double", names=("series", "value")))
         last = max(size - 1, 0)
@@ -157,7 +158,9 @@ class BoostedTrees(Learner):
             subsamplingRate=self.row_share,
             seed=self.seed,
         )
-        return _voting([boosting.fit(examples.weighted(self.churn_weight or examples.balancing_weight))])
+        rows = examples.weighted(self.churn_weight or examples.balancing_weight).select("label", "weight", "inputs")
+        # Every one of those passes ships the rows' lineage to its tasks, so it is cut first.
+        return _voting([boosting.fit(materialize(rows))])
 
 
 @dataclass(frozen=True, kw_only=True)

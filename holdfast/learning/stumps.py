@@ -41,7 +41,8 @@ class BoostedStumps:
         owners, codes = [], []
         for name in FEATURES:
             if name in levels:
-                code, size = f"1 + INT({level_code(name, levels[name])})", len(levels[name]) + 1
+                code = f"1 + INT({level_code(name, levels[name])})"
+                size = len(levels[name]) + 1
             else:
                 code, size = (bins[name].number, len(bins[name].edges) - 1) if name in bins else ("0", 1)
             codes.append(f"{len(owners)} + {code} AS {name}")
@@ -80,7 +81,8 @@ class BoostedStumps:
     def _count_pairs(self) -> np.ndarray:
         """Retained and churned customers by fold, level and level."""
         cells = pair_counts(self._rows, FEATURES, diagonal=True, keys=["fold_no"]).toArrow().to_pandas()
-        first, second = cells.level_a.astype(int), cells.level_b.astype(int)
+        first = cells.level_a.astype(int)
+        second = cells.level_b.astype(int)
         counts = np.zeros((2, FOLDS, len(self._owners), len(self._owners)))
         for label, size in enumerate((cells.customers - cells.churned, cells.churned)):
             counts[label, cells.fold_no, first, second] = counts[label, cells.fold_no, second, first] = size

@@ -51,9 +51,10 @@ class TrainingSet:
         cores = encoded.sparkSession.sparkContext.defaultParallelism
         partitions = max(min(math.ceil(total / _FEWEST_ROWS_PER_PARTITION), cores), total // _MOST_ROWS_PER_PARTITION)
         label = F.col("churned").cast("double").alias("label", metadata=_TWO_CLASSES)
-        rows = encoded.select(
-            "customer_id", "churned", "fold_no", "features", label
-        ).repartition(partitions, "customer_id")
+        rows = (
+            encoded.select("customer_id", "churned", "fold_no", "features", label)
+            .repartition(partitions, "customer_id")
+        )
         return cls(materialize(rows.sortWithinPartitions("customer_id")), tuple(names), tuple(names), sizes)
 
     @property
@@ -156,7 +157,7 @@ def best_thresholds(scores: DataFrame, grid: metrics.Grid = metrics.PERCENT_GRID
 
 
 def numbered(scores: Sequence[DataFrame]) -> DataFrame:
-    """The scores of all candidates in one frame, so that one aggregation judges them all."""
+    """The scores of all candidates in one frame, so that one aggregation measures them all."""
     return union_all([part.selectExpr(f"{number} AS candidate", "*") for number, part in enumerate(scores)])
 
 

@@ -63,11 +63,14 @@ def cramers_v(levels: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def variance_ratios(values: DataFrame, key: str) -> DataFrame:
     """The one-way analysis of variance between churned and retained customers, for each ``key`` of long-form values."""
-    classes = values.groupBy(key, "churned").agg(
-        *named(
-            size="DOUBLE(count(*))",
-            mean="avg(value)",
-            squares="IF(min(value) < max(value), count(*) * var_pop(value), 0)",
+    classes = (
+        values.groupBy(key, "churned")
+        .agg(
+            *named(
+                size="DOUBLE(count(*))",
+                mean="avg(value)",
+                squares="IF(min(value) < max(value), count(*) * var_pop(value), 0)",
+            )
         )
     )
     between = "min(size) * max(size) / sum(size) * pow(max(mean) - min(mean), 2)"
@@ -84,7 +87,8 @@ def rank_correlation(ranks: DataFrame, first: str, second: str) -> DataFrame:
     rho = rho_p = tau = tau_p = None
     if len(x) >= 3 and np.ptp(x) and np.ptp(y):
         orders = np.sign(x[:, None] - x), np.sign(y[:, None] - y)
-        (rho, rho_p), (tau, tau_p) = _spearman(*orders), _kendall(*orders)
+        (rho, rho_p) = _spearman(*orders)
+        (tau, tau_p) = _kendall(*orders)
     agreement = next((word for word, limit in AGREEMENT.items() if rho is not None and rho > limit), "low")
     return local_frame(
         ranks.sparkSession,
@@ -97,14 +101,17 @@ def rank_correlation(ranks: DataFrame, first: str, second: str) -> DataFrame:
 def _spearman(x_order: np.ndarray, y_order: np.ndarray) -> tuple[float, float]:
     """From the signs of all differences, whose row sums are twice the centred average ranks."""
     x, y = x_order.sum(axis=1), y_order.sum(axis=1)
-    rho, freedom = x @ y / math.sqrt((x @ x) * (y @ y)), len(x) - 2
+    rho = x @ y / math.sqrt((x @ x) * (y @ y))
+    freedom = len(x) - 2
     return rho, squared_t_tail(freedom * rho**2 / (1 - rho**2), freedom) if abs(rho) < 1 else 0.0
 
 
 def _kendall(x_order: np.ndarray, y_order: np.ndarray) -> tuple[float, float]:
     """The p-value is exact without ties, and otherwise normal with the tie-corrected variance."""
     size, surplus = len(x_order), (x_order * y_order).sum() / 2
-    pairs, x_untied, y_untied = size * (size - 1), np.count_nonzero(x_order), np.count_nonzero(y_order)
+    pairs = size * (size - 1)
+    x_untied = np.count_nonzero(x_order)
+    y_untied = np.count_nonzero(y_order)
     tau = 2 * surplus / math.sqrt(x_untied * y_untied)
     if x_untied == y_untied == pairs:
         return tau, inversions_tail(round((pairs / 2 - surplus) / 2), size)

@@ -42,8 +42,11 @@ class Explained:
 
     def long_form(self, *keep: str) -> DataFrame:
         """One row per input row and feature, with ``feature``, ``attribution`` and ``base_value``."""
-        return self._by_position(*keep).selectExpr(
-            *keep, f"{self._names}[place] AS feature", "attribution", f"{literal(self.base_value)} AS base_value"
+        return (
+            self._by_position(*keep)
+            .selectExpr(
+                *keep, f"{self._names}[place] AS feature", "attribution", f"{literal(self.base_value)} AS base_value"
+            )
         )
 
     def with_factors(self, count: int = 3) -> DataFrame:
@@ -59,15 +62,16 @@ class Explained:
             {value} AS attribution,
             IF({value} > 0, 'increases_risk', 'decreases_risk') AS direction,
             CASE {sizes} ELSE 'low' END AS magnitude))"""
-        return self.rows.selectExpr(
-            "*", f"{literal(self.base_value)} AS base_value", f"{factors} AS factors"
-        )
+        return self.rows.selectExpr("*", f"{literal(self.base_value)} AS base_value", f"{factors} AS factors")
 
     def importance(self) -> DataFrame:
         """The features ranked by their mean absolute attribution."""
         facts = named(mean_abs_attribution="avg(abs(attribution))", **_SPREAD)
-        ranked = self._by_position().groupBy("place").agg(*facts).selectExpr(
-            f"{self._names}[place] AS feature", "* EXCEPT (place)"
+        ranked = (
+            self._by_position()
+            .groupBy("place")
+            .agg(*facts)
+            .selectExpr(f"{self._names}[place] AS feature", "* EXCEPT (place)")
         )
         order = f"{at_decimals('mean_abs_attribution', 9)} DESC, feature"
         return ranked.selectExpr("*", f"row_number() OVER (ORDER BY {order}) AS importance_rank")
@@ -86,8 +90,9 @@ class Explained:
             .groupBy("feature", "value_number", "value_text")
             .agg(*named(customers="count(*)", **_SPREAD, strength="sum(abs(attribution))"))
         )
-        strengths = points.groupBy("feature").agg(
-            *named(weakness=f"-{at_decimals('sum(strength) / sum(customers)', 9)}")
+        strengths = (
+            points.groupBy("feature")
+            .agg(*named(weakness=f"-{at_decimals('sum(strength) / sum(customers)', 9)}"))
         )
         strongest = strengths.selectExpr("min(struct(weakness, feature)).feature AS strongest")
         return points.drop("strength").withColumn("is_top_feature", F.col("feature") == strongest.scalar())
@@ -116,9 +121,10 @@ class Explained:
 
     def _by_position(self, *keep: str) -> DataFrame:
         # The outer form stops Spark from adding an "is not empty" filter, which would attribute every row twice.
-        return self.rows.selectExpr(
-            *keep, "posexplode_outer(attributions) AS (place, attribution)"
-        ).where("place IS NOT NULL")
+        return (
+            self.rows.selectExpr(*keep, "posexplode_outer(attributions) AS (place, attribution)")
+            .where("place IS NOT NULL")
+        )
 
 
 def _total(steps: str) -> str:
@@ -154,14 +160,17 @@ def compare_rankings(information: DataFrame, importance: DataFrame, top: int = 1
         ranked(importance, "mean_abs_attribution", "by_model"), allowMissingColumns=True
     )
     merged = lists.groupBy("feature").agg(*named(**{name: f"max({name})" for name in lists.columns[1:]}))
-    compared = merged.selectExpr(
-        "feature",
-        "coalesce(mi_nats, 0) AS mi_nats",
-        "coalesce(by_information, INT(count(by_information) OVER ())) AS mi_rank",
-        "coalesce(mean_abs_attribution, 0) AS mean_abs_attribution",
-        "coalesce(by_model, INT(count(by_model) OVER ())) AS attribution_rank",
-        "leads",
-    ).where("leads")
+    compared = (
+        merged.selectExpr(
+            "feature",
+            "coalesce(mi_nats, 0) AS mi_nats",
+            "coalesce(by_information, INT(count(by_information) OVER ())) AS mi_rank",
+            "coalesce(mean_abs_attribution, 0) AS mean_abs_attribution",
+            "coalesce(by_model, INT(count(by_model) OVER ())) AS attribution_rank",
+            "leads",
+        )
+        .where("leads")
+    )
     kind = "signum(rank_difference), abs(rank_difference) > 3"
     place_in_kind = f"row_number() OVER (PARTITION BY {kind} ORDER BY mi_rank, feature)"
     return compared.selectExpr("* EXCEPT (leads)", "mi_rank - attribution_rank AS rank_difference").selectExpr(
@@ -188,6 +197,7 @@ def key_findings(comparison: DataFrame, agreement: DataFrame) -> DataFrame:
                IF(rank_difference > 0, 'it seems to matter together with other features.',
                   'the model gets this signal elsewhere or leaves it unused.')) AS finding""",
     )
-    return overall.union(gaps).selectExpr(
-        "row_number() OVER (ORDER BY mi_rank, feature) AS finding_no", "feature", "finding"
+    return (
+        overall.union(gaps)
+        .selectExpr("row_number() OVER (ORDER BY mi_rank, feature) AS finding_no", "feature", "finding")
     )

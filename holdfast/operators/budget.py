@@ -6,14 +6,16 @@ whoever does not fit into the remaining budget is skipped, since a later and che
 """
 
 from collections.abc import Sequence
+from functools import partial
+from itertools import cycle
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.draws import uniform
 from holdfast.functions.money import dollars
-from holdfast.functions.sql import ratio
-from holdfast.operators.ordered import running_totals
+from holdfast.functions.sql import literal, ratio
+from holdfast.operators.ordered import row_numbers, running_totals
 from holdfast.operators.quantiles import as_written
 from holdfast.operators.reshape import named, union_all
 from holdfast.runtime import local_frame, materialize
@@ -74,46 +76,37 @@ def picks_of(funded: DataFrame) -> DataFrame:
 def allocate(candidates: DataFrame, budget_cents: int, max_customers: int) -> DataFrame:
     """The customers of one campaign."""
     if max_customers > MAX_CAMPAIGN:
-        ranked = running_totals(candidates.withColumn("heads", F.lit(1)), _order(), ["heads"])
-        shortlist = ranked.where(f"heads_running <= {SHORTLIST_FACTOR * max_customers}").select(*candidates.columns)
+        ranked = row_numbers(candidates, "place", _order())
+        shortlist = ranked.where(f"place <= {SHORTLIST_FACTOR * max_customers}").drop("place")
         return allocate_to_all(shortlist, budget_cents).where(f"pick_no <= {max_customers}")
     funded = fund(candidates, campaigns(candidates.sparkSession, [budget_cents], max_customers), max_customers)
     return picks_of(funded).where("pick_no IS NOT NULL").select(*candidates.columns, "pick_no", "spent_cents")
 
 
-def allocate_to_all(
-    candidates: DataFrame, budget_cents: int
-) -> DataFrame:
+def allocate_to_all(candidates: DataFrame, budget_cents: int) -> DataFrame:
     """Walk all candidates, however many.
 
-    Everyone before the first skip is found at once, by a running total over just those candidates whose return the
-    budget reaches. Only later candidates that cost no more than what is then left can still be taken; the step repeats
-    on those until they are few enough to walk one by one.
+    Two steps alternate, each going on after the last pick with those who still fit. A running total takes everyone up
+    to the next skip at once, and a shortlist is walked one by one where skips are frequent. One of each usually does.
     """
-    taken, picks, spent = [], 0, 0
-
-    def numbered(rows: DataFrame, pick_no: str, spent_cents: str) -> DataFrame:
-        return rows.selectExpr(
-            *candidates.columns, f"{picks} + {pick_no} AS pick_no", f"{spent} + {spent_cents} AS spent_cents"
-        )
-
-    waiting = materialize(candidates)
-    while (count := waiting.count()) > MAX_CAMPAIGN:
-        is_reached = f"roi_cents >= {_lowest_return_reached(waiting, budget_cents - spent)}"
-        leaders = waiting.where(is_reached).withColumn("heads", F.lit(1))
-        ranked = materialize(running_totals(leaders, _order(), ["heads", "cost_cents"]))
-        fits = f"cost_cents_running <= {budget_cents - spent}"
-        taken.append(numbered(ranked.where(fits), "heads_running", "cost_cents_running"))
-        more_picks, more_spent = ranked.where(fits).selectExpr("count(*)", "coalesce(sum(cost_cents), 0)").first()
-        picks, spent = picks + more_picks, spent + more_spent
-        passed_over = ranked.where(f"NOT {fits}").select(*candidates.columns)
-        waiting = passed_over.union(waiting.where(f"NOT {is_reached}")).where(f"cost_cents <= {budget_cents - spent}")
-    return union_all([*taken, numbered(allocate(waiting, budget_cents - spent, count), "pick_no", "spent_cents")])
+    everyone = materialize(candidates)
+    steps = cycle([_until_first_skip, partial(allocate, max_customers=MAX_CAMPAIGN)])
+    taken = [everyone.limit(0).selectExpr("*", "0L AS pick_no", "0L AS spent_cents")]
+    picks, spent, is_later = 0, 0, "true"
+    while not (waiting := everyone.where(is_later).where(f"cost_cents <= {budget_cents - spent}")).isEmpty():
+        carried_on = {"pick_no": F.col("pick_no") + picks, "spent_cents": F.col("spent_cents") + spent}
+        taken.append(materialize(next(steps)(waiting, budget_cents - spent).withColumns(carried_on)))
+        last = taken[-1].orderBy(F.desc("pick_no")).first()
+        picks, spent = last.pick_no, last.spent_cents
+        ties_later = f"roi_cents = {last.roi_cents} AND customer_id > {literal(last.customer_id)}"
+        is_later = f"roi_cents < {last.roi_cents} OR {ties_later}"
+    return union_all(taken)
 
 
 def outcome(budget_cents: str) -> list[Column]:
     """Aggregates over a campaign's picks: its reach, cost and return."""
-    cost, roi = "coalesce(sum(cost_cents), 0)", "coalesce(sum(roi_cents), 0)"
+    cost = "coalesce(sum(cost_cents), 0)"
+    roi = "coalesce(sum(roi_cents), 0)"
     return named(
         budget=dollars(budget_cents),
         customers_targeted="INT(count(pick_no))",
@@ -140,8 +133,14 @@ def _order() -> list[Column]:
     return [F.desc("roi_cents"), "customer_id"]
 
 
-def _lowest_return_reached(candidates: DataFrame, budget_cents: int) -> int:
-    """The return of the first candidate who does not fit, or the lowest of all, found from the cost per return."""
+def _until_first_skip(candidates: DataFrame, budget_cents: int) -> DataFrame:
+    """The cost per return shows how far down the budget reaches, so that only the candidates above there are sorted."""
     costs = candidates.groupBy("roi_cents").agg(*named(cost="sum(cost_cents)"))
     reached = running_totals(costs, [F.desc("roi_cents")], ["cost"]).where(f"cost_running - cost <= {budget_cents}")
-    return reached.selectExpr("min(roi_cents)").first()[0]
+    (lowest,) = reached.selectExpr("min(roi_cents)").first()
+    leaders = candidates.where(f"roi_cents >= {lowest}").withColumn("heads", F.lit(1))
+    return (
+        running_totals(leaders, _order(), ["heads", "cost_cents"])
+        .selectExpr(*candidates.columns, "heads_running AS pick_no", "cost_cents_running AS spent_cents")
+        .where(f"spent_cents <= {budget_cents}")
+    )

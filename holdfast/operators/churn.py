@@ -27,20 +27,24 @@ def headline(customers: DataFrame) -> DataFrame:
 
 def class_balance(customers: DataFrame, *keys: str) -> DataFrame:
     """Per group, the churn rate and the retained customers per churner, which is the weight that evens the classes."""
-    return customers.groupBy(*keys).agg(
-        *named(
-            customers="count(*)",
-            churners="count_if(churned = 1)",
-            churn_rate="avg(churned)",
-            retained_per_churner="try_divide(count_if(churned = 0), count_if(churned = 1))",
+    return (
+        customers.groupBy(*keys)
+        .agg(
+            *named(
+                customers="count(*)",
+                churners="count_if(churned = 1)",
+                churn_rate="avg(churned)",
+                retained_per_churner="try_divide(count_if(churned = 0), count_if(churned = 1))",
+            )
         )
     )
 
 
 def lifetime_value(customers: DataFrame) -> DataFrame:
     """Mean charge times mean tenure, per contract type and churn status."""
-    groups = customers.where("contract IS NOT NULL").groupBy(
-        "contract", F.expr("IF(churned = 1, 'Churn', 'No Churn') AS churn_status")
+    groups = (
+        customers.where("contract IS NOT NULL")
+        .groupBy("contract", F.expr("IF(churned = 1, 'Churn', 'No Churn') AS churn_status"))
     )
     return groups.agg(
         *named(
@@ -79,6 +83,7 @@ def missing_values(customers: DataFrame) -> DataFrame:
         *named(n_rows="count(*)", **{name: f"count(*) - count({name})" for name in CUSTOMER_COLUMNS})
     )
     missing = melt(counts, list(CUSTOMER_COLUMNS), "bigint", keep=["n_rows"], names=("column_name", "missing_rows"))
-    return missing.where("missing_rows > 0").selectExpr(
-        "column_name", "missing_rows", "100 * missing_rows / n_rows AS missing_pct"
+    return (
+        missing.where("missing_rows > 0")
+        .selectExpr("column_name", "missing_rows", "100 * missing_rows / n_rows AS missing_pct")
     )

@@ -27,8 +27,9 @@ def histogram(values: DataFrame, keys: Sequence[str], bins: int, decimals: int =
     scale = 10**decimals
     units = values.where("value IS NOT NULL").selectExpr(*keys, f"BIGINT(rint(value * {scale})) AS units")
     margin = f"IF(min(units) = max(units), {scale // 2}, 0)"
-    extremes = units.groupBy(*keys).agg(
-        *named(low=f"min(units) - {margin}", span=f"max(units) - min(units) + 2 * {margin}", size="count(*)")
+    extremes = (
+        units.groupBy(*keys)
+        .agg(*named(low=f"min(units) - {margin}", span=f"max(units) - min(units) + 2 * {margin}", size="count(*)"))
     )
     ranges = small_table(extremes, MAX_GROUPS, "histograms")
     counts = (
@@ -37,13 +38,16 @@ def histogram(values: DataFrame, keys: Sequence[str], bins: int, decimals: int =
         .agg(*named(found="count(*)"))
     )
     every_bin = ranges.selectExpr("*", f"explode(sequence(0, {bins - 1})) AS bin_no")
-    return every_bin.join(counts, [*keys, "bin_no"], "left").selectExpr(
-        *keys,
-        "bin_no",
-        f"(low * {bins} + bin_no * span) / {bins * scale} AS lower_edge",
-        f"(low * {bins} + (bin_no + 1) * span) / {bins * scale} AS upper_edge",
-        "coalesce(found, 0) AS customers",
-        f"customers / size / span * {bins * scale} AS density",
+    return (
+        every_bin.join(counts, [*keys, "bin_no"], "left")
+        .selectExpr(
+            *keys,
+            "bin_no",
+            f"(low * {bins} + bin_no * span) / {bins * scale} AS lower_edge",
+            f"(low * {bins} + (bin_no + 1) * span) / {bins * scale} AS upper_edge",
+            "coalesce(found, 0) AS customers",
+            f"customers / size / span * {bins * scale} AS density",
+        )
     )
 
 
@@ -54,12 +58,15 @@ def kernel_density(values: DataFrame, keys: Sequence[str], points: int = 1000) -
     not grow with the rows. The error stays far below 0.1% of the curve's peak.
     """
     present = values.where("value IS NOT NULL").select(*keys, "value")
-    shapes = present.groupBy(*keys).agg(
-        *named(
-            size="count(*)",
-            start="min(value) - (max(value) - min(value)) / 2",
-            step=f"2 * (max(value) - min(value)) / {points - 1}",
-            bandwidth="stddev_samp(value) * pow(count(*), -0.2)",
+    shapes = (
+        present.groupBy(*keys)
+        .agg(
+            *named(
+                size="count(*)",
+                start="min(value) - (max(value) - min(value)) / 2",
+                step=f"2 * (max(value) - min(value)) / {points - 1}",
+                bandwidth="stddev_samp(value) * pow(count(*), -0.2)",
+            )
         )
     )
     grids = F.broadcast(small_table(shapes.where("step > 0"), MAX_GROUPS, "density curves"))
@@ -108,13 +115,16 @@ def sketched_profile(values: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     The quartiles are off by at most 0.1% of the rows; the distinct count has a standard error of 0.4%.
     """
-    sketches = values.groupBy(*keys).agg(
-        *named(
-            n_values="count(value)",
-            min_value="min(value)",
-            max_value="max(value)",
-            distinct_values="hll_sketch_estimate(hll_sketch_agg(nvl2(value, xxhash64(value), NULL), 16))",
-            quartiles="percentile_approx(value, array(0.25, 0.5, 0.75), 1000)",
+    sketches = (
+        values.groupBy(*keys)
+        .agg(
+            *named(
+                n_values="count(value)",
+                min_value="min(value)",
+                max_value="max(value)",
+                distinct_values="hll_sketch_estimate(hll_sketch_agg(nvl2(value, xxhash64(value), NULL), 16))",
+                quartiles="percentile_approx(value, array(0.25, 0.5, 0.75), 1000)",
+            )
         )
     )
     return sketches.selectExpr(

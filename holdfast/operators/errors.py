@@ -60,8 +60,9 @@ def segment_profiles(segmented: DataFrame) -> DataFrame:
 def missed_by_level(segmented: DataFrame, features: tuple[str, ...] = ("contract", "payment_method")) -> DataFrame:
     """The missed churners and their revenue at risk for each level of the given features."""
     missed = melt(segmented.where("segment = 'FN'"), features, "string", ["revenue_at_risk"], ("feature", "level_text"))
-    levels = missed.groupBy("feature", "level_text").agg(
-        *named(missed="count(*)", revenue_at_risk="coalesce(sum(revenue_at_risk), 0)")
+    levels = (
+        missed.groupBy("feature", "level_text")
+        .agg(*named(missed="count(*)", revenue_at_risk="coalesce(sum(revenue_at_risk), 0)"))
     )
     return (
         with_group_totals(materialize(levels), ["feature"], everyone="sum(missed)")
@@ -72,8 +73,9 @@ def missed_by_level(segmented: DataFrame, features: tuple[str, ...] = ("contract
 
 def revenue_concentration(segmented: DataFrame) -> DataFrame:
     """The Lorenz curve of revenue at risk. The row at four fifths of the customers shows what the rest hold."""
-    missed = segmented.where("revenue_at_risk IS NOT NULL").select(
-        "customer_id", "revenue_at_risk", F.lit(1).alias("heads"), *named(cents=cents("revenue_at_risk"))
+    missed = (
+        segmented.where("revenue_at_risk IS NOT NULL")
+        .select("customer_id", "revenue_at_risk", F.lit(1).alias("heads"), *named(cents=cents("revenue_at_risk")))
     )
     return running_totals(missed, ["revenue_at_risk", "customer_id"], ["heads", "cents"]).selectExpr(
         "customer_id",

@@ -60,17 +60,22 @@ def pair_counts(
 def feature_information(levels: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Each feature's entropies and its mutual information with churn, ranked from the most informative."""
     counts = melt(levels, features, "string", keep=["churned"]).groupBy("feature", "value")
-    entropies = counts.agg(
-        *named(customers="count(*)", churned="sum(churned)")
-    ).groupBy("feature").agg(*named(**_ENTROPIES))
-    return entropies.selectExpr(
-        "feature",
-        "alone AS entropy_bits",
-        "with_churn AS joint_entropy_bits",
-        f"{flushed(f'with_churn - {_CHURN_ENTROPY}')} AS conditional_entropy_bits",
-        f"{flushed(f'alone + {_CHURN_ENTROPY} - with_churn')} AS mi_bits",
-        "mi_bits * ln(2) AS mi_nats",
-    ).selectExpr("*", f"row_number() OVER (ORDER BY {at_decimals('mi_bits', 9)} DESC, feature) AS mi_rank")
+    entropies = (
+        counts.agg(*named(customers="count(*)", churned="sum(churned)"))
+        .groupBy("feature")
+        .agg(*named(**_ENTROPIES))
+    )
+    return (
+        entropies.selectExpr(
+            "feature",
+            "alone AS entropy_bits",
+            "with_churn AS joint_entropy_bits",
+            f"{flushed(f'with_churn - {_CHURN_ENTROPY}')} AS conditional_entropy_bits",
+            f"{flushed(f'alone + {_CHURN_ENTROPY} - with_churn')} AS mi_bits",
+            "mi_bits * ln(2) AS mi_nats",
+        )
+        .selectExpr("*", f"row_number() OVER (ORDER BY {at_decimals('mi_bits', 9)} DESC, feature) AS mi_rank")
+    )
 
 
 def pair_information(levels: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
@@ -100,20 +105,24 @@ def mirrored(pairs: DataFrame, first: str, second: str) -> DataFrame:
     """Complete a symmetric matrix in long form from one of its halves."""
     both = f"array_distinct(array(array({first}, {second}), array({second}, {first})))"
     sides = {first: f"_sides[0] AS {first}", second: f"_sides[1] AS {second}"}
-    return pairs.selectExpr("*", f"explode({both}) AS _sides").selectExpr(
-        *(sides.get(name, name) for name in pairs.columns)
+    return (
+        pairs.selectExpr("*", f"explode({both}) AS _sides")
+        .selectExpr(*(sides.get(name, name) for name in pairs.columns))
     )
 
 
 def shared_information(pairs: DataFrame) -> DataFrame:
     """What each two features share and what each holds beyond the other, from ``pair_information``."""
-    return pairs.where("feature_a < feature_b").selectExpr(
-        "feature_a",
-        "feature_b",
-        "h_ab AS joint_entropy_bits",
-        f"{flushed('h_ab - h_b')} AS a_given_b_bits",
-        f"{flushed('h_ab - h_a')} AS b_given_a_bits",
-        f"{flushed('h_a + h_b - h_ab')} AS mi_bits",
+    return (
+        pairs.where("feature_a < feature_b")
+        .selectExpr(
+            "feature_a",
+            "feature_b",
+            "h_ab AS joint_entropy_bits",
+            f"{flushed('h_ab - h_b')} AS a_given_b_bits",
+            f"{flushed('h_ab - h_a')} AS b_given_a_bits",
+            f"{flushed('h_a + h_b - h_ab')} AS mi_bits",
+        )
     )
 
 

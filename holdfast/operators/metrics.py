@@ -19,7 +19,8 @@ from holdfast.operators.reshape import named
 CATCH_VALUE = 200
 FALSE_ALARM_COST = 15
 
-_F1_CHURNED, _F1_RETAINED = ratio("2 * tp", "2 * tp + fp + fn"), ratio("2 * tn", "2 * tn + fp + fn")
+_F1_CHURNED = ratio("2 * tp", "2 * tp + fp + fn")
+_F1_RETAINED = ratio("2 * tn", "2 * tn + fp + fn")
 
 # SQL over the confusion counts tp, fp, fn and tn.
 MEASURES = {
@@ -103,8 +104,9 @@ def nested_report(report: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _by_score(scores: DataFrame, keys: Sequence[str], **more: str) -> DataFrame:
     """Positives and negatives at, and at or above, each distinct score. Ties collapse before anything is sorted."""
-    counts = scores.groupBy(*keys, "score").agg(
-        *named(pos="count_if(churned = 1)", neg="count_if(churned = 0)", **more)
+    counts = (
+        scores.groupBy(*keys, "score")
+        .agg(*named(pos="count_if(churned = 1)", neg="count_if(churned = 0)", **more))
     )
     return running_totals(counts, [F.desc("score")], ["pos", "neg"], keys)
 
@@ -158,11 +160,17 @@ def pooled_auc(pools: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def sweep(scores: DataFrame, keys: Sequence[str], grid: Grid) -> DataFrame:
     """Each run's confusion counts at every threshold of a grid. A row is counted once, not once per threshold."""
-    steps = scores.groupBy(*keys, F.expr(f"{grid.last_step_reached('score')} AS reached")).agg(
-        *named(pos="count_if(churned = 1)", neg="count_if(churned = 0)")
+    steps = (
+        scores.groupBy(*keys, F.expr(f"{grid.last_step_reached('score')} AS reached"))
+        .agg(*named(pos="count_if(churned = 1)", neg="count_if(churned = 0)"))
     )
-    runs = steps.groupBy(*keys).agg(
-        *named(at="map_from_entries(collect_list(struct(reached, struct(pos, neg))))", pos="sum(pos)", neg="sum(neg)")
+    runs = (
+        steps.groupBy(*keys)
+        .agg(
+            *named(
+                at="map_from_entries(collect_list(struct(reached, struct(pos, neg))))", pos="sum(pos)", neg="sum(neg)"
+            )
+        )
     )
     from_the_top = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY step_no DESC)"
     return (

@@ -23,7 +23,8 @@ LIFETIME_MONTHS = 24
 
 NO_ACTION = "no_action"
 
-COST, ROI = f"{dollars('cost_cents')} AS cost", f"{dollars('roi_cents')} AS roi"
+COST = f"{dollars('cost_cents')} AS cost"
+ROI = f"{dollars('roi_cents')} AS roi"
 
 
 @dataclass(frozen=True)
@@ -68,20 +69,24 @@ class Catalog:
 
     def options(self, scored: DataFrame) -> DataFrame:
         """One row per customer and eligible offer, with its economics."""
-        return self._eligible(_segmented(scored)).selectExpr(
-            "*",
-            f"{self.lifetime_months} * monthly_charges AS ltv",
-            COST,
-            ROI,
-            "1 - churn_probability AS retention_without",
-            "least(1, retention_without + offer.retention_boost) AS retention_with",
-            f"{dollars(cents(f'ltv * retention_with - {self._pricing.cost}'))} AS benefit",
+        return (
+            self._eligible(_segmented(scored))
+            .selectExpr(
+                "*",
+                f"{self.lifetime_months} * monthly_charges AS ltv",
+                COST,
+                ROI,
+                "1 - churn_probability AS retention_without",
+                "least(1, retention_without + offer.retention_boost) AS retention_with",
+                f"{dollars(cents(f'ltv * retention_with - {self._pricing.cost}'))} AS benefit",
+            )
         )
 
     def best(self, scored: DataFrame) -> DataFrame:
         """Add each customer's offer with the highest return, even a negative one, or ``no_action`` if none is open."""
-        chosen = self._with_best_place(scored).selectExpr(
-            "* EXCEPT (best_place)", f"get({self._table}, best_place) AS offer"
+        chosen = (
+            self._with_best_place(scored)
+            .selectExpr("* EXCEPT (best_place)", f"get({self._table}, best_place) AS offer")
         )
         return chosen.selectExpr(
             "* EXCEPT (offer)",
@@ -97,8 +102,9 @@ class Catalog:
 
     def what_if(self, scored: DataFrame) -> DataFrame:
         """Per offer and risk segment: cost and return if everyone eligible got it, and where it is the best choice."""
-        eligible = self._eligible(self._with_best_place(scored)).selectExpr(
-            "policy_id", "risk_segment", "cost_cents", "roi_cents", "place = best_place AS is_best"
+        eligible = (
+            self._eligible(self._with_best_place(scored))
+            .selectExpr("policy_id", "risk_segment", "cost_cents", "roi_cents", "place = best_place AS is_best")
         )
         every_pair = local_frame(
             scored.sparkSession,

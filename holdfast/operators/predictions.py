@@ -44,9 +44,11 @@ def logged_auc(log: DataFrame, customers: DataFrame, tolerance: float) -> DataFr
     Scores are pooled instead of sorted, and before the join, which leaves even the most frequent customer only one row
     per pool. Versions whose scores lie too close together for the pools to prove the tolerance are ranked exactly.
     """
-    scores = log.where("prediction IS NOT NULL").selectExpr(
-        "score_id", "customer_id", "model_version", "prediction AS score"
-    ).distinct()
+    scores = (
+        log.where("prediction IS NOT NULL")
+        .selectExpr("score_id", "customer_id", "model_version", "prediction AS score")
+        .distinct()
+    )
     labels = customers.select("customer_id", "churned")
     pools = (
         scores.groupBy("customer_id", "model_version", F.expr(f"INT(score * {_POOLS}) AS pool"))
@@ -57,7 +59,8 @@ def logged_auc(log: DataFrame, customers: DataFrame, tolerance: float) -> DataFr
     )
     estimates = materialize(pooled_auc(pools, ["model_version"]))
     in_doubt = f"(max_error > {tolerance}) IS TRUE"
-    proven, doubtful = estimates.where(f"NOT {in_doubt}").drop("max_error"), estimates.where(in_doubt)
+    proven = estimates.where(f"NOT {in_doubt}").drop("max_error")
+    doubtful = estimates.where(in_doubt)
     if doubtful.isEmpty():
         return proven
     labelled = join_customers(scores.join(doubtful, "model_version", "left_semi"), labels, "score_id", "inner")

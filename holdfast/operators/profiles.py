@@ -23,6 +23,9 @@ def profiles(customers: DataFrame) -> DataFrame:
 def look_up(requests: DataFrame, customers: DataFrame) -> DataFrame:
     """One row per requested id: how often it was asked for, whether it exists, and its profile if so."""
     asked = requests.where("customer_id IS NOT NULL").groupBy("customer_id").agg(*named(requests="count(*)"))
-    return asked.join(customers, "customer_id", "left").selectExpr(
-        "customer_id", "requests", "churned IS NOT NULL AS found", f"IF(found, {_PROFILE}, NULL) AS profile"
+    return (
+        asked.join(customers, "customer_id", "left")
+        .selectExpr(
+            "customer_id", "requests", "churned IS NOT NULL AS found", f"IF(found, {_PROFILE}, NULL) AS profile"
+        )
     )

@@ -165,8 +165,9 @@ def about_offers(asked: DataFrame, what_if: DataFrame) -> DataFrame:
     """Answer what each offer would return in the risk segments that a question names, or in all."""
     roi = _money("total_roi")
     entry = f"format_string('%s for %d %s-risk: %s', policy_id, eligible_customers, risk_segment, {roi})"
-    table = what_if.where("eligible_customers > 0").selectExpr(
-        f"sort_array(collect_list(struct(-total_roi, risk_segment, {entry} AS entry)))"
+    table = (
+        what_if.where("eligible_customers > 0")
+        .selectExpr(f"sort_array(collect_list(struct(-total_roi, risk_segment, {entry} AS entry)))")
     )
     relevant = "filter(outcomes, outcome -> size(segments) = 0 OR array_contains(segments, outcome.risk_segment)).entry"
     return _reply(asked.withColumn("outcomes", table.scalar()), _say("what_if", f"array_join({relevant}, '; ')"))

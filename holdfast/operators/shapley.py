@@ -35,9 +35,11 @@ def shapley_values(spark: SparkSession, model: TreeModel) -> Column:
         if node.node_kind == "leaf":
             return None, None, node.leaf_value, node.cover
         if node.node_kind == "number":
-            value, limit = f"coalesce(DOUBLE({node.operand or node.feature}), DOUBLE('nan'))", node.threshold
+            value = f"coalesce(DOUBLE({node.operand or node.feature}), DOUBLE('nan'))"
+            limit = node.threshold
         else:
-            value, limit = f"IF(CAST({node.feature} AS STRING) = {literal(node.match_text)}, 0D, 1D)", 0.5
+            value = f"IF(CAST({node.feature} AS STRING) = {literal(node.match_text)}, 0D, 1D)"
+            limit = 0.5
         return model.features.index(node.feature), inputs.setdefault(value, len(inputs)), limit, node.cover
 
     trees = spark.sparkContext.broadcast(

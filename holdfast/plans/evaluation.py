@@ -67,7 +67,7 @@ def repeat_averaged_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def blend_weight_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Find the weights and threshold that blend the models best out of fold, then store and judge the test blend."""
+    """Find the weights and threshold that blend the models best out of fold, then store and measure the test blend."""
     scores = _all_scores(spark, data_dir).where("model_name <> 'dummy'")
     models = blending.model_names(scores)
     if not models:
@@ -76,8 +76,9 @@ def blend_weight_search(spark: SparkSession, data_dir: str, output_dir: str | No
     tuning = customers.where("data_split = 'oof'")
     blend = blending.search_blend(tuning, len(models))
 
-    held_out = customers.where("data_split = 'test'").selectExpr(
-        "customer_id", "churned", f"{blending.blended(blend.weights)} AS score"
+    held_out = (
+        customers.where("data_split = 'test'")
+        .selectExpr("customer_id", "churned", f"{blending.blended(blend.weights)} AS score")
     )
     stored = Output(spark, output_dir).publish("blended_test_scores", held_out)
     counts = metrics.confusion(stored, [], literal(blend.threshold))

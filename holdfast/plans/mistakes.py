@@ -28,7 +28,8 @@ def false_negative_report(
     Customers are scored once and stored. From that table come the segments' profiles, the missed churners by contract
     and payment method, and the histogram and concentration curve of their revenue.
     """
-    model, output = ModelRegistry(spark, data_dir, model_dir).load(model_version), Output(spark, output_dir)
+    model = ModelRegistry(spark, data_dir, model_dir).load(model_version)
+    output = Output(spark, output_dir)
     facts = ("customer_id", "churned", "churn_probability", *NUMERIC_FEATURES, "contract", "payment_method")
     scored = model.score(read_customers(spark, data_dir)).select(*facts)
     segmented = output.publish("customers", errors.segment_errors(scored, threshold, months))
@@ -39,11 +40,13 @@ def false_negative_report(
         revenue_histogram=lambda: errors.revenue_histogram(segmented),
         revenue_concentration=lambda: errors.revenue_concentration(segmented),
     )
-    tenure = report["segment_profiles"].where("segment = 'FN' AND measure = 'tenure'").selectExpr(
-        "struct(mean_value, q50)"
+    tenure = (
+        report["segment_profiles"].where("segment = 'FN' AND measure = 'tenure'")
+        .selectExpr("struct(mean_value, q50)")
     )
-    return report["summary"].withColumn("tenure", tenure.scalar()).selectExpr(
-        "* EXCEPT (tenure)", "tenure.mean_value AS fn_tenure_mean", "tenure.q50 AS fn_tenure_median"
+    return (
+        report["summary"].withColumn("tenure", tenure.scalar())
+        .selectExpr("* EXCEPT (tenure)", "tenure.mean_value AS fn_tenure_mean", "tenure.q50 AS fn_tenure_median")
     )
 
 

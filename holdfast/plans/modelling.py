@@ -53,6 +53,14 @@ COMPACT_BALANCED_FOREST = BalancedForest(n_trees=48, max_depth=7, draws=3)
 
 AVERAGED_SEEDS = (42, 123, 456, 789, 2024)
 
+_SEARCHED_SETTINGS = {
+    "n_trees": "int",
+    "max_depth": "int",
+    "learning_rate": "double",
+    "row_share": "double",
+    "churn_weight": "int",
+}
+
 
 def baseline_predictions(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Guess at the training churn rate for every customer: the baseline that a real model must beat."""
@@ -171,7 +179,8 @@ def stacked_ensemble(
     forest: Learner = COMPACT_FOREST,
 ) -> DataFrame:
     """Train boosted trees, a forest and a logistic model on their out-of-fold scores; save them as one model."""
-    split, learners = Split.of(read_customers(spark, data_dir)), {
+    split = Split.of(read_customers(spark, data_dir))
+    learners = {
         "boosted_probability": boosting,
         "forest_probability": forest,
     }
@@ -221,9 +230,9 @@ def ensemble_comparison(
         .selectExpr("*", "row_number() OVER (ORDER BY test_roc_auc DESC, model_name) AS auc_rank")
     )
     weights = local_frame(spark, zip(singles, found.weights), "model_name string, weight double")
-    return Output(spark, output_dir).publish_all(
-        comparison=lambda: comparison, blend_weights=lambda: weights
-    )["comparison"]
+    output = Output(spark, output_dir)
+    output.publish("blend_weights", weights)
+    return output.publish("comparison", comparison)
 
 
 def hill_climbing_selection(
@@ -259,13 +268,13 @@ def greedy_forward_selection(
 ) -> DataFrame:
     """Build a small set of raw features by always adding the one that helps most, and store the history.
 
-    Class-weighted boosted stumps judge the sets in one pass per step. A ``learner`` with deeper trees also sees
+    Class-weighted boosted stumps score the sets in one pass per step. A ``learner`` with deeper trees also sees
     interactions, but takes five fits for every candidate at every step.
     """
     customers = read_customers(spark, data_dir)
-    judge = selection.judged_by(learner, customers) if learner else BoostedStumps(customers).mean_auc
+    score_sets = selection.scored_by(learner, customers) if learner else BoostedStumps(customers).mean_auc
     additions, (baseline,) = together(
-        spark, lambda: selection.add_greedily(judge, max_features), lambda: judge([FEATURES])
+        spark, lambda: selection.add_greedily(score_sets, max_features), lambda: score_sets([FEATURES])
     )
     history = local_frame(
         spark,
@@ -298,7 +307,8 @@ def _train_and_score(spark: SparkSession, data_dir: str, output_dir: str | None,
 def _tune_boosting(
     spark: SparkSession, data_dir: str, output_dir: str | None, count: int, space: Space, seed: int, guided: bool
 ) -> DataFrame:
-    split, output = Split.of(read_customers(spark, data_dir), seed=seed), Output(spark, output_dir)
+    split = Split.of(read_customers(spark, data_dir), seed=seed)
+    output = Output(spark, output_dir)
     trials = search(split.training, space, count, seed, guided)
     best = best_of(trials)
     model = split.training.fit(best.learner)
@@ -307,24 +317,9 @@ def _tune_boosting(
         lambda: metrics.ranking_quality(scores_of(model, split.test), []).first().roc_auc,
         lambda: save_artifact(spark, split.with_encoder(model), output.path("model"), best.learner.settings),
     )
-    settings = {
-        "n_trees": "int",
-        "max_depth": "int",
-        "learning_rate": "double",
-        "row_share": "double",
-        "churn_weight": "int",
-    }
-    rows = (
-        (
-            number,
-            *map(trial.learner.settings.get, settings),
-            trial.cv_auc,
-            trial is best,
-            test_auc if trial is best else None,
-        )
-        for number, trial in enumerate(trials, 1)
-    )
-    return output.publish(
-        "trials",
-        local_frame(spark, rows, f"trial_no int, {ddl(settings)}, cv_auc double, is_best boolean, test_auc double"),
-    )
+    rows = []
+    for number, trial in enumerate(trials, 1):
+        settings = map(trial.learner.settings.get, _SEARCHED_SETTINGS)
+        rows.append((number, *settings, trial.cv_auc, trial is best, test_auc if trial is best else None))
+    schema = f"trial_no int, {ddl(_SEARCHED_SETTINGS)}, cv_auc double, is_best boolean, test_auc double"
+    return output.publish("trials", local_frame(spark, rows, schema))

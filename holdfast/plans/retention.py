@@ -81,16 +81,19 @@ def campaign_call_sheet(
 def policy_options(spark: SparkSession, data_dir: str, lifetime_months: int = LIFETIME_MONTHS) -> DataFrame:
     """Price every offer for every customer who is eligible for it, at the customer's last logged risk."""
     catalog, customers = _logged_inputs(spark, data_dir, lifetime_months)
-    return catalog.options(customers).select(
-        "customer_id",
-        "policy_id",
-        "risk_segment",
-        "ltv",
-        "cost",
-        "roi",
-        "benefit",
-        "retention_without",
-        "retention_with",
+    return (
+        catalog.options(customers)
+        .select(
+            "customer_id",
+            "policy_id",
+            "risk_segment",
+            "ltv",
+            "cost",
+            "roi",
+            "benefit",
+            "retention_without",
+            "retention_with",
+        )
     )
 
 
@@ -112,9 +115,8 @@ def policy_what_if(spark: SparkSession, data_dir: str, lifetime_months: int = LI
 def full_base_allocation(spark: SparkSession, data_dir: str, revenue_share: float = 0.01) -> DataFrame:
     """Spend a share of the monthly revenue across the whole customer base, however many customers that reaches."""
     catalog, customers = _logged_inputs(spark, data_dir)
-    revenue_cents = read_customers(spark, data_dir).selectExpr(
-        f"coalesce(sum({cents('monthly_charges')}), 0)"
-    ).first()[0]
+    revenue = f"coalesce(sum({cents('monthly_charges')}), 0)"
+    (revenue_cents,) = read_customers(spark, data_dir).selectExpr(revenue).first()
     candidates = catalog.candidates(customers).select("customer_id", "policy_id", "cost_cents", "roi_cents")
     picks = budgeting.allocate_to_all(candidates, int(revenue_cents * as_written(revenue_share)))
     return picks.selectExpr("customer_id", "pick_no", "policy_id", COST, ROI, SPENT)
@@ -152,16 +154,19 @@ def targeted_vs_random_outreach(
         f"struct(count(*) AS size, {literal(RANDOM_RETURN)} * coalesce(sum(monthly_charges), 0) AS roi)"
     )
     targeted = budgeting.compare_budgets(catalog.candidates(customers), [budgeting.whole_cents(budget)], max_customers)
-    return targeted.withColumn("at_random", at_random.scalar()).select(
-        *named(
-            targeted_customers="customers_targeted",
-            targeted_cost="total_cost",
-            targeted_roi="total_roi",
-            random_customers=f"{contacts}L",
-            random_cost=literal(float(contacts * price)),
-            sampled_customers="at_random.size",
-            random_roi="at_random.roi",
-            improvement_pct="100 * (total_roi - at_random.roi) / greatest(at_random.roi, 1)",
+    return (
+        targeted.withColumn("at_random", at_random.scalar())
+        .select(
+            *named(
+                targeted_customers="customers_targeted",
+                targeted_cost="total_cost",
+                targeted_roi="total_roi",
+                random_customers=f"{contacts}L",
+                random_cost=literal(float(contacts * price)),
+                sampled_customers="at_random.size",
+                random_roi="at_random.roi",
+                improvement_pct="100 * (total_roi - at_random.roi) / greatest(at_random.roi, 1)",
+            )
         )
     )
 

@@ -29,8 +29,9 @@ def batch_scoring(
 ) -> DataFrame:
     """Store every customer's churn probability and risk segment under the served model."""
     model = ModelRegistry(spark, data_dir, model_dir).load()
-    scores = model.score(read_customers(spark, data_dir)).selectExpr(
-        "customer_id", f"{model.version}L AS model_version", *_RISK
+    scores = (
+        model.score(read_customers(spark, data_dir))
+        .selectExpr("customer_id", f"{model.version}L AS model_version", *_RISK)
     )
     return Output(spark, output_dir).publish("scores", scores)
 
@@ -49,7 +50,8 @@ def customer_explanations(
     kept = materialize(
         fresh.with_factors(factors).selectExpr("customer_id", *_RISK, "base_value", "factors", "attributions")
     )
-    explained, records = replace(fresh, rows=kept), kept.drop("attributions")
+    explained = replace(fresh, rows=kept)
+    records = kept.drop("attributions")
     output = Output(spark, output_dir)
     together(
         spark,

@@ -70,9 +70,9 @@ def small_table(frame: DataFrame, limit: int, what: str) -> DataFrame:
 def broadcast_if_small(frame: DataFrame, limit: int = 200_000) -> DataFrame:
     """A join side that is broadcast if it turns out to have at most ``limit`` rows, and shuffled otherwise."""
     rows = frame.take(limit + 1)
-    return local_frame(
-        frame.sparkSession, rows, frame.schema
-    ).hint("broadcast") if len(rows) <= limit else frame.hint("merge")
+    if len(rows) > limit:
+        return frame.hint("merge")
+    return local_frame(frame.sparkSession, rows, frame.schema).hint("broadcast")
 
 
 def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -29,11 +29,14 @@ def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all files in a folder, with ``line_id`` counting through them in order of file name."""
     if not exists(spark, folder):
         raise FileNotFoundError(f"There are no customer exports at {folder}.")
-    lines = spark.read.text(folder).selectExpr(
-        "_metadata.file_name",
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS place",
-        "value AS raw_line",
+    lines = (
+        spark.read.text(folder)
+        .selectExpr(
+            "_metadata.file_name",
+            "_metadata.file_block_start AS block",
+            "monotonically_increasing_id() AS place",
+            "value AS raw_line",
+        )
     )
     return row_numbers(lines, "line_id", ["file_name", "block", "place"]).select("line_id", "file_name", "raw_line")
 

@@ -26,8 +26,10 @@ def read_catalog_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_catalogs(files: DataFrame) -> DataFrame:
     """One row per offer in each valid file, with its place in the text as ``list_order``."""
-    offers = _documents(files).where("is_json").selectExpr(
-        "file_id", "posexplode(policies) AS (list_order, policy_id, offer)"
+    offers = (
+        _documents(files)
+        .where("is_json")
+        .selectExpr("file_id", "posexplode(policies) AS (list_order, policy_id, offer)")
     )
     return offers.selectExpr(
         "file_id",
@@ -52,9 +54,12 @@ def _documents(files: DataFrame) -> DataFrame:
     # The parser stops after the first value. Only a text that is exactly one value also fits into both of these arrays.
     is_one_value = """json_array_length(concat('[', json_text, ']')) = 1
         AND json_array_length(concat('[', json_text, ',0]')) = 2"""
-    return files.select("*", F.explode(F.array(document)).alias("document")).selectExpr(
-        "file_id",
-        "json_text",
-        "document.policies",
-        f"(document.unreadable IS NULL AND {is_one_value}) IS TRUE AS is_json",
+    return (
+        files.select("*", F.explode(F.array(document)).alias("document"))
+        .selectExpr(
+            "file_id",
+            "json_text",
+            "document.policies",
+            f"(document.unreadable IS NULL AND {is_one_value}) IS TRUE AS is_json",
+        )
     )

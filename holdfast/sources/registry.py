@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from holdfast.operators.ordered import newest_per_key, row_numbers
 from holdfast.operators.trees import TreeModel
+from holdfast.runtime import local_frame
 from holdfast.schema import FEATURES
 from holdfast.sources.artifacts import load_artifact
 from holdfast.sources.store import StoredTable, exists
@@ -41,7 +42,9 @@ class ModelRegistry:
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, model_dir: str | None = None):
-        self.spark, self.data_dir, self.model_dir = spark, data_dir, model_dir
+        self.spark = spark
+        self.data_dir = data_dir
+        self.model_dir = model_dir
         self._stored = StoredTable(spark, f"{model_dir}/model_registry") if model_dir else None
 
     def versions(self) -> DataFrame:
@@ -82,9 +85,18 @@ class ModelRegistry:
             "current_timestamp() AS registered_at",
         )
         stored = self._stored.replace(versions.unionByName(fresh)).drop("registered_at")
-        return runs.join(
-            newest_per_key(stored, ["run_id"], ["model_version"]), "run_id"
-        ).select(*runs.columns, "model_version", "stage")
+        return (
+            runs.join(newest_per_key(stored, ["run_id"], ["model_version"]), "run_id")
+            .select(*runs.columns, "model_version", "stage")
+        )
+
+    def holds(self, run_id: str) -> bool:
+        """Whether a run has a version."""
+        return not self.versions().where(F.col("run_id") == run_id).isEmpty()
+
+    def register_run(self, run_id: str) -> int:
+        """Register one run unless it has a version, and return its version."""
+        return self.register(local_frame(self.spark, [(run_id,)], "run_id string")).first().model_version
 
     def promote(self, version: int) -> None:
         """Move a version to Production."""

@@ -146,6 +146,10 @@ class Output:
         """The location of something inside the folder."""
         return f"{self.folder}/{name}"
 
+    def below(self, name: str) -> "Output":
+        """A subfolder for one part of the job."""
+        return Output(self.spark, self.path(name))
+
     def table(self, name: str, file_format: str = "parquet", **settings) -> StoredTable:
         """One of the job's tables."""
         return StoredTable(self.spark, self.path(name), file_format, **settings)

@@ -38,9 +38,10 @@ def on_first_arrival(handle: Handler, output: Output, row_id: str, event_time: s
     seen = output.table("seen_ids", schema=f"{row_id} bigint")
 
     def handle_new_rows(batch: DataFrame, tag: str) -> None:
-        oldest, newest = batch.selectExpr(
-            f"unix_seconds(min({event_time}))", f"unix_seconds(max({event_time}))"
-        ).first()
+        oldest, newest = (
+            batch.selectExpr(f"unix_seconds(min({event_time}))", f"unix_seconds(max({event_time}))")
+            .first()
+        )
         if oldest is None:
             return
 

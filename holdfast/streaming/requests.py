@@ -33,12 +33,15 @@ def predict_request_stream(
     Returns the stored responses once the stream has caught up.
     """
     model = ModelRegistry(spark, data_dir, model_dir).load()
-    answers = model.score(read_customers(spark, data_dir)).selectExpr(
-        "customer_id",
-        "round(churn_probability, 4) AS churn_probability",
-        f"{percent_text('churn_probability')} AS churn_probability_pct",
-        f"{risk_segment('churn_probability')} AS risk_segment",
-        f"{model.version}L AS model_version",
+    answers = (
+        model.score(read_customers(spark, data_dir))
+        .selectExpr(
+            "customer_id",
+            "round(churn_probability, 4) AS churn_probability",
+            f"{percent_text('churn_probability')} AS churn_probability_pct",
+            f"{risk_segment('churn_probability')} AS risk_segment",
+            f"{model.version}L AS model_version",
+        )
     )
     requests = _requests(spark, data_dir, "/predict", files_per_batch)
     checked = requests.selectExpr(*_REQUEST, "customer_id IS NOT NULL AS is_valid")

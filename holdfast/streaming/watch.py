@@ -134,12 +134,15 @@ def _add_up(counts: DataFrame, amounts: list[str]) -> DataFrame:
 
 def _prediction_shifts(counts: DataFrame, weeks: list) -> DataFrame:
     """The report rows of the given weeks, the first of which is the reference. Its deviation is exact, not gridded."""
-    moments = counts.groupBy("week_start").agg(
-        *named(
-            n_scores="sum(rows)",
-            mean_prediction="sum(total) / sum(rows)",
-            high_risk_scores="sum(high)",
-            deviation="sqrt(greatest(sum(squares) / sum(rows) - pow(sum(total) / sum(rows), 2), 0))",
+    moments = (
+        counts.groupBy("week_start")
+        .agg(
+            *named(
+                n_scores="sum(rows)",
+                mean_prediction="sum(total) / sum(rows)",
+                high_risk_scores="sum(high)",
+                deviation="sqrt(greatest(sum(squares) / sum(rows) - pow(sum(total) / sum(rows), 2), 0))",
+            )
         )
     )
     summary = small_table(moments, drift.MAX_WEEKS, "weeks")
@@ -147,9 +150,12 @@ def _prediction_shifts(counts: DataFrame, weeks: list) -> DataFrame:
     unit = literal(summary.where(is_reference).first().deviation)
     values = counts.selectExpr("week_start", "'prediction' AS column_name", "number", "STRING(NULL) AS level", "rows")
     reference = drift.for_each_week(values.where(is_reference).drop("week_start"), weeks)
-    distances = drift.compare(reference, values, "week_start").selectExpr(
-        "week_start",
-        f"{drift.in_deviations('wasserstein', unit)} AS distance",
-        f"distance >= {literal(drift.DRIFT_DISTANCE)} AS drifted",
+    distances = (
+        drift.compare(reference, values, "week_start")
+        .selectExpr(
+            "week_start",
+            f"{drift.in_deviations('wasserstein', unit)} AS distance",
+            f"distance >= {literal(drift.DRIFT_DISTANCE)} AS drifted",
+        )
     )
     return summary.drop("deviation").join(distances, "week_start")

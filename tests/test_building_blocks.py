@@ -25,9 +25,10 @@ def test_running_totals_spread_one_group_over_many_tasks(spark, many_slices):
     totals = running_totals(
         local_frame(spark, rows, "name string, place int, amount int"), [F.desc("place")], ["amount"], ["name"]
     )
-    found = totals.selectExpr(
-        "name", "place", "amount_running", "amount_total", "spark_partition_id() AS task"
-    ).collect()
+    found = (
+        totals.selectExpr("name", "place", "amount_running", "amount_total", "spark_partition_id() AS task")
+        .collect()
+    )
 
     amounts = [amount for _, _, amount in rows[:-1]]
     expected = [("large", place, sum(amounts[place:]), sum(amounts)) for place in range(900)] + [("small", 5, 4, 4)]

@@ -1,4 +1,4 @@
-"""Training, tuning, selecting and promoting models. Quality is judged on held-out customers, with small models."""
+"""Training, tuning, selecting and promoting models. Quality is measured on held-out customers, with small models."""
 
 import json
 from dataclasses import replace
@@ -11,8 +11,10 @@ from holdfast.learning import benchmark, search, selection, stumps
 from holdfast.learning.explaining import explain
 from holdfast.learning.learners import BalancedForest, BoostedTrees, Learner, Logistic, NeuralNet, RandomForest
 from holdfast.learning.search import GRIDS, Space, Trial
-from holdfast.operators.splits import deal_folds
+from holdfast.operators.features import CHARGE_FEATURES, RISK_FLAGS
+from holdfast.operators.splits import deal_folds, hold_out
 from holdfast.plans import benchmarks, modelling, scoring
+from holdfast.schema import FEATURES
 from holdfast.sources.artifacts import load_settings
 from holdfast.sources.feature_sets import load_feature_set
 from holdfast.sources.registry import ModelRegistry, TrainedModel
@@ -64,6 +66,15 @@ def test_models_predict_held_out_churn_and_can_be_reloaded_and_explained(
         assert sum(forest.getNumTrees for forest in saved.fitted.stages[2:-1]) == 13
 
 
+def test_a_freshly_trained_model_is_explained_by_raw_and_engineered_feature(spark, awkward_dir):
+    importance = modelling.trained_model_attribution_importance(spark, awkward_dir, learner=BOOSTING).collect()
+    parts = modelling.logistic_attributions(spark, awkward_dir).toPandas()
+    assert {row.feature for row in importance} < set(parts.feature) == {*FEATURES, *CHARGE_FEATURES, *RISK_FLAGS}
+    training = hold_out(read_customers(spark, awkward_dir)).where("data_split = 'train'").toPandas().customer_id
+    means = parts[parts.customer_id.isin(training)].groupby("feature").attribution.mean()
+    assert means.to_numpy() == pytest.approx(0, abs=1e-9)
+
+
 def test_the_baseline_guesses_blindly_at_the_training_churn_rate(spark, medium_dir):
     rows = modelling.baseline_predictions(spark, medium_dir).toPandas()
     assert set(rows.churn_prior) == {rows.churned[rows.data_split == "train"].mean()}
@@ -83,7 +94,8 @@ def test_the_threshold_is_the_best_for_the_out_of_fold_scores(spark, awkward_dir
 
 def test_the_stack_solves_its_penalised_regression(spark, small_dir, tmp_path):
     rows = modelling.stacked_ensemble(spark, small_dir, str(tmp_path), replace(BOOSTING, n_trees=3), FOREST).toPandas()
-    train, test = rows[rows.data_split == "train"], rows[rows.data_split == "test"]
+    train = rows[rows.data_split == "train"]
+    test = rows[rows.data_split == "test"]
     inputs = np.c_[np.ones(len(train)), train.boosted_probability, train.forest_probability]
     weights, penalty = np.zeros(3), np.diag([0, 1, 1])
     for _ in range(20):
@@ -105,9 +117,11 @@ def test_ensembles_predict_held_out_churn(spark, medium_dir, tmp_path):
         "balanced_forest": BalancedForest(n_trees=10, max_depth=4, draws=2),
         "forest": FOREST,
     }
-    table = modelling.ensemble_comparison(
-        spark, medium_dir, str(tmp_path), **sizes, seeds=(1, 2)
-    ).orderBy("auc_rank").toPandas()
+    table = (
+        modelling.ensemble_comparison(spark, medium_dir, str(tmp_path), **sizes, seeds=(1, 2))
+        .orderBy("auc_rank")
+        .toPandas()
+    )
     assert len(table) == 6 and set(table.test_rows) == {1000}
     assert table.test_roc_auc.between(0.77, 0.92).all() and table.test_roc_auc.is_monotonic_decreasing
     assert Output(spark, str(tmp_path)).table("blend_weights").read().toPandas().weight.sum() == pytest.approx(1)
@@ -121,9 +135,11 @@ def test_forest_importances_add_up_and_ignore_gender(spark, medium_dir):
 
 def test_a_search_tests_and_saves_only_its_best_trial(spark, small_dir, tmp_path):
     space = search.BOOSTING_RANGES.narrowed(n_trees=[1, 2], max_depth=[1, 2])
-    trials = modelling.adaptive_settings_search(
-        spark, small_dir, str(tmp_path), 4, space
-    ).orderBy("trial_no").toPandas()
+    trials = (
+        modelling.adaptive_settings_search(spark, small_dir, str(tmp_path), 4, space)
+        .orderBy("trial_no")
+        .toPandas()
+    )
     best = trials.loc[trials.cv_auc.idxmax()]
     assert list(trials.trial_no) == [1, 2, 3, 4] and trials.learning_rate.between(0.01, 0.3).all()
     assert list(trials.is_best) == list(trials.test_auc.notna()) == list(trials.trial_no == best.trial_no)
@@ -158,17 +174,21 @@ def test_forward_selection_reaches_the_quality_of_all_features_with_few(spark, m
     assert 0.8 < steps.baseline_auc[0] < steps.cv_auc.max() + 0.01 < 0.92
 
 
-def test_a_spark_learner_can_judge_feature_sets(spark, medium_dir):
-    weak, strong = selection.judged_by(FOREST, read_customers(spark, medium_dir))([["gender"], ["tenure", "contract"]])
+def test_a_spark_learner_can_score_feature_sets(spark, medium_dir):
+    weak, strong = selection.scored_by(FOREST, read_customers(spark, medium_dir))([["gender"], ["tenure", "contract"]])
     assert weak < 0.55 and strong > 0.72
 
 
 def test_stumps_boosted_from_counts_equal_stumps_boosted_on_rows(spark, small_dir):
-    features, customers = ["contract", "payment_method", "tech_support"], read_customers(spark, small_dir)
+    features = ["contract", "payment_method", "tech_support"]
+    customers = read_customers(spark, small_dir)
     rows = deal_folds(customers).toPandas()
-    sides, labels, aucs = pd.get_dummies(rows[features], dummy_na=True).to_numpy().T, rows.churned.to_numpy(), []
+    sides = pd.get_dummies(rows[features], dummy_na=True).to_numpy().T
+    labels = rows.churned.to_numpy()
+    aucs = []
     for fold in range(5):
-        known, scores = (rows.fold_no != fold).to_numpy(), np.zeros(len(rows))
+        known = (rows.fold_no != fold).to_numpy()
+        scores = np.zeros(len(rows))
         weights = known / np.bincount(labels[known])[labels]
         for _ in range(stumps.STUMPS):
             residuals = labels - scores
@@ -213,12 +233,14 @@ def test_a_restarted_benchmark_keeps_its_finished_runs(spark, small_dir, tmp_pat
 
 def test_retraining_promotes_once_and_only_after_success(spark, small_dir, tmp_path, monkeypatch):
     def retrain():
-        return benchmarks.retrain_and_promote(
-            spark, small_dir, str(tmp_path), ("random_forest",), 1, spaces=TINY_SPACES
-        ).first()
+        return (
+            benchmarks.retrain_and_promote(spark, small_dir, str(tmp_path), ("random_forest",), 1, spaces=TINY_SPACES)
+            .first()
+        )
 
     registry = ModelRegistry(spark, small_dir, str(tmp_path))
-    before, highest = registry.served().model_version, max(registry.versions().collect()).model_version
+    before = registry.served().model_version
+    highest = max(registry.versions().collect()).model_version
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(benchmark, "train_runs", lambda *_: 1 / 0)
         retrain()

@@ -76,7 +76,8 @@ def test_ingest_agrees_with_the_csv_module(spark, small_dir, tmp_path):
 
 
 def test_ingest_of_a_folder_quarantines_bad_lines_and_doubles_none_on_a_rerun(spark, tmp_path):
-    exports, output = tmp_path / "exports", Output(spark, str(tmp_path / "out"))
+    exports = tmp_path / "exports"
+    output = Output(spark, str(tmp_path / "out"))
     exports.mkdir()
     for name, lines in {"1.csv": list(ODD_LINES)[:2], "2.csv": list(ODD_LINES)[2:]}.items():
         (exports / name).write_text("\r\n".join(["customerID,gender", *lines, "  ", ""]))
@@ -105,7 +106,8 @@ def test_missing_or_mistyped_input_is_named(spark, small_dir, tmp_path):
 
 def test_a_later_merge_takes_only_new_or_grown_deliveries(spark, awkward_dir, tmp_path):
     feed = sorted(read_rows(awkward_dir, "weekly_feed"), key=lambda record: record["received_at"])
-    data, output = write_table(tmp_path, "subscribers", read_rows(awkward_dir, "subscribers")), tmp_path / "out"
+    data = write_table(tmp_path, "subscribers", read_rows(awkward_dir, "subscribers"))
+    output = tmp_path / "out"
     for part in (feed[50:], feed[:50]):
         write_table(data, "weekly_feed", part)
         loading.customer_refresh_merge(spark, data, str(output))
@@ -160,7 +162,8 @@ def test_catalogs_load_from_a_folder(spark, tmp_path):
 
 
 def test_results_with_untidy_headings_are_registered_once(spark, awkward_dir, tmp_path):
-    results, output = tmp_path / "results.csv", Output(spark, str(tmp_path / "out"))
+    results = tmp_path / "results.csv"
+    output = Output(spark, str(tmp_path / "out"))
     results.write_text(
         " Run_ID ,MODEL, Test_ROC_AUC\nr1,forest,0.8\nr2,forest, 0.9\nr3,net,0.84\nr4,Dummy,0.99\nr5,net,NaN\n"
     )

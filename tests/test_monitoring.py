@@ -61,9 +61,11 @@ def test_chi_square_matches_the_full_table(spark, data_dir):
     expected = []
     for week, fresh in records.groupby("week_start"):
         for name in drift.WATCHED_CATEGORIES:
-            table = pd.concat(
-                [subscribers[name].value_counts(), fresh[name].value_counts()], axis=1
-            ).fillna(0).to_numpy()
+            table = (
+                pd.concat([subscribers[name].value_counts(), fresh[name].value_counts()], axis=1)
+                .fillna(0)
+                .to_numpy()
+            )
             if not table.sum(axis=0).all():
                 expected.append((week, name, 0, None, None, None, False))
                 continue
@@ -77,10 +79,9 @@ def test_chi_square_matches_the_full_table(spark, data_dir):
 
 
 def test_disturbance_has_the_asked_size(spark, medium_dir):
-    customers = read_customers(spark, medium_dir)
-    before, after = (
-        rows.toPandas().set_index("customer_id").sort_index() for rows in (customers, drift.disturb(customers, 0.4))
-    )
+    after = monitoring.simulated_drift_records(spark, medium_dir, 0.1, noise=0.4).toPandas().set_index("customer_id")
+    before = read_customers(spark, medium_dir).toPandas().set_index("customer_id").loc[after.index]
+    assert len(after) == 4500
     noise = (after.monthly_charges - before.monthly_charges) / before.monthly_charges.std()
     assert (noise.mean(), noise.std()) == pytest.approx((0, 0.4), abs=0.02)
     changed = (after.contract.fillna("") != before.contract.fillna("")).mean()

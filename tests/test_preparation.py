@@ -76,7 +76,8 @@ def test_every_encoded_entry_has_a_full_histogram(spark, awkward_dir):
 
 
 def kmeans_on_every_value(values):
-    centres, owners = values.min() + (np.arange(10) + 0.5) * np.ptp(values) / 10, None
+    centres = values.min() + (np.arange(10) + 0.5) * np.ptp(values) / 10
+    owners = None
     for _ in range(300):
         distances = np.abs(values[:, None] - centres)
         earlier, owners = owners, np.argmax(distances <= distances.min(axis=1, keepdims=True) + 1e-9, axis=1)
@@ -133,7 +134,8 @@ def test_density_is_close_to_summing_every_kernel(spark, data_dir):
     customers = read_customers(spark, data_dir).toPandas()
     curves = exploration.charges_density(spark, data_dir).orderBy("point_no").toPandas()
     for churned, charges in customers.groupby("churned").monthly_charges:
-        values, curve = charges.dropna().to_numpy(), curves[curves.churned == churned]
+        values = charges.dropna().to_numpy()
+        curve = curves[curves.churned == churned]
         grid = np.linspace(values.min() - np.ptp(values) / 2, values.max() + np.ptp(values) / 2, 1000)
         width = values.std(ddof=1) * len(values) ** -0.2
         exact = np.exp(-(((grid[:, None] - values) / width) ** 2) / 2).mean(axis=1) / (width * math.sqrt(math.tau))
@@ -153,5 +155,6 @@ def test_weekly_sketches_stay_within_their_error(spark, data_dir):
         assert row[2:5] == (len(values), min(values, default=None), max(values, default=None))
         assert row.distinct_values == pytest.approx(len(set(values)), rel=0.02)
         for share, estimate in zip((0.25, 0.5, 0.75), row[-3:]):
-            first, last = math.floor((share - 0.005) * len(values)), math.ceil((share + 0.005) * len(values)) + 1
+            first = math.floor((share - 0.005) * len(values))
+            last = math.ceil((share + 0.005) * len(values)) + 1
             assert estimate in (values[max(first - 1, 0) : last] or [None])

@@ -37,7 +37,8 @@ def ross_with_noise(values, labels, repeats):
 def test_neighbour_information_is_the_mean_over_all_noise(spark, many_slices):
     chance = np.random.default_rng(5)
     labels = (chance.random(500) < 0.3).astype(int)
-    smooth, rare = chance.normal(1.5 * labels), (np.arange(500) < 4).astype(int)
+    smooth = chance.normal(1.5 * labels)
+    rare = (np.arange(500) < 4).astype(int)
     untied = {
         "smooth": (smooth, labels),
         "separated": (smooth + 100 * labels, labels),
@@ -74,11 +75,13 @@ def test_diagnostics_score_every_feature_and_store_their_reports(spark, small_di
         row.mi_rank for row in sorted(scores.values(), key=lambda row: (-row.mi_nats, row.feature))
     ] == list(range(1, 20))
     for name in NUMERIC_FEATURES:
-        present, filled = customers[name].dropna(), customers[name].fillna(customers[name].median())
+        present = customers[name].dropna()
+        filled = customers[name].fillna(customers[name].median())
         cuts = np.unique(present.quantile(np.arange(1, 10) / 10).round(8))
-        shares = pd.Series(
-            present if name == "tenure" else np.searchsorted(cuts, present, "right")
-        ).value_counts(normalize=True)
+        shares = (
+            pd.Series(present if name == "tenure" else np.searchsorted(cuts, present, "right"))
+            .value_counts(normalize=True)
+        )
         assert scores[name].entropy_bits == pytest.approx(-(shares * np.log2(shares)).sum())
         expected = ross_with_noise(filled.to_numpy(), customers.churned.to_numpy(), repeats=20)
         assert scores[name].mi_nats == pytest.approx(expected, abs=0.015)
@@ -151,7 +154,8 @@ def test_rank_correlation_without_ties_is_exact(spark):
 
 
 def test_rank_correlation_with_ties_uses_the_variance_over_all_orders(spark):
-    first, second = np.array([1, 1, 1, 4, 5, 6, 6]), np.array([2, 1, 4, 4, 4, 7, 3])
+    first = np.array([1, 1, 1, 4, 5, 6, 6])
+    second = np.array([2, 1, 4, 4, 4, 7, 3])
 
     def surplus(other):
         return (np.sign(first[:, None] - first) * np.sign(other[:, None] - other)).sum() / 2

@@ -145,13 +145,18 @@ def test_lookups_report_unknown_ids_and_count_each_request_once(spark, awkward_d
 
 
 def test_questions_get_the_facts_that_they_ask_for(spark, small_dir, tmp_path):
-    campaign = retention.retention_campaign(
-        spark, small_dir, budget=1000.0, max_customers=3
-    ).orderBy("pick_no").collect()
-    riskiest = scoring.batch_scoring(spark, small_dir).orderBy(
-        ["churn_probability", "customer_id"], ascending=[0, 1]
-    ).first()
-    first, second = campaign[0].customer_id, campaign[1].customer_id
+    campaign = (
+        retention.retention_campaign(spark, small_dir, budget=1000.0, max_customers=3)
+        .orderBy("pick_no")
+        .collect()
+    )
+    riskiest = (
+        scoring.batch_scoring(spark, small_dir)
+        .orderBy(["churn_probability", "customer_id"], ascending=[0, 1])
+        .first()
+    )
+    first = campaign[0].customer_id
+    second = campaign[1].customer_id
     # Questions made up for the test, each with the topics, the status and a part of the answer that it should get.
     cases = [
         (f"How likely is {first} to leave?", "risk", "answered", f"{100 * campaign[0].churn_probability:.1f}%"),

@@ -18,7 +18,8 @@ def interrupted(spark, awkward_dir, tmp_path, monkeypatch):
 
     def run(job, table: str, event_time: str):
         rows = sorted(read_rows(awkward_dir, table), key=lambda row: row[event_time])
-        old, recent = rows[: 2 * len(rows) // 3], rows[2 * len(rows) // 3 :]
+        old = rows[: 2 * len(rows) // 3]
+        recent = rows[2 * len(rows) // 3 :]
         data = write_table(copy_tables(awkward_dir, tmp_path, **{table: recent[::2]}), table, recent[1::2])
         add = StoredTable.add
 
