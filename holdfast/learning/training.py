@@ -21,7 +21,7 @@ from holdfast.runtime import CONCURRENT_ACTIONS, in_parallel, materialize, toget
 FOLDS = 5
 
 # Training runs thousands of short jobs, so small sets get few partitions. Large ones get enough to fit in memory.
-_FEWEST_ROWS_PER_PARTITION = 10_000
+_FEWEST_ROWS_PER_PARTITION = 5_000
 _MOST_ROWS_PER_PARTITION = 250_000
 
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}

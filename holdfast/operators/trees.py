@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from holdfast.functions.sql import literal
+from holdfast.functions.sql import at_decimals, literal
 from holdfast.operators.reshape import with_costly_column
 from holdfast.runtime import collect_at_most
 from holdfast.sources.tables import require_columns
@@ -55,7 +55,9 @@ class TreeModel:
     def score(self, customers: DataFrame) -> DataFrame:
         """Add ``margin`` (log-odds) and ``churn_probability``. The trees run as one JVM expression."""
         require_columns(customers, self.features, f"The input of model version {self.version}")
-        scored = with_costly_column(customers, "margin", _balanced_sum([_leaf_reached(tree, 1) for tree in self.trees]))
+        total = _balanced_sum([_leaf_reached(tree, 1) for tree in self.trees])
+        # Without the sum's rounding noise, leaves that cancel give a probability of exactly one half.
+        scored = with_costly_column(customers, "margin", f"{at_decimals(total, 13)} / 1e13")
         return scored.selectExpr("*", "1 / (1 + exp(-margin)) AS churn_probability")
 
 

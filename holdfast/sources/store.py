@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from holdfast.runtime import in_parallel, shared_folder
+from holdfast.runtime import in_parallel, local_frame, shared_folder
 
 # A table with a merge rule is rewritten in one piece once this many additions have piled up.
 MAX_ADDITIONS = 16
@@ -132,6 +132,8 @@ class StoredTable:
         return folder
 
     def _load(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return local_frame(self.spark, [], self.schema)
         return self.spark.read.load(folders, self.file_format, self.schema, **_FORMAT_OPTIONS[self.file_format])
 
 

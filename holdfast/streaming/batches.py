@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from holdfast.operators.lookup import FEW_EVENTS
 from holdfast.runtime import together
 from holdfast.sources.store import Output
 
@@ -33,23 +34,24 @@ def on_first_arrival(handle: Handler, output: Output, row_id: str, event_time: s
 
     A watermark would lose the latest stragglers, and without one the state store would grow for ever. So each batch
     stores its ids under its newest event time instead. Copies share their event time, which lets a batch skip the ids
-    of all batches that ended before its own oldest event.
+    of all batches that ended before its own oldest event. A small batch filters the rest without shuffling them.
     """
     seen = output.table("seen_ids", schema=f"{row_id} bigint")
 
     def handle_new_rows(batch: DataFrame, tag: str) -> None:
-        oldest, newest = (
-            batch.selectExpr(f"unix_seconds(min({event_time}))", f"unix_seconds(max({event_time}))")
-            .first()
-        )
-        if oldest is None:
+        span = (f"unix_seconds(min({event_time}))", f"unix_seconds(max({event_time}))")
+        size, oldest, newest = batch.selectExpr("count(*)", *span).first()
+        if not size:
             return
 
         def may_hold_copies(stored_tag: str) -> bool:
             other_batch, until = stored_tag.split("_until_")
             return other_batch != tag and int(until) >= oldest
 
-        fresh = batch.join(seen.read_tagged(may_hold_copies), row_id, "left_anti").distinct().select(*batch.columns)
+        earlier = seen.read_tagged(may_hold_copies)
+        if size <= FEW_EVENTS:
+            earlier = earlier.join(batch.select(row_id).hint("broadcast"), row_id, "left_semi")
+        fresh = batch.join(earlier, row_id, "left_anti").distinct().select(*batch.columns)
         together(
             output.spark, lambda: handle(fresh, tag), lambda: seen.add(batch.select(row_id), f"{tag}_until_{newest}")
         )

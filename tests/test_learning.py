@@ -69,7 +69,9 @@ def test_models_predict_held_out_churn_and_can_be_reloaded_and_explained(
 def test_a_freshly_trained_model_is_explained_by_raw_and_engineered_feature(spark, awkward_dir):
     importance = modelling.trained_model_attribution_importance(spark, awkward_dir, learner=BOOSTING).collect()
     parts = modelling.logistic_attributions(spark, awkward_dir).toPandas()
-    assert {row.feature for row in importance} < set(parts.feature) == {*FEATURES, *CHARGE_FEATURES, *RISK_FLAGS}
+    # These customers have no value for streaming_movies, so the vector has no entry for it.
+    encoded = {*FEATURES, *CHARGE_FEATURES, *RISK_FLAGS} - {"streaming_movies"}
+    assert {row.feature for row in importance} < set(parts.feature) == encoded
     training = hold_out(read_customers(spark, awkward_dir)).where("data_split = 'train'").toPandas().customer_id
     means = parts[parts.customer_id.isin(training)].groupby("feature").attribution.mean()
     assert means.to_numpy() == pytest.approx(0, abs=1e-9)

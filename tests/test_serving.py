@@ -10,6 +10,7 @@ import pytest
 
 from holdfast.operators import budget
 from holdfast.operators.attribution import Explained
+from holdfast.operators.trees import Node, TreeModel
 from holdfast.plans import mistakes, retention, scoring, service
 from holdfast.runtime import local_frame
 from holdfast.sources.registry import ModelRegistry
@@ -44,6 +45,11 @@ def test_attributions_equal_the_mean_gain_over_all_feature_orders(spark, awkward
     assert_same_rows(scoring.tree_attributions(spark, awkward_dir).collect(), expected)
 
 
+def test_leaves_that_cancel_give_exactly_one_half(spark):
+    model = TreeModel(1, tuple({1: Node("leaf", "", 0.0, "", value, 1)} for value in (3.3, -1.1, -2.2)))
+    assert model.score(spark.range(1)).first().churn_probability == 0.5
+
+
 def test_a_model_of_single_leaves_has_no_factors(spark, awkward_dir):
     model = ModelRegistry(spark, awkward_dir).load(version=4)
     explained = Explained.by_trees(model.score(read_customers(spark, awkward_dir)), model)
