@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,16 +40,17 @@ class TrainingSet:
     sizes: dict[tuple[int, int], int]
 
     @classmethod
-    def of(cls, encoded: DataFrame, names: Sequence[str]) -> "TrainingSet":
-        """Prepare rows with ``customer_id``, ``churned``, ``fold_no`` and ``features``.
+    def of(cls, customers: DataFrame, names: Sequence[str], encoder: Transformer | None = None) -> "TrainingSet":
+        """Prepare rows with ``customer_id``, ``churned``, ``fold_no`` and, unless an encoder adds it, ``features``.
 
         The rows are laid out by id, so a model depends on the customers and its seed but not on the input files.
         """
-        sizes = {(fold, label): size for fold, label, size in encoded.groupBy("fold_no", "churned").count().collect()}
+        sizes = {(fold, label): size for fold, label, size in customers.groupBy("fold_no", "churned").count().collect()}
         if not (total := sum(sizes.values())):
             raise ValueError("There are no customers to train on.")
-        cores = encoded.sparkSession.sparkContext.defaultParallelism
+        cores = customers.sparkSession.sparkContext.defaultParallelism
         partitions = max(min(math.ceil(total / _FEWEST_ROWS_PER_PARTITION), cores), total // _MOST_ROWS_PER_PARTITION)
+        encoded = encoder.transform(customers) if encoder else customers
         label = F.col("churned").cast("double").alias("label", metadata=_TWO_CLASSES)
         rows = (
             encoded.select("customer_id", "churned", "fold_no", "features", label)
@@ -116,7 +117,7 @@ def encode_for_training(customers: DataFrame, folds: int, seed: int = SEED) -> t
     encoder, dealt = together(
         customers.sparkSession, lambda: CustomerEncoder().fit(customers), lambda: deal_folds(customers, folds, seed)
     )
-    return encoder, TrainingSet.of(encoder.transform(dealt), encoder.names)
+    return encoder, TrainingSet.of(dealt, encoder.names, encoder)
 
 
 def scores_of(model: PipelineModel, encoded: DataFrame, *keep: str) -> DataFrame:

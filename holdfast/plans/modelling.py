@@ -137,7 +137,7 @@ def out_of_fold_predictions(spark: SparkSession, data_dir: str, learner: Learner
     def score_fold(fold: int) -> DataFrame:
         others = customers.where(f"fold_no <> {fold}")
         encoder = CustomerEncoder().fit(others)
-        model = TrainingSet.of(encoder.transform(others), encoder.names).fit(learner)
+        model = TrainingSet.of(others, encoder.names, encoder).fit(learner)
         return scores_of(model, encoder.transform(customers.where(f"fold_no = {fold}")), "fold_no")
 
     scores = union_all(in_parallel(spark, score_fold, range(FOLDS)))
