@@ -1,7 +1,8 @@
-"""Reading one web page as blocks of text, each with the digests of the element subtrees around it."""
+"""Reading one web page as blocks of text and digests of its element subtrees."""
 
 import re
 from collections import Counter
+from collections.abc import Container
 from html import unescape
 from typing import NamedTuple
 
@@ -51,53 +52,51 @@ _DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_
 _LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
-class Block(NamedTuple):
-    """A run of text between block tags. ``subtrees`` has the digest of each block element that holds it."""
+class Page(NamedTuple):
+    """A page's own text, the number of blocks deleted as template, and for each subtree whether it is in the article."""
 
     text: str
-    subtrees: tuple[int, ...]
-    is_furniture: bool
-    in_article: bool
+    n_template_blocks: int
+    subtrees: dict[int, bool]
 
 
-class _Element:
-    __slots__ = ("tag", "parent", "mark", "scope", "in_link", "in_code", "chars", "holds", "parts", "subtrees")
-
-    def __init__(self, tag: str, parent: "_Element | None", mark: str = ""):
-        self.tag, self.parent, self.mark = tag, parent, mark
-        self.scope = parent.scope if parent else ""
-        if mark == "article" or mark == "main" and not self.scope:
-            self.scope = mark
-        self.in_link = tag == "a" or parent is not None and parent.in_link
-        self.in_code = tag in ("pre", "code") or parent is not None and parent.in_code
-        self.chars, self.holds, self.subtrees = 0, frozenset(), ()
-        # An inline element has no subtree of its own, and adds to that of the block around it.
-        self.parts = [tag, self.scope] if tag in _BLOCK_TAGS or parent is None else parent.parts
-
-
-def read_blocks(html: str) -> list[Block]:
-    """The blocks of a page in order, with character references decoded and white space collapsed.
+def read_page(html: str, template: Container[int] = ()) -> Page:
+    """Hash the subtree of every block element, and delete those in ``template`` and the page's furniture.
 
-    Furniture is what the page's own markup sets apart from its article: elements marked as menus, adverts, comments
-    and the like, everything outside ``<article>`` or else ``<main>``, and blocks of links alone outside ``<article>``.
-    Broken markup never raises.
+    A digest covers tags and text, but no attributes or inline markup. Furniture is what the markup sets apart from the
+    article: elements marked as menus, adverts, comments and the like, everything outside ``<article>`` or else
+    ``<main>``, and blocks of links alone outside ``<article>``. Broken markup never raises.
     """
-    page, position = _Page(), 0
+    tree, position = _Tree(), 0
     for markup in _MARKUP.finditer(html):
         if position < markup.start():
-            page.add_text(html[position : markup.start()])
+            tree.add_text(html[position : markup.start()])
         position = markup.end()
         _, slash, tag, attributes = markup.groups()
         if tag and (tag := tag.lower()) not in _FRAME_TAGS:
             if slash:
-                page.end(tag)
+                tree.end(tag)
             else:
-                page.start(tag, attributes)
-    page.add_text(html[position:])
-    return page.finish()
+                tree.start(tag, attributes)
+    tree.add_text(html[position:])
+    return tree.finish(template)
+
+
+class _Element:
+    def __init__(self, tag: str, parent: "_Element | None", mark: str = ""):
+        self.tag, self.parent, self.mark = tag, parent, mark
+        self.scope = parent.scope if parent else ""
+        if mark == "article" or mark == "main" and not self.scope:
+            self.scope = mark
+        self.in_link = tag == "a" or parent is not None and parent.in_link
+        self.in_code = tag in ("pre", "code") or parent is not None and parent.in_code
+        # An inline element has no subtree of its own, and adds to that of the block element around it.
+        self.block = None if tag in _BLOCK_TAGS or parent is None else parent.block or parent
+        self.parts, self.digest, self.is_template = [], None, False
+        self.chars, self.holds = 0, frozenset()
 
 
-class _Page:
+class _Tree:
     """The elements of a page while its tags are read."""
 
     def __init__(self):
@@ -128,35 +127,34 @@ class _Page:
         while 0 <= still_open < self.open_tags[tag] and (tag in _BLOCK_TAGS or self.current.tag not in _BLOCK_TAGS):
             self._close()
 
-    def finish(self) -> list[Block]:
+    def finish(self, template: Container[int]) -> Page:
         self._end_block()
         while self.current is not self.root:
             self._close()
         for element in self.elements[1:]:
+            element.is_template = element.parent.is_template or element.digest in template
             # Whatever its name, an element around the main part, or around the headline and most text, is a wrapper.
             is_wrapper = "main" in element.holds or "h1" in element.holds and 2 * element.chars > self.root.chars
             if element.parent.mark == "furniture":
                 element.mark = "furniture"
             elif element.mark == "furniture" and is_wrapper:
                 element.mark = ""
-            element.subtrees += element.parent.subtrees
-        marks = {element.mark for element in self.elements}
+        marks = {element.mark for element in self.elements if element.block is None}
         scope = "article" if "article" in marks else "main" if "main" in marks else ""
 
-        blocks = []
+        kept = []
         for text, element, only_links in self.blocks:
-            outside = element.scope != scope and (element.tag, element.scope) != ("h1", "main")
+            is_outside = element.scope != scope and (element.tag, element.scope) != ("h1", "main")
             is_menu = only_links and element.scope != "article" and element.tag != "h1"
-            is_furniture = element.mark == "furniture" or outside or is_menu
-            blocks.append(Block(text, element.subtrees, is_furniture, element.scope == "article"))
-        return blocks
+            if not (element.is_template or element.mark == "furniture" or scope and is_outside or is_menu):
+                kept.append(text)
+        subtrees = {element.digest: element.scope == "article" for element in self.elements if element.digest}
+        return Page("\n".join(kept), sum(element.is_template for _, element, _ in self.blocks), subtrees)
 
     def _end_block(self) -> None:
         if not self.pending:
             return
-        holder = self.pending[0][1]
-        while holder.parent is not None and holder.parts is holder.parent.parts:
-            holder = holder.parent
+        holder = self.current.block or self.current
         pieces = [(text, element) for text, element in self.pending if element is holder or element.mark != "furniture"]
         self.pending = []
         if text := " ".join("".join([text for text, _ in pieces]).split()):
@@ -172,9 +170,9 @@ class _Page:
         parent.chars += closed.chars
         if closed.holds or closed.tag == "h1" or closed.mark == "main":
             parent.holds |= closed.holds | {closed.tag, closed.mark} & {"h1", "main"}
-        if closed.parts is not parent.parts and len(closed.parts) > 2:
-            closed.subtrees = (xxh3_64_intdigest("\0".join(closed.parts).encode()) >> 1,)
-            parent.parts.append(str(closed.subtrees[0]))
+        if closed.parts:
+            closed.digest = xxh3_64_intdigest("\0".join((closed.tag, closed.scope, *closed.parts)).encode()) >> 1
+            (parent.block or parent).parts.append(str(closed.digest))
 
 
 def _mark(tag: str, attributes: str, parent: _Element) -> str:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from holdfast.llm.joins import salted_join
-from holdfast.llm.page_blocks import read_blocks
+from holdfast.llm.page_blocks import read_page
 from holdfast.llm.words import text_function
 from holdfast.runtime import materialize
 
@@ -73,25 +73,20 @@ def _host() -> Column:
     return F.nullif(host, F.lit(""))
 
 
-def _outlines(pages: pa.Array) -> dict:
-    contents, subtrees = [], []
-    for html in pages.to_pylist():
-        blocks = read_blocks(html)
-        own_text = "\n".join(block.text for block in blocks if not block.is_furniture)
-        contents.append(xxh3_64_intdigest(own_text.encode()) >> 1)
-        in_articles = {digest for block in blocks if block.in_article for digest in block.subtrees}
-        digests = sorted({digest for block in blocks for digest in block.subtrees})
-        subtrees.append([(digest, digest in in_articles) for digest in digests])
-    return {"content": contents, "subtrees": subtrees}
+def _outlines(htmls: pa.Array) -> dict:
+    pages = [read_page(html) for html in htmls.to_pylist()]
+    return {
+        "content": [xxh3_64_intdigest(page.text.encode()) >> 1 for page in pages],
+        "subtrees": [sorted(page.subtrees.items()) for page in pages],
+    }
 
 
 def _without_template(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts, deleted = [], []
-        for html, digests in zip(batch["html"], batch["template"]):
-            blocks, template = read_blocks(html.as_py() or ""), set(digests.as_py() or ())
-            own = [block for block in blocks if template.isdisjoint(block.subtrees)]
-            texts.append("\n".join(block.text for block in own if not block.is_furniture))
-            deleted.append(len(blocks) - len(own))
+        for html, template in zip(batch["html"], batch["template"]):
+            page = read_page(html.as_py() or "", set(template.as_py() or ()))
+            texts.append(page.text)
+            deleted.append(page.n_template_blocks)
         result = batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
         yield result.append_column("n_template_blocks", pa.array(deleted, pa.int64()))
