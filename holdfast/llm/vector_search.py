@@ -79,8 +79,9 @@ def nearest_neighbours(
     blocks = dealt(queries.toDF("vec_id", "embedding"), "block", n_query_blocks, "shard", n_shards)
     shards = dealt(vectors.toDF("vec_id", "embedding"), "shard", n_shards, "block", n_query_blocks)
     found = blocks.cogroup(shards).applyInArrow(search, "query_id long, vec_id long, score double")
+    merged = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    return merged.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
