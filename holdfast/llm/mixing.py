@@ -131,12 +131,13 @@ def _targets(histogram: DataFrame, weights: DataFrame, share: float, max_epochs:
     """
     totals = histogram.groupBy("source_key").agg(F.expr("sum(size * count) AS source_size"))
     positive = weights.where("weight > 0").select(_source_key().alias("source_key"), F.col("weight").cast("double"))
-    sources = totals.join(positive, "source_key", "left").withColumn("limit", F.col("source_size") * max_epochs)
-    weighted = sources.where("weight IS NOT NULL").withColumn("full_at", F.expr("limit / weight"))
-    in_order = running_totals(weighted, [F.desc("full_at"), "source_key"], ["limit", "weight"])
-    words_left = F.col("limit_total") / max_epochs * share - (F.col("limit_total") - F.col("limit_running"))
-    words_per_weight = in_order.agg(F.max(words_left / F.col("weight_running"))).first()[0] or 0.0
-    target = F.least(F.col("limit").cast("double"), F.coalesce("weight", F.lit(0.0)) * words_per_weight)
+    sources = totals.join(positive, "source_key", "left").fillna({"weight": 0.0})
+    sources = sources.withColumn("limit", F.expr(f"IF(weight > 0, source_size * {max_epochs}, 0)"))
+    last_full_first = [F.try_divide("limit", "weight").desc(), "source_key"]
+    in_order = running_totals(sources, last_full_first, ["source_size", "limit", "weight"])
+    words_left = F.col("source_size_total") * share - (F.col("limit_total") - F.col("limit_running"))
+    words_per_weight = in_order.agg(F.max(F.try_divide(words_left, "weight_running"))).first()[0] or 0.0
+    target = F.least(F.col("limit").cast("double"), F.col("weight") * words_per_weight)
     return sources.select("source_key", "source_size", target.alias("target"))
 
 
