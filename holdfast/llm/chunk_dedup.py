@@ -18,10 +18,10 @@ from holdfast.llm.joins import join_null_safe
 from holdfast.llm.spans import merged, replaced
 from holdfast.llm.words import GOLDEN_GAMMA, Words, mix, run_hashes, slices
 
-# The gear hash is h = 2 * h + _GEAR[byte] in 16 bits, so it forgets a byte after 16 more.
+# The gear hash is h = 2 * h + GEAR[byte] in 16 bits, so it forgets a byte after 16 more.
 _GEAR_BITS = 16
-_GEAR = mix(np.arange(1, 257, dtype=np.uint64) * GOLDEN_GAMMA).astype(np.uint16)
-_GEAR[list(b"\t\n\v\f\r")] = _GEAR[ord(" ")]
+GEAR = mix(np.arange(1, 257, dtype=np.uint64) * GOLDEN_GAMMA).astype(np.uint16)
+GEAR[list(b"\t\n\v\f\r")] = GEAR[ord(" ")]
 
 # A task compares about this many digests among themselves before any of them is shuffled.
 DIGESTS_AT_ONCE = 1_000_000
@@ -61,7 +61,7 @@ class Chunking:
 
 def gear_hashes(words: Words) -> np.ndarray:
     """The gear hash at the last byte of every word, starting from 0 in each text."""
-    rolled, reach = _GEAR.take(words.data), 1
+    rolled, reach = GEAR.take(words.data), 1
     while reach < _GEAR_BITS:
         rolled[reach:] += rolled[:-reach] << reach
         reach *= 2
