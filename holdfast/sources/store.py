@@ -2,23 +2,35 @@
 
 Every write lands in a new numbered subfolder of its table and counts only once Spark has marked it complete. So a
 stopped job leaves the last complete table readable, a rerun replaces a result in one step, and nothing is ever deleted.
+The subfolders are grouped by the hundred, so finding the latest ones does not get slower as a stream goes on.
 """
 
+import math
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import dropwhile, islice
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from holdfast.runtime import in_parallel, local_frame, shared_folder
+from holdfast.runtime import in_parallel, local_frame, materialize, shared_folder
 
 # A table with a merge rule is rewritten in one piece once this many additions have piled up.
 MAX_ADDITIONS = 16
 
-_WRITE_NAME = re.compile(r"(\d+)-(whole|added)(?:-(.+))?")
+# An upserted table is cut into at least this many buckets of about this many rows.
+MIN_BUCKETS = 4
+ROWS_PER_BUCKET = 1_000_000
+
+# The keys of an upsert are broadcast if there are at most this many.
+FEW_KEYS = 500_000
+
+_BUCKET_NAME = re.compile(r"bucket_of_(\d+)=\d+")
+_WRITE_NAME = re.compile(r"(\d+)-(whole|added|buckets)(?:-(.+))?")
 _FORMAT_OPTIONS = {
     "parquet": {},
     "json": {"ignoreNullFields": False},
@@ -32,6 +44,22 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def version_of(spark: SparkSession, path: str) -> tuple[int, int, int]:
+    """Something that changes when the files at ``path`` do."""
+    location, files = _locate(spark, path)
+    content = files.getContentSummary(location)
+    return files.getFileStatus(location).getModificationTime(), content.getFileCount(), content.getLength()
+
+
+def bucket_of(key: str, n_buckets: int) -> Column:
+    """The hash bucket of a key, as a column whose name tells how many buckets there are."""
+    return F.pmod(F.xxhash64(key), F.lit(n_buckets)).alias(f"bucket_of_{n_buckets}")
+
+
+def _name(folder: str) -> str:
+    return folder.rpartition("/")[2]
+
+
 def _children(spark: SparkSession, path: str) -> list[str]:
     location, files = _locate(spark, path)
     return [entry.getPath().getName() for entry in files.listStatus(location)] if files.exists(location) else []
@@ -51,10 +79,9 @@ class _Write(NamedTuple):
 
 @dataclass
 class StoredTable:
-    """A result table: its last whole write plus what was added since.
+    """A result table: its last whole write, with the rows added and the buckets rewritten since.
 
-    ``merge`` combines those into the table's rows, for instance by keeping the newest row of each key. That makes an
-    upsert cost as much as its new rows rather than as much as the table.
+    ``merge`` combines added rows into the table's rows, for instance by adding up counts.
     """
 
     spark: SparkSession
@@ -65,19 +92,17 @@ class StoredTable:
 
     def folders(self) -> list[str]:
         """The subfolders that make up the table now, for readers outside this library."""
-        current = []
-        for write in filter(self._is_complete, reversed(self._writes())):
-            current.append(write.folder)
-            if write.kind == "whole":
-                break
-        return current
+        current = {}
+        for write in self._current_writes():
+            buckets = [name for name in _children(self.spark, write.folder) if _BUCKET_NAME.fullmatch(name)]
+            for folder in [f"{write.folder}/{name}" for name in buckets] or [write.folder]:
+                current.setdefault(_name(folder), folder)
+        return list(current.values())
 
     def superseded(self) -> list[str]:
         """The subfolders that a later whole write has replaced, which a retention job may remove."""
-        writes = self._writes()
-        whole = (write.number for write in reversed(writes) if write.kind == "whole" and self._is_complete(write))
-        newest = next(whole, 0)
-        return [write.folder for write in writes if write.number < newest]
+        older = dropwhile(lambda write: write.kind != "whole" or not self._is_complete(write), self._writes())
+        return [write.folder for write in islice(older, 1, None)]
 
     def read(self) -> DataFrame:
         """The table's rows. A table that was never written is empty if it has a declared schema."""
@@ -87,44 +112,74 @@ class StoredTable:
         rows = self._load(folders)
         return self.merge(rows) if self.merge and len(folders) > 1 else rows
 
-    def read_tagged(self, wanted: Callable[[str], bool]) -> DataFrame:
-        """The rows of only those writes whose tags are wanted."""
-        return self._load([write.folder for write in self._writes() if wanted(write.tag) and self._is_complete(write)])
-
-    def holds(self, tag: str) -> bool:
-        """Whether a write with this tag was completed."""
-        return any(write.tag == tag and self._is_complete(write) for write in self._writes())
+    def tags(self) -> Iterator[str]:
+        """The tags of the completed writes, newest first."""
+        return (write.tag for write in self._writes() if write.tag and self._is_complete(write))
 
     def replace(self, rows: DataFrame, tag: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
         return self._load([self._write(rows, "whole", tag, partition_by)])
 
-    def add(self, rows: DataFrame, tag: str) -> None:
-        """Add rows, unless those with this tag are there already."""
-        if self.holds(tag):
+    def add(self, rows: DataFrame, tag: str, look_back: int | None = None) -> None:
+        """Add rows, unless their tag is among the last ``look_back`` ones, by default among all."""
+        if tag in islice(self.tags(), look_back):
             return
-        if self.merge and not self.folders():
-            self._write(self.merge(rows), "whole", tag)
+        if self.merge and len(folders := self.folders()) % MAX_ADDITIONS == 0:
+            self._write(self.merge(rows.unionByName(self._load(folders)) if folders else rows), "whole", tag)
         else:
             self._write(rows, "added", tag)
-        if self.merge and len(self.folders()) > MAX_ADDITIONS:
-            self.compact()
 
-    def compact(self) -> DataFrame:
-        """Bring the table into one piece, and return its rows."""
-        return self.replace(self.read()) if len(self.folders()) > 1 else self.read()
+    def upsert(self, rows: DataFrame, tag: str, key: str, newest: Callable[[DataFrame], DataFrame]) -> None:
+        """Merge rows into a table with one row per ``key``, which ``newest`` picks from several.
+
+        Only the hash buckets that the rows touch are rewritten. Unless there are very many rows, the stored ones that
+        they leave alone are copied without a shuffle.
+        """
+        news, folders = materialize(newest(rows)), self.folders()
+        self.schema = news.schema
+        layout = _BUCKET_NAME.fullmatch(_name(folders[0])) if folders else None
+        n_buckets = int(layout[1]) if layout else 1
+        sizes = news.groupBy(bucket_of(key, n_buckets)).count().collect()
+        if not sizes:
+            return
+        names, n_news = {f"bucket_of_{n_buckets}={bucket}" for bucket, _ in sizes}, sum(size for _, size in sizes)
+        # Rewriting everything now and then bounds the writes that a reader must look through, and adds buckets.
+        if in_part := layout and len(names) < n_buckets and len(self._current_writes()) < max(n_buckets, MAX_ADDITIONS):
+            stored = self._load([folder for folder in folders if _name(folder) in names])
+        else:
+            stored = self._load(folders)
+            n_buckets = max(math.ceil((stored.count() + n_news) / ROWS_PER_BUCKET), MIN_BUCKETS)
 
-    def _writes(self) -> list[_Write]:
-        names = filter(None, map(_WRITE_NAME.fullmatch, _children(self.spark, self.path)))
-        writes = (_Write(int(name[1]), name[2], name[3], f"{self.path}/{name[0]}") for name in names)
-        return sorted(writes, key=lambda write: write.number)
+        if n_news <= FEW_KEYS:
+            met, unmet = (stored.join(F.broadcast(news.select(key)), key, how) for how in ("left_semi", "left_anti"))
+            merged = newest(news.unionByName(met)).unionByName(unmet)
+        else:
+            merged = newest(news.unionByName(stored)).repartition(n_buckets, bucket_of(key, n_buckets))
+        bucketed = merged.select("*", bucket_of(key, n_buckets))
+        self._write(bucketed, "buckets" if in_part else "whole", tag, bucketed.columns[-1:])
+        self.schema = news.schema
+
+    def _writes(self) -> Iterator[_Write]:
+        """All writes, newest first."""
+        for group in sorted(filter(str.isdigit, _children(self.spark, self.path)), key=int, reverse=True):
+            names = filter(None, map(_WRITE_NAME.fullmatch, _children(self.spark, f"{self.path}/{group}")))
+            writes = (_Write(int(name[1]), name[2], name[3], f"{self.path}/{group}/{name[0]}") for name in names)
+            yield from sorted(writes, key=lambda write: -write.number)
+
+    def _current_writes(self) -> list[_Write]:
+        current = []
+        for write in filter(self._is_complete, self._writes()):
+            current.append(write)
+            if write.kind == "whole":
+                break
+        return current
 
     def _is_complete(self, write: _Write) -> bool:
         return exists(self.spark, f"{write.folder}/_SUCCESS")
 
     def _write(self, rows: DataFrame, kind: str, tag: str | None, partition_by: Sequence[str] = ()) -> str:
-        number = max((write.number for write in self._writes()), default=0) + 1
-        folder = f"{self.path}/{number:06d}-{kind}" + (f"-{tag}" if tag else "")
+        number = next((write.number for write in self._writes()), 0) + 1
+        folder = f"{self.path}/{number // 100:04d}/{number:06d}-{kind}" + (f"-{tag}" if tag else "")
         options = {**_FORMAT_OPTIONS[self.file_format], "mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
         writer = (rows.coalesce(1) if rows.isLocal() else rows).write
         writer.save(folder, self.file_format, partitionBy=list(partition_by) or None, **options)

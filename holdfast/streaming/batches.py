@@ -1,27 +1,46 @@
 """Running a stream whose batches end in stored tables."""
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from holdfast.operators.lookup import FEW_EVENTS
-from holdfast.runtime import together
 from holdfast.sources.store import Output
 
 Handler = Callable[[DataFrame, str], None]
 
+# Rows count once however late they come, so no watermark ever frees their ids. RocksDB keeps those on disk and stores
+# only each batch's changes, which makes a batch cost the same however many came before.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_starting = threading.Lock()
+
 
 def run_batches(stream: DataFrame, output: Output, handle: Handler, poll_every: str | None = None) -> None:
-    """Pass each batch to ``handle`` with a tag that stays the same when a restart replays the batch.
+    """Pass each batch that has rows to ``handle``, with a tag that stays the same when a restart replays the batch.
 
-    Stored tables ignore a tag that they already hold, so no row is lost or doubled. The stream stops once it has
-    caught up, unless ``poll_every`` gives an interval such as ``"1 minute"``.
+    Stored tables ignore the tag that they took last, so no row is lost or doubled. The stream stops once it has caught
+    up, unless ``poll_every`` gives an interval such as ``"1 minute"``.
     """
-    query = (
-        stream.writeStream.foreachBatch(lambda batch, number: handle(batch, f"batch{number}"))
+
+    def on_batch(batch: DataFrame, number: int) -> None:
+        try:
+            if batch.persist().count():
+                handle(batch, f"batch{number}")
+        finally:
+            batch.unpersist()
+
+    query = _start(
+        stream.writeStream.foreachBatch(on_batch)
         .trigger(**({"processingTime": poll_every} if poll_every else {"availableNow": True}))
-        .option("checkpointLocation", output.path("stream_checkpoint"))
-        .start()
+        .option("checkpointLocation", output.path("stream_checkpoint")),
+        output,
     )
     try:
         query.awaitTermination()
@@ -29,31 +48,18 @@ def run_batches(stream: DataFrame, output: Output, handle: Handler, poll_every:
         query.stop()
 
 
-def on_first_arrival(handle: Handler, output: Output, row_id: str, event_time: str) -> Handler:
-    """Let a handler see each row once, however often and however late it is delivered.
-
-    A watermark would lose the latest stragglers, and without one the state store would grow for ever. So each batch
-    stores its ids under its newest event time instead. Copies share their event time, which lets a batch skip the ids
-    of all batches that ended before its own oldest event. A small batch filters the rest without shuffling them.
-    """
-    seen = output.table("seen_ids", schema=f"{row_id} bigint")
-
-    def handle_new_rows(batch: DataFrame, tag: str) -> None:
-        span = (f"unix_seconds(min({event_time}))", f"unix_seconds(max({event_time}))")
-        size, oldest, newest = batch.selectExpr("count(*)", *span).first()
-        if not size:
-            return
-
-        def may_hold_copies(stored_tag: str) -> bool:
-            other_batch, until = stored_tag.split("_until_")
-            return other_batch != tag and int(until) >= oldest
-
-        earlier = seen.read_tagged(may_hold_copies)
-        if size <= FEW_EVENTS:
-            earlier = earlier.join(batch.select(row_id).hint("broadcast"), row_id, "left_semi")
-        fresh = batch.join(earlier, row_id, "left_anti").distinct().select(*batch.columns)
-        together(
-            output.spark, lambda: handle(fresh, tag), lambda: seen.add(batch.select(row_id), f"{tag}_until_{newest}")
-        )
-
-    return handle_new_rows
+def _start(writer: DataStreamWriter, output: Output) -> StreamingQuery:
+    """A stream copies the session's settings when it starts, so the session can have its own back at once."""
+    settings = output.spark.conf
+    with _starting:
+        before = {name: settings.get(name, None) for name in _STATE_SETTINGS}
+        try:
+            for name, value in _STATE_SETTINGS.items():
+                settings.set(name, value)
+            return writer.start()
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    settings.unset(name)
+                else:
+                    settings.set(name, value)

@@ -1,6 +1,9 @@
 """Answering the scoring service's requests as streams."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from holdfast.functions.risk import percent_text, risk_segment
 from holdfast.functions.sql import literal
@@ -8,16 +11,19 @@ from holdfast.functions.text import plain_decimal
 from holdfast.operators.budget import DEFAULT_BUDGET
 from holdfast.operators.lookup import join_customers
 from holdfast.operators.offers import COST, ROI, Catalog
-from holdfast.runtime import materialize
-from holdfast.sources.registry import ModelRegistry
-from holdfast.sources.store import Output
+from holdfast.operators.trees import TreeModel
+from holdfast.schema import ddl
+from holdfast.sources.registry import ModelRegistry, TrainedModel
+from holdfast.sources.store import Output, bucket_of, version_of
 from holdfast.sources.tables import read_customers, read_table, stream_table
-from holdfast.streaming.batches import on_first_arrival, run_batches
+from holdfast.streaming.batches import run_batches
 
 # HTTP statuses.
 OK, NOT_FOUND, UNPROCESSABLE = 200, 404, 422
 
-_REQUEST = ("request_id", "customer_id", "requested_at")
+CUSTOMERS_PER_BUCKET = 250_000
+
+_REQUEST = ("request_id", "customer_id")
 
 
 def predict_request_stream(
@@ -32,20 +38,20 @@ def predict_request_stream(
 
     Returns the stored responses once the stream has caught up.
     """
-    model = ModelRegistry(spark, data_dir, model_dir).load()
-    answers = (
-        model.score(read_customers(spark, data_dir))
-        .selectExpr(
+
+    def predictions(model: TreeModel | TrainedModel, customers: DataFrame) -> DataFrame:
+        return model.score(customers).selectExpr(
             "customer_id",
             "round(churn_probability, 4) AS churn_probability",
             f"{percent_text('churn_probability')} AS churn_probability_pct",
             f"{risk_segment('churn_probability')} AS risk_segment",
             f"{model.version}L AS model_version",
         )
-    )
+
     requests = _requests(spark, data_dir, "/predict", files_per_batch)
     checked = requests.selectExpr(*_REQUEST, "customer_id IS NOT NULL AS is_valid")
-    return _respond(checked, answers, Output(spark, output_dir), poll_every)
+    answers = _Answers(ModelRegistry(spark, data_dir, model_dir), Output(spark, output_dir), predictions)
+    return _respond(checked, answers, poll_every)
 
 
 def policy_request_stream(
@@ -60,37 +66,65 @@ def policy_request_stream(
 
     The budget is checked and echoed but limits nothing. Returns the stored responses once the stream has caught up.
     """
-    model = ModelRegistry(spark, data_dir, model_dir).load()
-    catalog = Catalog.from_table(read_table(spark, data_dir, "retention_policies"))
-    offers = catalog.best(model.score(read_customers(spark, data_dir)))
+
+    def offers(model: TreeModel | TrainedModel, customers: DataFrame) -> DataFrame:
+        catalog = Catalog.from_table(read_table(spark, data_dir, "retention_policies"))
+        return catalog.best(model.score(customers)).selectExpr("customer_id", "risk_segment", "policy_id", COST, ROI)
+
     checked = _requests(spark, data_dir, "/policy", files_per_batch).selectExpr(
         *_REQUEST,
         f"nvl2(budget, {plain_decimal('budget')}, {literal(DEFAULT_BUDGET)}) AS available_budget",
         "customer_id IS NOT NULL AND (available_budget >= 0) IS TRUE AS is_valid",
     )
-    answers = offers.selectExpr("customer_id", "risk_segment", "policy_id", COST, ROI)
-    return _respond(checked, answers, Output(spark, output_dir), poll_every)
+    registry = ModelRegistry(spark, data_dir, model_dir)
+    return _respond(checked, _Answers(registry, Output(spark, output_dir), offers, "retention_policies"), poll_every)
+
+
+class _Answers:
+    """Every customer's answer, stored in buckets by id and made anew when the model or an input table changes."""
+
+    def __init__(self, registry: ModelRegistry, output: Output, build: Callable[..., DataFrame], *other_tables: str):
+        self.output, self._registry, self._build = output, registry, build
+        self._paths = [f"{registry.data_dir}/{name}.parquet" for name in ("subscribers", *other_tables)]
+        self._made_from = None
+        self._refresh()
+
+    def near(self, requests: DataFrame) -> DataFrame:
+        """The current answers in the buckets of the requested customers."""
+        self._refresh()
+        buckets = requests.select(bucket_of("customer_id", self._n_buckets)).distinct()
+        (name,) = buckets.columns
+        return self._stored.where(F.col(name).isin([bucket for (bucket,) in buckets.collect()])).drop(name)
+
+    def _refresh(self) -> None:
+        spark, version = self.output.spark, self._registry.served().model_version
+        if (sources := (version, [version_of(spark, path) for path in self._paths])) != self._made_from:
+            customers = read_customers(spark, self._registry.data_dir)
+            answers = self._build(self._registry.load(version), customers)
+            self.dtypes, self._n_buckets = answers.dtypes, customers.count() // CUSTOMERS_PER_BUCKET + 1
+            bucketed = answers.select("*", bucket_of("customer_id", self._n_buckets))
+            bucket = bucketed.columns[-1]
+            self._stored = self.output.table("answers").replace(bucketed.hint("rebalance", bucket), None, [bucket])
+            self._made_from = sources
 
 
 def _requests(spark: SparkSession, data_dir: str, endpoint: str, files_per_batch: int | None) -> DataFrame:
     return stream_table(spark, data_dir, "api_requests", files_per_batch).where(f"endpoint = '{endpoint}'")
 
 
-def _respond(requests: DataFrame, answers: DataFrame, output: Output, poll_every: str | None) -> DataFrame:
-    """Every customer's answer is computed once at the start, so that a batch only has to look its customers up."""
-    prepared = output.publish("answers", answers).selectExpr("*", "true AS is_known")
+def _respond(requests: DataFrame, answers: _Answers, poll_every: str | None) -> DataFrame:
     payload = {name: kind for name, kind in requests.dtypes + answers.dtypes if name not in (*_REQUEST, "is_valid")}
-    columns = ", ".join(f"{name} {kind}" for name, kind in payload.items())
-    responses = output.table("responses", schema=f"request_id bigint, customer_id string, status int, {columns}")
+    schema = f"request_id bigint, customer_id string, status int, {ddl(payload)}"
+    responses = answers.output.table("responses", schema=schema)
 
     def answer(batch: DataFrame, tag: str) -> None:
-        answered = join_customers(materialize(batch), prepared, "request_id").selectExpr(
-            "request_id",
-            "customer_id",
+        known = answers.near(batch).selectExpr("*", "true AS is_known")
+        answered = join_customers(batch, known, "request_id").selectExpr(
+            *_REQUEST,
             f"CASE WHEN NOT is_valid THEN {UNPROCESSABLE} WHEN is_known THEN {OK} ELSE {NOT_FOUND} END AS status",
             *(f"IF(status = {OK}, {name}, NULL) AS {name}" for name in payload),
         )
-        responses.add(answered, tag)
+        responses.add(answered, tag, look_back=1)
 
-    run_batches(requests, output, on_first_arrival(answer, output, "request_id", "requested_at"), poll_every)
+    run_batches(requests.dropDuplicates(["request_id"]), answers.output, answer, poll_every)
     return responses.read()

@@ -14,7 +14,7 @@ from holdfast.operators.reshape import named
 from holdfast.runtime import small_table
 from holdfast.sources.store import Output
 from holdfast.sources.tables import read_customers, stream_table, typed_customers
-from holdfast.streaming.batches import on_first_arrival, run_batches
+from holdfast.streaming.batches import run_batches
 
 # Predictions are counted on a grid of this many steps. That moves a distance by at most one step, which is 0.004 even
 # in units of the smallest allowed deviation.
@@ -43,17 +43,16 @@ def weekly_drift_stream(
     )
 
     def update(batch: DataFrame, tag: str) -> None:
-        if not (weeks := drift.weeks_of(batch)):
-            return
-        counts.add(drift.value_counts(batch, drift.WATCHED_COLUMNS, "week_start"), tag)
+        weeks = drift.weeks_of(batch)
+        counts.add(drift.value_counts(batch, drift.WATCHED_COLUMNS, "week_start"), tag, look_back=1)
         touched = F.col("week_start").isin(weeks)
         compared = drift.compare(drift.for_each_week(reference, weeks), counts.read().where(touched), "week_start")
         report.replace(drift.distance_verdicts(compared, "week_start").unionByName(report.read().where(~touched)))
 
     records = typed_customers(stream_table(spark, data_dir, "weekly_feed", files_per_batch)).selectExpr(
-        "record_id", "observed_at", f"{week_start('observed_at')} AS week_start", *drift.WATCHED_COLUMNS
+        "record_id", f"{week_start('observed_at')} AS week_start", *drift.WATCHED_COLUMNS
     )
-    run_batches(records, output, on_first_arrival(update, output, "record_id", "observed_at"), poll_every)
+    run_batches(records.dropDuplicates(["record_id"]), output, update, poll_every)
     return report.read()
 
 
@@ -84,10 +83,9 @@ def prediction_drift_stream(
     )
 
     def update(batch: DataFrame, tag: str) -> None:
-        if not (weeks := drift.weeks_of(batch)):
-            return
+        weeks = drift.weeks_of(batch)
         grid_point = named(number=f"rint(prediction * {PREDICTION_STEPS}) / {PREDICTION_STEPS}")
-        counts.add(batch.groupBy("week_start", *grid_point).agg(*named(**amounts)), tag)
+        counts.add(batch.groupBy("week_start", *grid_point).agg(*named(**amounts)), tag, look_back=1)
         all_weeks = sorted({*weeks, *drift.weeks_of(report.read())})
         stale = all_weeks if all_weeks[0] in weeks else [all_weeks[0], *weeks]
         touched = F.col("week_start").isin(stale)
@@ -96,8 +94,8 @@ def prediction_drift_stream(
         )
 
     scores = stream_table(spark, data_dir, "score_log", files_per_batch).where("prediction IS NOT NULL")
-    dated = scores.selectExpr("score_id", "scored_at", f"{week_start('scored_at')} AS week_start", "prediction")
-    run_batches(dated, output, on_first_arrival(update, output, "score_id", "scored_at"), poll_every)
+    dated = scores.selectExpr("score_id", f"{week_start('scored_at')} AS week_start", "prediction")
+    run_batches(dated.dropDuplicates(["score_id"]), output, update, poll_every)
     return report.read()
 
 
@@ -122,9 +120,9 @@ def current_risk_stream(
         "prediction",
         f"{risk_segment('prediction')} AS risk_segment",
     )
-    table = output.table("current_risk", merge=latest_predictions, schema=scores.schema)
-    run_batches(scores, output, table.add, poll_every)
-    return table.compact()
+    table = output.table("current_risk", schema=scores.schema)
+    run_batches(scores, output, partial(table.upsert, key="customer_id", newest=latest_predictions), poll_every)
+    return table.read()
 
 
 def _add_up(counts: DataFrame, amounts: list[str]) -> DataFrame:

@@ -16,6 +16,7 @@ from holdfast.operators.lookup import join_customers
 from holdfast.operators.ordered import newest_per_key, running_totals
 from holdfast.operators.quantiles import Histograms
 from holdfast.runtime import broadcast_if_small, collect_at_most, local_frame, shared_folder
+from holdfast.sources import store
 from holdfast.sources.store import MAX_ADDITIONS, StoredTable
 from tests.support import assert_same_rows
 
@@ -95,6 +96,22 @@ def test_a_failed_write_leaves_the_stored_table_as_it_was(spark, tmp_path):
     assert len(table.superseded()) == 2 and not set(table.superseded()) & set(table.folders())
 
 
+@pytest.mark.parametrize("few_keys", [0, 1000])
+def test_an_upsert_rewrites_only_the_buckets_that_it_touches(spark, tmp_path, monkeypatch, few_keys):
+    def upsert(*rows) -> set[str]:
+        news = local_frame(spark, rows, "key int, at int")
+        StoredTable(spark, str(tmp_path)).upsert(news, "tag", "key", lambda all: newest_per_key(all, ["key"], ["at"]))
+        return set(StoredTable(spark, str(tmp_path)).folders())
+
+    monkeypatch.setattr(store, "FEW_KEYS", few_keys)
+    before, after = upsert(*((key, 1) for key in range(40))), upsert((7, 2), (7, 0))
+    assert len(before) == len(after) == store.MIN_BUCKETS and len(after - before) == 1
+    assert upsert() == after
+    upsert((8, 0), (40, 0))
+    expected = {**dict.fromkeys(range(40), 1), 7: 2, 40: 0}
+    assert sorted(StoredTable(spark, str(tmp_path)).read().collect()) == sorted(expected.items())
+
+
 def test_additions_count_once_and_get_compacted(spark, tmp_path):
     table = StoredTable(
         spark, str(tmp_path), merge=lambda rows: newest_per_key(rows, ["key"], ["at"], seen="sum(seen)")

@@ -8,7 +8,7 @@ import pytest
 
 from holdfast.plans import exploration, loading, loading_sql, run_history
 from holdfast.schema import CUSTOMER_COLUMNS
-from holdfast.sources.store import Output
+from holdfast.sources.store import Output, StoredTable
 from tests.support import assert_matches_sql, assert_same_rows, customer, read_rows, write_table
 
 
@@ -111,14 +111,31 @@ def test_a_later_merge_takes_only_new_or_grown_deliveries(spark, awkward_dir, tm
     for part in (feed[50:], feed[:50]):
         write_table(data, "weekly_feed", part)
         loading.customer_refresh_merge(spark, data, str(output))
-    writes = set((output / "customers").iterdir())
+    writes = set((output / "customers").rglob("*"))
 
     assert_matches_sql(loading.customer_refresh_merge(spark, data, str(output)), data, loading_sql.REFRESHED_CUSTOMERS)
-    assert set((output / "customers").iterdir()) == writes
+    assert set((output / "customers").rglob("*")) == writes
     without_id = {(record["record_id"],) for record in feed if record["customer_id"] is None}
     assert_same_rows(Output(spark, str(output)).table("quarantine").read().select("record_id").collect(), without_id)
 
 
+def test_a_stopped_merge_leaves_one_row_per_customer_and_goes_on_from_there(spark, awkward_dir, tmp_path, monkeypatch):
+    upsert, merged = StoredTable.upsert, []
+
+    def upsert_and_check(table, rows, tag, *rule):
+        if merged.append(tag) or len(merged) == 2:
+            raise RuntimeError("power cut")
+        upsert(table, rows, tag, *rule)
+        assert Output(spark, str(tmp_path)).table("customers").read().toPandas().customer_id.is_unique
+
+    monkeypatch.setattr(StoredTable, "upsert", upsert_and_check)
+    with pytest.raises(RuntimeError, match="power cut"):
+        loading.customer_refresh_merge(spark, awkward_dir, str(tmp_path))
+    refreshed = loading.customer_refresh_merge(spark, awkward_dir, str(tmp_path))
+    assert_matches_sql(refreshed, awkward_dir, loading_sql.REFRESHED_CUSTOMERS)
+    assert merged.count(merged[0]) == 1
+
+
 def test_catalogs_agree_with_the_json_module(spark, small_dir, tmp_path):
     # Deliberately corrupted catalogs, made up for the test.
     valid = '{"policies": {"z.\\u00e9": {"name": "Z", "target_segments": []}, "Z.é": null, "a": {"extra": [1]}}}'

@@ -1,15 +1,20 @@
 """Streams end with the same tables however their input is batched, ordered, repeated or interrupted."""
 
 import random
+from collections import Counter
 from datetime import timedelta
 
 import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from holdfast.sources.store import StoredTable
+from holdfast.sources import store
+from holdfast.sources.registry import ModelRegistry
+from holdfast.sources.store import Output, StoredTable
+from holdfast.sources.tables import stream_table
 from holdfast.streaming import requests, requests_sql, watch, watch_sql
-from tests.support import assert_matches_sql, copy_tables, read_rows, write_table
+from holdfast.streaming.batches import run_batches
+from tests.support import assert_matches_sql, copy_tables, customer, read_rows, write_table
 
 
 @pytest.fixture
@@ -21,15 +26,18 @@ def interrupted(spark, awkward_dir, tmp_path, monkeypatch):
         old = rows[: 2 * len(rows) // 3]
         recent = rows[2 * len(rows) // 3 :]
         data = write_table(copy_tables(awkward_dir, tmp_path, **{table: recent[::2]}), table, recent[1::2])
-        add = StoredTable.add
 
-        def add_and_die(stored, new_rows, tag):
-            add(stored, new_rows, tag)
-            if tag == "batch1":
-                raise RuntimeError("power cut")
+        def dying(write):
+            def write_and_die(stored, new_rows, tag, **options):
+                write(stored, new_rows, tag, **options)
+                if tag == "batch1":
+                    raise RuntimeError("power cut")
+
+            return write_and_die
 
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
-            patch.setattr(StoredTable, "add", add_and_die)
+            patch.setattr(StoredTable, "add", dying(StoredTable.add))
+            patch.setattr(StoredTable, "upsert", dying(StoredTable.upsert))
             job(spark, data, f"{tmp_path}/out", files_per_batch=1)
         write_table(data, table, old + random.Random(1).sample(recent, 20))
         return job(spark, data, f"{tmp_path}/out", files_per_batch=1)
@@ -65,3 +73,56 @@ def test_prediction_drift_follows_a_first_week_that_arrives_last(interrupted, aw
         distance = np.abs(scores.repeat(len(reference)) - reference.repeat(len(scores))).mean() / reference.std()
         assert row[1:4] == pytest.approx((len(scores), scores.mean(), (scores > 0.6).sum()))
         assert row.distance == pytest.approx(distance, abs=1e-4) and row.drifted == (row.distance >= 0.1)
+
+
+def test_every_batch_leaves_one_current_risk_per_customer(spark, awkward_dir, tmp_path):
+    log, newest = read_rows(awkward_dir, "score_log"), {}
+    for part in (log[::3], log[1::3], log):
+        watch.current_risk_stream(spark, write_table(tmp_path, "score_log", part), f"{tmp_path}/out")
+        for row in part:
+            if row["prediction"] is not None:
+                own = row["scored_at"], row["score_id"]
+                newest[row["customer_id"]] = max(own, newest.get(row["customer_id"], own))
+        stored = Output(spark, f"{tmp_path}/out").table("current_risk").read().select("customer_id", "score_id")
+        assert sorted(stored.collect()) == sorted((name, score_id) for name, (_, score_id) in newest.items())
+
+
+def test_fifty_batches_with_late_repeats_lose_no_row_and_look_at_few_folders(spark, tmp_path, monkeypatch):
+    for batch in range(50):
+        write_table(tmp_path, "api_requests", [{"request_id": number} for number in (batch, batch // 7, 0)])
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 1)
+    output, exists, looks = Output(session, f"{tmp_path}/out"), store.exists, []
+    monkeypatch.setattr(store, "exists", lambda *place: looks.append(place) or exists(*place))
+    table = output.table("answers")
+    stream = stream_table(session, str(tmp_path), "api_requests", 1).dropDuplicates(["request_id"])
+    run_batches(stream, output, lambda batch, tag: table.add(batch, tag, look_back=1))
+    assert len(looks) <= 50
+    assert sorted(row.request_id for row in table.read().collect()) == list(range(50))
+
+
+def test_a_promotion_and_a_new_subscriber_reach_a_running_stream(spark, awkward_dir, tmp_path, monkeypatch):
+    known = read_rows(awkward_dir, "subscribers")[0]["customer_id"]
+    first, *later = (
+        [
+            {"request_id": 2 * batch + n, "customer_id": name, "endpoint": "/predict"}
+            for n, name in enumerate((known, "new"))
+        ]
+        for batch in range(3)
+    )
+    data, models = copy_tables(awkward_dir, tmp_path, api_requests=first), f"{tmp_path}/models"
+    for batch in later:
+        write_table(data, "api_requests", batch)
+    registry, add = ModelRegistry(spark, data, models), StoredTable.add
+    served = registry.served().model_version
+
+    def add_and_change(stored, rows, tag, **options):
+        add(stored, rows, tag, **options)
+        if tag == "batch0":
+            registry.promote(4)
+        elif tag == "batch1":
+            write_table(data, "subscribers", [customer("new")])
+
+    monkeypatch.setattr(StoredTable, "add", add_and_change)
+    responses = requests.predict_request_stream(spark, data, f"{tmp_path}/out", models, files_per_batch=1)
+    assert Counter(row.model_version for row in responses.collect()) == {served: 1, None: 2, 4: 3}
