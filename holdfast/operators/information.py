@@ -5,6 +5,7 @@ Results have one row per feature or pair of features, so the windows over them s
 """
 
 from collections.abc import Sequence
+from itertools import combinations, combinations_with_replacement
 
 from pyspark.sql import DataFrame
 
@@ -46,11 +47,12 @@ def pair_counts(
     names = array_of(map(literal, ordered), "string")
     profiles = levels.groupBy(*keys, *ordered).agg(*named(customers="count(*)", churned="sum(churned)"))
     row_levels = array_of((f"STRING({name})" for name in ordered), "string")
+    places = (combinations_with_replacement if diagonal else combinations)(range(len(ordered)), 2)
+    pairs = array_of((f"struct({a}, {b})" for a, b in places), "struct<a: int, b: int>")
     cells = (
         profiles.selectExpr(*keys, "customers", "churned", f"{row_levels} AS levels")
-        .selectExpr("*", "posexplode_outer(levels) AS (a, level_a)")
-        .selectExpr("*", "posexplode_outer(levels) AS (b, level_b)")
-        .where("a <= b" if diagonal else "a < b")
+        .selectExpr("*", f"inline({pairs})")
+        .selectExpr("*", "levels[a] AS level_a", "levels[b] AS level_b")
         .groupBy(*keys, "a", "b", "level_a", "level_b")
         .agg(*named(customers="sum(customers)", churned="sum(churned)"))
     )

@@ -7,7 +7,7 @@ from holdfast.operators.lookup import join_customers
 from holdfast.operators.metrics import pooled_auc, ranking_quality
 from holdfast.operators.ordered import newest_per_key
 from holdfast.operators.reshape import named
-from holdfast.runtime import materialize
+from holdfast.runtime import broadcast_if_small, materialize
 
 # What is assumed about a customer whom no model has scored.
 UNKNOWN_RISK = 0.5
@@ -63,7 +63,8 @@ def logged_auc(log: DataFrame, customers: DataFrame, tolerance: float) -> DataFr
     doubtful = estimates.where(in_doubt)
     if doubtful.isEmpty():
         return proven
-    labelled = join_customers(scores.join(doubtful, "model_version", "left_semi"), labels, "score_id", "inner")
+    unproven = scores.join(broadcast_if_small(doubtful.select("model_version")), "model_version", "left_semi")
+    labelled = join_customers(unproven, labels, "score_id", "inner")
     return proven.union(
         ranking_quality(labelled, ["model_version"]).select("model_version", "n_rows", "positives", "roc_auc")
     )

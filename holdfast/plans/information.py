@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.functions.sql import literal
 from holdfast.operators import information, relevance
-from holdfast.operators.binning import as_levels
+from holdfast.operators.binning import as_levels, numeric_histograms, quantile_bins
 from holdfast.operators.encoding import CustomerEncoder
 from holdfast.operators.information import MIN_INFORMATION
 from holdfast.runtime import small_table, together
@@ -32,14 +32,15 @@ def information_diagnostics(
     """
     customers = read_customers(spark, data_dir)
     output = Output(spark, output_dir)
+    histograms = numeric_histograms(customers)
+    deciles, filled_deciles = (quantile_bins(histograms, median_for_nulls=filled) for filled in (False, True))
 
     def score() -> DataFrame:
-        return small_table(relevance.raw_feature_scores(customers, min_information), len(FEATURES), "features")
+        return small_table(relevance.raw_feature_scores(customers, deciles, min_information), len(FEATURES), "features")
 
     def pair_up() -> DataFrame | None:
-        return None if scores_only else small_table(
-            information.pair_information(as_levels(customers)), len(FEATURES) ** 2, "pairs"
-        )
+        pairs = information.pair_information(as_levels(customers, filled_deciles))
+        return None if scores_only else small_table(pairs, len(FEATURES) ** 2, "pairs")
 
     scores, pairs = together(spark, score, pair_up)
     tables = {

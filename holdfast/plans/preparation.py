@@ -78,7 +78,7 @@ def numeric_bins(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def kmeans_bins(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
     """Cut each numeric feature into bins that follow its natural clusters."""
-    clusters = binning.cluster_bins(binning.numeric_histograms(read_customers(spark, data_dir)), bins)
+    clusters = binning.cluster_bins(read_customers(spark, data_dir), bins)
     return local_frame(
         spark,
         clusters,

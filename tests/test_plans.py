@@ -6,7 +6,7 @@ import pytest
 
 from holdfast.operators.attribution import Explained
 from holdfast.operators.offers import Catalog
-from holdfast.plans import evaluation, exploration, retention
+from holdfast.plans import evaluation, exploration, information, monitoring, retention
 from holdfast.sources.registry import ModelRegistry
 from holdfast.sources.tables import read_customers, read_table
 
@@ -43,3 +43,9 @@ def test_scoring_pricing_and_explaining_need_no_shuffle_and_run_once_per_row(spa
     plan = plan_of(Explained.by_trees(candidates, model).long_form("customer_id", "roi_cents"))
     assert "Exchange" not in plan and plan.count(") ArrowEvalPython") == 1
     assert plan.count("exists([true]") == 2 and plan.count("RLIKE") == 1
+
+
+def test_pairs_are_made_once_and_a_class_report_sorts_nothing(spark, small_dir, plan_of):
+    assert plan_of(information.pair_contingency_counts(spark, small_dir)).count(") Generate") == 1
+    report = plan_of(monitoring.class_report_by_week(spark, small_dir))
+    assert "rangepartitioning" not in report and "ExistingRDD" not in report
