@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from holdfast.learning.learners import Learner
+from holdfast.learning.learners import Learner, learner_from
 from holdfast.plans import (
     benchmarks,
     evaluation,
@@ -23,7 +23,6 @@ from holdfast.plans import (
     run_history,
     scoring,
     service,
-    short_runs,
 )
 from holdfast.session import create_session
 from holdfast.sources.store import Output
@@ -36,7 +35,6 @@ _MODULES = (
     information,
     modelling,
     benchmarks,
-    short_runs,
     evaluation,
     run_history,
     scoring,
@@ -95,7 +93,7 @@ def _reading(parameter: inspect.Parameter) -> dict | None:
         return {"action": "store_true"}
     if kind is Learner:
         defaults = parameter.default.settings if parameter.default else {}
-        return {"metavar": "JSON", "type": lambda text: Learner.from_settings(defaults | json.loads(text))}
+        return {"metavar": "JSON", "type": lambda text: learner_from(defaults | json.loads(text))}
     if isinstance(parameter.default, tuple):
         return {"type": kind, "nargs": "+"}
     return {"type": kind} if kind in (str, int, float) and not isinstance(parameter.default, dict) else None

@@ -25,6 +25,11 @@ def error_segment(probability: str, threshold: float = DEFAULT_THRESHOLD) -> str
     return f"IF({probability} >= {literal(threshold)}, IF(churned = 1, 'TP', 'FP'), IF(churned = 1, 'FN', 'TN'))"
 
 
+def log_odds(probability: str) -> str:
+    """A probability's log-odds, which stay finite because certainty counts as odds of a million to one."""
+    return f"ln(greatest({probability}, 1e-6) / greatest(1 - ({probability}), 1e-6))"
+
+
 def percent_text(probability: str) -> str:
     """A probability as people read it, like ``7.0%``."""
     return f"concat(CAST(CAST(100 * {probability} AS DECIMAL(4, 1)) AS STRING), '%')"

@@ -1 +1,8 @@
-"""Training, tuning, selecting and combining churn models with Spark ML."""
+"""Training, tuning and combining churn models."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks carry this package's code with them, so it need not be installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,84 +1,61 @@
-"""Attributions for whichever model is served: stored trees, or a forest, boosted or linear model trained here."""
+"""Attributions in log-odds for whichever model is served: stored trees, or a model of any family trained here."""
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import GBTClassificationModel, LogisticRegressionModel, RandomForestClassificationModel
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame
 
 from holdfast.functions.sql import array_of, literal
+from holdfast.learning.nodes import heap_numbers
+from holdfast.learning.predictors import Network, Trees
 from holdfast.operators.attribution import Explained
 from holdfast.operators.encoding import Entry
 from holdfast.operators.features import engineer
+from holdfast.operators.permutations import explain_by_permutations
 from holdfast.operators.reshape import with_costly_column
 from holdfast.operators.trees import Node, TreeModel
-from holdfast.runtime import collect_at_most
-from holdfast.sources.artifacts import artifact_folder
 from holdfast.sources.registry import TrainedModel
 
-MAX_TRAINED_NODES = 2_000_000
-
 # A model input: its position in the feature vector, and the entry there.
 Input = tuple[int, Entry]
 
 
-def explain(customers: DataFrame, model: TreeModel | TrainedModel) -> Explained:
-    """Exact additive attributions for every customer: in probability for a forest, otherwise in log-odds.
+def explain(customers: DataFrame, model: TreeModel | TrainedModel, background: DataFrame | None = None) -> Explained:
+    """Additive attributions of every customer's margin: exact for trees and linear models, and sampled for the others.
 
-    In a trained model, the entries that encode one column, such as its one-hot levels, count as one feature.
+    The samples are drawn from ``background``, by default the customers themselves. In a trained model, the entries that
+    encode one column, such as its one-hot levels, count as one feature.
     """
     if isinstance(model, TreeModel):
         return Explained.by_trees(customers, model)
-    encoder, selector, classifier, *_ = model.fitted.stages
+    encoder, first, *further = model.fitted.stages
     entries = encoder.entries
-    inputs = [(place, entries[place]) for place in selector.getOrDefault(selector.entries)]
-    encoded = engineer(encoder.transform(customers))
-    if isinstance(classifier, LogisticRegressionModel):
-        return _linear(encoded, classifier, inputs)
-    if isinstance(classifier, (RandomForestClassificationModel, GBTClassificationModel)):
-        return Explained.by_trees(encoded, _saved_trees(customers.sparkSession, model, inputs))
-    raise ValueError(
-        f"Model version {model.version} is neither a tree nor a linear model, so it has no exact attributions."
-    )
+    inputs, predictor = [(place, entries[place]) for place in first.entries], None if further else first.predictor
+    if isinstance(predictor, Trees):
+        explained = Explained.by_trees(engineer(encoder.transform(customers)), _tree_model(predictor, inputs))
+        return explained if predictor.boosted else explained.in_log_odds()
+    if isinstance(predictor, Network) and len(predictor.sizes) == 2:
+        return _linear(engineer(encoder.transform(customers)), predictor, inputs)
+    background = customers if background is None else background
+    return explain_by_permutations(customers, background, model.score).in_log_odds()
 
 
-def _linear(encoded: DataFrame, classifier: LogisticRegressionModel, inputs: Sequence[Input]) -> Explained:
+def _linear(encoded: DataFrame, regression: Network, inputs: Sequence[Input]) -> Explained:
     """Each weight times the distance of its entry from the average training customer."""
-    terms, base_value = {}, classifier.intercept
-    for (place, entry), weight in zip(inputs, classifier.coefficients.toArray()):
+    terms, (*weights, base_value) = {}, regression.table["weight"].tolist()
+    for (place, entry), weight in zip(inputs, weights):
         term = f"{literal(weight)} * (features[{place}] - {literal(entry.average)})"
         terms.setdefault(entry.source_column, []).append(term)
         base_value += weight * entry.average
     attributions = array_of(" + ".join(terms[column]) for column in sorted(terms))
-    return Explained(with_costly_column(encoded, "attributions", attributions), sorted(terms), float(base_value))
-
-
-def _saved_trees(spark: SparkSession, model: TrainedModel, inputs: Sequence[Input]) -> TreeModel:
-    """Read the trees from the node tables in which Spark ML saved the model's ensembles."""
-    folder = artifact_folder(spark, model.path, "model")
-    ensembles = model.fitted.stages[2:-1]
-    trees = []
-    for ensemble in ensembles:
-        table = spark.read.parquet(f"{folder}/stages/*_{ensemble.uid}/data").select("treeID", "nodeData.*")
-        saved = {(row.treeID, row.id): row for row in collect_at_most(table, MAX_TRAINED_NODES, "tree nodes")}
-        is_boosted = isinstance(ensemble, GBTClassificationModel)
-        weights = ensemble.treeWeights
-        for tree_no, weight in enumerate(weights):
-            # Spark's boosted margin is half the log-odds; a forest averages its leaves' churn rates.
-            scale = 2 * weight if is_boosted else 1 / (len(weights) * len(ensembles))
-            trees.append(_subtree(saved, saved[tree_no, 0], 1, inputs, scale, is_boosted))
-    return TreeModel(model.version, tuple(trees))
-
-
-def _subtree(
-    saved: dict, row: Row, number: int, inputs: Sequence[Input], scale: float, is_boosted: bool
-) -> dict[int, Node]:
-    if row.leftChild < 0:
-        cover = row.impurityStats[0] if is_boosted else sum(row.impurityStats)
-        value = row.prediction if is_boosted else row.impurityStats[1] / cover
-        return {number: Node("leaf", "", 0.0, "", scale * value, cover)}
-    nodes = _subtree(saved, saved[row.treeID, row.leftChild], 2 * number, inputs, scale, is_boosted)
-    nodes |= _subtree(saved, saved[row.treeID, row.rightChild], 2 * number + 1, inputs, scale, is_boosted)
-    (place, entry) = inputs[row.split.featureIndex]
-    (threshold,) = row.split.leftCategoriesOrThreshold
-    cover = nodes[2 * number].cover + nodes[2 * number + 1].cover
-    return {number: Node("number", entry.source_column, threshold, "", 0.0, cover, f"features[{place}]"), **nodes}
+    return Explained(with_costly_column(encoded, "attributions", attributions), sorted(terms), base_value)
+
+
+def _tree_model(predictor: Trees, inputs: Sequence[Input]) -> TreeModel:
+    trees: dict[int, dict[int, Node]] = {}
+    share = 1 if predictor.boosted else 1 / len(set(predictor.table["tree"]))
+    for number, row in zip(heap_numbers(predictor.table).tolist(), predictor.table.tolist()):
+        tree, _, feature, threshold, left, value, cover = row
+        place, entry = inputs[feature]
+        test = Node("number", entry.source_column, threshold, "", 0.0, cover, f"features[{place}]")
+        trees.setdefault(tree, {})[number] = test if left else Node("leaf", "", 0.0, "", share * value, cover)
+    return TreeModel(0, tuple(trees.values()))

@@ -1,66 +1,55 @@
-"""The model families. Each is a set of settings that can train Spark ML stages which add ``churn_probability``."""
+"""The model families. Each is a set of settings that fits a predictor in a few passes over the shards of the rows.
+
+Spark ML's trees take one job for every level of every tree, thousands for one model. Here a shard chooses the splits of
+a whole group of trees from its own rows, the shards take turns at that, and one aggregation over all rows then gives
+the group's leaves their values. A network is trained on all shards at once, whose weights are averaged between stints.
+"""
 
 import math
-from dataclasses import asdict, dataclass
-from typing import ClassVar, NamedTuple
-
-from pyspark.ml import Model, Transformer
-from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
-from pyspark.ml.feature import SQLTransformer
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from holdfast.functions.draws import uniform
-from holdfast.functions.sql import literal
-from holdfast.learning.stages import BoostingClassifier, ForestClassifier, MeanVote
-from holdfast.operators.quantiles import Histograms
-from holdfast.operators.reshape import melt
+from collections.abc import Iterator
+from dataclasses import asdict, dataclass, replace
+from itertools import pairwise
+from typing import ClassVar
+
+import numpy as np
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+
+from holdfast.learning.nodes import Bins, Growth, cut_back, leaves_reached, new_leaves, with_leaf_values
+from holdfast.learning.predictors import WEIGHT, Guess, Network, Predictor, Trees, sigmoid
+from holdfast.learning.shards import Examples, Shard
 from holdfast.operators.splits import SEED
-from holdfast.runtime import in_parallel, materialize
-
-_COLUMNS = {"featuresCol": "inputs", "labelCol": "label"}
-
 
-class Examples(NamedTuple):
-    """Training rows with ``customer_id``, ``label`` and the vector ``inputs``, and their counts."""
+# Node numbers double with every level, so this is the deepest tree that 64 bits can number.
+UNLIMITED_DEPTH = 62
 
-    rows: DataFrame
-    retained: int
-    churned: int
-    width: int
-
-    @property
-    def balancing_weight(self) -> float:
-        """The weight of a churner that makes both classes weigh the same in total."""
-        return self.retained / self.churned if self.retained and self.churned else 1.0
-
-    def weighted(self, churn_weight: float) -> DataFrame:
-        """The rows with a ``weight`` column."""
-        return self.rows.withColumn("weight", F.expr(f"IF(label = 1, {literal(float(churn_weight))}, 1D)"))
+# The decay rates of Adam's two moments (Kingma and Ba, 2015).
+_ADAM_DECAYS = 0.9, 0.999
 
 
 @dataclass(frozen=True, kw_only=True)
 class Learner:
-    """What all families share."""
+    """What all families share. With smaller ``nested`` settings, a model is a part of that with larger ones."""
 
     name: ClassVar[str]
+    nested: ClassVar[tuple[str, ...]] = ()
     seed: int = SEED
 
-    def train(self, examples: Examples) -> list[Transformer]:
-        """Fit the stages."""
+    def train(self, examples: Examples) -> Predictor:
+        """Fit a model."""
         raise NotImplementedError
 
+    def part_of(self, larger: Predictor) -> Predictor:
+        """This learner's model, taken from one that was fitted with larger ``nested`` settings."""
+        return larger
+
     @property
     def settings(self) -> dict:
         """The family's name and all settings, for storing as JSON."""
         return {"family": self.name, **asdict(self)}
 
-    @staticmethod
-    def from_settings(settings: dict) -> "Learner":
-        """The learner that stored these settings."""
-        family = next(family for family in Learner.__subclasses__() if family.name == settings["family"])
-        values = {name: tuple(value) if isinstance(value, list) else value for name, value in settings.items()}
-        return family(**{name: value for name, value in values.items() if name != "family"})
+    def _draws(self, *purpose: int) -> np.random.Generator:
+        return np.random.default_rng([self.seed, len(purpose), *purpose])
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -69,145 +58,255 @@ class RandomGuess(Learner):
 
     name = "dummy"
 
-    def train(self, examples: Examples) -> list[Transformer]:
+    def train(self, examples: Examples) -> Guess:
         prior = examples.churned / max(examples.churned + examples.retained, 1)
-        guess = f"DOUBLE({uniform('guess', self.seed)} < {literal(prior)}) AS churn_probability"
-        return [SQLTransformer(statement=f"SELECT *, {literal(prior)} AS churn_prior, {guess} FROM __THIS__")]
+        return Guess(np.zeros(0, WEIGHT), prior, self._draws().random())
 
 
 @dataclass(frozen=True, kw_only=True)
-class RandomForest(Learner):
+class _Forest(Learner):
+    nested = ("n_trees", "max_depth")
+    n_trees: int
+    max_depth: int
+    min_leaf_rows: int
+    trees_per_group: int = 25
+
+    def train(self, examples: Examples) -> Trees:
+        firsts, n_shards = range(0, self.n_trees, self.trees_per_group), examples.n_shards
+        balance, features = examples.balancing_weight, np.arange(len(examples.entries))
+        growth = Growth(self.max_depth, self.min_leaf_rows, features_per_node=math.ceil(math.sqrt(len(features))))
+
+        def bags(shard: Shard, first: int) -> np.ndarray:
+            draws, count = self._draws(first, shard.number), min(self.trees_per_group, self.n_trees - first)
+            return np.array([self._bag(shard.labels, balance, draws) for _ in range(count)], float)
+
+        def propose(shard: Shard) -> dict[int, np.ndarray]:
+            bins, grown = Bins(shard.inputs), {}
+            for first in firsts[shard.number :: n_shards]:
+                weights = bags(shard, first)
+                grown[first] = growth.grow(bins, features, weights * shard.labels, weights, self._draws(first))
+                grown[first]["tree"] += first
+            return grown
+
+        def measure(shard: Shard) -> np.ndarray:
+            totals = []
+            for first, nodes in groups:
+                leaves, weights = leaves_reached(nodes, shard.inputs).ravel(), bags(shard, first)
+                amounts = weights * shard.labels, weights
+                totals.append([np.bincount(leaves, amount.ravel(), len(nodes)) for amount in amounts])
+            return np.hstack(totals)
+
+        proposals = examples.from_shards(propose, range(min(n_shards, len(firsts))))
+        groups = sorted(group for proposal in proposals for group in proposal.items())
+        churned, covers = examples.add_up(measure)
+        rates = np.divide(churned, covers, out=np.full(len(covers), 0.5), where=covers > 0)
+        return Trees(with_leaf_values(np.concatenate([nodes for _, nodes in groups]), rates, covers), boosted=False)
+
+    def part_of(self, larger: Trees) -> Trees:
+        return replace(larger, table=cut_back(larger.table, larger.table["depth"] == self.max_depth, self.n_trees - 1))
+
+    def _bag(self, labels: np.ndarray, balance: float, draws: np.random.Generator) -> np.ndarray:
+        """The weight that one tree gives each row of a shard."""
+        raise NotImplementedError
+
+
+@dataclass(frozen=True, kw_only=True)
+class RandomForest(_Forest):
     """A random forest; if ``balanced``, both classes carry the same total weight."""
 
     name = "random_forest"
     n_trees: int = 300
     max_depth: int = 8
     min_leaf_rows: int = 4
-    min_leaf_share: float = 0.0
     balanced: bool = True
 
-    def train(self, examples: Examples) -> list[Transformer]:
-        forest = ForestClassifier(
-            **_COLUMNS,
-            weightCol="weight",
-            numTrees=self.n_trees,
-            maxDepth=self.max_depth,
-            minInstancesPerNode=self.min_leaf_rows,
-            minWeightFractionPerNode=self.min_leaf_share,
-            cacheNodeIds=True,
-            seed=self.seed,
-        )
-        return _voting([forest.fit(examples.weighted(examples.balancing_weight if self.balanced else 1))])
+    def _bag(self, labels: np.ndarray, balance: float, draws: np.random.Generator) -> np.ndarray:
+        return draws.poisson(size=len(labels)) * np.where(labels, balance if self.balanced else 1, 1)
 
 
 @dataclass(frozen=True, kw_only=True)
-class BalancedForest(Learner):
-    """A forest whose trees each see the smaller class and as many rows of the larger, from one of several ``draws``."""
+class BalancedForest(_Forest):
+    """A forest whose trees each see the smaller class and their own equally large draw from the larger."""
 
     name = "balanced_forest"
     n_trees: int = 500
-    max_depth: int = 8
+    max_depth: int = UNLIMITED_DEPTH
     min_leaf_rows: int = 2
-    draws: int = 8
-
-    def train(self, examples: Examples) -> list[Transformer]:
-        larger = int(examples.churned > examples.retained)
-        size = min(examples.churned, examples.retained)
-        lots = {str(draw): uniform(f"undersample{draw}", self.seed) for draw in range(min(self.draws, self.n_trees))}
-        drawn = Histograms(melt(examples.rows.where(f"label = {larger}"), lots, "double", names=("series", "value")))
-        last = max(size - 1, 0)
-        cuts = drawn.values_at({draw: [last] for draw in lots})
-
-        def grow(draw: str) -> Model:
-            forest = ForestClassifier(
-                **_COLUMNS,
-                numTrees=len(range(int(draw), self.n_trees, len(lots))),
-                maxDepth=self.max_depth,
-                minInstancesPerNode=self.min_leaf_rows,
-                featureSubsetStrategy="sqrt",
-                bootstrap=False,
-            cacheNodeIds=True,
-                seed=self.seed + int(draw),
-            )
-            return forest.fit(examples.rows.where(f"label <> {larger} OR {lots[draw]} <= {literal(cuts[draw][last])}"))
-
-        return _voting(in_parallel(examples.rows.sparkSession, grow, lots))
+
+    def _bag(self, labels: np.ndarray, balance: float, draws: np.random.Generator) -> np.ndarray:
+        taken = labels == (balance >= 1)
+        taken[draws.permutation(np.flatnonzero(~taken))[: taken.sum()]] = True
+        return taken
 
 
 @dataclass(frozen=True, kw_only=True)
 class BoostedTrees(Learner):
-    """Gradient-boosted trees with logistic loss. Without ``churn_weight``, both classes carry the same total weight.
+    """Newton boosting with logistic loss. Without ``churn_weight``, both classes carry the same total weight.
 
-    Spark passes over the training rows once for every level of every tree.
+    Each tree sees ``row_share`` of the rows and ``column_share`` of the inputs. ``penalty`` shrinks small leaves, and
+    no split leaves less curvature than ``min_child_weight`` on a side. Tree 0 is a single leaf with the starting
+    log-odds.
     """
 
     name = "boosted_trees"
+    nested = ("n_trees",)
     n_trees: int = 300
     max_depth: int = 4
     learning_rate: float = 0.05
     row_share: float = 0.8
     churn_weight: float | None = None
-
-    def train(self, examples: Examples) -> list[Transformer]:
-        boosting = BoostingClassifier(
-            **_COLUMNS,
-            weightCol="weight",
-            maxIter=self.n_trees,
-            maxDepth=self.max_depth,
-            stepSize=self.learning_rate,
-            subsamplingRate=self.row_share,
-            seed=self.seed,
-        )
-        rows = examples.weighted(self.churn_weight or examples.balancing_weight).select("label", "weight", "inputs")
-        # Every one of those passes ships the rows' lineage to its tasks, so it is cut first.
-        return _voting([boosting.fit(materialize(rows))])
+    column_share: float = 1.0
+    min_child_weight: float = 1.0
+    penalty: float = 1.0
+    trees_per_group: int = 50
+
+    def train(self, examples: Examples) -> Trees:
+        *_, model = self.in_groups(examples)
+        return model
+
+    def part_of(self, larger: Trees) -> Trees:
+        return replace(larger, table=larger.table[larger.table["tree"] <= self.n_trees])
+
+    def in_groups(self, examples: Examples) -> Iterator[Trees]:
+        """The model after each group of trees."""
+        churn_weight = self.churn_weight or examples.balancing_weight
+        start = math.log(max(churn_weight * examples.churned, 0.5) / max(examples.retained, 0.5))
+        model = Trees(with_leaf_values(new_leaves(np.zeros(1)), np.full(1, start), np.ones(1)), boosted=True)
+        for turn, first in enumerate(range(1, self.n_trees + 1, self.trees_per_group)):
+            numbers = range(first, min(first + self.trees_per_group, self.n_trees + 1))
+            proposer = (self.seed + turn) % examples.n_shards
+            group = self._next_group(examples, model, numbers, proposer, churn_weight)
+            yield (model := replace(model, table=np.concatenate((model.table, group))))
+
+    def drawn_inputs(self, tree: int, width: int) -> np.ndarray:
+        """The inputs on which a tree may split."""
+        return np.sort(self._draws(tree).permutation(width)[: math.floor(round(self.column_share * width, 9))])
+
+    def restrained(self, examples: Examples, model: Trees) -> Trees:
+        """The model with each node's cover as the exact curvature of all rows, and no split that leaves too little."""
+        churn_weight = self.churn_weight or examples.balancing_weight
+
+        def curvatures(shard: Shard) -> np.ndarray:
+            margins, totals = np.zeros(len(shard.labels)), np.zeros(len(nodes))
+            for leaves in leaves_reached(nodes, shard.inputs):
+                chances = sigmoid(margins)
+                np.add.at(totals, leaves, np.where(shard.labels, churn_weight, 1) * chances * (1 - chances))
+                margins += nodes["value"][leaves]
+            return totals
+
+        nodes = model.table
+        while True:
+            nodes = with_leaf_values(nodes, nodes["value"], examples.add_up(curvatures))
+            left, splits = np.arange(len(nodes)) + nodes["left"], nodes["left"] > 0
+            lighter_child = np.minimum(nodes["cover"][left], nodes["cover"][left + splits])
+            too_light = splits & (lighter_child < self.min_child_weight)
+            if not too_light.any():
+                return replace(model, table=nodes)
+            nodes = cut_back(nodes, too_light)
+
+    def _next_group(self, examples: Examples, model: Trees, numbers: range, proposer: int, weight: float) -> np.ndarray:
+        """Every shard boosts along the proposed trees, and a leaf takes the Newton step of all their gradients."""
+        growth = Growth(self.max_depth, min_leaf_weight=self.min_child_weight, penalty=self.penalty)
+
+        def boost(shard: Shard, given: list[np.ndarray] | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            margins, bins = model.leaf_values(shard.inputs).sum(axis=0), None if given else Bins(shard.inputs)
+            weights, draws = np.where(shard.labels, weight, 1), self._draws(numbers[0], shard.number)
+            for place, number in enumerate(numbers):
+                chances, taken = sigmoid(margins), weights * (draws.random(len(weights)) < self.row_share)
+                slopes = taken * np.stack((shard.labels - chances, chances * (1 - chances)))
+                if given:
+                    tree = given[place]
+                else:
+                    tree = growth.grow(bins, self.drawn_inputs(number, len(bins.sizes)), *slopes[:, None], draws)
+                    tree["tree"] = number
+                (leaves,) = leaves_reached(tree, shard.inputs)
+                sums = np.array([np.bincount(leaves, slope, len(tree)) for slope in slopes], float)
+                margins += self._steps(sums)[leaves]
+                yield tree, sums
+
+        (trees,) = examples.from_shards(lambda shard: [tree for tree, _ in boost(shard)], [proposer])
+        totals = examples.add_up(lambda shard: np.hstack([sums for _, sums in boost(shard, trees)]))
+        return with_leaf_values(np.concatenate(trees), self._steps(totals), totals[1])
+
+    def _steps(self, sums: np.ndarray) -> np.ndarray:
+        return self.learning_rate * sums[0] / np.maximum(sums[1] + self.penalty, 1e-12)
 
 
 @dataclass(frozen=True, kw_only=True)
 class NeuralNet(Learner):
-    """A fully connected network. It trains in stints and stops once a tenth of the rows, set aside, gains no more."""
+    """A fully connected network, trained by Adam with weights averaged over the shards (McMahan et al., 2017).
+
+    A tenth of the rows is set aside, and training stops after ``patience`` stints that lower their loss no further.
+    """
 
     name = "neural_net"
     hidden_layers: tuple[int, ...] = (64,)
+    activation: str = "relu"
+    learning_rate: float = 0.001
+    penalty: float = 0.0001
+    batch_rows: int = 200
     max_passes: int = 500
-    passes_per_stint: int = 15
-    min_gain: float = 0.001
-
-    def train(self, examples: Examples) -> list[Transformer]:
-        is_set_aside = f"{uniform('early_stopping', self.seed)} < 0.1"
-        network = MultilayerPerceptronClassifier(
-            **_COLUMNS, layers=[examples.width, *self.hidden_layers, 2], seed=self.seed
-        )
-        log_loss = "coalesce(avg(-ln(greatest(1 - abs(label - churn_probability), 1e-15))), 0)"
-        best, best_loss = [], math.inf
-        for done in range(0, self.max_passes, self.passes_per_stint):
-            network.setMaxIter(min(self.passes_per_stint, self.max_passes - done))
-            model, vote = _voting([network.fit(examples.rows.where(f"NOT {is_set_aside}"))])
-            loss = vote.transform(model.transform(examples.rows.where(is_set_aside))).selectExpr(log_loss).first()[0]
-            gain = best_loss - loss
-            if gain > 0:
-                best, best_loss = [model, vote], loss
-            if gain < self.min_gain:
+    passes_per_stint: int = 4
+    patience: int = 3
+    min_gain: float = 0.0001
+
+    def train(self, examples: Examples) -> Network:
+        sizes, draws = [len(examples.entries), *self.hidden_layers, 1], self._draws()
+        drawn = [draws.uniform(-1, 1, (ins + 1) * outs) * math.sqrt(6 / (ins + outs)) for ins, outs in pairwise(sizes)]
+        best = network = Network(np.concatenate(drawn).view(WEIGHT), sizes, self.activation)
+        best_loss, idle = math.inf, 0
+        for done in range(0, self.max_passes + 1, self.passes_per_stint):
+            totals = examples.add_up(lambda shard: self._stint(network, shard, done))
+            summed_loss, n_aside, n_trained = totals[:3]
+            loss = summed_loss / max(n_aside, 1)
+            idle = 0 if loss < best_loss - self.min_gain else idle + 1
+            if loss <= best_loss:
+                best, best_loss = network, loss
+            if idle == self.patience or not n_trained:
                 break
-            network.setInitialWeights(model.weights)
+            network = replace(network, table=(totals[3:] / n_trained).view(WEIGHT))
         return best
 
+    def _stint(self, network: Network, shard: Shard, done: int) -> np.ndarray:
+        """The loss so far on the rows set aside, their number, that of the others, and the weighted new weights."""
+        aside = self._draws(shard.number).random(len(shard.labels)) < 0.1
+        weights = network.table["weight"].astype(np.float32)
+        chances = network.outputs(network.layers(weights), shard.inputs[aside])[-1][:, 0]
+        loss = -np.log(np.where(shard.labels[aside], chances, 1 - chances)).sum()
+
+        inputs, labels = shard.inputs[~aside].astype(np.float32), shard.labels[~aside, None].astype(np.float32)
+        draws = self._draws(shard.number, done)
+        orders = (draws.permutation(len(inputs)) for _ in range(min(self.passes_per_stint, self.max_passes - done)))
+        batches = (order[at : at + self.batch_rows] for order in orders for at in range(0, len(order), self.batch_rows))
+        (fast, slow), (mean, square) = _ADAM_DECAYS, np.zeros((2, len(weights)), np.float32)
+        for step, rows in enumerate(batches, 1):
+            gradient = network.gradient(weights, inputs[rows], labels[rows], self.penalty)
+            mean += (1 - fast) * (gradient - mean)
+            square += (1 - slow) * (gradient * gradient - square)
+            weights -= self.learning_rate * math.sqrt(1 - slow**step) / (1 - fast**step) * mean / (square**0.5 + 1e-8)
+        return np.concatenate(([loss, aside.sum(), len(inputs)], weights.astype(float) * len(inputs)))
+
 
 @dataclass(frozen=True, kw_only=True)
 class Logistic(Learner):
-    """Logistic regression that minimises half the squared weights plus ``loss_weight`` times the summed log loss."""
+    """Spark ML's logistic regression, minimising half the squared weights plus ``loss_weight`` times the log loss."""
 
     name = "logistic"
     loss_weight: float = 0.5
 
-    def train(self, examples: Examples) -> list[Transformer]:
+    def train(self, examples: Examples) -> Network:
+        inputs = ", ".join(f"features[{entry}]" for entry in examples.entries)
+        rows = examples.rows.where(f"fold_no <> {examples.without_fold}")
+        rows = rows.selectExpr("churned AS label", f"array({inputs}) AS inputs")
         penalty = 1 / (self.loss_weight * (examples.retained + examples.churned))
-        return _voting([LogisticRegression(**_COLUMNS, regParam=penalty, standardization=False).fit(examples.rows)])
+        regression = LogisticRegression(regParam=penalty, standardization=False)
+        fitted = regression.fit(rows.withColumn("features", array_to_vector("inputs")))
+        weights = np.append(fitted.coefficients.toArray(), fitted.intercept)
+        return Network(weights.view(WEIGHT), [len(examples.entries), 1])
 
 
-def _voting(models: list[Model]) -> list[Transformer]:
-    votes = [f"vote_{number}" for number in range(len(models))]
-    voters = (
-        model.setProbabilityCol(vote).setRawPredictionCol("").setPredictionCol("") for model, vote in zip(models, votes)
-    )
-    return [*voters, MeanVote(votes)]
+def learner_from(settings: dict) -> Learner:
+    """The learner that stored these settings."""
+    families = (RandomGuess, RandomForest, BalancedForest, BoostedTrees, NeuralNet, Logistic)
+    values = {name: tuple(value) if isinstance(value, list) else value for name, value in settings.items()}
+    return {family.name: family for family in families}[values.pop("family")](**values)

@@ -1,71 +1,76 @@
-"""The Spark ML stages that models are assembled from."""
+"""The Spark ML stage that applies a fitted predictor, so that it can be saved in a pipeline with its encoder."""
 
+import json
 from collections.abc import Sequence
+from dataclasses import fields
 
-from pyspark.ml import Transformer
-from pyspark.ml.classification import (
-    GBTClassificationModel,
-    GBTClassifier,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+import numpy as np
+import pyarrow as pa
+from pyspark.ml import Model
+from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.sql import array_of
+from holdfast.functions.draws import uniform
+from holdfast.learning.predictors import Guess, Network, Predictor, Trees
+from holdfast.operators.splits import SEED
 
+# SQL for the draw by which a predictor may guess.
+GUESS_DRAW = uniform("guess", SEED)
 
-class EntrySelector(Transformer, DefaultParamsReadable, DefaultParamsWritable):
-    """Adds ``inputs``: the chosen entries of the array ``features``, as a vector."""
 
-    entries = Param(Params._dummy(), "entries", "positions in the feature array", TypeConverters.toListInt)
+def as_matrix(features: pa.ListArray) -> np.ndarray:
+    """A non-empty Arrow batch of feature vectors, one in each row."""
+    return features.flatten().to_numpy().reshape(len(features), -1)
 
-    def __init__(self, entries: Sequence[int] = ()):
-        super().__init__()
-        self._set(entries=list(entries))
-
-    def _transform(self, encoded: DataFrame) -> DataFrame:
-        chosen = array_of(f"features[{entry}]" for entry in self.getOrDefault(self.entries))
-        return encoded.withColumn("inputs", array_to_vector(F.expr(chosen)))
-
-
-class MeanVote(Transformer, DefaultParamsReadable, DefaultParamsWritable):
-    """Replaces the class probabilities of one or more classifiers by their mean ``churn_probability``."""
 
-    votes = Param(Params._dummy(), "votes", "the classifiers' probability columns", TypeConverters.toListString)
+class PredictorModel(Model, MLReadable, MLWritable):
+    """Adds ``churn_probability``, which the predictor makes of some entries of the array ``features``."""
 
-    def __init__(self, votes: Sequence[str] = ()):
+    def __init__(self, predictor: Predictor, entries: Sequence[int]):
         super().__init__()
-        self._set(votes=list(votes))
+        self.predictor, self.entries = predictor, list(entries)
 
-    def _transform(self, classified: DataFrame) -> DataFrame:
-        votes = self.getOrDefault(self.votes)
-        mean = sum(vector_to_array(vote)[1] for vote in votes) / len(votes)
-        return classified.withColumn("churn_probability", mean).drop("inputs", *votes)
+    def write(self) -> MLWriter:
+        return _Writer(self)
 
+    @classmethod
+    def read(cls) -> MLReader:
+        return _Reader()
 
-# While it lists a new model's parameters, PySpark evaluates the cached property ``trees``, which costs 75 calls into
-# the JVM per tree and holds up all concurrent fits. It skips plain properties, so these models make ``trees`` one.
-class _ForestModel(RandomForestClassificationModel):
-    trees = property(lambda self: super().trees)
-
-
-class _BoostingModel(GBTClassificationModel):
-    trees = property(lambda self: super().trees)
-
+    def _transform(self, encoded: DataFrame) -> DataFrame:
+        predictor, entries = self.predictor, self.entries
 
-class ForestClassifier(RandomForestClassifier):
-    """Spark's random forest, whose trees stay in the JVM until they are asked for."""
+        @F.arrow_udf("double")
+        def churn_probability(features: pa.Array, draws: pa.Array) -> pa.Array:
+            return pa.array(predictor.probabilities(as_matrix(features)[:, entries], draws.to_numpy()))
 
-    def _create_model(self, java_model) -> RandomForestClassificationModel:
-        return _ForestModel(java_model)
+        # The result is deterministic, but saying so would let Catalyst evaluate it again for every filter on it.
+        probability = churn_probability.asNondeterministic()("features", F.expr(GUESS_DRAW))
+        return encoded.withColumn("churn_probability", probability)
 
 
-class BoostingClassifier(GBTClassifier):
-    """Spark's gradient boosting, whose trees stay in the JVM until they are asked for."""
+class _Writer(MLWriter):
+    """Stores the predictor's table as Parquet, and all else with the stage's metadata."""
 
-    def _create_model(self, java_model) -> GBTClassificationModel:
-        return _BoostingModel(java_model)
+    def __init__(self, model: PredictorModel):
+        super().__init__()
+        self.model = model
+
+    def saveImpl(self, path: str) -> None:
+        predictor, table = self.model.predictor, self.model.predictor.table
+        settings = {field.name: getattr(predictor, field.name) for field in fields(predictor)[1:]}
+        about = {"kind": type(predictor).__name__, "entries": self.model.entries, "settings": json.dumps(settings)}
+        DefaultParamsWriter.saveMetadata(self.model, path, self.sparkSession, extraMetadata=about)
+        columns = {"place": np.arange(len(table)), **{name: table[name].copy() for name in table.dtype.names}}
+        self.sparkSession.createDataFrame(pa.table(columns)).write.parquet(f"{path}/data")
+
+
+class _Reader(MLReader):
+    def load(self, path: str) -> PredictorModel:
+        about = DefaultParamsReader.loadMetadata(path, self.sparkSession)
+        stored = self.sparkSession.read.parquet(f"{path}/data").toArrow().sort_by("place").drop_columns("place")
+        records = stored.to_pandas().to_records(index=False)
+        kind = {kind.__name__: kind for kind in (Guess, Network, Trees)}[about["kind"]]
+        predictor = kind(np.array(records, records.dtype.descr), **json.loads(about["settings"]))
+        return PredictorModel(predictor, about["entries"])

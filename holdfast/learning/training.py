@@ -6,57 +6,68 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.learning.learners import Examples, Learner
-from holdfast.learning.stages import EntrySelector
+from holdfast.learning.learners import Learner
+from holdfast.learning.predictors import Predictor
+from holdfast.learning.shards import Examples, cache_blocks
+from holdfast.learning.stages import GUESS_DRAW, PredictorModel, as_matrix
 from holdfast.operators import metrics
 from holdfast.operators.encoding import CustomerEncoder, CustomerEncoderModel
 from holdfast.operators.reshape import named, union_all
 from holdfast.operators.splits import SEED, deal_folds, hold_out
-from holdfast.runtime import CONCURRENT_ACTIONS, in_parallel, materialize, together
+from holdfast.runtime import in_parallel, materialize, together
 
 FOLDS = 5
 
-# Training runs thousands of short jobs, so small sets get few partitions. Large ones get enough to fit in memory.
-_FEWEST_ROWS_PER_PARTITION = 5_000
-_MOST_ROWS_PER_PARTITION = 250_000
+# A shard has at most about this many rows, which bounds a task's memory and the size of a tree. No shard has all rows.
+ROWS_PER_SHARD = 50_000
+MIN_SHARDS = 2
 
-_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+# Models tell apart this many levels of a column, the most frequent ones. Rarer levels count as unseen.
+MODEL_LEVELS = 64
 
-# Every running fit caches its own copy of the rows, so nested searches share one limit.
-_running_fits = threading.BoundedSemaphore(CONCURRENT_ACTIONS)
+# A cross-validation holds the models of all its folds until they have scored, so only a few run at a time.
+_running_validations = threading.BoundedSemaphore(4)
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class TrainingSet:
     """Checkpointed training rows in stratified folds, and the entries of their ``features`` that models may use."""
 
     rows: DataFrame
+    blocks: RDD
+    n_shards: int
     names: tuple[str, ...]
     used: tuple[str, ...]
     sizes: dict[tuple[int, int], int]
 
     @classmethod
-    def of(cls, customers: DataFrame, names: Sequence[str], encoder: Transformer | None = None) -> "TrainingSet":
+    def of(
+        cls,
+        customers: DataFrame,
+        names: Sequence[str],
+        encoder: Transformer | None = None,
+        rows_per_shard: int = ROWS_PER_SHARD,
+    ) -> "TrainingSet":
         """Prepare rows with ``customer_id``, ``churned``, ``fold_no`` and, unless an encoder adds it, ``features``.
 
-        The rows are laid out by id, so a model depends on the customers and its seed but not on the input files.
+        The rows are dealt into shards by id, so a model depends on the customers and its seed, but not on the input
+        files or the cluster.
         """
         sizes = {(fold, label): size for fold, label, size in customers.groupBy("fold_no", "churned").count().collect()}
         if not (total := sum(sizes.values())):
             raise ValueError("There are no customers to train on.")
-        cores = customers.sparkSession.sparkContext.defaultParallelism
-        partitions = max(min(math.ceil(total / _FEWEST_ROWS_PER_PARTITION), cores), total // _MOST_ROWS_PER_PARTITION)
+        n_shards = max(math.ceil(total / rows_per_shard), MIN_SHARDS)
         encoded = encoder.transform(customers) if encoder else customers
-        label = F.col("churned").cast("double").alias("label", metadata=_TWO_CLASSES)
-        rows = (
-            encoded.select("customer_id", "churned", "fold_no", "features", label)
-            .repartition(partitions, "customer_id")
-        )
-        return cls(materialize(rows.sortWithinPartitions("customer_id")), tuple(names), tuple(names), sizes)
+        dealt = encoded.select("customer_id", "churned", "fold_no", "features").repartition(n_shards, "customer_id")
+        rows = materialize(dealt.sortWithinPartitions("customer_id"))
+        return cls(rows, cache_blocks(rows, len(names)), n_shards, tuple(names), tuple(names), sizes)
 
     @property
     def spark(self) -> SparkSession:
@@ -74,17 +85,22 @@ class TrainingSet:
         """The same rows and folds, limited to some entries."""
         return replace(self, used=tuple(names))
 
-    def fit(self, learner: Learner, without_fold: int | None = None) -> PipelineModel:
-        """Train on all rows, or on all but one fold. The model scores encoded rows."""
-        selector = EntrySelector([self.names.index(name) for name in self.used])
-        rows = self.rows if without_fold is None else self.rows.where(f"fold_no <> {without_fold}")
+    def examples(self, without_fold: int = -1) -> Examples:
+        """All rows, or all but one fold."""
         retained, churned = (
             sum(size for (fold, label), size in self.sizes.items() if label == wanted and fold != without_fold)
             for wanted in (0, 1)
         )
-        with _running_fits:
-            stages = learner.train(Examples(selector.transform(rows), retained, churned, len(self.used)))
-        return PipelineModel([selector, *stages])
+        entries = [self.names.index(name) for name in self.used]
+        return Examples(self.rows, self.blocks, self.n_shards, entries, without_fold, retained, churned)
+
+    def fit(self, learner: Learner) -> PipelineModel:
+        """Train on all rows. The model scores encoded rows."""
+        return self.as_model(learner.train(self.examples()))
+
+    def as_model(self, predictor: Predictor) -> PipelineModel:
+        """A model that scores encoded rows with a predictor that was fitted on this set."""
+        return PipelineModel([PredictorModel(predictor, self.examples().entries)])
 
 
 @dataclass(frozen=True)
@@ -98,7 +114,7 @@ class Split:
     @classmethod
     def of(cls, customers: DataFrame, test_share: float = 0.2, seed: int = SEED, folds: int = FOLDS) -> "Split":
         """Split typed customers, fit the encoder, and prepare the training side."""
-        marked = hold_out(customers, test_share, seed)
+        marked = materialize(hold_out(customers, test_share, seed))
         return cls(marked, *encode_for_training(marked.where("data_split = 'train'"), folds, seed))
 
     @cached_property
@@ -115,7 +131,9 @@ class Split:
 def encode_for_training(customers: DataFrame, folds: int, seed: int = SEED) -> tuple[CustomerEncoderModel, TrainingSet]:
     """Fit the encoder on the customers, and make them a training set."""
     encoder, dealt = together(
-        customers.sparkSession, lambda: CustomerEncoder().fit(customers), lambda: deal_folds(customers, folds, seed)
+        customers.sparkSession,
+        lambda: CustomerEncoder(MODEL_LEVELS).fit(customers),
+        lambda: deal_folds(customers, folds, seed),
     )
     return encoder, TrainingSet.of(dealt, encoder.names, encoder)
 
@@ -128,17 +146,39 @@ def scores_of(model: PipelineModel, encoded: DataFrame, *keep: str) -> DataFrame
 
 
 def out_of_fold(candidates: Sequence[tuple[TrainingSet, Learner]]) -> list[DataFrame]:
-    """For each candidate, every training customer's ``score`` from a model that did not see the customer's fold."""
-    jobs = [(number, fold) for number, (data, _) in enumerate(candidates) for fold in data.folds]
-
-    def score_fold(job: tuple[int, int]) -> DataFrame:
-        (data, learner), fold = candidates[job[0]], job[1]
-        return scores_of(data.fit(learner, fold), data.rows.where(f"fold_no = {fold}"), "fold_no")
-
-    parts = in_parallel(candidates[0][0].spark, score_fold, jobs)
-    return [
-        union_all([part for job, part in zip(jobs, parts) if job[0] == number]) for number in range(len(candidates))
-    ]
+    """For each candidate, every training customer's ``score`` from a model that did not see the customer's fold.
+
+    Candidates that differ only in the size of their model share their fits.
+    """
+    sharing: dict[tuple[TrainingSet, Learner], list[Learner]] = {}
+    for data, learner in candidates:
+        sharing.setdefault((data, replace(learner, **dict.fromkeys(learner.nested, 0))), []).append(learner)
+    validated = in_parallel(candidates[0][0].spark, lambda key: _cross_validate(key[0], sharing[key]), sharing)
+    scores = {
+        (data, learner): frame.selectExpr("fold_no", "customer_id", "churned", f"scores[{place}] AS score")
+        for ((data, _), learners), frame in zip(sharing.items(), validated)
+        for place, learner in enumerate(learners)
+    }
+    return [scores[candidate] for candidate in candidates]
+
+
+def _cross_validate(data: TrainingSet, learners: Sequence[Learner]) -> DataFrame:
+    """The out-of-fold ``scores`` of learners whose models are parts of one, from one fit per fold and one pass."""
+    largest = replace(learners[0], **{name: max(getattr(one, name) for one in learners) for name in learners[0].nested})
+    folds, entries = data.folds, data.examples().entries
+
+    def score(features: pa.Array, fold_numbers: pa.Array, draws: pa.Array) -> pa.Array:
+        inputs, scores = as_matrix(features)[:, entries], np.empty((len(features), len(learners)))
+        for fold, predictor in zip(folds, fitted):
+            rows = fold_numbers.to_numpy() == fold
+            for place, learner in enumerate(learners):
+                scores[rows, place] = learner.part_of(predictor).probabilities(inputs[rows], draws.to_numpy()[rows])
+        return pa.ListArray.from_arrays(np.arange(0, scores.size + 1, len(learners), np.int32), scores.ravel())
+
+    with _running_validations:
+        fitted = in_parallel(data.spark, lambda fold: largest.train(data.examples(fold)), folds)
+        scores = F.arrow_udf(score, "array<double>")("features", "fold_no", F.expr(GUESS_DRAW))
+        return materialize(data.rows.select("fold_no", "customer_id", "churned", scores.alias("scores")))
 
 
 def mean_auc(scores: DataFrame) -> list[float]:

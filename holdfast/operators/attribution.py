@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.sql import array_of, at_decimals, literal
+from holdfast.functions.risk import log_odds
+from holdfast.functions.sql import array_of, at_decimals, literal, ratio
 from holdfast.operators.reshape import named
 from holdfast.operators.shapley import base_value, shapley_values
 from holdfast.operators.trees import TreeModel
@@ -40,6 +41,16 @@ class Explained:
         attributions = shapley_values(customers.sparkSession, model)
         return cls(customers.withColumn("attributions", attributions), model.features, base_value(model))
 
+    def in_log_odds(self) -> "Explained":
+        """Turn attributions of a probability into those of its log-odds, by stretching each row's in proportion."""
+        base = log_odds(literal(self.base_value))
+        moved = self.rows.selectExpr("*", "aggregate(attributions, 0D, (total, each) -> total + each) AS _moved")
+        secant = f"({log_odds(f'{literal(self.base_value)} + _moved')} - {base}) / _moved"
+        tangent = ratio("1", literal(self.base_value * (1 - self.base_value)))
+        stretched = f"transform(attributions, each -> each * IF(abs(_moved) > 1e-9, {secant}, {tangent}))"
+        (base_value,) = self.rows.sparkSession.sql(f"SELECT {base}").first()
+        return Explained(moved.withColumn("attributions", F.expr(stretched)).drop("_moved"), self.features, base_value)
+
     def long_form(self, *keep: str) -> DataFrame:
         """One row per input row and feature, with ``feature``, ``attribution`` and ``base_value``."""
         return (

@@ -9,16 +9,16 @@ from collections.abc import Sequence
 from functools import partial
 from itertools import cycle
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.draws import uniform
 from holdfast.functions.money import dollars
 from holdfast.functions.sql import literal, ratio
-from holdfast.operators.ordered import row_numbers, running_totals
-from holdfast.operators.quantiles import as_written
+from holdfast.operators.ordered import leaders, running_totals
+from holdfast.operators.quantiles import Histograms, as_written
 from holdfast.operators.reshape import named, union_all
-from holdfast.runtime import local_frame, materialize
+from holdfast.runtime import broadcast_if_small, in_parallel, local_frame, materialize
 
 DEFAULT_BUDGET = 5000.0
 
@@ -26,7 +26,10 @@ DEFAULT_BUDGET = 5000.0
 SHORTLIST_FACTOR = 3
 
 # Up to this many customers, a campaign's shortlist is walked one by one within a single row.
-MAX_CAMPAIGN = 1_000
+SHORT_CAMPAIGN = 1_000
+
+# The columns that describe a campaign.
+PLAN = ("budget_cents", "max_customers")
 
 SPENT = f"{dollars('spent_cents')} AS spent"
 
@@ -44,15 +47,29 @@ def campaigns(spark: SparkSession, budgets_cents: Sequence[int], max_customers:
     return local_frame(spark, rows, "campaign_no int, budget_cents bigint, max_customers int")
 
 
-def fund(candidates: DataFrame, plans: DataFrame, largest: int) -> DataFrame:
-    """Add the array ``picks`` to each campaign in ``plans``, none of which wants more than ``largest`` customers.
+def fund(candidates: DataFrame, plans: DataFrame) -> DataFrame:
+    """One row per campaign in ``plans`` and customer taken; a campaign that takes nobody keeps one row of nulls.
 
-    The candidates are ranked once, by a top-k without a full sort, however many campaigns there are.
+    All short campaigns share one ranking of the candidates, however many they are. Each long one is allocated alone.
     """
-    if largest > MAX_CAMPAIGN:
-        raise ValueError(f"Campaigns compared side by side can reach at most {MAX_CAMPAIGN} customers.")
-    leaders = candidates.orderBy(*_order()).limit(SHORTLIST_FACTOR * largest)
-    shortlist = leaders.agg(
+    is_short = f"max_customers <= {SHORT_CAMPAIGN}"
+    (longest,) = plans.where(is_short).selectExpr("coalesce(max(max_customers), 0)").first()
+    long_plans = plans.where(f"NOT {is_short}").select(*PLAN).distinct().toLocalIterator()
+
+    def fund_alone(plan: Row) -> DataFrame:
+        terms = {name: F.lit(plan[name]) for name in PLAN}
+        own = plans.where(" AND ".join(f"{name} = {plan[name]}" for name in PLAN))
+        picks = allocate(candidates, *plan).withColumns(terms)
+        return own.unionByName(picks, True) if picks.isEmpty() else picks.join(broadcast_if_small(own), list(PLAN))
+
+    alone = in_parallel(plans.sparkSession, fund_alone, long_plans)
+    return union_all([_walk(candidates, plans.where(is_short), longest), *alone])
+
+
+def _walk(candidates: DataFrame, plans: DataFrame, longest: int) -> DataFrame:
+    """``fund`` for short campaigns, each of which walks the same shortlist within its own row."""
+    leading = candidates.orderBy(*_order()).limit(SHORTLIST_FACTOR * longest)
+    shortlist = leading.agg(
         F.expr("sort_array(collect_list(struct(-roi_cents AS loss, customer_id, struct(*) AS candidate))).candidate")
     )
     pick = f"struct<spent_cents: bigint, candidate: {candidates.schema.simpleString()}>"
@@ -64,23 +81,18 @@ def fund(candidates: DataFrame, plans: DataFrame, largest: int) -> DataFrame:
             size(picks) < max_customers AND {with_next} <= budget_cents,
             array_append(picks, struct({with_next} AS spent_cents, next AS candidate)),
             picks))"""
-    return plans.withColumn("shortlist", shortlist.scalar()).selectExpr("* EXCEPT (shortlist)", f"{walk} AS picks")
-
-
-def picks_of(funded: DataFrame) -> DataFrame:
-    """One row per campaign and customer taken; a campaign that takes nobody keeps one row of nulls."""
-    rows = funded.selectExpr("* EXCEPT (picks)", "posexplode_outer(picks) AS (place, pick)")
+    walked = plans.withColumn("shortlist", shortlist.scalar()).selectExpr("* EXCEPT (shortlist)", f"{walk} AS picks")
+    rows = walked.selectExpr("* EXCEPT (picks)", "posexplode_outer(picks) AS (place, pick)")
     return rows.selectExpr("* EXCEPT (place, pick)", "pick.candidate.*", "place + 1L AS pick_no", "pick.spent_cents")
 
 
 def allocate(candidates: DataFrame, budget_cents: int, max_customers: int) -> DataFrame:
     """The customers of one campaign."""
-    if max_customers > MAX_CAMPAIGN:
-        ranked = row_numbers(candidates, "place", _order())
-        shortlist = ranked.where(f"place <= {SHORTLIST_FACTOR * max_customers}").drop("place")
+    if max_customers > SHORT_CAMPAIGN:
+        shortlist = leaders(candidates, "place", _order(), SHORTLIST_FACTOR * max_customers).drop("place")
         return allocate_to_all(shortlist, budget_cents).where(f"pick_no <= {max_customers}")
-    funded = fund(candidates, campaigns(candidates.sparkSession, [budget_cents], max_customers), max_customers)
-    return picks_of(funded).where("pick_no IS NOT NULL").select(*candidates.columns, "pick_no", "spent_cents")
+    picks = _walk(candidates, campaigns(candidates.sparkSession, [budget_cents], max_customers), max_customers)
+    return picks.where("pick_no IS NOT NULL").select(*candidates.columns, "pick_no", "spent_cents")
 
 
 def allocate_to_all(candidates: DataFrame, budget_cents: int) -> DataFrame:
@@ -90,7 +102,7 @@ def allocate_to_all(candidates: DataFrame, budget_cents: int) -> DataFrame:
     to the next skip at once, and a shortlist is walked one by one where skips are frequent. One of each usually does.
     """
     everyone = materialize(candidates)
-    steps = cycle([_until_first_skip, partial(allocate, max_customers=MAX_CAMPAIGN)])
+    steps = cycle([_until_first_skip, partial(allocate, max_customers=SHORT_CAMPAIGN)])
     taken = [everyone.limit(0).selectExpr("*", "0L AS pick_no", "0L AS spent_cents")]
     picks, spent, is_later = 0, 0, "true"
     while not (waiting := everyone.where(is_later).where(f"cost_cents <= {budget_cents - spent}")).isEmpty():
@@ -120,13 +132,18 @@ def outcome(budget_cents: str) -> list[Column]:
 def compare_budgets(candidates: DataFrame, budgets_cents: Sequence[int], max_customers: int) -> DataFrame:
     """The outcome of a campaign under each budget, numbered from 0 in ``campaign_no``."""
     plans = campaigns(candidates.sparkSession, budgets_cents, max_customers)
-    funded = fund(candidates.select("customer_id", "cost_cents", "roi_cents"), plans, max_customers)
-    return picks_of(funded).groupBy("campaign_no").agg(*outcome("max(budget_cents)"))
+    brief = candidates.select("customer_id", "cost_cents", "roi_cents")
+    shortlist = materialize(leaders(brief, "place", _order(), SHORTLIST_FACTOR * max_customers).drop("place"))
+    return fund(shortlist, plans).groupBy("campaign_no").agg(*outcome("max(budget_cents)"))
 
 
 def random_contacts(customers: DataFrame, count: int, seed: int) -> DataFrame:
     """A uniform draw of customers without replacement, the same on every run."""
-    return customers.orderBy(F.expr(uniform("outreach", seed)), "customer_id").limit(count)
+    draw = uniform("outreach", seed)
+    draws = Histograms(customers.selectExpr("'draws' AS series", f"{draw} AS value"))
+    if not draws.series or count >= draws.series["draws"].count:
+        return customers
+    return customers.where(f"{draw} < {literal(draws.values_at({'draws': [count]})['draws'][count])}")
 
 
 def _order() -> list[Column]:
@@ -138,9 +155,9 @@ def _until_first_skip(candidates: DataFrame, budget_cents: int) -> DataFrame:
     costs = candidates.groupBy("roi_cents").agg(*named(cost="sum(cost_cents)"))
     reached = running_totals(costs, [F.desc("roi_cents")], ["cost"]).where(f"cost_running - cost <= {budget_cents}")
     (lowest,) = reached.selectExpr("min(roi_cents)").first()
-    leaders = candidates.where(f"roi_cents >= {lowest}").withColumn("heads", F.lit(1))
+    within_reach = candidates.where(f"roi_cents >= {lowest}").withColumn("heads", F.lit(1))
     return (
-        running_totals(leaders, _order(), ["heads", "cost_cents"])
+        running_totals(within_reach, _order(), ["heads", "cost_cents"])
         .selectExpr(*candidates.columns, "heads_running AS pick_no", "cost_cents_running AS spent_cents")
         .where(f"spent_cents <= {budget_cents}")
     )

@@ -2,8 +2,9 @@
 
 import json
 import math
-from collections.abc import Collection, Sequence
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.ml import Estimator, Model
@@ -15,7 +16,7 @@ from holdfast.functions.sql import array_of, literal
 from holdfast.operators.features import CHARGE_FEATURES, RISK_FLAGS, engineer
 from holdfast.operators.quantiles import Histograms
 from holdfast.operators.reshape import melt, with_costly_column
-from holdfast.runtime import collect_at_most, local_frame, together
+from holdfast.runtime import local_frame, together
 from holdfast.schema import BINARY_FEATURES, CATEGORICAL_FEATURES, NOMINAL_FEATURES, NUMERIC_FEATURES
 
 NUMERIC_BLOCK = (*NUMERIC_FEATURES, *CHARGE_FEATURES)
@@ -25,8 +26,11 @@ NOMINAL_BLOCK = tuple(name for name in NOMINAL_FEATURES if name != "contract")
 # Contract types from the shortest to the longest commitment.
 CONTRACT_ORDER = ("Month-to-month", "One year", "Two year")
 
-# More levels than this mean that free text has leaked into a categorical column.
-MAX_LEVELS = 5_000
+# Where free text has leaked into a column, the encoder learns this many levels, the most frequent ones.
+MAX_LEVELS = 100_000
+
+# A column with more levels than this is coded by a lookup instead of one expression per level.
+_FEW_LEVELS = 32
 
 
 class Entry(NamedTuple):
@@ -54,7 +58,7 @@ class CustomerEncoderModel(Model, DefaultParamsReadable, DefaultParamsWritable):
 
         def coded(feature: str, column: str, order: Sequence) -> Entry:
             average = sum((place + 1) * levels[column].get(level, 0) for place, level in enumerate(order)) - 1.0
-            return Entry(feature, column, level_code(column, order), average, n_levels=len(order))
+            return Entry(feature, column, level_code(column, order, levels[column]), average, n_levels=len(order))
 
         entries = []
         for column in NUMERIC_BLOCK:
@@ -94,7 +98,7 @@ class CustomerEncoderModel(Model, DefaultParamsReadable, DefaultParamsWritable):
         """SQL that counts a row's categorical values which did not occur when the encoder was fitted."""
         _, levels = self._learned()
         return " + ".join(
-            f"IF({column} IS NOT NULL AND {level_code(column, levels[column])} < 0, 1, 0)"
+            f"IF({column} IS NOT NULL AND {level_code(column, list(levels[column]), levels[column])} < 0, 1, 0)"
             for column in CATEGORICAL_FEATURES
         )
 
@@ -103,7 +107,13 @@ class CustomerEncoderModel(Model, DefaultParamsReadable, DefaultParamsWritable):
         return learned["scaling"], {column: dict(pairs) for column, pairs in learned["levels"].items()}
 
     def _transform(self, customers: DataFrame) -> DataFrame:
-        vector = array_of(entry.expression for entry in self.entries)
+        _, levels = self._learned()
+        wide = {column: column for column in NOMINAL_BLOCK if len(levels[column]) > _FEW_LEVELS}
+        parts = (
+            _one_hot(column, levels[column]) if column else array_of(entry.expression for entry in entries)
+            for column, entries in groupby(self.entries, lambda entry: wide.get(entry.source_column))
+        )
+        vector = f"concat({', '.join(parts)})"
         given = (
             f"`{name}`" if name != "total_charges" else "_given_total AS total_charges" for name in customers.columns
         )
@@ -114,12 +124,18 @@ class CustomerEncoderModel(Model, DefaultParamsReadable, DefaultParamsWritable):
 class CustomerEncoder(Estimator, DefaultParamsReadable, DefaultParamsWritable):
     """Learns each numeric column's exact median, mean and deviation, and each categorical column's levels."""
 
+    max_levels = Param(Params._dummy(), "max_levels", "levels per column; rarer ones are unseen", TypeConverters.toInt)
+
+    def __init__(self, max_levels: int = MAX_LEVELS):
+        super().__init__()
+        self._set(max_levels=max_levels)
+
     def _fit(self, customers: DataFrame) -> CustomerEncoderModel:
         engineered = engineer(customers)
         scaling, levels = together(
             customers.sparkSession,
             lambda: _scaling(engineered),
-            lambda: level_shares(engineered, (*CATEGORICAL_FEATURES, *RISK_FLAGS)),
+            lambda: level_shares(engineered, (*CATEGORICAL_FEATURES, *RISK_FLAGS), self.getOrDefault("max_levels")),
         )
         pairs = {column: list(shares.items()) for column, shares in levels.items()}
         return CustomerEncoderModel()._set(learned=json.dumps({"scaling": scaling, "levels": pairs}))
@@ -135,25 +151,37 @@ def name_entries(frame: DataFrame, names: list[str]) -> DataFrame:
     return frame.selectExpr(f"{array_of(map(literal, names))}[entry_no] AS feature", "* EXCEPT (entry_no)")
 
 
-def level_shares(customers: DataFrame, columns: Sequence[str]) -> dict[str, dict]:
-    """The distinct non-null values of each text or integer column, in order, with their shares of all rows."""
-    counts = melt(customers, columns, "string").groupBy("feature", "value").count()
+def level_shares(customers: DataFrame, columns: Sequence[str], max_levels: int) -> dict[str, dict]:
+    """Each text or integer column's most frequent non-null values, sorted, with their shares of all rows."""
+    counts = melt(customers, columns, "string").where("value IS NOT NULL").groupBy("feature", "value").count()
+    ranked = counts.selectExpr("*", "row_number() OVER (PARTITION BY feature ORDER BY count DESC, value) AS place")
+    found, rows = together(customers.sparkSession, ranked.where(f"place <= {max_levels}").collect, customers.count)
     readers = {column: str if kind == "string" else int for column, kind in customers.dtypes}
-    found = collect_at_most(counts, MAX_LEVELS, "levels in the categorical columns")
-    rows = sum(count for _, _, count in found) / len(columns)
     shares = {column: {} for column in columns}
-    for column, level, count in found:
-        if level is not None:
-            shares[column][readers[column](level)] = count / rows
+    for column, level, count, _ in found:
+        shares[column][readers[column](level)] = count / rows
     return {column: dict(sorted(levels.items())) for column, levels in shares.items()}
 
 
-def level_code(column: str, levels: Collection) -> str:
-    """SQL for the place of the column's value among the levels, or -1 if it is null or none of them."""
-    cases = " ".join(f"WHEN {literal(level)} THEN {place}D" for place, level in enumerate(levels))
+def level_code(column: str, levels: Sequence, shares: Mapping) -> str:
+    """SQL for the place of the column's value among the levels, or -1 if it is null or none of them.
+
+    The most frequent levels are tried first, so that a long tail of stray ones costs the ordinary rows nothing.
+    """
+    places = sorted(enumerate(levels), key=lambda pair: -shares.get(pair[1], 0))
+    if len(levels) > _FEW_LEVELS:
+        lookup = literal(json.dumps({level: float(place) for place, level in places}))
+        return f"coalesce(try_element_at(from_json({lookup}, 'map<string, double>'), STRING({column})), -1D)"
+    cases = " ".join(f"WHEN {literal(level)} THEN {place}D" for place, level in places)
     return f"CASE {column} {cases} ELSE -1D END" if levels else "-1D"
 
 
+def _one_hot(column: str, shares: Mapping) -> str:
+    """SQL for all 0/1 entries of a column at once. An unseen value has its 1 in an extra first entry, which is cut."""
+    code = f"INT({level_code(column, list(shares), shares)})"
+    return f"slice(array_insert(array_repeat(0D, {len(shares)}), {code} + 2, 1D), 2, {len(shares)})"
+
+
 def _scaling(engineered: DataFrame) -> dict[str, tuple[float, float, float]]:
     histograms = Histograms(melt(engineered, NUMERIC_BLOCK, "double", names=("series", "value")))
     scaling = dict.fromkeys(NUMERIC_BLOCK, (0.0, 0.0, 1.0))

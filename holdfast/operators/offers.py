@@ -69,32 +69,17 @@ class Catalog:
 
     def options(self, scored: DataFrame) -> DataFrame:
         """One row per customer and eligible offer, with its economics."""
-        return (
-            self._eligible(_segmented(scored))
-            .selectExpr(
-                "*",
-                f"{self.lifetime_months} * monthly_charges AS ltv",
-                COST,
-                ROI,
-                "1 - churn_probability AS retention_without",
-                "least(1, retention_without + offer.retention_boost) AS retention_with",
-                f"{dollars(cents(f'ltv * retention_with - {self._pricing.cost}'))} AS benefit",
-            )
-        )
+        return self._with_economics(self._eligible(_segmented(scored)))
 
     def best(self, scored: DataFrame) -> DataFrame:
         """Add each customer's offer with the highest return, even a negative one, or ``no_action`` if none is open."""
-        chosen = (
-            self._with_best_place(scored)
-            .selectExpr("* EXCEPT (best_place)", f"get({self._table}, best_place) AS offer")
-        )
-        return chosen.selectExpr(
-            "* EXCEPT (offer)",
-            f"coalesce(offer.policy_id, '{NO_ACTION}') AS policy_id",
-            "offer.policy_name",
-            f"{cents(self._pricing.cost)} AS cost_cents",
-            f"coalesce({self._pricing.roi_cents}, 0) AS roi_cents",
-        )
+        return self._with_best_offer(scored).drop("offer")
+
+    def recommendations(self, scored: DataFrame) -> DataFrame:
+        """``best`` with the offer's economics, or with a ``reason`` if there is no offer."""
+        reason = "format_string('No offer is eligible for this %s-risk customer.', risk_segment)"
+        priced = self._with_economics(self._with_best_offer(scored))
+        return priced.selectExpr("* EXCEPT (offer)", f"nvl2(offer, NULL, {reason}) AS reason")
 
     def candidates(self, scored: DataFrame) -> DataFrame:
         """The customers for whom there is an offer, with the best one."""
@@ -142,6 +127,27 @@ class Catalog:
         prices = named(cost_cents=cents(self._pricing.cost), roi_cents=self._pricing.roi_cents)
         return offered.where(self._pricing.is_eligible).select("*", "offer.policy_id", *prices)
 
+    def _with_economics(self, offered: DataFrame) -> DataFrame:
+        return offered.selectExpr(
+            "*",
+            f"nvl2(offer, {self.lifetime_months} * monthly_charges, NULL) AS ltv",
+            COST,
+            ROI,
+            "nvl2(offer, 1 - churn_probability, NULL) AS retention_without",
+            "nvl2(offer, least(1, retention_without + offer.retention_boost), NULL) AS retention_with",
+            f"{dollars(cents(f'ltv * retention_with - {self._pricing.cost}'))} AS benefit",
+        )
+
+    def _with_best_offer(self, scored: DataFrame) -> DataFrame:
+        placed = self._with_best_place(scored)
+        return placed.selectExpr("* EXCEPT (best_place)", f"get({self._table}, best_place) AS offer").selectExpr(
+            "*",
+            f"coalesce(offer.policy_id, '{NO_ACTION}') AS policy_id",
+            "offer.policy_name",
+            f"{cents(self._pricing.cost)} AS cost_cents",
+            f"coalesce({self._pricing.roi_cents}, 0) AS roi_cents",
+        )
+
     def _with_best_place(self, scored: DataFrame) -> DataFrame:
         def roi_if_eligible(offer: Row) -> str:
             pricing = _Pricing(lambda name: literal(offer[name]), self.lifetime_months)

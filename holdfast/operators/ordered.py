@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from holdfast.operators.reshape import named
 from holdfast.runtime import broadcast_if_small, materialize
 
+# This many rows may be ranked by one task.
+FEW_LEADERS = 100_000
+
 
 def running_totals(
     frame: DataFrame, order_by: Sequence[Column | str], amounts: Sequence[str], group_by: Sequence[str] = ()
@@ -49,6 +52,13 @@ def row_numbers(
     return counted.withColumnRenamed("_row_running", name).drop("_row", "_row_total")
 
 
+def leaders(frame: DataFrame, name: str, order_by: Sequence[Column | str], count: int) -> DataFrame:
+    """The first ``count`` rows, numbered from 1. A few are found without sorting all, and many are ranked in slices."""
+    if count <= FEW_LEADERS:
+        return frame.orderBy(*order_by).limit(count).withColumn(name, F.row_number().over(Window.orderBy(*order_by)))
+    return row_numbers(frame, name, order_by).where(F.col(name) <= count)
+
+
 def newest_per_key(frame: DataFrame, keys: Sequence[str], order_by: Sequence[str], **aggregates: str) -> DataFrame:
     """The row of each key with the highest ``order_by`` values, where null is lowest.
 

@@ -1,35 +1,39 @@
 """Answering retention managers' plain-language questions, in English or Spanish.
 
 Keywords tell what a question is about. The facts come from the same operators as the batch jobs, and fixed sentences
-put them into words, so an answer can never state anything that the data does not.
+put them into words, so an answer can never state anything that the data does not. An answer states the budget and the
+list length that it used, and a long list comes in pages.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from holdfast.functions.money import dollars
+from holdfast.functions.money import cents, dollars
 from holdfast.functions.risk import percent_text
 from holdfast.functions.sql import array_of, literal
-from holdfast.operators import budget as budgeting
+from holdfast.operators.budget import DEFAULT_BUDGET
 from holdfast.operators.lookup import join_customers
-from holdfast.operators.predictions import most_at_risk
+from holdfast.operators.offers import Catalog
+from holdfast.operators.ordered import leaders
 from holdfast.operators.reshape import named
+from holdfast.operators.routing import CUSTOMER_TOPICS, read_questions
+from holdfast.runtime import broadcast_if_small, materialize
 
-CUSTOMER_ID = r"\b([0-9]{4,}-[A-Za-z]{5})\b"
+PAGE_LENGTH = 100
 
-# What a question can ask about a customer, and the words that show it.
-TOPICS = {
-    "profile": "profile|account|senior|contract|tenure|services|perfil|cuenta|contrato",
+# The word stems that show each topic.
+_TOPIC_WORDS = {
+    "profile": r"profile|accounts?\b|senior|contract|tenure|services|perfil|cuenta|contrato",
     "risk": "risk|likel|probab|chance|score|riesgo",
     "reasons": "why|reason|explain|factor|por qu[eé]|raz[oó]n|motivo|expl[ií]ca",
-    "offer": "offer|recommend|intervention|action|discount|should|oferta|ofrec|recom[ie]|descuento|conviene",
+    "offer": r"offer|recommend|intervention|action|discount|should|we do\b|oferta|ofrec|recom[ie]|descuento|conviene",
+    "what_if": r"what if|what would|suppose|if (?:I|we) (?:offer|give)|y si\b|discount|descuento|[0-9]%",
+    "budget": r"budgets?\b|allocate|spend\b|spread\b|(?:call|contact) first|presupuesto|asigna|reparte",
+    "safest": "safest|lowest (?:churn )?risk|least (?:likely|risk)|unlikely|menor riesgo",
+    "riskiest": "riskiest|(?:highest|most|by) (?:churn )?risk|most likely|at.risk|mayor riesgo",
 }
-_BUDGET_WORDS = "budget|allocate|spend|presupuesto|asigna"
-_RANKING_WORDS = "top|highest|most|riskiest|mayor"
-_SPANISH_WORDS = r"¿|\b(qué|cuál|quién|cómo|cliente|clientes|riesgo|oferta|presupuesto|conviene)\b"
-_SEGMENT_WORDS = {"high": "high.risk|alto", "medium": "medium.risk|medio", "low": "low.risk|bajo"}
-
-DEFAULT_LIST_LENGTH = 20
-MAX_LIST_LENGTH = budgeting.MAX_CAMPAIGN
+_SPANISH_WORDS = r"¿|\b(qué|cuál|quién|cómo|cliente|clientes|riesgo|oferta|perfil|presupuesto|conviene)\b"
+_SEGMENT_WORDS = {"high": "high.risk|riskiest|alto", "medium": "medium.risk|medio", "low": "low.risk|safest|bajo"}
 
 # Each sentence in English and in Spanish.
 _SENTENCES = {
@@ -47,53 +51,56 @@ _SENTENCES = {
     "no_offer": ("No offer is open to this customer.", "No hay ninguna oferta para este cliente."),
     "unknown_customer": ("There is no customer %s.", "No existe el cliente %s."),
     "budget": (
-        "Contact %s customers for %s, with an expected return of %s: %s.",
-        "Contacte a %s clientes por %s, con un retorno esperado de %s: %s.",
+        "With %s for at most %s customers, contact %s for %s, with an expected return of %s: %s.",
+        "Con %s para un máximo de %s clientes, contacte a %s por %s, con un retorno esperado de %s: %s.",
     ),
-    "ranking": ("Highest churn risk: %s.", "Mayor riesgo de baja: %s."),
+    "riskiest": ("The %s highest churn risks: %s.", "Los %s mayores riesgos de baja: %s."),
+    "safest": ("The %s lowest churn risks: %s.", "Los %s menores riesgos de baja: %s."),
     "what_if": (
-        "Expected return if every eligible customer gets the offer: %s.",
-        "Retorno esperado si la reciben todos los clientes aptos: %s.",
+        "Given to all %s eligible customers (risk: %s), %s costs %s and is expected to return %s.",
+        "Para los %s clientes aptos (riesgo: %s), %s cuesta %s y su retorno esperado es de %s.",
     ),
-    "too_long": ("An answer can list at most %s customers.", "Una respuesta puede listar como máximo %s clientes."),
-    "out_of_scope": (
+    "which_amount": ("Please name a single amount as the budget.", "Indique un solo importe como presupuesto."),
+    "which_offer": ("Please name one of the offers in force: %s.", "Indique una de las ofertas vigentes: %s."),
+    "which_topic": (
         "Ask about a customer's profile, risk, reasons or offer, or about a budget or the riskiest customers.",
         "Pregunte por el perfil, riesgo, motivos u oferta de un cliente, por un presupuesto o por los de mayor riesgo.",
     ),
 }
 
+_FACTORS = "array_join(transform(factors, one -> format_string('%s %+.2f', one.feature, one.attribution)), ', ')"
+
 
-def interpret(questions: DataFrame) -> DataFrame:
-    """Reduce each ``question`` to what it asks: ``kind``, ``topics``, the customers named, and any amounts.
+def interpret(questions: DataFrame, catalog: Catalog) -> DataFrame:
+    """Reduce each ``question`` to its ``kind``, its ``language`` and what ``read_questions`` finds in it.
 
-    ``kind`` is ``customer``, ``budget``, ``ranking``, ``what_if``, ``too_long`` or ``out_of_scope``.
+    ``kind`` is ``customer``, a topic about the whole base, or ``unclear``: without a topic, with several possible
+    budgets, or with no offer in force to price. The request's own ``customer_id`` only serves a question that names no
+    customer and is not about the whole base.
     """
-    in_text = f"transform(regexp_extract_all(coalesce(question, ''), r'{CUSTOMER_ID}'), found -> upper(found))"
-    topics = array_of(f"IF({_mentions(words)}, '{topic}', NULL)" for topic, words in TOPICS.items())
     segments = array_of(f"IF({_mentions(words)}, '{segment}', NULL)" for segment, words in _SEGMENT_WORDS.items())
-    amount = r"r'(?i)(?:[$]|budget of |presupuesto de )\s*([0-9][0-9,]*(?:\.[0-9]+)?)(k\b)?'"
-    length = r"r'(?i)\b(?:top|first|primeros|los) ([0-9]+)'"
-    parts = questions.select(
-        "request_id",
-        *named(
-            language=f"IF(question RLIKE r'(?iU){_SPANISH_WORDS}', 'es', 'en')",
-            customer_ids=f"array_distinct(array_compact(array_append({in_text}, nullif(customer_id, ''))))",
-            topics=f"array_compact({topics})",
-            segments=f"array_compact({segments})",
-            budget_cents=f"""coalesce(
-                try_cast(try_cast(replace(regexp_extract(question, {amount}, 1), ',', '') AS DECIMAL(30, 2))
-                         * IF(regexp_extract(question, {amount}, 2) = '', 100, 100000) AS BIGINT),
-                {budgeting.whole_cents(budgeting.DEFAULT_BUDGET)})""",
-            max_customers=f"coalesce(try_cast(regexp_extract(question, {length}) AS INT), {DEFAULT_LIST_LENGTH})",
-            wish=f"""CASE WHEN {_mentions(_BUDGET_WORDS)} THEN 'budget'
-                          WHEN {_mentions(_RANKING_WORDS)} AND {_mentions(TOPICS["risk"])} THEN 'ranking'
-                          WHEN {_mentions("offer|discount|oferta|descuento")} THEN 'what_if' END""",
-        ),
+    described = named(
+        language=f"IF(question RLIKE r'(?iU){_SPANISH_WORDS}', 'es', 'en')", segments=f"array_compact({segments})"
+    )
+    has_topic = {topic: _mentions(words) for topic, words in _TOPIC_WORDS.items()}
+    read = read_questions(questions.select("request_id", "customer_id", "question", *described), has_topic, catalog)
+    own_id = "array_compact(array(nullif(customer_id, '')))"
+    sums = "filter(amounts, one -> one.is_dollars OR NOT array_contains(amounts.is_dollars, true))"
+    resolved = read.withColumns(
+        {
+            "customer_ids": F.expr(f"IF(size(customer_ids) = 0 AND base_topic IS NULL, {own_id}, customer_ids)"),
+            "amounts": F.expr(f"array_distinct({sums}.value)"),
+        }
+    )
+    return resolved.selectExpr(
+        "* EXCEPT (customer_id, amounts, top_n)",
+        "INT(least(top_n, 2147483647)) AS max_customers",
+        f"{cents(f'least(coalesce(get(amounts, 0), {literal(DEFAULT_BUDGET)}), 1e13)')} AS budget_cents",
+        """CASE WHEN size(customer_ids) > 0 THEN 'customer'
+                WHEN base_topic = 'budget' AND size(amounts) > 1 THEN 'unclear'
+                WHEN base_topic = 'what_if' AND size(offers) = 0 THEN 'unclear'
+                ELSE coalesce(base_topic, 'unclear') END AS kind""",
     )
-    kind = f"""CASE WHEN size(customer_ids) > 0 THEN 'customer'
-                    WHEN wish IN ('budget', 'ranking') AND max_customers > {MAX_LIST_LENGTH} THEN 'too_long'
-                    ELSE coalesce(wish, 'out_of_scope') END"""
-    return parts.selectExpr("* EXCEPT (wish)", f"{kind} AS kind")
 
 
 def mentions(asked: DataFrame) -> DataFrame:
@@ -103,8 +110,6 @@ def mentions(asked: DataFrame) -> DataFrame:
 
 def about_customers(asked: DataFrame, facts: DataFrame) -> DataFrame:
     """Answer from scored customers with their best offer and ``factors``. No topic at all means every topic."""
-    factor = "format_string('%s %+.2f', factor.feature, factor.attribution)"
-    factors = f"array_join(transform(factors, factor -> {factor}), ', ')"
     offer = _say("offer", "policy_name", _money(dollars("cost_cents")), _money(dollars("roi_cents")))
     warning = f"IF(roi_cents <= 0, {_say('loss')}, NULL)"
     sentences = {
@@ -112,7 +117,7 @@ def about_customers(asked: DataFrame, facts: DataFrame) -> DataFrame:
             "profile", "contract", "tenure", "internet_service", "payment_method", _money("monthly_charges")
         ),
         "risk": _say("risk", percent_text("churn_probability"), "risk_segment"),
-        "reasons": _say("reasons", factors),
+        "reasons": _say("reasons", _FACTORS),
         "offer": f"nvl2(policy_name, concat_ws(' ', {offer}, {warning}), {_say('no_offer')})",
     }
     wanted = ", ".join(
@@ -120,13 +125,14 @@ def about_customers(asked: DataFrame, facts: DataFrame) -> DataFrame:
     )
     return (
         join_customers(mentions(asked), facts, "request_id")
-        .selectExpr("*", f"IF(size(topics) > 0, topics, {array_of(map(literal, TOPICS))}) AS covered")
+        .selectExpr("*", f"IF(size(topics) > 0, topics, {literal(list(CUSTOMER_TOPICS))}) AS covered")
         .selectExpr(
             "request_id",
             "customer_id",
             "language",
             "array_join(covered, ',') AS topics",
             "nvl2(churn_probability, 'answered', 'unknown_customer') AS status",
+            "1 AS page",
             f"nvl2(churn_probability, concat_ws(' ', {wanted}), {_say('unknown_customer', 'customer_id')}) AS answer",
             "churn_probability",
             "risk_segment",
@@ -135,57 +141,72 @@ def about_customers(asked: DataFrame, facts: DataFrame) -> DataFrame:
     )
 
 
-def about_budgets(asked: DataFrame, candidates: DataFrame, longest: int) -> DataFrame:
-    """Answer whom a budget should go to. Each distinct budget is allocated once."""
+def about_budgets(asked: DataFrame, picks: DataFrame) -> DataFrame:
+    """Answer whom a budget should go to and why, from the picks of each distinct budget with their ``factors``."""
     plan = ["budget_cents", "max_customers"]
-    brief = candidates.select("customer_id", "policy_name", "cost_cents", "roi_cents")
-    funded = budgeting.fund(brief, asked.select(*plan).distinct(), longest)
-    cost, roi = (
-        _money(dollars(f"aggregate(picks, 0L, (total, pick) -> total + pick.candidate.{name})"))
-        for name in ("cost_cents", "roi_cents")
+    entry = f"concat(customer_id, ' (', policy_name, '; ', {percent_text('churn_probability')}, '; ', {_FACTORS}, ')')"
+    pages = _pages(picks, plan, "pick_no", entry, cost="sum(cost_cents)", roi="sum(roi_cents)")
+    whole_plan = f"OVER (PARTITION BY {', '.join(plan)})"
+    totals = {name: F.expr(f"coalesce(sum({name}) {whole_plan}, 0)") for name in ("listed", "cost", "roi")}
+    budget, cost, roi = (_money(dollars(name)) for name in ("budget_cents", "cost", "roi"))
+    answer = _say("budget", budget, "max_customers", "listed", cost, roi, "array_join(entries, ', ')")
+    return _reply(asked.join(broadcast_if_small(pages.withColumns(totals), 5000), plan), answer, "page")
+
+
+def about_ranking(asked: DataFrame, scored: DataFrame, kind: str, longest: int) -> DataFrame:
+    """Answer who is ``riskiest`` or ``safest``."""
+    order = [F.desc("churn_probability") if kind == "riskiest" else "churn_probability", "customer_id"]
+    ranked = leaders(scored.select("customer_id", "churn_probability"), "place", order, longest)
+    pages = materialize(
+        _pages(ranked, [], "place", f"concat(customer_id, ' (', {percent_text('churn_probability')}, ')')")
+    )
+    (available,) = pages.selectExpr("coalesce(sum(listed), 0)").first()
+    wanted = asked.selectExpr("*", f"least(max_customers, {available}) AS length").selectExpr(
+        "*", f"explode(sequence(1, INT(greatest(length - 1, 0) DIV {PAGE_LENGTH}) + 1)) AS page"
     )
-    name = "concat(pick.candidate.customer_id, ' (', pick.candidate.policy_name, ')')"
-    names = f"array_join(transform(picks, pick -> {name}), ', ')"
-    return _reply(asked.join(funded, plan), _say("budget", "size(picks)", cost, roi, names))
+    shown = f"array_join(slice(coalesce(entries, array()), 1, length - (page - 1) * {PAGE_LENGTH}), ', ')"
+    return _reply(wanted.join(broadcast_if_small(pages, 5000), "page", "left"), _say(kind, "length", shown), "page")
 
 
-def about_ranking(asked: DataFrame, scored: DataFrame, longest: int) -> DataFrame:
-    """Answer who is most at risk."""
-    entry = f"concat(customer_id, ' (', {percent_text('churn_probability')}, ')')"
-    ranking = most_at_risk(scored.select("customer_id", "churn_probability"), longest).selectExpr(
-        f"sort_array(collect_list(struct(risk_rank, {entry} AS entry))).entry"
+def about_offers(asked: DataFrame, what_if: DataFrame) -> DataFrame:
+    """Answer what each offer that a question names would return in the risk segments that it names, or in all."""
+    relevant = "one.policy_id = policy_id AND (size(segments) = 0 OR array_contains(segments, one.risk_segment))"
+    priced = (
+        asked.selectExpr("*", "explode(offers) AS policy_id")
+        .withColumn("outcomes", what_if.selectExpr("sort_array(collect_list(struct(*)))").scalar())
+        .withColumn("outcomes", F.expr(f"filter(outcomes, one -> {relevant})"))
     )
-    return _reply(
-        asked.withColumn("ranking", ranking.scalar()),
-        _say("ranking", "array_join(slice(ranking, 1, max_customers), ', ')"),
+    reach, cost, roi = (
+        f"aggregate(outcomes, 0D, (total, one) -> total + one.{name})"
+        for name in ("eligible_customers", "total_cost", "total_roi")
     )
+    facts = f"BIGINT({reach})", "array_join(outcomes.risk_segment, ', ')", "policy_id", _money(cost), _money(roi)
+    return _reply(priced, _say("what_if", *facts), "1", "policy_id")
 
 
-def about_offers(asked: DataFrame, what_if: DataFrame) -> DataFrame:
-    """Answer what each offer would return in the risk segments that a question names, or in all."""
-    roi = _money("total_roi")
-    entry = f"format_string('%s for %d %s-risk: %s', policy_id, eligible_customers, risk_segment, {roi})"
-    table = (
-        what_if.where("eligible_customers > 0")
-        .selectExpr(f"sort_array(collect_list(struct(-total_roi, risk_segment, {entry} AS entry)))")
-    )
-    relevant = "filter(outcomes, outcome -> size(segments) = 0 OR array_contains(segments, outcome.risk_segment)).entry"
-    return _reply(asked.withColumn("outcomes", table.scalar()), _say("what_if", f"array_join({relevant}, '; ')"))
+def ask_back(asked: DataFrame, catalog: Catalog) -> DataFrame:
+    """Say what an unclear question would have to state."""
+    offers = _say("which_offer", literal(", ".join(offer.policy_name for offer in catalog.offers)))
+    cases = f"WHEN 'budget' THEN {_say('which_amount')} WHEN 'what_if' THEN {offers} ELSE {_say('which_topic')}"
+    return _reply(asked, f"CASE base_topic {cases} END", "1")
 
 
-def decline(asked: DataFrame) -> DataFrame:
-    """Say why a question gets no answer."""
-    return _reply(
-        asked, f"IF(kind = 'too_long', {_say('too_long', str(MAX_LIST_LENGTH))}, {_say('out_of_scope')})", "kind"
-    )
+def _pages(rows: DataFrame, keys: list[str], place: str, entry: str, **totals: str) -> DataFrame:
+    """The ``entries`` of each page in order, and how many are ``listed``. A row without a place makes an empty page."""
+    page = named(page=f"INT((coalesce({place}, 1) - 1) DIV {PAGE_LENGTH}) + 1")
+    entries = f"sort_array(collect_list(struct({place}, {entry} AS entry))).entry"
+    return rows.groupBy(*keys, *page).agg(*named(entries=entries, listed=f"count({place})", **totals))
 
 
-def _reply(asked: DataFrame, answer: str, status: str = "'answered'") -> DataFrame:
-    return asked.selectExpr("request_id", "language", "kind AS topics", f"{status} AS status", f"{answer} AS answer")
+def _reply(asked: DataFrame, answer: str, page: str, *facts: str) -> DataFrame:
+    status = "IF(kind = 'unclear', kind, 'answered') AS status"
+    return asked.selectExpr(
+        "request_id", "language", "kind AS topics", status, f"{page} AS page", f"{answer} AS answer", *facts
+    )
 
 
 def _mentions(words: str) -> str:
-    return rf"question RLIKE r'(?iU)\b(?:{words})'"
+    return rf"question RLIKE r'(?iU)(?<!\p{{L}})(?:{words})'"
 
 
 def _money(amount: str) -> str:

@@ -7,25 +7,19 @@ from functools import partial
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.functions.draws import uniform
 from holdfast.functions.sql import array_of, literal
 from holdfast.learning import ensembles, selection
 from holdfast.learning.benchmark import feature_importance, held_out_quality
+from holdfast.learning.categorical import LevelStatistics, boost_until_stalled
 from holdfast.learning.ensembles import Member
 from holdfast.learning.explaining import explain
-from holdfast.learning.learners import (
-    BalancedForest,
-    BoostedTrees,
-    Examples,
-    Learner,
-    Logistic,
-    NeuralNet,
-    RandomForest,
-    RandomGuess,
-)
+from holdfast.learning.learners import BalancedForest, BoostedTrees, Learner, Logistic, NeuralNet, RandomForest
+from holdfast.learning.nodes import heap_numbers
 from holdfast.learning.search import BOOSTING_RANGES, GRIDS, Space, best_of, search
-from holdfast.learning.stumps import BoostedStumps
 from holdfast.learning.training import (
     FOLDS,
+    MODEL_LEVELS,
     Split,
     TrainingSet,
     best_thresholds,
@@ -38,7 +32,7 @@ from holdfast.operators.encoding import CustomerEncoder
 from holdfast.operators.relevance import entry_information
 from holdfast.operators.reshape import union_all
 from holdfast.operators.splits import SEED, deal_folds, hold_out
-from holdfast.runtime import in_parallel, local_frame, spread, together
+from holdfast.runtime import in_parallel, local_frame, materialize, spread, together
 from holdfast.schema import FEATURES, ddl
 from holdfast.sources.artifacts import save_artifact
 from holdfast.sources.feature_sets import store_feature_set
@@ -46,11 +40,6 @@ from holdfast.sources.registry import TrainedModel
 from holdfast.sources.store import Output
 from holdfast.sources.tables import read_customers
 
-# Jobs that fit a model many times over default to these sizes.
-COMPACT_BOOSTING = BoostedTrees(n_trees=30, max_depth=3, learning_rate=0.2)
-COMPACT_FOREST = RandomForest(n_trees=50, max_depth=7)
-COMPACT_BALANCED_FOREST = BalancedForest(n_trees=48, max_depth=7, draws=3)
-
 AVERAGED_SEEDS = (42, 123, 456, 789, 2024)
 
 _SEARCHED_SETTINGS = {
@@ -65,10 +54,10 @@ _SEARCHED_SETTINGS = {
 def baseline_predictions(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Guess at the training churn rate for every customer: the baseline that a real model must beat."""
     customers = hold_out(read_customers(spark, data_dir).select("customer_id", "churned"), seed=seed)
-    training = customers.where("data_split = 'train'")
-    retained, churned = training.selectExpr("count_if(churned = 0)", "count_if(churned = 1)").first()
-    guessed = PipelineModel(RandomGuess(seed=seed).train(Examples(training, retained, churned, 0))).transform(customers)
-    return guessed.selectExpr(*customers.columns, "churn_prior", "INT(churn_probability) AS guess")
+    (prior,) = customers.where("data_split = 'train'").selectExpr("coalesce(avg(churned), 0)").first()
+    return customers.selectExpr(
+        "*", f"{literal(prior)} AS churn_prior", f"INT({uniform('guess', seed)} < churn_prior) AS guess"
+    )
 
 
 def random_forest_training(
@@ -85,6 +74,79 @@ def boosted_trees_training(
     return _train_and_score(spark, data_dir, output_dir, learner)
 
 
+def regularised_boosting_training(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    n_trees: int = 300,
+    max_depth: int = 4,
+    learning_rate: float = 0.05,
+    column_share: float = 0.7,
+    min_child_weight: float = 5.0,
+) -> DataFrame:
+    """Boost trees on all customers, restrained by column sampling and a minimum child weight; save and list them.
+
+    Gives one row per node. Tree 0 holds the starting log-odds, and each other root lists the entries drawn for its
+    tree.
+    """
+    sizes = {"n_trees": n_trees, "max_depth": max_depth, "learning_rate": learning_rate}
+    learner = BoostedTrees(
+        **sizes, column_share=column_share, min_child_weight=min_child_weight, row_share=1.0, churn_weight=1
+    )
+    encoder, data = encode_for_training(read_customers(spark, data_dir), folds=1)
+    model = learner.restrained(data.examples(), learner.train(data.examples()))
+    pipeline = PipelineModel([encoder, *data.as_model(model).stages])
+    save_artifact(spark, pipeline, Output(spark, output_dir).path("model"), learner.settings)
+    rows = []
+    for number, node in zip(heap_numbers(model.table).tolist(), model.table.tolist()):
+        tree, _, feature, threshold, left, value, cover = node
+        is_root = tree > 0 and number == 1
+        drawn = [data.names[entry] for entry in learner.drawn_inputs(tree, len(data.names))] if is_root else None
+        split_or_leaf = (data.names[feature], threshold, None) if left else (None, None, value)
+        rows.append((tree, number, drawn, *split_or_leaf, cover))
+    return local_frame(
+        spark,
+        rows,
+        "tree_no int, node_no int, drawn_features array<string>,"
+        " feature string, threshold double, leaf_value double, child_weight double",
+    )
+
+
+def categorical_boosting_training(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    learner: Learner = BoostedTrees(n_trees=1000, max_depth=6, row_share=1.0),
+    patience: int = 50,
+) -> DataFrame:
+    """Boost trees on the raw features, with levels as churn rates, until the validation ROC-AUC stalls.
+
+    Stores and returns the learning curve, and saves the model as of its best round.
+    """
+    customers = hold_out(read_customers(spark, data_dir), seed=learner.seed)
+    rest = materialize(hold_out(customers.where("data_split = 'train'").drop("data_split"), seed=learner.seed))
+    training = rest.where("data_split = 'train'")
+    statistics = LevelStatistics.of(training)
+    validation, test = (
+        materialize(statistics.transform(held_out).select("customer_id", "churned", "features"))
+        for held_out in (rest.where("data_split = 'test'"), customers.where("data_split = 'test'"))
+    )
+    data = TrainingSet.of(deal_folds(statistics.for_training(training), 1), FEATURES)
+    curve, best, longest = boost_until_stalled(learner, data.examples(), validation, patience)
+
+    chosen, output = replace(learner, n_trees=best.round_no), Output(spark, output_dir)
+    model = data.as_model(chosen.part_of(longest))
+    save_artifact(spark, PipelineModel([statistics, *model.stages]), output.path("model"), chosen.settings)
+    test_auc = metrics.ranking_quality(scores_of(model, test), []).first().roc_auc
+    sizes = validation.count(), test.count()
+    rows = ((step.round_no, *sizes, *step[1:], step is best, test_auc if step is best else None) for step in curve)
+    schema = (
+        "round_no int, validation_rows bigint, test_rows bigint,"
+        " train_loss double, validation_auc double, is_best boolean, test_auc double"
+    )
+    return output.publish("learning_curve", local_frame(spark, rows, schema))
+
+
 def neural_net_training(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, learner: Learner = NeuralNet()
 ) -> DataFrame:
@@ -107,7 +169,7 @@ def logistic_training(
 
 
 def forest_feature_importance(
-    spark: SparkSession, data_dir: str, learner: Learner = COMPACT_FOREST, top: int = 15
+    spark: SparkSession, data_dir: str, learner: Learner = RandomForest(), top: int = 15
 ) -> DataFrame:
     """Rank the entries of the feature vector by how much a forest trained on all customers uses them."""
     _, data = encode_for_training(read_customers(spark, data_dir), folds=1)
@@ -117,7 +179,7 @@ def forest_feature_importance(
 
 
 def trained_model_attribution_importance(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, learner: Learner = COMPACT_BOOSTING
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, learner: Learner = BoostedTrees()
 ) -> DataFrame:
     """Train and save a model, and rank its raw and engineered features by their mean absolute Shapley value."""
     return explain(*_train(spark, data_dir, output_dir, learner)).importance()
@@ -130,13 +192,13 @@ def logistic_attributions(
     return explain(*_train(spark, data_dir, output_dir, learner)).long_form("customer_id")
 
 
-def out_of_fold_predictions(spark: SparkSession, data_dir: str, learner: Learner = COMPACT_BOOSTING) -> DataFrame:
+def out_of_fold_predictions(spark: SparkSession, data_dir: str, learner: Learner = BoostedTrees()) -> DataFrame:
     """Score each customer with an encoder and a model that never saw them, and choose the threshold from that."""
     customers = deal_folds(read_customers(spark, data_dir), FOLDS, learner.seed)
 
     def score_fold(fold: int) -> DataFrame:
         others = customers.where(f"fold_no <> {fold}")
-        encoder = CustomerEncoder().fit(others)
+        encoder = CustomerEncoder(MODEL_LEVELS).fit(others)
         model = TrainingSet.of(others, encoder.names, encoder).fit(learner)
         return scores_of(model, encoder.transform(customers.where(f"fold_no = {fold}")), "fold_no")
 
@@ -175,8 +237,8 @@ def stacked_ensemble(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    boosting: Learner = COMPACT_BOOSTING,
-    forest: Learner = COMPACT_FOREST,
+    boosting: Learner = BoostedTrees(),
+    forest: Learner = RandomForest(),
 ) -> DataFrame:
     """Train boosted trees, a forest and a logistic model on their out-of-fold scores; save them as one model."""
     split = Split.of(read_customers(spark, data_dir))
@@ -201,10 +263,10 @@ def ensemble_comparison(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    boosting: Learner = COMPACT_BOOSTING,
+    boosting: Learner = BoostedTrees(),
     network: Learner = NeuralNet(),
-    balanced_forest: Learner = COMPACT_BALANCED_FOREST,
-    forest: Learner = COMPACT_FOREST,
+    balanced_forest: Learner = BalancedForest(),
+    forest: Learner = RandomForest(),
     seeds: tuple[int, ...] = AVERAGED_SEEDS,
 ) -> DataFrame:
     """Compare single models with seed averaging, stacking and blending; store the table and the blend weights."""
@@ -264,15 +326,10 @@ def greedy_forward_selection(
     data_dir: str,
     output_dir: str | None = None,
     max_features: int | None = None,
-    learner: Learner | None = None,
+    learner: Learner = selection.SELECTING_TREES,
 ) -> DataFrame:
-    """Build a small set of raw features by always adding the one that helps most, and store the history.
-
-    Class-weighted boosted stumps score the sets in one pass per step. A ``learner`` with deeper trees also sees
-    interactions, but takes five fits for every candidate at every step.
-    """
-    customers = read_customers(spark, data_dir)
-    score_sets = selection.scored_by(learner, customers) if learner else BoostedStumps(customers).mean_auc
+    """Build a small set of raw features by always adding the one that helps most, and store the history."""
+    score_sets = selection.scored_by(learner, read_customers(spark, data_dir))
     additions, (baseline,) = together(
         spark, lambda: selection.add_greedily(score_sets, max_features), lambda: score_sets([FEATURES])
     )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.functions.money import cents
+from holdfast.functions.money import cents, dollars
 from holdfast.functions.sql import array_of, literal
 from holdfast.learning.explaining import explain
 from holdfast.operators import budget as budgeting
@@ -74,10 +74,21 @@ def campaign_call_sheet(
         for field, name in (("feature", "factor"), ("attribution", "attribution"))
     )
     offer = ("INT(pick_no) AS pick_no", "churn_probability", "policy_name", COST, ROI)
-    explained = explain(picks, model).with_factors()
+    explained = explain(picks, model, customers).with_factors()
     return explained.selectExpr("customer_id", *offer, "contract", "tenure", "monthly_charges", *factors)
 
 
+def customer_recommendation_records(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Give every customer the best offer under the served model with all its economics, or the reason for no action."""
+    model, catalog, customers = _campaign_inputs(spark, data_dir, model_dir)
+    return catalog.recommendations(model.score(customers)).selectExpr(
+        *("customer_id", "tenure", "monthly_charges", "round(churn_probability, 4) AS churn_probability"),
+        *("risk_segment", "policy_id", "policy_name", "cost", "roi", "benefit", f"{dollars(cents('ltv'))} AS ltv"),
+        *(f"round({name}, 4) AS {name}" for name in ("retention_without", "retention_with")),
+        "reason",
+    )
+
+
 def policy_options(spark: SparkSession, data_dir: str, lifetime_months: int = LIFETIME_MONTHS) -> DataFrame:
     """Price every offer for every customer who is eligible for it, at the customer's last logged risk."""
     catalog, customers = _logged_inputs(spark, data_dir, lifetime_months)

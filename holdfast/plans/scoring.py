@@ -15,6 +15,8 @@ from holdfast.operators.attribution import Explained
 from holdfast.operators.binning import as_levels
 from holdfast.operators.features import CHARGE_FEATURES, RISK_FLAGS
 from holdfast.operators.information import feature_information
+from holdfast.operators.permutations import WALKS, explain_by_permutations
+from holdfast.operators.splits import SEED
 from holdfast.runtime import materialize, small_table, spread, together
 from holdfast.schema import FEATURES
 from holdfast.sources.registry import ModelRegistry
@@ -41,6 +43,19 @@ def tree_attributions(spark: SparkSession, data_dir: str, model_dir: str | None
     return _explained(spark, data_dir, model_dir).long_form("customer_id")
 
 
+def model_agnostic_attributions(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, walks: int = WALKS, seed: int = SEED
+) -> DataFrame:
+    """Split every customer's churn probability into the mean of all and one estimated Shapley value per feature.
+
+    Only predictions are used, so this serves a model of any family. The error falls with the root of ``walks``.
+    """
+    model, customers = ModelRegistry(spark, data_dir, model_dir).load(), read_customers(spark, data_dir)
+    explained = explain_by_permutations(model.score(customers), customers, model.score, walks, seed)
+    parts = explained.long_form("customer_id", "churn_probability")
+    return parts.select("customer_id", "feature", "attribution", "base_value", "churn_probability")
+
+
 def customer_explanations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, factors: int = 3, model_dir: str | None = None
 ) -> DataFrame:
@@ -77,8 +92,9 @@ def attribution_dependence(spark: SparkSession, data_dir: str, model_dir: str |
 def exemplar_waterfalls(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Trace the scores of the riskiest and the safest customer from the base value, factor by factor."""
     model = ModelRegistry(spark, data_dir, model_dir).load()
-    chosen = attribution.exemplars(model.score(read_customers(spark, data_dir)))
-    steps = explain(chosen, model).waterfall("exemplar", "customer_id")
+    customers = read_customers(spark, data_dir)
+    chosen = attribution.exemplars(model.score(customers))
+    steps = explain(chosen, model, customers).waterfall("exemplar", "customer_id")
     return steps.select("exemplar", "step_no", "customer_id", "feature", "attribution", "running_margin")
 
 

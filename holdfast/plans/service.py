@@ -1,14 +1,20 @@
 """Serving customer information to people: profiles, lookups and answers to questions."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.learning.explaining import explain
-from holdfast.operators import profiles, questions
+from holdfast.operators import budget, profiles, questions, routing
+from holdfast.operators.lookup import join_customers
 from holdfast.operators.offers import Catalog
-from holdfast.runtime import materialize, together
+from holdfast.operators.reshape import union_all
+from holdfast.runtime import collect_at_most, in_parallel, materialize, spread, together
 from holdfast.sources.registry import ModelRegistry
 from holdfast.sources.tables import read_customers, read_table
 
+MAX_PHRASES = 10_000
+
 
 def customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe every customer in one nested JSON document."""
@@ -21,31 +27,70 @@ def requested_customer_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.look_up(requests, read_customers(spark, data_dir))
 
 
+def agent_question_routing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sort the questions of the chat and of the service by the phrases in ``question_phrases``.
+
+    Gives one row for each thing that a question asks: a topic with its customer or offer, or with its budget and list
+    length. A question that asks nothing recognisable is ``unclear``.
+    """
+    phrases: dict[str, list[str]] = {}
+    for row in collect_at_most(read_table(spark, data_dir, "question_phrases"), MAX_PHRASES, "phrases"):
+        phrases.setdefault(row.topic, []).append(row.phrase)
+    catalog = Catalog.from_table(read_table(spark, data_dir, "retention_policies"))
+    sources = {"chat": read_table(spark, data_dir, "chat_questions"), "api": _service_questions(spark, data_dir)}
+    asked = union_all(
+        [rows.selectExpr(f"'{name}' AS source", "request_id", "question") for name, rows in sources.items()]
+    )
+    return routing.route(spread(asked), phrases, catalog).distinct()
+
+
 def agent_question_answers(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Answer the logged plain-language questions: one row per question and customer named, or one if it names none.
+    """Answer the service's plain-language questions: one row per customer or offer named, or per page of a list.
 
-    Only the customers asked about are explained, each once, and the whole base is ranked only if a question needs it.
+    Only the customers in the answers are explained, each once, and the whole base is ranked only if a question needs
+    it.
     """
-    logged = read_table(spark, data_dir, "api_requests").where("endpoint = '/agent/query'")
-    asked, model, catalog, customers = together(
+    return _answers(spark, data_dir, model_dir, _service_questions(spark, data_dir))
+
+
+def chat_question_answers(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Answer the questions typed into the dashboard's chat, in the same way as those sent to the service."""
+    typed = read_table(spark, data_dir, "chat_questions").selectExpr("*", "STRING(NULL) AS customer_id")
+    return _answers(spark, data_dir, model_dir, typed)
+
+
+def _service_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "api_requests").where("endpoint = '/agent/query'")
+
+
+def _answers(spark: SparkSession, data_dir: str, model_dir: str | None, logged: DataFrame) -> DataFrame:
+    catalog = Catalog.from_table(read_table(spark, data_dir, "retention_policies"))
+    asked, model, customers = together(
         spark,
-        lambda: materialize(questions.interpret(logged).distinct()),
+        lambda: materialize(questions.interpret(spread(logged), catalog).distinct()),
         ModelRegistry(spark, data_dir, model_dir).load,
-        lambda: Catalog.from_table(read_table(spark, data_dir, "retention_policies")),
         lambda: read_customers(spark, data_dir),
     )
-    named = customers.join(questions.mentions(asked).select("customer_id").distinct(), "customer_id", "left_semi")
-    answers = questions.about_customers(asked, explain(catalog.best(model.score(named)), model).with_factors())
 
-    for kind, longest in asked.where("kind <> 'customer'").groupBy("kind").max("max_customers").collect():
+    def explained(wanted: DataFrame) -> DataFrame:
+        chosen = customers.join(wanted.select("customer_id").distinct(), "customer_id", "left_semi")
+        return explain(catalog.best(model.score(chosen)), model, customers).with_factors()
+
+    def answer(kind: str) -> DataFrame:
         these = asked.where(f"kind = '{kind}'")
+        if kind == "customer":
+            return questions.about_customers(these, explained(questions.mentions(these)))
         if kind == "budget":
-            more = questions.about_budgets(these, catalog.candidates(model.score(customers)), longest)
-        elif kind == "ranking":
-            more = questions.about_ranking(these, model.score(customers), longest)
-        elif kind == "what_if":
-            more = questions.about_offers(these, catalog.what_if(model.score(customers)))
-        else:
-            more = questions.decline(these)
-        answers = answers.unionByName(more, allowMissingColumns=True)
-    return answers
+            offered = ("customer_id", "churn_probability", "policy_name", "cost_cents", "roi_cents")
+            candidates = materialize(catalog.candidates(model.score(customers)).select(*offered))
+            picks = materialize(budget.fund(candidates, these.select(*budget.PLAN).distinct()))
+            factors = explained(picks).select("customer_id", "factors")
+            return questions.about_budgets(these, join_customers(picks, factors, "budget_cents"))
+        if kind == "what_if":
+            return questions.about_offers(these, catalog.what_if(model.score(customers)))
+        if kind == "unclear":
+            return questions.ask_back(these, catalog)
+        return questions.about_ranking(these, model.score(customers), kind, longest[kind])
+
+    longest = {"customer": 0, **dict(asked.groupBy("kind").max("max_customers").collect())}
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), in_parallel(spark, answer, longest))

@@ -75,9 +75,11 @@ def broadcast_if_small(frame: DataFrame, limit: int = 200_000) -> DataFrame:
     return local_frame(frame.sparkSession, rows, frame.schema).hint("broadcast")
 
 
-def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+def in_parallel(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = CONCURRENT_ACTIONS
+) -> list[Result]:
     """Submit the independent Spark work of ``action`` for several items at once, and keep the items' order."""
-    with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         try:
             return [future.result() for future in pending]

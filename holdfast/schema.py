@@ -45,6 +45,8 @@ TABLES = {
         "requested_at": "timestamp",
         "logged_at": "timestamp",
     },
+    "chat_questions": {"request_id": "bigint", "asked_at": "timestamp", "question": "string"},
+    "question_phrases": {"phrase_id": "bigint", "phrase": "string", "topic": "string"},
     "score_log": {
         "score_id": "bigint",
         "customer_id": "string",

@@ -6,6 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.functions.risk import log_odds
 from holdfast.operators.ordered import newest_per_key, row_numbers
 from holdfast.operators.trees import TreeModel
 from holdfast.runtime import local_frame
@@ -31,7 +32,7 @@ class TrainedModel:
     def score(self, customers: DataFrame) -> DataFrame:
         """Add ``margin`` (log-odds) and ``churn_probability``."""
         require_columns(customers, FEATURES, f"The input of model version {self.version}")
-        margin = "ln(greatest(churn_probability, 1e-300)) - ln(greatest(1 - churn_probability, 1e-300)) AS margin"
+        margin = f"{log_odds('churn_probability')} AS margin"
         return self.fitted.transform(customers).selectExpr(*customers.columns, margin, "churn_probability")
 
 

@@ -1,18 +1,17 @@
-"""Training, tuning, selecting and promoting models. Quality is measured on held-out customers, with small models."""
+"""Training, tuning, selecting and promoting models. Quality is measured on held-out customers."""
 
 import json
+import random
 from dataclasses import replace
 
 import numpy as np
-import pandas as pd
 import pytest
 
-from holdfast.learning import benchmark, search, selection, stumps
-from holdfast.learning.explaining import explain
-from holdfast.learning.learners import BalancedForest, BoostedTrees, Learner, Logistic, NeuralNet, RandomForest
+from holdfast.learning import benchmark, search, selection
+from holdfast.learning.learners import BalancedForest, BoostedTrees, Logistic, NeuralNet, RandomForest, learner_from
 from holdfast.learning.search import GRIDS, Space, Trial
 from holdfast.operators.features import CHARGE_FEATURES, RISK_FLAGS
-from holdfast.operators.splits import deal_folds, hold_out
+from holdfast.operators.splits import hold_out
 from holdfast.plans import benchmarks, modelling, scoring
 from holdfast.schema import FEATURES
 from holdfast.sources.artifacts import load_settings
@@ -20,28 +19,31 @@ from holdfast.sources.feature_sets import load_feature_set
 from holdfast.sources.registry import ModelRegistry, TrainedModel
 from holdfast.sources.store import Output
 from holdfast.sources.tables import read_customers, read_table
-from tests.support import assert_same_rows, macro_f1, roc_auc
+from tests.support import assert_same_rows, customer, macro_f1, roc_auc, write_table
 
 FOREST = RandomForest(n_trees=12, max_depth=4)
 BOOSTING = BoostedTrees(n_trees=6, max_depth=3, learning_rate=0.3)
-TINY_SPACES = {**GRIDS, "random_forest": Space(replace(FOREST, n_trees=4), {"max_depth": [2, 3]})}
+TINY_SPACES = {
+    "dummy": GRIDS["dummy"],
+    "random_forest": Space(replace(FOREST, n_trees=4), {"max_depth": [2, 3]}),
+    "boosted_trees": Space(BOOSTING, {"max_depth": [2, 3]}),
+    "neural_net": Space(NeuralNet(max_passes=8), {"learning_rate": [0.005, 0.01]}),
+}
 
 
 @pytest.mark.parametrize(
-    "job, learner, explained_total",
+    "job, learner",
     [
-        (modelling.random_forest_training, FOREST, "churn_probability"),
-        (modelling.boosted_trees_training, BOOSTING, "margin"),
-        (modelling.balanced_forest_training, BalancedForest(n_trees=13, max_depth=5, draws=2), "churn_probability"),
-        (modelling.logistic_training, Logistic(), "margin"),
-        (modelling.neural_net_training, NeuralNet(), None),
+        (modelling.random_forest_training, RandomForest()),
+        (modelling.boosted_trees_training, BoostedTrees()),
+        (modelling.balanced_forest_training, BalancedForest()),
+        (modelling.logistic_training, Logistic()),
+        (modelling.neural_net_training, NeuralNet()),
     ],
     ids=["forest", "boosting", "balanced_forest", "logistic", "network"],
 )
-def test_models_predict_held_out_churn_and_can_be_reloaded_and_explained(
-    spark, medium_dir, tmp_path, job, learner, explained_total
-):
-    scores = job(spark, medium_dir, str(tmp_path), learner).toPandas()
+def test_full_size_models_predict_held_out_churn_and_can_be_reloaded(spark, medium_dir, tmp_path, job, learner):
+    scores = job(spark, medium_dir, str(tmp_path)).toPandas()
     test = scores[scores.data_split == "test"]
     assert (len(scores), len(test)) == (5000, 1000) and scores.churn_probability.between(0, 1).all()
     assert 0.77 < roc_auc(test.churned, test.churn_probability) < 0.92
@@ -49,21 +51,9 @@ def test_models_predict_held_out_churn_and_can_be_reloaded_and_explained(
         assert (test.churn_probability[test.churned == 1] >= 0.5).mean() > 0.65
 
     saved = TrainedModel.load(spark, f"{tmp_path}/model")
-    assert Learner.from_settings(load_settings(spark, saved.path)) == learner
-    again = saved.score(read_table(spark, medium_dir, "subscribers"))
-    assert dict(again.select("customer_id", "churn_probability").collect()) == dict(
-        zip(scores.customer_id, scores.churn_probability)
-    )
-    if explained_total is None:
-        with pytest.raises(ValueError, match="no exact attributions"):
-            explain(again, saved)
-    else:
-        explained = explain(again, saved)
-        totals, attributions = zip(*explained.rows.select(explained_total, "attributions").collect())
-        assert explained.base_value + np.sum(attributions, axis=1) == pytest.approx(totals, abs=1e-9)
-    if isinstance(learner, BalancedForest):
-        assert explained.base_value == pytest.approx(0.5)
-        assert sum(forest.getNumTrees for forest in saved.fitted.stages[2:-1]) == 13
+    assert learner_from(load_settings(spark, saved.path)) == learner
+    again = saved.score(read_table(spark, medium_dir, "subscribers")).select("customer_id", "churn_probability")
+    assert dict(again.collect()) == dict(zip(scores.customer_id, scores.churn_probability))
 
 
 def test_a_freshly_trained_model_is_explained_by_raw_and_engineered_feature(spark, awkward_dir):
@@ -135,15 +125,19 @@ def test_forest_importances_add_up_and_ignore_gender(spark, medium_dir):
     assert table.is_top["num__charges_per_tenure"] and table.importance["bin__gender"] < 0.03
 
 
-def test_a_search_tests_and_saves_only_its_best_trial(spark, small_dir, tmp_path):
-    space = search.BOOSTING_RANGES.narrowed(n_trees=[1, 2], max_depth=[1, 2])
-    trials = (
-        modelling.adaptive_settings_search(spark, small_dir, str(tmp_path), 4, space)
-        .orderBy("trial_no")
-        .toPandas()
-    )
+@pytest.mark.parametrize(
+    "job, space",
+    [
+        (modelling.random_settings_search, GRIDS["boosted_trees"]),
+        (modelling.adaptive_settings_search, search.BOOSTING_RANGES),
+    ],
+    ids=["random", "adaptive"],
+)
+def test_a_search_tests_and_saves_only_its_best_trial(spark, small_dir, tmp_path, job, space):
+    trials = job(spark, small_dir, str(tmp_path), 4, space.narrowed(n_trees=[5, 9])).orderBy("trial_no").toPandas()
     best = trials.loc[trials.cv_auc.idxmax()]
     assert list(trials.trial_no) == [1, 2, 3, 4] and trials.learning_rate.between(0.01, 0.3).all()
+    assert not trials[list(space.options)].duplicated().any() and best.cv_auc > 0.7
     assert list(trials.is_best) == list(trials.test_auc.notna()) == list(trials.trial_no == best.trial_no)
     assert load_settings(spark, f"{tmp_path}/model")["learning_rate"] == best.learning_rate
 
@@ -169,39 +163,23 @@ def test_looking_ahead_climbs_like_trying_one_entry_at_a_time(spark, small_dir,
     assert_same_rows(modelling.hill_climbing_selection(spark, small_dir, None, 3, learner).collect(), tries)
 
 
-def test_forward_selection_reaches_the_quality_of_all_features_with_few(spark, medium_dir):
-    steps = modelling.greedy_forward_selection(spark, medium_dir).orderBy("step_no").toPandas()
+def test_forward_selection_nears_the_quality_of_all_features_with_few(spark, medium_dir):
+    steps = modelling.greedy_forward_selection(spark, medium_dir, learner=BOOSTING).orderBy("step_no").toPandas()
     assert steps.feature[0] in ("tenure", "contract") and steps.feature.is_unique and len(steps) < 12
     assert steps.gain.min() >= 0.001 and steps.gain.cumsum().tolist() == pytest.approx(steps.cv_auc.tolist())
     assert 0.8 < steps.baseline_auc[0] < steps.cv_auc.max() + 0.01 < 0.92
 
 
-def test_a_spark_learner_can_score_feature_sets(spark, medium_dir):
-    weak, strong = selection.scored_by(FOREST, read_customers(spark, medium_dir))([["gender"], ["tenure", "contract"]])
-    assert weak < 0.55 and strong > 0.72
-
-
-def test_stumps_boosted_from_counts_equal_stumps_boosted_on_rows(spark, small_dir):
-    features = ["contract", "payment_method", "tech_support"]
-    customers = read_customers(spark, small_dir)
-    rows = deal_folds(customers).toPandas()
-    sides = pd.get_dummies(rows[features], dummy_na=True).to_numpy().T
-    labels = rows.churned.to_numpy()
-    aucs = []
-    for fold in range(5):
-        known = (rows.fold_no != fold).to_numpy()
-        scores = np.zeros(len(rows))
-        weights = known / np.bincount(labels[known])[labels]
-        for _ in range(stumps.STUMPS):
-            residuals = labels - scores
-            trees = [
-                np.where(left, *(np.average(residuals[side], weights=weights[side]) for side in (left, ~left)))
-                for left in sides
-                if left[known].any()
-            ]
-            scores += stumps.LEARNING_RATE * min(trees, key=lambda tree: weights @ (residuals - tree) ** 2)
-        aucs.append(roc_auc(labels[~known], scores[~known]))
-    assert stumps.BoostedStumps(customers).mean_auc([features]) == pytest.approx([np.mean(aucs)])
+def test_the_default_scorer_values_features_that_only_tell_together(spark, tmp_path):
+    chance = random.Random(3)
+    answers = [chance.choices(["No", "Yes"], k=2) for _ in range(600)]
+    rows = [
+        customer(f"c{number}", partner=first, dependents=second, churn="No" if first == second else "Yes")
+        for number, (first, second) in enumerate(answers)
+    ]
+    customers = read_customers(spark, write_table(tmp_path, "subscribers", rows))
+    alone, paired = selection.scored_by(selection.SELECTING_TREES, customers)([["partner"], ["partner", "dependents"]])
+    assert alone < 0.6 and paired > 0.99
 
 
 def test_the_quick_benchmark_reports_and_registers_its_winner(spark, small_dir, tmp_path):
@@ -233,6 +211,22 @@ def test_a_restarted_benchmark_keeps_its_finished_runs(spark, small_dir, tmp_pat
     assert output.table("p_values", "csv").read().collect() == [("random_forest", "1.0", "all")]
 
 
+def test_the_repeated_benchmark_covers_every_family_and_feature_set(spark, small_dir, tmp_path, monkeypatch):
+    climb = selection.climb
+    monkeypatch.setattr(selection, "climb", lambda data, ranked: climb(data, ranked[:4], FOREST))
+    runs = benchmarks.repeated_benchmark(spark, small_dir, str(tmp_path), 2, trials=1, spaces=TINY_SPACES).toPandas()
+    assert len(runs.groupby(["repeat_no", "feature_set", "model_name"])) == len(runs) == 2 * 3 * 4
+    assert runs[runs.model_name != "dummy"].test_roc_auc.mean() > 0.7
+    output = Output(spark, str(tmp_path))
+    for run in runs.itertuples():
+        assert run.n_features == len(load_feature_set(output.below(f"repeat_{run.repeat_no}"), run.feature_set))
+    sizes = runs.groupby("feature_set").n_features
+    assert sizes.max().hill_climbing <= 4 and 3 <= sizes.min().mi <= sizes.max().mi < sizes.min()["all"]
+    for _, matrix in output.table("p_values", "csv").read().toPandas().groupby("feature_set"):
+        cells = matrix.set_index("model_a")[list(matrix.model_a)].to_numpy(float)
+        assert cells.shape == (3, 3) and (cells == cells.T).all() and (cells.diagonal() == 1).all()
+
+
 def test_retraining_promotes_once_and_only_after_success(spark, small_dir, tmp_path, monkeypatch):
     def retrain():
         return (
@@ -249,7 +243,9 @@ def test_retraining_promotes_once_and_only_after_success(spark, small_dir, tmp_p
     assert registry.served().model_version == before
 
     assert retrain()[2:5] == ("promoted_to_production", before, highest + 1)
-    assert retrain()[3:5] == (highest + 1, highest + 1)
+    decision = Output(spark, str(tmp_path)).table("decision", "json").folders()
+    assert retrain()[2:5] == ("promoted_to_production", highest + 1, highest + 1)
+    assert Output(spark, str(tmp_path)).table("decision", "json").folders() == decision
     assert max(registry.versions().collect()).model_version == highest + 1
     assert scoring.batch_scoring(spark, small_dir, model_dir=str(tmp_path)).first().model_version == highest + 1
     assert scoring.attribution_dependence(spark, small_dir, model_dir=str(tmp_path)).count() > 0

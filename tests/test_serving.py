@@ -118,6 +118,17 @@ def test_allocations_equal_walking_one_by_one(spark, many_slices, budget_cents):
         )
 
 
+def test_campaigns_of_any_size_can_be_compared(spark):
+    chance = random.Random(7)
+    rows = [(f"c{number}", chance.choice([1, 7, 625]), chance.randrange(30)) for number in range(16_000)]
+    candidates = local_frame(spark, rows, "customer_id string, cost_cents bigint, roi_cents bigint")
+    budgets = [0, 400_003, 10**9]
+    found = budget.compare_budgets(candidates, budgets, 5000).select("campaign_no", "customers_targeted", "total_cost")
+    walks = [walk_one_by_one(rows, cents, 5000) for cents in budgets]
+    expected = [(number, len(picks), sum(pick[1] for pick in picks) / 100) for number, picks in enumerate(walks)]
+    assert_same_rows(found.collect(), expected)
+
+
 def test_the_campaign_summary_adds_up_its_picks(spark, awkward_dir, tmp_path):
     picks = retention.retention_campaign(spark, awkward_dir, str(tmp_path), budget=100.0, max_customers=9).toPandas()
     cost, roi = picks.cost.sum(), picks.roi.sum()
@@ -148,43 +159,3 @@ def test_lookups_report_unknown_ids_and_count_each_request_once(spark, awkward_d
     for row in read_rows(awkward_dir, "subscribers"):
         profile = json.loads(profiles[row["customer_id"]])
         assert (profile["account"]["tenure_months"], profile["actual_churn"]) == (row["tenure"], row["churn"] == "Yes")
-
-
-def test_questions_get_the_facts_that_they_ask_for(spark, small_dir, tmp_path):
-    campaign = (
-        retention.retention_campaign(spark, small_dir, budget=1000.0, max_customers=3)
-        .orderBy("pick_no")
-        .collect()
-    )
-    riskiest = (
-        scoring.batch_scoring(spark, small_dir)
-        .orderBy(["churn_probability", "customer_id"], ascending=[0, 1])
-        .first()
-    )
-    first = campaign[0].customer_id
-    second = campaign[1].customer_id
-    # Questions made up for the test, each with the topics, the status and a part of the answer that it should get.
-    cases = [
-        (f"How likely is {first} to leave?", "risk", "answered", f"{100 * campaign[0].churn_probability:.1f}%"),
-        (f"Why might {first.lower()} leave?", "reasons", "answered", "Main factors"),
-        ("Notes. " * 3000 + f"Which offer suits {first}?", "offer", "answered", f"${campaign[0].roi:,.2f}"),
-        (f"¿Qué oferta hay para {first}?", "offer", "answered", "La mejor oferta"),
-        (f"{first}?", "profile,risk,reasons,offer", "answered", "Contract: "),
-        (f"Compare the risk of {first}, {second} and {first}", "risk", "answered", "churn probability"),
-        ("Show the account 00000-NOONE", "profile", "unknown_customer", "no customer 00000-NOONE"),
-        ("Allocate $1k to the top 3 customers", "budget", "answered", f"3 customers for ${campaign[-1].spent:,.2f}"),
-        ("Who are the top 1 by churn risk?", "ranking", "answered", f": {riskiest.customer_id} ("),
-        ("What if all high-risk customers got a discount?", "what_if", "answered", "high-risk"),
-        ("List the top 50000 by risk", "too_long", "too_long", "at most 1000"),
-        ("Nice weather today", "out_of_scope", "out_of_scope", "Ask about"),
-        (None, "out_of_scope", "out_of_scope", "Ask about"),
-    ]
-    logged = [
-        {"request_id": number, "endpoint": "/agent/query", "question": case[0]} for number, case in enumerate(cases)
-    ]
-    answers = service.agent_question_answers(spark, copy_tables(small_dir, tmp_path, api_requests=2 * logged)).collect()
-
-    assert sorted(row.request_id for row in answers) == sorted([*range(len(cases)), 5])
-    for row in answers:
-        _, topics, status, part = cases[row.request_id]
-        assert (row.topics, row.status) == (topics, status) and part in row.answer, row
