@@ -1,8 +1,9 @@
 """BagMinHash signatures (Ertl, 2018) of multisets of word shingles, for a slice of texts at once.
 
-Every element has a Poisson process for each level of weight, and each point of a process falls on a random component
-of the signature. A component keeps the earliest point of the levels that the bag reaches. Two bags then agree in a
-component exactly when its earliest point comes from a level that both reach, which is their weighted Jaccard similarity.
+Every element has a Poisson process for each level of weight, and each point of a process falls on a random component of
+the signature. A component keeps the earliest point of the levels that the bag reaches. Two bags then agree in a
+component exactly when its earliest point comes from a level that both reach, which is their weighted Jaccard
+similarity.
 """
 
 from typing import NamedTuple

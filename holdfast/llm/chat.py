@@ -97,8 +97,8 @@ INSTRUCT = ChatTemplate(
 def format_conversations(turns: DataFrame, template: ChatTemplate = INSTRUCT, turns_per_part: int = 256) -> DataFrame:
     """Run the template over each conversation, and return its ``segments``, each a ``text`` and a ``loss`` flag.
 
-    A conversation is one row, unless it is very long: then it comes as ``n_parts`` rows, numbered by ``part`` from 0, of
-    about ``turns_per_part`` turns each, so that no task holds it whole. Each row has its ``n_turns`` and the
+    A conversation is one row, unless it is very long: then it comes as ``n_parts`` rows, numbered by ``part`` from 0,
+    of about ``turns_per_part`` turns each, so that no task holds it whole. Each row has its ``n_turns`` and the
     ``n_violations`` of the turn order among them. After a violation the machine goes on from the role that it met, so
     nothing is dropped. ``ends_well`` says whether the whole conversation ends in a final state.
 

@@ -48,7 +48,7 @@ class Chunking:
         return np.flatnonzero(is_border)
 
     def runs(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """First and end word of the shortest long enough run of chunks from each chunk on, and up to each text's end."""
+        """First and end word of the shortest long enough run from each chunk on, and up to each text's end."""
         borders = self.borders(words)
         starts = borders[:-1]
         starts = starts[starts + self.min_words <= words.first[words.rows[starts] + 1]]
@@ -75,9 +75,9 @@ def gear_hashes(words: Words) -> np.ndarray:
 def remove_repeated_passages(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """``doc_id``, ``text`` without its repeats, the ``removed`` spans and ``removed_chars``, for every row.
 
-    The first occurrence stays: that in the smallest ``doc_id`` (null last), and there the earliest. Words must be equal,
-    while the white space between them may differ. Only whole chunks go, so a few words at the edges of a passage may
-    remain. Spans count code points of the original text and exclude their end.
+    The first occurrence stays: that in the smallest ``doc_id`` (null last), and there the earliest. Words must be
+    equal, while the white space between them may differ. Only whole chunks go, so a few words at the edges of a passage
+    may remain. Spans count code points of the original text and exclude their end.
 
     A null text stays null. Rows with equal id and text are one document and get the same result, and further columns
     are ignored.

@@ -113,7 +113,7 @@ def heaviest_filling(lengths: np.ndarray, weights: np.ndarray, available: np.nda
 def _lengths_to_price(
     fitting: np.ndarray, lengths: np.ndarray, waiting: np.ndarray, room: int, draws: np.random.Generator
 ) -> np.ndarray:
-    """Partial pricing: lengths drawn by their waiting tokens, and the longest that fits beside each of them or alone."""
+    """Partial pricing: lengths drawn by their waiting tokens, and the longest that fits beside each or alone."""
     if len(fitting) <= PRICED_LENGTHS:
         return fitting
     race = draws.exponential(size=len(fitting)) / (waiting[fitting] * lengths[fitting])

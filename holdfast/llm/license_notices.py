@@ -31,7 +31,7 @@ NOTICES = (
     Notice("mpl", "Subject to the terms of the Mozilla Public License", "mozilla"),
     Notice("epl", "Made available under the terms of the Eclipse Public License", "eclipse license"),
     Notice("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    Notice("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee"),
+    Notice("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose"),
     Notice("unlicense", "This is free and unencumbered software released into the public domain", "unencumbered"),
     Notice("cc0", "CC0 1.0 Universal Public Domain Dedication", "cc0"),
     Notice("cc-by", "Licensed under CC BY", "cc", "nc sa nd"),

@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.llm.joins import join_null_safe, salted_join
+from holdfast.llm.joins import salted_join
 from holdfast.llm.words import Words, text_function
 from holdfast.operators.ordered import row_numbers, running_totals
 from holdfast.runtime import materialize
@@ -17,7 +17,7 @@ _ROW_KEY = ("doc_id", "source", "text_hash")
 
 
 def measure(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``source``, ``text_hash`` and ``size`` of each row: its words between ASCII white space, 0 if null."""
+    """Each row's ``doc_id``, ``source``, ``text_hash`` and ``size``: its words between white space, 0 if null."""
     counted = text_function(lambda texts: {"size": Words(texts).counts}, "size long")("text")
     sizes = docs.select("doc_id", "source", F.xxhash64("text").alias("text_hash"), counted["size"].alias("size"))
     return materialize(sizes)
@@ -30,7 +30,9 @@ def cyclic_weights(sizes: DataFrame, cycle: tuple[float, ...] = (1, 2, 3)) -> Da
     return row_numbers(sources, "place", ["source_key"]).select("source", weight.alias("weight"))
 
 
-def plan_mix(sizes: DataFrame, weights: DataFrame, share: float = 1.0, max_epochs: int = 3, seed: int = 42) -> DataFrame:
+def plan_mix(
+    sizes: DataFrame, weights: DataFrame, share: float = 1.0, max_epochs: int = 3, seed: int = 42
+) -> DataFrame:
     """Add ``source_size``, ``target`` and ``copies``, how often the mix takes the row, to the result of ``measure``.
 
     The sources share ``share`` of all words by ``weights``, which has one row per ``source``. No target exceeds

@@ -1,9 +1,9 @@
 """Classes of near-duplicate documents, from banded BagMinHash signatures and exact multiset overlap.
 
 Candidates are never listed as pairs. Exact copies collapse first. Texts that share buckets form families, families are
-cut into blocks of bounded size, and a task checks the texts of one or two blocks, a tile, and returns only as many links
-as it takes to connect them. A family of any size that is one class costs linear work. Only the strays that stay outside
-their family's main class are compared with all that share a bucket with them, in further tiles.
+cut into blocks of bounded size, and a task checks the texts of one or two blocks, a tile, and returns only as many
+links as it takes to connect them. A family of any size that is one class costs linear work. Only the strays that stay
+outside their family's main class are compared with all that share a bucket with them, in further tiles.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -43,8 +43,8 @@ class NearCopies:
 def near_duplicate_classes(docs: DataFrame, settings: NearCopies = NearCopies()) -> DataFrame:
     """``doc_id`` and ``class_id``, the smallest id of its class, for every row.
 
-    Two texts are linked if the weighted Jaccard similarity of their shingle counts reaches the threshold, and a class is
-    all that links connect. Case and white space are ignored, and a text of too few words only matches its copies.
+    Two texts are linked if the weighted Jaccard similarity of their shingle counts reaches the threshold, and a class
+    is all that links connect. Case and white space are ignored, and a text of too few words only matches its copies.
 
     Null and empty texts form one class. Rows with the same id are one document and so in one class, a row with a null
     id has a null class, and further columns are ignored.
@@ -138,7 +138,9 @@ def _visits_of_strays(labelled: DataFrame, settings: NearCopies) -> DataFrame:
 
     seats = placed.select("node", "label", "block", "stray", F.explode("buckets").alias("bucket"))
     blocks = F.collect_set("block").alias("blocks"), F.expr("collect_set(IF(stray, block, NULL)) AS stray_blocks")
-    buckets = seats.groupBy("bucket").agg(F.expr("min(label) < max(label) AS mixed"), F.count("*").alias("size"), *blocks)
+    buckets = seats.groupBy("bucket").agg(
+        F.expr("min(label) < max(label) AS mixed"), F.count("*").alias("size"), *blocks
+    )
     unsettled = salted_join(seats, materialize(buckets.where("mixed")), ["bucket"], "node", counted_in="size")
     meetings = unsettled.selectExpr("node", "label", "block", "explode(IF(stray, blocks, stray_blocks)) AS other")
     return meetings.selectExpr("xxhash64(least(block, other), greatest(block, other)) AS tile", "node", "label")

@@ -53,7 +53,7 @@ _LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
 class Page(NamedTuple):
-    """A page's own text, the number of blocks deleted as template, and for each subtree whether it is in the article."""
+    """A page's own text, the number of blocks deleted as template, and which subtrees are in the article."""
 
     text: str
     n_template_blocks: int

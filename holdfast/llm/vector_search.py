@@ -68,7 +68,7 @@ def nearest_neighbours(
     n_shards, n_query_blocks = together(vectors.sparkSession, lambda: n_blocks(vectors), lambda: n_blocks(queries))
 
     def dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int):
-        place = f"CAST(pmod(xxhash64(vec_id), {n_own}) AS INT) AS {own}", f"explode(sequence(0, {n_other - 1})) AS {other}"
+        place = f"INT(pmod(xxhash64(vec_id), {n_own})) AS {own}", f"explode(sequence(0, {n_other - 1})) AS {other}"
         return rows.selectExpr("*", *place, "size(embedding) AS dimension").groupBy("shard", "block", "dimension")
 
     def search(key: tuple, asking: pa.Table, indexed: pa.Table) -> pa.Table:
@@ -100,7 +100,9 @@ def _ids_and_units(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return rows["vec_id"].to_numpy(), _units(values.astype(float).reshape(len(rows), -1))
 
 
-def _search_shard(asking: pa.Table, indexed: pa.Table, k: int, probes: int, hashing: Hashing, is_first: bool) -> pa.Table:
+def _search_shard(
+    asking: pa.Table, indexed: pa.Table, k: int, probes: int, hashing: Hashing, is_first: bool
+) -> pa.Table:
     ids, units = _ids_and_units(indexed)
     family = HashFamily(hashing, units.shape[1])
     tables = HashTables(family.keys(units))

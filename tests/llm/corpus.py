@@ -23,7 +23,9 @@ ODD_TEXTS = [
 
 def prose(seed, n_words: int) -> str:
     chance = random.Random(str(seed))
-    return " ".join("".join(chance.choices(string.ascii_lowercase + "éß", k=chance.randint(1, 9))) for _ in range(n_words))
+    return " ".join(
+        "".join(chance.choices(string.ascii_lowercase + "éß", k=chance.randint(1, 9))) for _ in range(n_words)
+    )
 
 
 def edited(text: str, seed, n_edits: int) -> str:

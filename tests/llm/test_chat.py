@@ -13,7 +13,9 @@ TURN = "conv_id long, turn long, role string, text string"
 ROLES = {"s": "system", "u": "user", "a": "assistant", "t": "tool"}
 
 TAGGED = ChatTemplate(
-    formats={role: TurnFormat(f"<|start|>{role}\n", "<|end|>\n", *[role == "assistant"] * 2) for role in ROLES.values()},
+    formats={
+        role: TurnFormat(f"<|start|>{role}\n", "<|end|>\n", *[role == "assistant"] * 2) for role in ROLES.values()
+    },
     follows={START: ("user",), "user": ("assistant",), "assistant": ("user", "tool"), "tool": ("assistant",)},
     final=("assistant",),
     opening="",
@@ -35,7 +37,9 @@ def test_segments_mark_the_turns_and_train_on_the_replies(spark):
     (row,) = format_conversations(turns).collect()
     assert "".join(text for text, _ in row.segments) == r"<s>[SYS]Be kind[/SYS][INST]a\\b[/INST][REPLY]Hi <\/s></s>"
     assert [text for text, loss in row.segments if loss] == [r"Hi <\/s>"]
-    assert [text for text, loss in format_conversations(turns, TAGGED).first().segments if loss] == ["Hi </s>", "<|end|>\n"]
+    assert [
+        text for text, loss in format_conversations(turns, TAGGED).first().segments if loss
+    ] == ["Hi </s>", "<|end|>\n"]
 
 
 def test_the_machine_counts_violations_of_the_turn_order(spark):
@@ -74,7 +78,9 @@ def test_huge_conversations_come_in_bounded_parts_that_continue_the_machine(spar
 
 
 def test_odd_rows_and_no_rows(spark):
-    rows = [(1, None, "user", "last"), (1, 0, None, None), (1, 1, "user", "b"), (1, 1, "user", "a"), (1, 1, "user", "a")]
+    rows = [
+        (1, None, "user", "last"), (1, 0, None, None), (1, 1, "user", "b"), (1, 1, "user", "a"), (1, 1, "user", "a")
+    ]
     rows += [(None, turn, "user", text) for turn, text in enumerate(ODD_TEXTS)]
     turns = with_clashes(rows_of(spark, rows, TURN), "part", "turns", "segments", "range")
     assert read_back(format_conversations(turns)) == {

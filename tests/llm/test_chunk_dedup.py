@@ -46,14 +46,18 @@ def test_any_passage_of_51_words_shares_a_run_whatever_surrounds_it():
     for seed in range(300):
         chance = random.Random(seed)
         passage = prose(seed, 51) if seed % 2 else " ".join(chance.choices("abc", k=51))
-        first, second = (f"{prose((seed, n), chance.randrange(40))} {passage} {prose((n, seed), 9 * n)}" for n in (0, 1))
+        first, second = (
+            f"{prose((seed, n), chance.randrange(40))} {passage} {prose((n, seed), 9 * n)}" for n in (0, 1)
+        )
         assert runs_of(first) & runs_of(second)
 
 
 def test_later_occurrences_go_and_everything_else_stays(spark, many_slices):
     passage, line = prose("passage", 120), prose("line", 15)
     texts = [f"{prose(n, 40 + n)}\n{passage}\n{prose(-n, 30)}" for n in range(1, 31)]
-    texts += [texts[0], f"{line}\n{prose('x', 90)}", f"{line}\n{prose('y', 90)}", f"{prose('z', 80)} and {prose('z', 80)}"]
+    texts += [
+        texts[0], f"{line}\n{prose('x', 90)}", f"{line}\n{prose('y', 90)}", f"{prose('z', 80)} and {prose('z', 80)}"
+    ]
     found = by_id(remove_repeated_passages(documents(spark, texts, partitions=7)))
     assert [n for n in range(34) if found[n].text == texts[n]] == [0, 31, 32]
     for n in range(1, 30):
@@ -66,7 +70,9 @@ def test_later_occurrences_go_and_everything_else_stays(spark, many_slices):
 
 def test_odd_rows_and_no_rows(spark):
     long = prose(1, 150_000)
-    rows = [(n, text, None) for n, text in enumerate(ODD_TEXTS[:-1])] + [(20, long, ""), (20, long, ""), (None, long, "")]
+    rows = [(n, text, None) for n, text in enumerate(ODD_TEXTS[:-1])] + [
+        (20, long, ""), (20, long, ""), (None, long, "")
+    ]
     docs = with_clashes(rows_of(spark, rows), "variant", "spans", "removed")
     found = Counter((row.doc_id, row.text) for row in remove_repeated_passages(docs).collect())
     assert found == Counter([*(row[:2] for row in rows[:-1]), (None, "")])

@@ -61,7 +61,9 @@ def test_targets_are_capped_and_reshared_and_the_mix_meets_them(spark, many_slic
     assert {row.source: row.target for row in planned} == pytest.approx(targets)
     assert words_by_source(planned, "copies") == pytest.approx(targets, abs=0.5)
     assert {row.copies for row in planned} == {0, 1, 2, 3}
-    assert Counter(row.doc_id for row in apply_mix(docs, plan).collect()) == +Counter({r.doc_id: r.copies for r in planned})
+    assert Counter(row.doc_id for row in apply_mix(docs, plan).collect()) == +Counter(
+        {r.doc_id: r.copies for r in planned}
+    )
 
     again = measure(rows_of(spark, rows[::-1], partitions=5))
     assert set(plan_mix(again, cyclic_weights(again)).collect()) == set(planned)
@@ -82,7 +84,9 @@ def test_odd_rows_and_no_rows(spark):
     planned, mixed = plan.collect(), apply_mix(docs, plan)
     assert Counter(row.size for row in planned) == Counter(len((text or "").encode().split()) for _, text, _ in rows)
     assert mixed.columns == docs.columns
-    assert 2 * mixed.where("source IS NULL").count() == pytest.approx(reshared_targets(words_by_source(planned))[None], abs=1)
+    assert 2 * mixed.where("source IS NULL").count() == pytest.approx(
+        reshared_targets(words_by_source(planned))[None], abs=1
+    )
     nothing = measure(docs.limit(0))
     assert apply_mix(docs.limit(0), plan_mix(nothing, cyclic_weights(nothing))).count() == 0
 

@@ -31,11 +31,19 @@ def brute_force_classes(texts: dict) -> dict:
 
 @pytest.mark.parametrize(
     ("first", "second"),
-    [([1] * 50, [1] * 40 + [0] * 10), ([7], [5]), ([1000, 3, 1], [600, 0, 300]), ([1, 2, 3, 4], [4, 3, 2, 1]), ([1, 0], [0, 1])],
+    [
+        ([1] * 50, [1] * 40 + [0] * 10),
+        ([7], [5]),
+        ([1000, 3, 1], [600, 0, 300]),
+        ([1, 2, 3, 4], [4, 3, 2, 1]),
+        ([1, 0], [0, 1]),
+    ],
 )
 def test_signatures_agree_as_often_as_the_weighted_jaccard_similarity(first, second):
     weights = np.array([first, second])
-    bags = Bags(mix(np.nonzero(weights)[1] + 1), weights[weights > 0], np.cumsum([0, *np.count_nonzero(weights, axis=1)]))
+    bags = Bags(
+        mix(np.nonzero(weights)[1] + 1), weights[weights > 0], np.cumsum([0, *np.count_nonzero(weights, axis=1)])
+    )
     agreement = np.mean([np.equal(*signatures(bags, 256, seed)) for seed in range(40)])
     assert agreement == pytest.approx(weights.min(axis=0).sum() / weights.max(axis=0).sum(), abs=0.02)
 

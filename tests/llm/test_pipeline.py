@@ -25,10 +25,14 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, medium_dir, tmp_pat
 
 
 def test_odd_rows_and_no_rows_pass_through(spark, tmp_path):
-    rows = [(n, text, "a") for n, text in enumerate(ODD_TEXTS)] + [(20, prose(1, 40), None)] * 2 + [(None, prose(2, 40), None)]
+    rows = [(n, text, "a") for n, text in enumerate(ODD_TEXTS)] + [(20, prose(1, 40), None)] * 2 + [
+        (None, prose(2, 40), None)
+    ]
     docs = with_clashes(rows_of(spark, rows), "row", "size", "kept", "length", "findings", "a.b")
     labels = rows_of(spark, [(20, 1), (None, 1), (3, None)], "doc_id long, quality int")
     pieces = corpus_pipeline.run(spark, stored(spark, tmp_path / "odd", documents=docs, labels=labels))
     # Ten words of source "a" and twice forty of the null source are left, which have the targets 30 and 60.
     assert Counter(row.doc_id for row in pieces.collect()) in ({4: 3, 20: 1}, {4: 3, None: 1})
-    assert corpus_pipeline.run(spark, stored(spark, tmp_path / "none", documents=docs.limit(0), labels=labels)).isEmpty()
+    assert corpus_pipeline.run(
+        spark, stored(spark, tmp_path / "none", documents=docs.limit(0), labels=labels)
+    ).isEmpty()

@@ -37,8 +37,12 @@ def test_scores_are_mean_log_ratios_of_the_two_smoothed_multinomials(spark):
 def test_held_out_good_documents_stay_and_bad_ones_go(spark, medium_dir):
     docs = read_corpus_table(spark, medium_dir, "documents")
     found = by_id(judge(docs, fit_log_ratios(docs, read_trusted_ids(spark, medium_dir).where("doc_id % 2 = 0"))))
-    held_out = [(found[label["doc_id"]], label["quality"]) for label in supplied(medium_dir, "labels") if label["doc_id"] % 2]
-    good, bad = ([row.kept for row, quality in held_out if quality == wanted and not row.base_failed] for wanted in (1, 0))
+    held_out = [
+        (found[label["doc_id"]], label["quality"]) for label in supplied(medium_dir, "labels") if label["doc_id"] % 2
+    ]
+    good, bad = (
+        [row.kept for row, quality in held_out if quality == wanted and not row.base_failed] for wanted in (1, 0)
+    )
     assert np.mean(good) >= 0.99 and np.mean(bad) <= 0.1
 
 
@@ -50,7 +54,9 @@ def test_odd_rows_and_no_rows(spark):
     found = judge(docs, untrained).collect()
     assert Counter(row[:7] for row in found) == Counter((doc_id, *base_columns(text)) for doc_id, text, _ in rows)
     assert all(row.score == 0 and row.kept != row.base_failed for row in found)
-    assert Counter(keep_good(docs, untrained).collect()) == Counter(docs.where("doc_id IS NULL OR doc_id IN (4, 8, 9)").collect())
+    assert Counter(keep_good(docs, untrained).collect()) == Counter(
+        docs.where("doc_id IS NULL OR doc_id IN (4, 8, 9)").collect()
+    )
     assert judge(docs.limit(0), fit_log_ratios(docs.limit(0), docs)).count() == 0
 
 

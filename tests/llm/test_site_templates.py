@@ -32,7 +32,10 @@ def unmarked_page(site: str, article: str, number: int) -> str:
         ("<div>outside</div><article><header><h1>T</h1></header><p>x<footer>f</footer></article>", "T\nx"),
         ("<main><h1>T</h1><article>x</article><div id=comments><article>c</article></div></main>", "T\nx"),
         ("<div class=cookieBanner>c</div><div class=shadow>x <span class=ad><b>a</b></span></div><p hidden>h", "x"),
-        ("<form><div class='has-sidebar'><h1>Title</h1><p>The whole text</p></div></form><footer>f</footer>", "Title\nThe whole text"),
+        (
+            "<form><div class='has-sidebar'><h1>Title</h1><p>The whole text</p></div></form><footer>f</footer>",
+            "Title\nThe whole text",
+        ),
         ("<ul><li><a>Home</a> | <a>News</a><li>see <a>this</a></ul>", "see this"),
         ("<pre>x <span class=comment># why</span></pre><table><tr><td>a<td>b<tr><td>c</table>", "x # why\na\nb\nc"),
         ("<p><b>bold<p>next</b> on</p></div></span>end", "bold\nnext on\nend"),
@@ -46,12 +49,16 @@ def test_markup_is_read_as_a_reader_sees_it(html, expected):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from("< > </ <p> </p> <li> <tr> <b> </b> <nav> <main> <h1> <!-- &# ; x ' = <script>".split())))
+@given(
+    st.lists(st.sampled_from("< > </ <p> </p> <li> <tr> <b> </b> <nav> <main> <h1> <!-- &# ; x ' = <script>".split()))
+)
 def test_broken_markup_never_raises(pieces):
     assert all(line == line.strip() != "" for line in read_page("".join(pieces)).text.splitlines())
 
 
-@pytest.mark.parametrize("piece", ["<div>x", "<b>x", "<a href='", "<!--", "</i>", "<p><b>x<br>", "<b>x<br>", "<span><div></span>"])
+@pytest.mark.parametrize(
+    "piece", ["<div>x", "<b>x", "<a href='", "<!--", "</i>", "<p><b>x<br>", "<b>x<br>", "<span><div></span>"]
+)
 def test_hostile_pages_take_linear_time(piece):
     start = time.process_time()
     read_page(piece * 40_000)
@@ -71,7 +78,11 @@ def test_what_a_host_repeats_goes_and_copies_of_an_article_stay(spark, max_broad
 
 def test_inside_an_article_only_what_nearly_all_pages_share_goes(spark):
     rows = [
-        (n, "http://a.example/", f"<article><p>{prose(n, 9)}<p>{'Shared by half' * (n % 2)}<div>Follow us</div></article>")
+        (
+            n,
+            "http://a.example/",
+            f"<article><p>{prose(n, 9)}<p>{'Shared by half' * (n % 2)}<div>Follow us</div></article>",
+        )
         for n in range(12)
     ]
     pages = rows_of(spark, rows, PAGE)
@@ -84,7 +95,9 @@ def test_odd_rows_and_no_rows(spark):
     rows = [(1, "", None), (2, "::", ""), (None, "x", "<p>a"), (3, "u", f"<p>{long}"), (4, "u", "b"), (4, "u", "b")]
     pages = with_clashes(rows_of(spark, rows, PAGE), "host", "text", "template", "page")
     found = extract_main_text(pages, find_templates(pages)).collect()
-    assert sorted((row.page_id or 0, row.text) for row in found) == [(0, "a"), (1, ""), (2, ""), (3, long), (4, "b"), (4, "b")]
+    assert sorted((row.page_id or 0, row.text) for row in found) == [
+        (0, "a"), (1, ""), (2, ""), (3, long), (4, "b"), (4, "b")
+    ]
     assert extract_main_text(pages.limit(0), find_templates(pages.limit(0))).count() == 0
 
 

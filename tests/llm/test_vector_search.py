@@ -47,7 +47,9 @@ def test_clustered_vectors_are_found_among_few_candidates_however_they_are_shard
     queries, probes = table.where("vec_id % 99 = 0"), fit_probes(table, 5)
     rows = nearest_neighbours(queries, table, 5, probes).collect()
     assert recall_of(rows, vectors, range(0, 3000, 99), 5) >= 0.95
-    assert recall_of(nearest_neighbours(queries, table, 5, probes, block_values=900).collect(), vectors, [0, 99], 5) >= 0.9
+    assert recall_of(
+        nearest_neighbours(queries, table, 5, probes, block_values=900).collect(), vectors, [0, 99], 5
+    ) >= 0.9
     units, family = unit(list(vectors.values())), HashFamily(Hashing(), 32)
     tables = HashTables(family.keys(units))
     assert np.mean([len(tables.candidates(buckets)) for buckets in family.probes(units[:50], probes)]) < 450
@@ -55,7 +57,9 @@ def test_clustered_vectors_are_found_among_few_candidates_however_they_are_shard
 
 def test_odd_rows_and_no_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0, 0.0, 0.0]]
-    rows = [(0, [1.0, 0.0]), (3, [1e300, 0.0]), (2, [1e-300, 0.0]), (1, [-1.0, 0.0]), (1, [-1.0, 0.0]), (None, [1.0, 0.0])]
+    rows = [
+        (0, [1.0, 0.0]), (3, [1e300, 0.0]), (2, [1e-300, 0.0]), (1, [-1.0, 0.0]), (1, [-1.0, 0.0]), (None, [1.0, 0.0])
+    ]
     rows += [(0, [1.0, 0.0]), *enumerate(unusable, 10)]
     table = with_clashes(rows_of(spark, rows, VECTOR), "score", "shard", "rank")
     found = nearest_neighbours(table.where("vec_id = 0 OR vec_id >= 10"), table, 5, fit_probes(table, 5))
