@@ -5,6 +5,7 @@ import inspect
 import json
 import typing
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -47,21 +48,21 @@ _MODULES = (
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules, by name."""
     return {
         name: job
-        for module in _MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = _MODULES) -> argparse.ArgumentParser:
     """The parser for all jobs."""
-    parser = argparse.ArgumentParser(prog="holdfast", description="Customer churn and retention analytics on Spark.")
+    parser = argparse.ArgumentParser(prog="holdfast", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.add_argument("--data-dir", required=True, help="the folder with the input tables")
@@ -75,10 +76,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _MODULES) -> None:
     """Run one job and show the start of its result, which is stored in full as the table ``result``."""
-    options = vars(build_parser().parse_args(arguments))
-    job, spark = jobs()[options.pop("job")], create_session()
+    options = vars(build_parser(modules).parse_args(arguments))
+    job, spark = jobs(modules)[options.pop("job")], create_session()
     output = Output(spark, options.pop("output_dir"))
     if "output_dir" in inspect.signature(job).parameters:
         options["output_dir"] = output.folder
