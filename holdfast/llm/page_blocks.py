@@ -32,6 +32,9 @@ _FURNITURE_WORDS = frozenset(
     "replies share sidebar social sponsor sponsored subscribe topbar".split()
 )
 
+# Two paragraphs of this length beside a headline are the body of an article, whereas a byline and a lede are not.
+_PARAGRAPH_CHARS = 80
+
 # Anything left unclosed runs to the end of the page, so no part of the page is scanned again and again.
 _MARKUP = re.compile(
     r"""<(?:
@@ -65,7 +68,8 @@ def read_page(html: str, template: Container[int] = ()) -> Page:
 
     A digest covers tags and text, but no attributes or inline markup. Furniture is what the markup sets apart from the
     article: elements marked as menus, adverts, comments and the like, everything outside ``<article>`` or else
-    ``<main>``, and blocks of links alone outside ``<article>``. Broken markup never raises.
+    ``<main>``, and blocks of links alone outside ``<article>``. A page without ``<article>`` is narrowed to the part
+    around its headline. Broken markup never raises.
     """
     tree, position = _Tree(), 0
     for markup in _MARKUP.finditer(html):
@@ -147,9 +151,35 @@ class _Tree:
             is_outside = element.scope != scope and (element.tag, element.scope) != ("h1", "main")
             is_menu = only_links and element.scope != "article" and element.tag != "h1"
             if not (element.is_template or element.mark == "furniture" or scope and is_outside or is_menu):
-                kept.append(text)
-        subtrees = {element.digest: element.scope == "article" for element in self.elements if element.digest}
-        return Page("\n".join(kept), sum(element.is_template for _, element, _ in self.blocks), subtrees)
+                kept.append((text, element))
+        if scope == "article":
+            article = {element for element in self.elements if element.scope == "article"}
+        elif article := self._around_headline(kept):
+            kept = [(text, element) for text, element in kept if element in article]
+        subtrees = {element.digest: element in article for element in self.elements if element.digest}
+        n_template_blocks = sum(element.is_template for _, element, _ in self.blocks)
+        return Page("\n".join(text for text, _ in kept), n_template_blocks, subtrees)
+
+    def _around_headline(self, blocks: list[tuple[str, _Element]]) -> set[_Element]:
+        """The subtree nearest to the headline with a body of paragraphs or most of the text, unless it is the page."""
+        headline = next((element for _, element in blocks if element.tag == "h1"), None)
+        if headline is None:
+            return set()
+        chars, paragraphs = Counter(), Counter()
+        for text, element in blocks:
+            chars[element] += len(text) * (element is not headline)
+            paragraphs[element] += element.tag == "p" and len(text) >= _PARAGRAPH_CHARS
+        for element in reversed(self.elements[1:]):
+            chars[element.parent] += chars[element]
+            paragraphs[element.parent] += paragraphs[element]
+        top = headline.parent
+        while paragraphs[top] < 2 and 2 * chars[top] < chars[self.root]:
+            top = top.parent
+        inside = set() if top is self.root else {top}
+        for element in self.elements:
+            if element.parent in inside:
+                inside.add(element)
+        return inside
 
     def _end_block(self) -> None:
         if not self.pending:

@@ -21,12 +21,12 @@ MAX_BROADCAST_SUBTREES = 1_000_000
 class Recurrence:
     """On how many of a host's distinct pages a subtree must stand to be template.
 
-    Inside a marked article the bar is higher, because sites also publish the same paragraphs in many versions.
+    Inside the article the bar is higher, because sites also publish the same paragraphs in many versions.
     """
 
     min_pages: int = 3
     min_share: float = 0.4
-    min_article_pages: int = 8
+    min_article_pages: int = 5
     min_article_share: float = 0.8
 
 

@@ -39,10 +39,15 @@ def unmarked_page(site: str, article: str, number: int) -> str:
         ("<ul><li><a>Home</a> | <a>News</a><li>see <a>this</a></ul>", "see this"),
         ("<pre>x <span class=comment># why</span></pre><table><tr><td>a<td>b<tr><td>c</table>", "x # why\na\nb\nc"),
         ("<p><b>bold<p>next</b> on</p></div></span>end", "bold\nnext on\nend"),
+        (f"<div>Buy</div><div><h1>T</h1><p>{'x' * 80}<p>{'y' * 80}</div><p>{'z' * 999}", f"T\n{'x' * 80}\n{'y' * 80}"),
+        (
+            "<div><div><h1>T</h1><p>By me</div><div><p>The whole story</div></div><div>Buy</div>",
+            "T\nBy me\nThe whole story",
+        ),
         ("<div>notice</div><article></article>", ""),
         ("&#" + "9" * 5000 + ";", "�"),
     ],
-    ids=range(13),
+    ids=range(15),
 )
 def test_markup_is_read_as_a_reader_sees_it(html, expected):
     assert read_page(html).text == expected
