@@ -7,8 +7,9 @@ from holdfast.llm import mixing, quality, site_templates, vector_search
 from holdfast.llm.chunk_dedup import remove_repeated_passages
 from holdfast.llm.licenses import scan_licenses
 from holdfast.llm.near_duplicates import NearCopies, near_duplicate_classes
+from holdfast.llm.packing import pack
 from holdfast.llm.secret_scan import BASE_RULES, find_secrets
-from holdfast.llm.stages import pack_sequences
+from holdfast.llm.stages import SEQUENCE_LENGTH, checksummed_pieces
 from holdfast.llm.tables import read_corpus_table, read_trusted_ids
 from holdfast.runtime import spread
 
@@ -23,7 +24,7 @@ def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokenize all documents and say where in which training sequence each piece goes, with a checksum of its ids."""
-    return pack_sequences(spark, read_corpus_table(spark, data_dir, "documents"), data_dir)
+    return pack(checksummed_pieces(read_corpus_table(spark, data_dir, "documents")).drop("ids"), SEQUENCE_LENGTH)
 
 
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,25 +23,25 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     Pieces of one length take their slots in the order of a hash of ``doc_id`` and ``piece``, so reruns agree. Repeated
     rows and null ids each get a slot. A length that is null, below 1 or above the capacity is a ``ValueError``.
     """
-    rows = pieces.drop("sequence_id", "offset").select(
-        F.struct("*").alias("row"),
-        F.coalesce(F.col("length").cast("long"), F.lit(0)).alias("length"),
-        F.xxhash64("doc_id", "piece").alias("draw"),
+    whole = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"))
+    # The checkpoint pins the numbers by which the rows, which may be wide, rejoin their places in a single shuffle.
+    rows = materialize(whole.withColumn("row_no", F.monotonically_increasing_id()))
+    lengths = rows.selectExpr(
+        "row_no", "nvl(BIGINT(row.length), 0) AS length", "xxhash64(row.doc_id, row.piece) AS draw"
     )
-    rows = materialize(rows)
-    histogram = dict(collect_at_most(rows.groupBy("length").count(), capacity, "distinct lengths"))
+    ranked = row_numbers(lengths, "rank", ["draw"], ["length"])
+    histogram = dict(collect_at_most(lengths.groupBy("length").count(), capacity, "distinct lengths"))
     slots = local_frame(pieces.sparkSession, _slots(plan_sequences(histogram, capacity)), _SLOTS)
-
-    ranked = row_numbers(rows, "rank", ["draw"], ["length"])
-    return (
+    places = (
         ranked.join(F.broadcast(slots), "length")
         .where("rank >= first_rank AND rank < end_rank")
         .selectExpr(
-            "row.*",
+            "row_no",
             "first_sequence + (rank - first_rank) DIV per_sequence AS sequence_id",
             "first_offset + (rank - first_rank) % per_sequence * length AS offset",
         )
     )
+    return rows.join(places.hint("shuffle_hash"), "row_no").select("row.*", "sequence_id", "offset")
 
 
 def assemble(packed: DataFrame) -> DataFrame:

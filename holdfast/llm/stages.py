@@ -40,6 +40,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The place of every piece of every row in the training sequences, with the CRC-32 of its ids in their stead."""
+    """Every piece of every row with its token ids and its place in the training sequences. A null text is empty."""
+    return pack(checksummed_pieces(docs), SEQUENCE_LENGTH)
+
+
+def checksummed_pieces(docs: DataFrame) -> DataFrame:
+    """The ``token_pieces`` for the training sequences, with the CRC-32 of their ids."""
     pieces = token_pieces(spread(docs), load_tokenizer(TOKENIZER_FILE), END_ID, SEQUENCE_LENGTH, by_word=True)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
