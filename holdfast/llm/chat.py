@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from holdfast.llm.joins import join_null_safe
 from holdfast.operators.ordered import row_numbers
+from holdfast.runtime import broadcast_if_small
 
 # The state before the first turn, and the state after a turn whose role the template does not know.
 START, OTHER = "(start)", "(other)"
@@ -137,7 +138,7 @@ def _with_part_keys(rows: DataFrame, turns_per_part: int) -> DataFrame:
     """Add ``part_key``, a range of turn numbers that is split further where far too many rows share those numbers."""
     ranged = rows.withColumn("range", F.expr(f"turn DIV {turns_per_part}"))
     counts = ranged.groupBy("conv_id", "range").count()
-    crowded = counts.where(F.col("count") > 2 * turns_per_part).drop("count")
+    crowded = broadcast_if_small(counts.where(F.col("count") > 2 * turns_per_part).drop("count"))
     if crowded.isEmpty():
         return ranged.withColumn("part_key", F.struct("range", F.lit(0).cast("long").alias("split")))
     keys = ["conv_id", "range"]
