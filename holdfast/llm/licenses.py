@@ -2,6 +2,7 @@
 
 import math
 import re
+import string
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,8 +12,9 @@ from holdfast.llm.joins import join_null_safe
 from holdfast.llm.license_notices import NOTICES, PHRASES, Notice
 from holdfast.runtime import materialize
 
-# In lower-cased text, a word is a run of anything but ASCII controls, spaces and punctuation.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Words are separated by ASCII controls, spaces and punctuation. The JVM looks single characters up in a table, whereas
+# it tests ranges one after the other, so they are listed singly.
+_GAP = "[" + "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum()) + "]+"
 
 _ROW_KEY = ("doc_id", "text_hash")
 
@@ -122,13 +124,12 @@ def _phrase_places(phrases: Mapping[str, str]) -> Column:
 
 
 def _words(text: Column) -> Column:
-    # The Kelvin sign is the one character besides A-Z whose lower case is plain ASCII; it must not turn into a k.
-    folded = F.lower(F.replace(F.coalesce(text, F.lit("")), F.lit("\u212a"), F.lit("\ufffd")))
-    return F.regexp_extract_all(folded, F.lit(WORD), 0)
+    folded = F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
+    return F.array_remove(F.split(folded, _GAP), "")
 
 
 def _split(text: str) -> list[str]:
-    return re.findall(WORD, text.lower())
+    return [word.encode().lower().decode() for word in re.split(_GAP, text) if word]
 
 
 def _strings(values: Sequence[str]) -> Column:

@@ -7,9 +7,11 @@ import pytest
 
 from holdfast.llm import jobs
 from holdfast.llm.license_notices import PHRASES, Notice
-from holdfast.llm.licenses import WORD, scan_licenses
+from holdfast.llm.licenses import scan_licenses
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, rows_of, stored, supplied, with_clashes
 
+WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+
 
 def base_columns(text: str | None) -> tuple:
     words = re.findall(WORD, (text or "").translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase)))
@@ -31,7 +33,11 @@ def test_the_filtered_join_finds_what_comparing_every_block_with_every_notice_fi
     found = by_id(scan_licenses(documents(spark, map(" ".join, texts)), notices, {}, threshold, block_words=16))
     for doc_id, words in enumerate(texts):
         shares = [
-            (start, notice.label, len(set(words[start : start + 16]) & set(notice.text.split())) / len(notice.text.split()))
+            (
+                start,
+                notice.label,
+                len(set(words[start : start + 16]) & set(notice.text.split())) / len(notice.text.split()),
+            )
             for start in range(0, max(len(words) - 8, 1), 8)
             for notice in notices
         ]
@@ -54,7 +60,11 @@ def test_notices_are_told_apart_and_found_across_lines(spark, tmp_path):
 
 
 def test_odd_rows_and_no_rows(spark, tmp_path):
-    texts = [*ODD_TEXTS, "MIT-License;mit_license mit licenses MİT license émit license", f"{prose(1, 99_000)} Apache\nLICENSE"]
+    texts = [
+        *ODD_TEXTS,
+        "MIT-License;mit_license mit licenses MİT license émit license",
+        f"{prose(1, 99_000)} Apache\nLICENSE",
+    ]
     rows = [(n, text, None) for n, text in enumerate(texts)] + [(None, "all rights reserved, mit license", "")] * 2
     docs = with_clashes(rows_of(spark, rows), "words", "labels", "text_hash", "token")
     found = jobs.license_report(spark, stored(spark, tmp_path, documents=docs)).collect()
