@@ -45,6 +45,17 @@ class Bins:
             self.codes[:, feature] = np.searchsorted(self.thresholds[feature, : len(cuts)], column)
         self.sizes = np.isfinite(self.thresholds).sum(axis=1) + 1
 
+    def histograms(self, tried: np.ndarray, node: np.ndarray, rows: np.ndarray, amounts: np.ndarray) -> np.ndarray:
+        """Each amount of the ``rows`` summed by ``node``, feature tried there and bin, as one flat row per amount."""
+        sizes = self.sizes[tried]
+        cells = (sizes.cumsum().reshape(tried.shape) - sizes).take(node, axis=0)
+        if tried.shape[1] == len(self.sizes):
+            cells += self.codes.take(rows, axis=0)
+        else:
+            cells += self.codes.take(tried.take(node, axis=0) + rows[:, None] * len(self.sizes))
+        spread = amounts.repeat(tried.shape[1], axis=1)
+        return np.array([np.bincount(cells.ravel(), amount, sizes.sum()) for amount in spread])
+
 
 @dataclass(frozen=True)
 class Growth:
@@ -66,11 +77,17 @@ class Growth:
         gradients and curvatures.
         """
         node, rows = np.nonzero(weights)
-        amounts = [sums[node, rows], weights[node, rows], *[np.ones(len(rows))] * (self.min_leaf_rows > 1)]
-        levels = [new_leaves(np.arange(len(weights)))]
+        amounts = np.array([sums[node, rows], weights[node, rows], *[np.ones(len(rows))] * (self.min_leaf_rows > 1)])
+        levels, parents = [new_leaves(np.arange(len(weights)))], None
         while len(levels) <= self.max_depth and len(rows) and len(features):
-            level = levels[-1]
-            feature, last_bin, splits = self._best_splits(bins, features, len(level), node, rows, amounts, draws)
+            level, tried = levels[-1], features[None].repeat(len(levels[-1]), axis=0)
+            if self.features_per_node:
+                tried = np.sort(draws.permuted(tried, axis=1)[:, : self.features_per_node])
+            if parents is None:
+                histograms = bins.histograms(tried, node, rows, amounts)
+            else:
+                histograms = _from_parents(parents, bins, tried, node, rows, amounts)
+            feature, last_bin, splits = self._best_splits(histograms, tried, bins.sizes[tried].ravel())
             if not splits.any():
                 break
             first_child = 2 * (splits.cumsum() - 1)
@@ -79,40 +96,20 @@ class Growth:
             level["left"] = (len(level) - np.arange(len(level)) + first_child) * splits
             levels.append(new_leaves(level["tree"][splits].repeat(2), len(levels)))
             going = np.flatnonzero(splits[node])
-            node, rows, *amounts = (values[going] for values in (node, rows, *amounts))
-            node = first_child[node] + (bins.codes[rows, feature[node]] > last_bin[node])
+            node, rows, amounts = node[going], rows[going], amounts.take(going, axis=1)
+            node = first_child[node] + (bins.codes.take(rows * len(bins.sizes) + feature[node]) > last_bin[node])
+            if not self.features_per_node:
+                parents = histograms.reshape(len(amounts), len(level), -1)[:, splits]
         return np.concatenate(levels, dtype=NODE)
 
-    def _best_splits(
-        self,
-        bins: Bins,
-        features: np.ndarray,
-        n_nodes: int,
-        node: np.ndarray,
-        rows: np.ndarray,
-        amounts: list[np.ndarray],
-        draws: np.random.Generator,
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _best_splits(self, histograms: np.ndarray, tried: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
         """Each node's best feature, the last bin that goes left, and whether that split gains anything."""
-        tried = np.tile(features, (n_nodes, 1))
-        if self.features_per_node:
-            tried = draws.permuted(tried, axis=1)[:, : self.features_per_node].copy()
-        sizes = bins.sizes[tried].ravel()
         ends = sizes.cumsum()
         starts = ends - sizes
-        cells = starts.reshape(tried.shape).take(node, axis=0)
-        if self.features_per_node or len(features) < len(bins.sizes):
-            cells += bins.codes.take(tried.take(node, axis=0) + rows[:, None] * len(bins.sizes))
-        else:
-            cells += bins.codes.take(rows, axis=0)
-
-        sides = []
-        for amount in amounts:
-            histogram = np.bincount(cells.ravel(), amount.repeat(tried.shape[1]), ends[-1])
-            totals = np.add.reduceat(histogram, starts)
-            histogram[starts[1:]] -= totals[:-1]
-            sides.append((left := histogram.cumsum(), totals.repeat(sizes) - left))
-        (left_sum, right_sum), (left_weight, right_weight), *counts = sides
+        totals, restarting = np.add.reduceat(histograms, starts, axis=1), histograms.copy()
+        restarting[:, starts[1:]] -= totals[:, :-1]
+        left = restarting.cumsum(axis=1)
+        (left_sum, right_sum), (left_weight, right_weight), *counts = zip(left, totals.repeat(sizes, axis=1) - left)
         allowed = np.minimum(left_weight, right_weight) >= self.min_leaf_weight + _NEGLIGIBLE
         if counts:
             allowed &= np.minimum(*counts[0]) >= self.min_leaf_rows
@@ -128,6 +125,19 @@ class Growth:
         return tried.ravel()[chosen], cell - starts[chosen], best > unsplit + _NEGLIGIBLE
 
 
+def _from_parents(
+    parents: np.ndarray, bins: Bins, tried: np.ndarray, node: np.ndarray, rows: np.ndarray, amounts: np.ndarray
+) -> np.ndarray:
+    """Histograms from the rows of the smaller siblings alone; the larger ones hold the rest of their parents."""
+    counts = np.bincount(node, minlength=len(tried))
+    smaller = np.arange(0, len(tried), 2) + (counts[1::2] < counts[::2])
+    counted = np.flatnonzero(node == smaller[node >> 1])
+    histograms = bins.histograms(tried, node[counted], rows[counted], amounts.take(counted, axis=1))
+    by_node = histograms.reshape(len(amounts), len(tried), -1)
+    by_node[:, smaller ^ 1] = parents - by_node[:, smaller]
+    return histograms
+
+
 def leaves_reached(nodes: np.ndarray, inputs: np.ndarray) -> np.ndarray:
     """The place in ``nodes`` of each row's leaf, with one row of results per tree."""
     left, feature = nodes["left"].astype(np.intp), nodes["feature"].astype(np.intp)

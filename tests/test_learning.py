@@ -106,7 +106,7 @@ def test_ensembles_predict_held_out_churn(spark, medium_dir, tmp_path):
     sizes = {
         "boosting": replace(BOOSTING, n_trees=4),
         "network": NeuralNet(max_passes=10),
-        "balanced_forest": BalancedForest(n_trees=10, max_depth=4, draws=2),
+        "balanced_forest": BalancedForest(n_trees=10, max_depth=4),
         "forest": FOREST,
     }
     table = (
