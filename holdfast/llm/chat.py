@@ -112,9 +112,8 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = INSTRUCT, tu
         *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
     )
     rows = _with_part_keys(rows, turns_per_part)
-    keys = ["conv_id", "part_key"]
-    gathered = rows.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
-    parts = join_null_safe(gathered, _entry_states(rows, template), keys)
+    in_order = F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns")
+    parts = rows.groupBy("part_key").agg(in_order).join(_entry_states(rows, template), "part_key")
 
     def state_before(index: Column) -> Column:
         previous = F.get("turns", index - 1)
@@ -135,18 +134,18 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = INSTRUCT, tu
 
 
 def _with_part_keys(rows: DataFrame, turns_per_part: int) -> DataFrame:
-    """Add ``part_key``, a range of turn numbers that is split further where far too many rows share those numbers."""
+    """Add ``part_key``: the conversation and a range of turn numbers, split further if far too many rows share it."""
     ranged = rows.withColumn("range", F.expr(f"turn DIV {turns_per_part}"))
     counts = ranged.groupBy("conv_id", "range").count()
     crowded = broadcast_if_small(counts.where(F.col("count") > 2 * turns_per_part).drop("count"))
     if crowded.isEmpty():
-        return ranged.withColumn("part_key", F.struct("range", F.lit(0).cast("long").alias("split")))
+        return ranged.withColumn("part_key", F.struct("conv_id", "range", F.lit(0).cast("long").alias("split")))
     keys = ["conv_id", "range"]
     ordinary = join_null_safe(ranged, crowded, keys, "left_anti").withColumn("split", F.lit(0).cast("long"))
     others = join_null_safe(ranged, crowded, keys, "left_semi").withColumn("crowd", F.struct(*keys))
     numbered = row_numbers(others, "place", ["turn", "role", "text"], ["crowd"])
     split = numbered.withColumn("split", F.expr(f"(place - 1) DIV {turns_per_part}")).select(ordinary.columns)
-    return ordinary.union(split).withColumn("part_key", F.struct("range", "split"))
+    return ordinary.union(split).withColumn("part_key", F.struct(*keys, "split"))
 
 
 def _entry_states(rows: DataFrame, template: ChatTemplate) -> DataFrame:
