@@ -72,28 +72,29 @@ def gear_hashes(words: Words) -> np.ndarray:
     return hashes
 
 
-def remove_repeated_passages(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, chunking: Chunking = Chunking(), own_repeats: bool = False) -> DataFrame:
     """``doc_id``, ``text`` without its repeats, the ``removed`` spans and ``removed_chars``, for every row.
 
-    The first occurrence stays: that in the smallest ``doc_id`` (null last), and there the earliest. Words must be
-    equal, while the white space between them may differ. Only whole chunks go, so a few words at the edges of a passage
-    may remain. Spans count code points of the original text and exclude their end.
+    A passage stays in the document with the smallest ``doc_id`` (null last); with ``own_repeats``, even there only
+    once. Words must be equal, while the white space between them may differ. Only whole chunks go, so a few words at
+    the edges of a passage may remain. Spans count code points of the original text and exclude their end.
 
     A null text stays null. Rows with equal id and text are one document and get the same result, and further columns
     are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.hash("text").alias("variant"), "text")
+    occurrence = (*_ROW_KEY, "span") if own_repeats else _ROW_KEY
 
     def digests_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digested = (_digests(batch[row:], part, chunking) for batch in batches for row, part in slices(batch["text"]))
         for table in _gathered(digested, DIGESTS_AT_ONCE):
-            yield from _settle_among_themselves(table).to_batches(50_000)
+            yield from _settle_among_themselves(table, occurrence).to_batches(50_000)
 
     runs = texts.mapInArrow(digests_in_task, "doc_id long, variant int, span long, digest long")
     # A run without a digest is already known to be a repeat. It is dealt by its place, so no passage is a hot key.
     dealt = runs.selectExpr(*_ROW_KEY, "span", "digest IS NULL AS known", "nvl(digest, xxhash64(doc_id, span)) AS key")
-    occurrences = Window.partitionBy("key").orderBy(F.asc_nulls_last("doc_id"), "variant", "span")
-    repeats = dealt.withColumn("occurrence", F.dense_rank().over(occurrences)).where("known OR occurrence > 1")
+    in_order = Window.partitionBy("key").orderBy(*map(F.asc_nulls_last, occurrence))
+    repeats = dealt.withColumn("place", F.dense_rank().over(in_order)).where("known OR place > 1")
     cuts = repeats.groupBy(*_ROW_KEY).agg(F.collect_set("span").alias("spans"))
     schema = "doc_id long, text string, removed array<struct<start long, end long>>, removed_chars long"
     return join_null_safe(texts, cuts, _ROW_KEY, "left").mapInArrow(_cut, schema)
@@ -124,14 +125,16 @@ def _gathered(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table
         yield pa.Table.from_batches(waiting)
 
 
-def _settle_among_themselves(runs: pa.Table) -> pa.Table:
-    """Keep the digest of only the first run that has it; the others are repeats whatever the other tasks hold."""
+def _settle_among_themselves(runs: pa.Table, occurrence: tuple[str, ...]) -> pa.Table:
+    """Keep a digest only on its first occurrence here; the others are repeats whatever the other tasks hold."""
     runs = runs.combine_chunks().sort_by([(name, "ascending") for name in ("digest", *_ROW_KEY, "span")])
     is_new = {}
     for name in runs.column_names:
-        values = runs[name].fill_null(np.iinfo(np.int32).min).to_numpy()
+        values = runs[name].cast(pa.int64()).fill_null(np.iinfo(np.int64).min).to_numpy()
         is_new[name] = np.diff(values, prepend=~values[:1]) != 0
-    settled = runs.set_column(3, "digest", pa.array(runs["digest"].to_numpy(), mask=~is_new["digest"]))
+    numbers = np.logical_or.reduce([is_new[name] for name in ("digest", *occurrence)]).cumsum()
+    is_later = numbers > np.maximum.accumulate(numbers * is_new["digest"])
+    settled = runs.set_column(3, "digest", pa.array(runs["digest"].to_numpy(), mask=is_later))
     return settled.filter(np.logical_or.reduce(list(is_new.values())))
 
 

@@ -59,13 +59,15 @@ def test_later_occurrences_go_and_everything_else_stays(spark, many_slices):
         texts[0], f"{line}\n{prose('x', 90)}", f"{line}\n{prose('y', 90)}", f"{prose('z', 80)} and {prose('z', 80)}"
     ]
     found = by_id(remove_repeated_passages(documents(spark, texts, partitions=7)))
-    assert [n for n in range(34) if found[n].text == texts[n]] == [0, 31, 32]
+    assert [n for n in range(34) if found[n].text == texts[n]] == [0, 31, 32, 33]
     for n in range(1, 30):
         ((start, end),) = found[n].removed
         assert texts[n][start:end].strip() in passage and len(texts[n][start:end].split()) >= 85
         assert found[n].text == texts[n][:start] + texts[n][end:] and found[n].removed_chars == end - start
-    assert found[30].text == "" and found[33].text.startswith(f"{prose('z', 80)} and")
-    assert by_id(remove_repeated_passages(documents(spark, texts, partitions=1))) == found
+    assert found[30].text == ""
+    stricter = by_id(remove_repeated_passages(documents(spark, texts, partitions=1), own_repeats=True))
+    assert [n for n in range(34) if stricter[n] != found[n]] == [33]
+    assert stricter[33].text.startswith(f"{prose('z', 80)} and")
 
 
 def test_odd_rows_and_no_rows(spark):
@@ -80,11 +82,11 @@ def test_odd_rows_and_no_rows(spark):
 
 
 def test_the_supplied_documents_lose_text_if_and_only_if_it_came_before(spark, medium_dir):
-    found, seen = by_id(jobs.deduplicated_passages(spark, medium_dir)), {25: Counter(), 51: Counter()}
+    found, seen = by_id(jobs.deduplicated_passages(spark, medium_dir)), {25: set(), 51: set()}
     for doc in sorted(supplied(medium_dir), key=lambda doc: doc["doc_id"]):
         text, row = doc["text"], found[doc["doc_id"]]
-        for width, counts in seen.items():
-            counts.update(map(hash, windows(text, width)))
-        assert row.removed or all(seen[51][hash(window)] == 1 for window in windows(text, 51))
-        assert all(seen[25][hash(windows(text[start:end], 25)[0])] > 1 for start, end in row.removed)
+        assert row.removed or seen[51].isdisjoint(map(hash, windows(text, 51)))
+        assert all(hash(windows(text[start:end], 25)[0]) in seen[25] for start, end in row.removed)
+        for width, hashes in seen.items():
+            hashes.update(map(hash, windows(text, width)))
         assert row.text == replaced(text, map(tuple, row.removed), "")
