@@ -21,6 +21,7 @@ _BYTES_PER_ENTRY = 130
 
 _TEXT_BYTES_AT_ONCE = 4 << 20
 _WORDS_PER_CALL = 200
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 
 def load_tokenizer(file_name: str, folder: str | None = None) -> Tokenizer:
@@ -36,8 +37,8 @@ def token_pieces(
     A document is the ids of its text and then ``end_id``. If it has more than ``max_length`` ids, it is cut into pieces
     of that length and a rest. ``start`` counts the ids before the piece, and ``ids`` is binary, of ``ID_TYPE``.
 
-    ``by_word`` is for tokenizers that split at white space and drop it. It gives the same ids several times faster, by
-    encoding each distinct word once.
+    ``by_word`` is for tokenizers that drop white space, and split there and between letters and punctuation. It gives
+    the same ids several times faster, by encoding each distinct word once.
 
     A null text is empty and so gives ``end_id`` alone. Repeated rows and null ids give pieces like any other row, and
     further columns are ignored.
@@ -68,25 +69,38 @@ def _encode(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndar
 
 
 def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array, memo: dict) -> tuple[np.ndarray, np.ndarray]:
-    split = pc.ascii_split_whitespace(texts)
+    split = pc.ascii_split_whitespace(_with_stops_set_apart(texts))
     words = split.flatten().dictionary_encode()
-    distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-    _memorise(tokenizer, distinct, memo)
-    ids, word_offsets = utf8(pa.array(map(memo["ids"].get, distinct), pa.large_binary()).take(words.indices))
+    known = _recall(tokenizer, words.dictionary.to_numpy(zero_copy_only=False).tolist(), memo)
+    ids, word_offsets = utf8(pa.array(known, pa.large_binary()).take(words.indices))
     return ids.view(ID_TYPE), word_offsets[split.offsets.to_numpy()] // ID_TYPE.itemsize
 
 
-def _memorise(tokenizer: Tokenizer, words: list[str], memo: dict) -> None:
+def _with_stops_set_apart(texts: pa.LargeStringArray) -> pa.LargeStringArray:
+    """Put a space between a letter A-Z and a full stop or comma, so that a word is not encoded three times over."""
+    data, offsets = utf8(texts)
+    stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+    stops = stops[_IS_LETTER[data[stops - 1]]]
+    buffers = map(pa.py_buffer, (offsets + np.searchsorted(stops, offsets), np.insert(data, stops, ord(" "))))
+    return pa.Array.from_buffers(pa.large_string(), len(texts), [None, *buffers])
+
+
+def _recall(tokenizer: Tokenizer, words: list[str], memo: dict) -> list[bytes]:
+    """The ids of each word, of which only the unseen ones are encoded."""
     if memo["bytes"] > MEMO_BYTES:
         memo.update(ids={}, bytes=0)
-    known = memo["ids"]
-    unseen = [word for word in words if word not in known]
+    known = list(map(memo["ids"].get, words))
+    gaps = [place for place, ids in enumerate(known) if ids is None]
+    unseen = [words[place] for place in gaps]
     calls = ["\n".join(unseen[at : at + _WORDS_PER_CALL]) + "\n" for at in range(0, len(unseen), _WORDS_PER_CALL)]
     ids, _ = _encode(tokenizer, calls)
     ends = (np.flatnonzero(ids == tokenizer.token_to_id("\n")) * ID_TYPE.itemsize).tolist()
-    data, starts = ids.tobytes(), [0, *(end + ID_TYPE.itemsize for end in ends)]
-    known.update(zip(unseen, [data[start:end] for start, end in zip(starts, ends)], strict=True))
+    data, start = ids.tobytes(), 0
+    for place, end in zip(gaps, ends, strict=True):
+        known[place] = memo["ids"][words[place]] = data[start:end]
+        start = end + ID_TYPE.itemsize
     memo["bytes"] += _BYTES_PER_ENTRY * len(unseen) + sum(map(len, calls)) + len(data)
+    return known
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, totals: np.ndarray, max_length: int) -> pa.RecordBatch:

@@ -37,7 +37,9 @@ def count_gapless_sequences(rows, capacity: int) -> int:
 
 @pytest.mark.parametrize(("file_name", "by_word"), [(TOKENIZER_FILE, True), ("byte_bpe_50k.json", False)])
 def test_pieces_hold_the_ids_of_the_whole_text(spark, file_name, by_word):
-    texts, tokenizer = [*ODD_TEXTS, "a<|endoftext|>b <|startoftext|>", prose(1, 30_000)], load_tokenizer(file_name)
+    texts, tokenizer = [
+        *ODD_TEXTS, "a<|endoftext|>b <|startoftext|> a.'s b,,. it's. 1.5 é. x", ".y", prose(1, 30_000)
+    ], load_tokenizer(file_name)
     found = token_pieces(with_clashes(documents(spark, texts), "ids", "piece"), tokenizer, 1, 64, by_word)
     assert sorted(map(tuple, found.collect())) == expected_pieces(tokenizer, dict(enumerate(texts)), 64)
 
