@@ -8,7 +8,7 @@ from holdfast.functions.sql import array_of, literal
 from holdfast.learning.nodes import heap_numbers
 from holdfast.learning.predictors import Network, Trees
 from holdfast.operators.attribution import Explained
-from holdfast.operators.encoding import Entry
+from holdfast.operators.encoding import CustomerEncoderModel, Entry
 from holdfast.operators.features import engineer
 from holdfast.operators.permutations import explain_by_permutations
 from holdfast.operators.reshape import with_costly_column
@@ -28,13 +28,14 @@ def explain(customers: DataFrame, model: TreeModel | TrainedModel, background: D
     if isinstance(model, TreeModel):
         return Explained.by_trees(customers, model)
     encoder, first, *further = model.fitted.stages
-    entries = encoder.entries
-    inputs, predictor = [(place, entries[place]) for place in first.entries], None if further else first.predictor
-    if isinstance(predictor, Trees):
-        explained = Explained.by_trees(engineer(encoder.transform(customers)), _tree_model(predictor, inputs))
-        return explained if predictor.boosted else explained.in_log_odds()
-    if isinstance(predictor, Network) and len(predictor.sizes) == 2:
-        return _linear(engineer(encoder.transform(customers)), predictor, inputs)
+    if isinstance(encoder, CustomerEncoderModel) and not further:
+        entries, predictor, encoded = encoder.entries, first.predictor, engineer(encoder.transform(customers))
+        inputs = [(place, entries[place]) for place in first.entries]
+        if isinstance(predictor, Trees):
+            explained = Explained.by_trees(encoded, _tree_model(predictor, inputs))
+            return explained if predictor.boosted else explained.in_log_odds()
+        if isinstance(predictor, Network) and len(predictor.sizes) == 2:
+            return _linear(encoded, predictor, inputs)
     background = customers if background is None else background
     return explain_by_permutations(customers, background, model.score).in_log_odds()
 

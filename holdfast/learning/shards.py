@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from typing import NamedTuple, TypeVar
 
 import numpy as np
-from pyspark import RDD
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, Row
 
 Result = TypeVar("Result")
@@ -30,7 +30,8 @@ def cache_blocks(rows: DataFrame, width: int) -> RDD:
         features, labels, folds = list(zip(*partition)) or ((), (), ())
         return [(np.array(features, float).reshape(-1, width), np.array(labels, float), np.array(folds, int))]
 
-    return rows.select("features", "churned", "fold_no").rdd.mapPartitions(as_block).cache()
+    blocks = rows.select("features", "churned", "fold_no").rdd.mapPartitions(as_block)
+    return blocks.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 @dataclass(frozen=True)

@@ -38,7 +38,7 @@ class Explained:
     @classmethod
     def by_trees(cls, customers: DataFrame, model: TreeModel) -> "Explained":
         """Explain a tree model's margins by exact Shapley values."""
-        attributions = shapley_values(customers.sparkSession, model)
+        attributions = shapley_values(model)
         return cls(customers.withColumn("attributions", attributions), model.features, base_value(model))
 
     def in_log_odds(self) -> "Explained":

@@ -8,7 +8,7 @@ Games") the Shapley values of such a game are integrals of a polynomial, which G
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from holdfast.functions.sql import array_of, literal
@@ -22,7 +22,7 @@ def base_value(model: TreeModel) -> float:
     return expected if abs(expected) >= 1e-12 else 0.0
 
 
-def shapley_values(spark: SparkSession, model: TreeModel) -> Column:
+def shapley_values(model: TreeModel) -> Column:
     """A row's attributions in the unit of the leaves, as an array in the order of ``model.features``.
 
     The JVM turns texts into numbers, so each Arrow batch is one numeric matrix.
@@ -42,9 +42,7 @@ def shapley_values(spark: SparkSession, model: TreeModel) -> Column:
             limit = 0.5
         return model.features.index(node.feature), inputs.setdefault(value, len(inputs)), limit, node.cover
 
-    trees = spark.sparkContext.broadcast(
-        [{number: packed(node) for number, node in tree.items()} for tree in model.trees]
-    )
+    trees = [{number: packed(node) for number, node in tree.items()} for tree in model.trees]
     width, players = len(inputs), len(model.features)
     depth = min(players, max(max(tree) for tree in model.trees).bit_length() - 1)
     points, weights = np.polynomial.legendre.leggauss((depth + 1) // 2)
@@ -60,7 +58,7 @@ def shapley_values(spark: SparkSession, model: TreeModel) -> Column:
     def attribute(rows: pa.Array) -> pa.Array:
         columns = rows.flatten().to_numpy().reshape(-1, width).T.copy()
         totals = np.zeros((players, len(rows)))
-        for tree in trees.value:
+        for tree in trees:
             pending = [(1, {}, np.zeros(len(rows), np.intp))]
             while pending:
                 number, path, missed = pending.pop()
@@ -71,10 +69,10 @@ def shapley_values(spark: SparkSession, model: TreeModel) -> Column:
                         longer = {**path, feature: path.get(feature, 1.0) * tree[child][3] / cover}
                         pending.append((child, longer, missed | leaves_path * (1 << list(longer).index(feature))))
                 elif path:
-                    few = 1 << len(path) <= len(rows)
-                    patterns, places = (np.arange(1 << len(path)), missed) if few else np.unique(
-                        missed, return_inverse=True
-                    )
+                    if 1 << len(path) <= len(rows):
+                        patterns, places = np.arange(1 << len(path)), missed
+                    else:
+                        patterns, places = np.unique(missed, return_inverse=True)
                     for player, shares in zip(path, value * leaf_shares(np.array([*path.values()]), patterns)):
                         totals[player] += shares.take(places)
         totals[np.abs(totals) < 1e-12] = 0

@@ -165,3 +165,15 @@ def test_rank_correlation_with_ties_uses_the_variance_over_all_orders(spark):
     assert found.spearman_rho == pytest.approx(pd.Series(first).rank().corr(pd.Series(second).rank()))
     assert found.kendall_tau == pytest.approx(surplus(second) / math.sqrt(17 * 18))
     assert found.kendall_p == pytest.approx(math.erfc(surplus(second) / deviation / math.sqrt(2)))
+
+
+def test_the_shortcut_for_very_many_ties_stays_within_its_error_bound(spark, monkeypatch):
+    chance = np.random.default_rng(6)
+    labels = (chance.random(4000) < 0.27).astype(int)
+    shares = itertools.product([0.003, 0.02, 0.3, 0.9], [0.002, 0.1, 0.5])
+    flags = {str(pair): chance.random(4000) < np.where(labels, *pair) for pair in shares}
+    rows = [(name, float(flag), label) for name, own in flags.items() for flag, label in zip(own, labels)]
+    values = local_frame(spark, rows, "feature string, value double, churned int")
+    shortened = dict(neighbour_information(values, "feature").collect())
+    monkeypatch.setattr("holdfast.operators.neighbours._EXACT_TIES", 4000)
+    assert shortened == pytest.approx(dict(neighbour_information(values, "feature").collect()), abs=0.005)
