@@ -20,8 +20,12 @@ from holdfast.llm.bag_minhash import shingle_bags, signatures
 from holdfast.llm.components import connected_components
 from holdfast.llm.joins import salted_join
 from holdfast.llm.words import mix, offsets_of, ranges, slices, sums_between, text_function
+from holdfast.operators.reshape import named
 from holdfast.runtime import materialize, together
 
+# The blocks that have texts in a bucket are listed in arrays of at most about this length.
+_BLOCKS_PER_SHELF = 1024
+
 
 @dataclass(frozen=True)
 class NearCopies:
@@ -111,7 +115,7 @@ def _near_links(suspects: DataFrame, texts: DataFrame, settings: NearCopies) ->
     # Each block also receives its texts' smallest pivots, which tie the blocks of a large class together.
     visits = placed.selectExpr("block AS tile", "explode(array(node, array_min(pivots))) AS node")
     links = _verified_links(visits.withColumn("label", F.col("node")), texts, settings)
-    divided = placed.where("n_blocks > 1").drop("block", "n_blocks")
+    divided = placed.where("n_blocks > 1").select("node", "family", "n_shingles", "buckets")
     if divided.isEmpty():
         return links
     labelled = divided.join(connected_components(links), "node", "left").withColumn("label", F.coalesce("root", "node"))
@@ -119,13 +123,13 @@ def _near_links(suspects: DataFrame, texts: DataFrame, settings: NearCopies) ->
 
 
 def _in_blocks(nodes: DataFrame, group: Column, settings: NearCopies) -> DataFrame:
-    """Add ``block`` and ``n_blocks``: each group is dealt by hash into as many blocks as its size asks for."""
+    """Deal each group by hash into the ``n_blocks`` that it needs, each with a ``block_no`` and an id ``block``."""
     grouped = nodes.withColumn("group", group)
     load = F.greatest(F.col("n_shingles") / settings.block_shingles, F.lit(1 / settings.block_texts))
     sizes = grouped.groupBy("group").agg(F.count("*").alias("size"), F.ceil(F.sum(load)).alias("n_blocks"))
     sized = salted_join(grouped, materialize(sizes), ["group"], "node", counted_in="size")
-    block = F.xxhash64("group", F.pmod(F.xxhash64("node"), "n_blocks"))
-    return materialize(sized.withColumn("block", block).drop("group", "size"))
+    numbered = sized.withColumn("block_no", F.pmod(F.xxhash64("node"), "n_blocks"))
+    return materialize(numbered.withColumn("block", F.xxhash64("group", "block_no")).drop("group", "size"))
 
 
 def _visits_of_strays(labelled: DataFrame, settings: NearCopies) -> DataFrame:
@@ -136,13 +140,20 @@ def _visits_of_strays(labelled: DataFrame, settings: NearCopies) -> DataFrame:
     marked = salted_join(labelled, mains, ["family"], "node", counted_in="members")
     placed = _in_blocks(marked.withColumn("stray", F.expr("label != main")), F.xxhash64("family", "stray"), settings)
 
-    seats = placed.select("node", "label", "block", "stray", F.explode("buckets").alias("bucket"))
-    blocks = F.collect_set("block").alias("blocks"), F.expr("collect_set(IF(stray, block, NULL)) AS stray_blocks")
-    buckets = seats.groupBy("bucket").agg(
-        F.expr("min(label) < max(label) AS mixed"), F.count("*").alias("size"), *blocks
+    shelf = f"block_no DIV {_BLOCKS_PER_SHELF} AS shelf"
+    seats = placed.selectExpr("node", "label", "block", "stray", shelf, "explode(buckets) AS bucket")
+    shelves = seats.groupBy("bucket", "shelf").agg(
+        *named(
+            blocks="collect_set(block)",
+            stray_blocks="collect_set(IF(stray, block, NULL))",
+            only_label="IF(min(label) = max(label), min(label), NULL)",
+        )
+    )
+    unsettled = salted_join(seats.drop("shelf"), shelves, ["bucket"], "node").where("NOT label <=> only_label")
+    others = named(others="array_distinct(flatten(collect_list(IF(stray, blocks, stray_blocks))))")
+    meetings = unsettled.groupBy("node", "label", "block", "shelf").agg(*others).withColumn(
+        "other", F.explode("others")
     )
-    unsettled = salted_join(seats, materialize(buckets.where("mixed")), ["bucket"], "node", counted_in="size")
-    meetings = unsettled.selectExpr("node", "label", "block", "explode(IF(stray, blocks, stray_blocks)) AS other")
     return meetings.selectExpr("xxhash64(least(block, other), greatest(block, other)) AS tile", "node", "label")
 
 
