@@ -25,21 +25,23 @@ def salted_join(
 ) -> DataFrame:
     """Join ``rows`` to ``table`` and deal the rows of frequent keys over several tasks, by a hash of ``spread_by``.
 
-    Only the most frequent keys, twice as many as there are shuffle partitions, reach the driver. Any other key holds
+    Only the most frequent keys, twice as many as there are shuffle partitions, are collected. Any other key holds
     less than half of an average partition. The counts come from the table's column ``counted_in``, or else from one
     more pass over ``rows``. Null keys match each other.
     """
     spark = rows.sparkSession
     shares = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Equal keys only hash alike if they have the same type.
+    table = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
     key_hash = F.xxhash64(*keys)
     counts = table.select(*keys, F.col(counted_in).alias("count")) if counted_in else rows.groupBy(*keys).count()
     frequent = counts.select(key_hash, "count").orderBy(F.desc("count")).take(shares)
     share = sum(count for _, count in frequent) // shares + 1
-    hot = [(key, -(-count // share)) for key, count in frequent if count > share]
+    hot = {key: -(-count // share) for key, count in frequent if count > share}
     if not hot:
         return join_null_safe(rows, table, keys, how)
 
-    salts = F.broadcast(local_frame(spark, hot, "_hot_key long, _salts int"))
+    salts = F.broadcast(local_frame(spark, hot.items(), "_hot_key long, _salts int"))
     rows, table = (side.join(salts, key_hash == F.col("_hot_key"), "left") for side in (rows, table))
     n_salts = F.coalesce("_salts", F.lit(1))
     rows = rows.withColumn("_salt", F.pmod(F.hash(spread_by), n_salts)).drop("_hot_key", "_salts")

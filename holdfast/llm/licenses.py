@@ -38,7 +38,7 @@ def scan_licenses(
     """
     vocabulary = sorted({word for notice in notices for word in _split(notice.text)})
     worded = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), _words(F.col("text")).alias("words"))
-    surveyed = materialize(
+    first_pass = materialize(
         worded.select(
             *_ROW_KEY,
             F.size("words").cast("long").alias("n_words"),
@@ -46,7 +46,7 @@ def scan_licenses(
             F.array_intersect("words", _strings(vocabulary)).alias("known"),
         )
     )
-    frequency = dict(surveyed.select(F.explode("known").alias("token")).groupBy("token").count().collect())
+    frequency = dict(first_pass.select(F.explode("known").alias("token")).groupBy("token").count().collect())
     rarest_first = sorted(vocabulary, key=lambda token: frequency.get(token, 0))
 
     labelled = _contained_notices(worded, notices, rarest_first, threshold, block_words).where(
@@ -54,7 +54,7 @@ def scan_licenses(
     )
     match = F.struct("word", "label", "containment")
     matches = labelled.groupBy(*_ROW_KEY).agg(F.sort_array(F.collect_set(match)).alias("matches"))
-    scanned = join_null_safe(surveyed, matches, _ROW_KEY, "left")
+    scanned = join_null_safe(first_pass, matches, _ROW_KEY, "left")
     return scanned.select("doc_id", "n_words", "places", F.coalesce("matches", F.array()).alias("matches"))
 
 

@@ -1,6 +1,8 @@
 from collections import Counter
 
 import corpus_pipeline
+from holdfast import cli
+from holdfast.llm import jobs
 from holdfast.llm.near_duplicates import near_duplicate_classes
 from holdfast.llm.secret_scan import find_secrets
 from holdfast.llm.tables import read_corpus_table
@@ -36,3 +38,9 @@ def test_odd_rows_and_no_rows_pass_through(spark, tmp_path):
     assert corpus_pipeline.run(
         spark, stored(spark, tmp_path / "none", documents=docs.limit(0), labels=labels)
     ).isEmpty()
+
+
+def test_the_command_line_runs_a_corpus_job(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "create_session", lambda: spark)
+    cli.main(["embedding_neighbours", "--data-dir", small_dir, "--output-dir", str(tmp_path), "--k", "2"], [jobs])
+    assert {row["rank"] for row in Output(spark, str(tmp_path)).table("result").read().collect()} == {1, 2}
