@@ -4,16 +4,20 @@ A fit makes many short passes that each add up one vector, which is what ``treeR
 blocks come from a checkpoint, so a lost executor only costs reading its partitions again.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple, TypeVar
 
 import numpy as np
-from pyspark import RDD, StorageLevel
+from pyspark import RDD, SparkContext, StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, Row
 
 Result = TypeVar("Result")
 
+# Anything smaller travels with the task itself.
+_BROADCAST_FROM_BYTES = 900_000
+
 
 class Shard(NamedTuple):
     """The rows of one partition that a model may learn from."""
@@ -23,6 +27,23 @@ class Shard(NamedTuple):
     labels: np.ndarray
 
 
+@contextmanager
+def lent_to_tasks(context: SparkContext, value: Result) -> Iterator[Callable[[], Result]]:
+    """A function by which tasks get a value, such as a model, while the block runs.
+
+    Spark would broadcast a large closure by itself, but keep its file. A search would so fill the disk with models.
+    """
+    pickled = cloudpickle.dumps(value)
+    if len(pickled) < _BROADCAST_FROM_BYTES:
+        yield lambda: cloudpickle.loads(pickled)
+        return
+    shared = context.broadcast(pickled)
+    try:
+        yield lambda: cloudpickle.loads(shared.value)
+    finally:
+        shared.destroy()
+
+
 def cache_blocks(rows: DataFrame, width: int) -> RDD:
     """Each partition's ``features``, ``churned`` and ``fold_no`` as arrays."""
 
@@ -53,18 +74,20 @@ class Examples:
 
     def from_shards(self, work: Callable[[Shard], Result], numbers: Sequence[int]) -> list[Result]:
         """What ``work`` makes of these shards; the others are not read."""
-        return self.blocks.context.runJob(self._worked(work), list, list(numbers))
+        with lent_to_tasks(self.blocks.context, work) as fetch:
+            return self.blocks.context.runJob(self._worked(fetch), list, list(numbers))
 
     def add_up(self, work: Callable[[Shard], np.ndarray]) -> np.ndarray:
         """The sum of what ``work`` makes of every shard."""
-        return self._worked(work).treeReduce(np.add, depth=3)
+        with lent_to_tasks(self.blocks.context, work) as fetch:
+            return self._worked(fetch).treeReduce(np.add, depth=3)
 
-    def _worked(self, work: Callable[[Shard], Result]) -> RDD:
+    def _worked(self, fetch_work: Callable[[], Callable[[Shard], Result]]) -> RDD:
         entries, without_fold = self.entries, self.without_fold
 
         def on_block(number: int, blocks: Iterable[tuple]) -> list[Result]:
             ((features, labels, folds),) = blocks
             inside = folds != without_fold
-            return [work(Shard(number, features[np.ix_(inside, entries)], labels[inside]))]
+            return [fetch_work()(Shard(number, features[np.ix_(inside, entries)], labels[inside]))]
 
         return self.blocks.mapPartitionsWithIndex(on_block)

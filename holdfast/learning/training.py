@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from holdfast.learning.learners import Learner
 from holdfast.learning.predictors import Predictor
-from holdfast.learning.shards import Examples, cache_blocks
+from holdfast.learning.shards import Examples, cache_blocks, lent_to_tasks
 from holdfast.learning.stages import GUESS_DRAW, PredictorModel, as_matrix
 from holdfast.operators import metrics
 from holdfast.operators.encoding import CustomerEncoder, CustomerEncoderModel
@@ -169,7 +169,7 @@ def _cross_validate(data: TrainingSet, learners: Sequence[Learner]) -> DataFrame
 
     def score(features: pa.Array, fold_numbers: pa.Array, draws: pa.Array) -> pa.Array:
         inputs, scores = as_matrix(features)[:, entries], np.empty((len(features), len(learners)))
-        for fold, predictor in zip(folds, fitted):
+        for fold, predictor in zip(folds, fetch_fitted()):
             rows = fold_numbers.to_numpy() == fold
             for place, learner in enumerate(learners):
                 scores[rows, place] = learner.part_of(predictor).probabilities(inputs[rows], draws.to_numpy()[rows])
@@ -177,8 +177,9 @@ def _cross_validate(data: TrainingSet, learners: Sequence[Learner]) -> DataFrame
 
     with _running_validations:
         fitted = in_parallel(data.spark, lambda fold: largest.train(data.examples(fold)), folds)
-        scores = F.arrow_udf(score, "array<double>")("features", "fold_no", F.expr(GUESS_DRAW))
-        return materialize(data.rows.select("fold_no", "customer_id", "churned", scores.alias("scores")))
+        with lent_to_tasks(data.blocks.context, fitted) as fetch_fitted:
+            scores = F.arrow_udf(score, "array<double>")("features", "fold_no", F.expr(GUESS_DRAW))
+            return materialize(data.rows.select("fold_no", "customer_id", "churned", scores.alias("scores")))
 
 
 def mean_auc(scores: DataFrame) -> list[float]:
