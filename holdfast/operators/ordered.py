@@ -12,6 +12,44 @@ from holdfast.runtime import broadcast_if_small, materialize
 FEW_LEADERS = 100_000
 
 
+class Slices:
+    """A frame that is range-partitioned once, for running totals over any groups. ``rows`` has one slice per task."""
+
+    def __init__(self, frame: DataFrame, cut_by: Sequence[Column | str]):
+        # The checkpoint pins the sampled slice borders, so that subtotals and running sums see the same slices.
+        self._pinned = materialize(frame.repartitionByRange(*cut_by).withColumn("_slice", F.spark_partition_id()))
+        self._count = self._pinned.rdd.getNumPartitions()
+        if self._count <= 1:
+            self.rows = self._pinned.coalesce(1)
+        else:
+            self.rows = self._pinned.repartitionById(self._count, F.col("_slice"))
+
+    def with_totals(
+        self, rows: DataFrame, order_by: Sequence[Column | str], amounts: Sequence[str], group_by: Sequence[str]
+    ) -> DataFrame:
+        """The ``running_totals`` of ``rows``, which derive from ``self.rows`` and lack none that has an amount.
+
+        Within a group, ``order_by`` must agree with the order by which the slices were cut.
+        """
+        piece = ["_slice", *group_by]
+        so_far = Window.partitionBy(*piece).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+        if self._count <= 1:
+            sums = {f"{amount}_running": F.sum(amount).over(so_far) for amount in amounts}
+            sums |= {f"{amount}_total": F.sum(amount).over(Window.partitionBy(*piece)) for amount in amounts}
+            return rows.withColumns(sums)
+
+        group = Window.partitionBy(*group_by)
+        earlier = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+        subtotals = self._pinned.groupBy(*piece).agg(*(F.sum(amount).alias(amount) for amount in amounts))
+        carried = subtotals.select(
+            *piece,
+            *(F.coalesce(F.sum(amount).over(earlier), F.lit(0)).alias(f"{amount}_running") for amount in amounts),
+            *(F.sum(amount).over(group).alias(f"{amount}_total") for amount in amounts),
+        )
+        sums = {f"{amount}_running": F.col(f"{amount}_running") + F.sum(amount).over(so_far) for amount in amounts}
+        return rows.join(broadcast_if_small(carried), piece).withColumns(sums)
+
+
 def running_totals(
     frame: DataFrame, order_by: Sequence[Column | str], amounts: Sequence[str], group_by: Sequence[str] = ()
 ) -> DataFrame:
@@ -21,27 +59,8 @@ def running_totals(
     summed on its own, and only the slices' subtotals meet. ``order_by`` must be unique within a group, and the group
     columns must not be null.
     """
-    # The checkpoint pins the sampled slice borders, so that subtotals and running sums see the same slices.
-    sliced = materialize(frame.repartitionByRange(*group_by, *order_by).withColumn("_slice", F.spark_partition_id()))
-    piece = ["_slice", *group_by]
-    so_far = Window.partitionBy(*piece).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-
-    if (slices := sliced.rdd.getNumPartitions()) <= 1:
-        sums = {f"{amount}_running": F.sum(amount).over(so_far) for amount in amounts}
-        sums |= {f"{amount}_total": F.sum(amount).over(Window.partitionBy(*piece)) for amount in amounts}
-        return sliced.coalesce(1).withColumns(sums).drop("_slice")
-
-    group = Window.partitionBy(*group_by)
-    earlier = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    subtotals = sliced.groupBy(*piece).agg(*(F.sum(amount).alias(amount) for amount in amounts))
-    carried = subtotals.select(
-        *piece,
-        *(F.coalesce(F.sum(amount).over(earlier), F.lit(0)).alias(f"{amount}_running") for amount in amounts),
-        *(F.sum(amount).over(group).alias(f"{amount}_total") for amount in amounts),
-    )
-    sums = {f"{amount}_running": F.col(f"{amount}_running") + F.sum(amount).over(so_far) for amount in amounts}
-    one_slice_per_task = sliced.repartitionById(slices, F.col("_slice"))
-    return one_slice_per_task.join(broadcast_if_small(carried), piece).withColumns(sums).drop("_slice")
+    slices = Slices(frame, [*group_by, *order_by])
+    return slices.with_totals(slices.rows, order_by, amounts, group_by).drop("_slice")
 
 
 def row_numbers(

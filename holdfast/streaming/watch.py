@@ -46,7 +46,7 @@ def weekly_drift_stream(
         weeks = drift.weeks_of(batch)
         counts.add(drift.value_counts(batch, drift.WATCHED_COLUMNS, "week_start"), tag, look_back=1)
         touched = F.col("week_start").isin(weeks)
-        compared = drift.compare(drift.for_each_week(reference, weeks), counts.read().where(touched), "week_start")
+        compared = drift.compare(reference, counts.read().where(touched), "week_start")
         report.replace(drift.distance_verdicts(compared, "week_start").unionByName(report.read().where(~touched)))
 
     records = typed_customers(stream_table(spark, data_dir, "weekly_feed", files_per_batch)).selectExpr(
@@ -147,9 +147,8 @@ def _prediction_shifts(counts: DataFrame, weeks: list) -> DataFrame:
     is_reference = F.col("week_start") == weeks[0]
     unit = literal(summary.where(is_reference).first().deviation)
     values = counts.selectExpr("week_start", "'prediction' AS column_name", "number", "STRING(NULL) AS level", "rows")
-    reference = drift.for_each_week(values.where(is_reference).drop("week_start"), weeks)
     distances = (
-        drift.compare(reference, values, "week_start")
+        drift.compare(values.where(is_reference), values, "week_start")
         .selectExpr(
             "week_start",
             f"{drift.in_deviations('wasserstein', unit)} AS distance",

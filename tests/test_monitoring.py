@@ -78,6 +78,35 @@ def test_chi_square_matches_the_full_table(spark, data_dir):
     assert_same_rows(monitoring.chi_square_drift_by_week(spark, data_dir).collect(), expected)
 
 
+def test_distances_of_many_periods_match_their_definitions(spark, many_slices):
+    chance = np.random.default_rng(1)
+    reference = np.append(chance.normal(0, 30, 400).round(), [7.0] * 200)
+    periods = [chance.normal(shift, 30, size).round(1) for shift in (-5, 0, 40) for size in (1, 2, 30, 500)]
+    periods += [reference, reference + 0.5, reference - 1000, reference + 1000, np.full(9, 7.0)]
+    old = spark.createDataFrame([(None,), *zip(reference.tolist())], "tenure double")
+    new = spark.createDataFrame(
+        [(-1, None), *((number, value) for number, values in enumerate(periods) for value in values.tolist())],
+        "period int, tenure double",
+    )
+
+    expected = [(-1, 600, 0, None, None)]
+    for number, values in enumerate(periods):
+        points = np.union1d(reference, values)
+        gaps = np.abs((reference[:, None] <= points).mean(axis=0) - (values[:, None] <= points).mean(axis=0))
+        expected.append((number, 600, len(values), gaps.max(), gaps[:-1] @ np.diff(points) / reference.std()))
+    found = drift.compare(drift.value_counts(old, ["tenure"]), drift.value_counts(new, ["tenure"], "period"), "period")
+    assert_same_rows(
+        found.select("period", "reference_values", "current_values", "ks_statistic", "distance").collect(), expected
+    )
+
+
+def test_an_empty_side_gives_no_distance(spark):
+    counts = drift.value_counts(spark.createDataFrame([(3, "Male")], "tenure int, gender string"), ["tenure", "gender"])
+    for sides, sizes in (((counts, counts.limit(0)), (1, 0)), ((counts.limit(0), counts), (0, 1))):
+        found = drift.compare(*sides).select("column_name", "reference_values", "current_values", "distance")
+        assert_same_rows(found.collect(), [("gender", *sizes, None), ("tenure", *sizes, None)])
+
+
 def test_disturbance_has_the_asked_size(spark, medium_dir):
     after = monitoring.simulated_drift_records(spark, medium_dir, 0.1, noise=0.4).toPandas().set_index("customer_id")
     before = read_customers(spark, medium_dir).toPandas().set_index("customer_id").loc[after.index]
