@@ -145,14 +145,20 @@ def scores_of(model: PipelineModel, encoded: DataFrame, *keep: str) -> DataFrame
     )
 
 
+def sharing_fits(candidates: Sequence[tuple[TrainingSet, Learner]]) -> dict[tuple[TrainingSet, Learner], list[Learner]]:
+    """The candidates' learners, in groups that differ only in the size of their model."""
+    sharing = {}
+    for data, learner in candidates:
+        sharing.setdefault((data, replace(learner, **dict.fromkeys(learner.nested, 0))), []).append(learner)
+    return sharing
+
+
 def out_of_fold(candidates: Sequence[tuple[TrainingSet, Learner]]) -> list[DataFrame]:
     """For each candidate, every training customer's ``score`` from a model that did not see the customer's fold.
 
     Candidates that differ only in the size of their model share their fits.
     """
-    sharing: dict[tuple[TrainingSet, Learner], list[Learner]] = {}
-    for data, learner in candidates:
-        sharing.setdefault((data, replace(learner, **dict.fromkeys(learner.nested, 0))), []).append(learner)
+    sharing = sharing_fits(candidates)
     validated = in_parallel(candidates[0][0].spark, lambda key: _cross_validate(key[0], sharing[key]), sharing)
     scores = {
         (data, learner): frame.selectExpr("fold_no", "customer_id", "churned", f"scores[{place}] AS score")

@@ -27,6 +27,7 @@ from holdfast.learning.training import (
     numbered,
     scores_of,
 )
+from holdfast.learning.trial_log import TrialLog
 from holdfast.operators import metrics
 from holdfast.operators.encoding import CustomerEncoder
 from holdfast.operators.relevance import entry_information
@@ -366,7 +367,8 @@ def _tune_boosting(
 ) -> DataFrame:
     split = Split.of(read_customers(spark, data_dir), seed=seed)
     output = Output(spark, output_dir)
-    trials = search(split.training, space, count, seed, guided)
+    log = TrialLog(output, split.customers) if output_dir else None
+    trials = search(split.training, space, count, seed, guided, log)
     best = best_of(trials)
     model = split.training.fit(best.learner)
     test_auc, _ = together(

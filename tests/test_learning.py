@@ -19,7 +19,7 @@ from holdfast.sources.feature_sets import load_feature_set
 from holdfast.sources.registry import ModelRegistry, TrainedModel
 from holdfast.sources.store import Output
 from holdfast.sources.tables import read_customers, read_table
-from tests.support import assert_same_rows, customer, macro_f1, roc_auc, write_table
+from tests.support import assert_same_rows, copy_tables, customer, macro_f1, read_rows, roc_auc, write_table
 
 FOREST = RandomForest(n_trees=12, max_depth=4)
 BOOSTING = BoostedTrees(n_trees=6, max_depth=3, learning_rate=0.3)
@@ -142,6 +142,28 @@ def test_a_search_tests_and_saves_only_its_best_trial(spark, small_dir, tmp_path
     assert load_settings(spark, f"{tmp_path}/model")["learning_rate"] == best.learning_rate
 
 
+def test_a_stopped_search_fits_only_what_is_missing_unless_the_data_changed(spark, small_dir, tmp_path, monkeypatch):
+    space, out_of_fold = search.BOOSTING_RANGES.narrowed(n_trees=[3]), search.out_of_fold
+    fitted, stops = [], iter([False, True])
+
+    def watched(candidates):
+        if next(stops, False):
+            raise InterruptedError
+        fitted.extend(learner.learning_rate for _, learner in candidates)
+        return out_of_fold(candidates)
+
+    def tune(data_dir):
+        return modelling.adaptive_settings_search(spark, data_dir, str(tmp_path / "out"), 4, space)
+
+    monkeypatch.setattr(search, "out_of_fold", watched)
+    with pytest.raises(InterruptedError):
+        tune(small_dir)
+    assert len(fitted) == 2
+    assert [row.learning_rate for row in tune(small_dir).orderBy("trial_no").collect()] == fitted
+    tune(copy_tables(small_dir, tmp_path, subscribers=read_rows(small_dir, "subscribers")[1:]))
+    assert len(fitted) == 8
+
+
 def test_proposals_gather_around_the_good_trials():
     chance, peak = np.random.default_rng(0), np.array([0.8, 0.2])
     trials = [Trial(None, point, None, -np.abs(point - peak).sum()) for point in chance.random((30, 2))]
