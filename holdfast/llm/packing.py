@@ -29,7 +29,8 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     lengths = rows.selectExpr(
         "row_no", "nvl(BIGINT(row.length), 0) AS length", "xxhash64(row.doc_id, row.piece) AS draw"
     )
-    ranked = row_numbers(lengths, "rank", ["draw"], ["length"])
+    # Copies of a piece share their draw. Left tied, they could swap slots when a lost task runs again.
+    ranked = row_numbers(lengths, "rank", ["draw", "row_no"], ["length"])
     histogram = dict(collect_at_most(lengths.groupBy("length").count(), capacity, "distinct lengths"))
     slots = local_frame(pieces.sparkSession, _slots(plan_sequences(histogram, capacity)), _SLOTS)
     places = (

@@ -13,6 +13,7 @@ from holdfast.llm.configurations import heaviest_filling, plan_sequences
 from holdfast.llm.packing import assemble, pack
 from holdfast.llm.stages import TOKENIZER_FILE
 from holdfast.llm.tokens import ID_TYPE, load_tokenizer, token_pieces
+from holdfast.operators.ordered import row_numbers
 from tests.llm.corpus import ODD_TEXTS, documents, prose, rows_of, supplied, with_clashes
 
 
@@ -93,3 +94,16 @@ def test_the_supplied_documents_need_no_more_sequences_than_their_tokens(spark,
     expected = expected_pieces(load_tokenizer(TOKENIZER_FILE), texts, 4096)
     assert sorted(row[:5] for row in rows) == [(*piece[:4], zlib.crc32(piece[4])) for piece in expected]
     assert count_gapless_sequences(rows, 4096) <= math.ceil(sum(row.length for row in rows) / 4096) + 1
+
+
+def test_pieces_with_one_id_are_ranked_by_several_tasks_in_a_fixed_order(spark, many_slices, monkeypatch):
+    ranked = []
+
+    def watched(*arguments):
+        ranked.append(row_numbers(*arguments))
+        return ranked[-1]
+
+    monkeypatch.setattr("holdfast.llm.packing.row_numbers", watched)
+    pieces = spark.range(2000, numPartitions=5).selectExpr("id", "BIGINT(NULL) AS doc_id", "0 AS piece", "5 AS length")
+    assert [row.id for row in pack(pieces, 20).orderBy("sequence_id", "offset").collect()] == list(range(2000))
+    assert max(Counter(ranked[0].selectExpr("spark_partition_id()").collect()).values()) < 500
