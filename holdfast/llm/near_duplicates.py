@@ -71,10 +71,14 @@ def near_duplicate_classes(docs: DataFrame, settings: NearCopies = NearCopies())
 
 
 def drop_near_duplicates(docs: DataFrame, settings: NearCopies = NearCopies()) -> DataFrame:
-    """One row of each class, that with the smallest id, with all its columns. Rows with a null id all stay."""
+    """One row of each class, that with the smallest id, with all its columns. Rows with a null id all stay.
+
+    Of several rows with that id, the first by text stays, and then the first by its other columns as JSON.
+    """
     firsts = near_duplicate_classes(docs, settings).where("doc_id = class_id").select("doc_id")
     rows = docs.select("doc_id", F.struct("*").alias("row")).join(firsts, "doc_id", "left_semi")
-    repeat = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
+    other_columns = F.to_json(F.col("row").dropFields("text"))
+    repeat = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text", other_columns))
     return rows.withColumn("repeat", repeat).where("repeat = 1").select("row.*").union(docs.where("doc_id IS NULL"))
 
 

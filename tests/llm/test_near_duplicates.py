@@ -82,3 +82,9 @@ def test_odd_rows_and_no_rows(spark):
 def test_the_supplied_documents_get_the_classes_of_brute_force(spark, medium_dir):
     expected = brute_force_classes({doc["doc_id"]: doc["text"] for doc in supplied(medium_dir)})
     assert dict(jobs.near_duplicates(spark, medium_dir).collect()) == expected
+
+
+def test_of_rows_with_one_id_and_text_the_same_one_stays_in_any_order(spark):
+    rows = [(1, prose(1, 30), source) for source in "cab"]
+    for given in (rows, rows[::-1]):
+        assert [row.source for row in drop_near_duplicates(rows_of(spark, given, partitions=1)).collect()] == ["a"]
