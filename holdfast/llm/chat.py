@@ -10,11 +10,15 @@ from pyspark.sql import functions as F
 
 from holdfast.llm.joins import join_null_safe
 from holdfast.operators.ordered import row_numbers
+from holdfast.operators.reshape import named
 from holdfast.runtime import broadcast_if_small
 
 # The state before the first turn, and the state after a turn whose role the template does not know.
 START, OTHER = "(start)", "(other)"
 
+# One task hands the state from part to part in a conversation of up to this many turns. Longer ones go in slices.
+TURNS_PER_TASK = 1_000_000
+
 
 class TurnFormat(NamedTuple):
     """The marks around a role's text, and whether the text and the closing mark are trained on."""
@@ -111,9 +115,11 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = INSTRUCT, tu
         F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1)).alias("turn"),
         *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
     )
+    lengths = rows.groupBy("conv_id").count()
+    endless = broadcast_if_small(lengths.where(F.col("count") > TURNS_PER_TASK).drop("count"))
     rows = _with_part_keys(rows, turns_per_part)
     in_order = F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns")
-    parts = rows.groupBy("part_key").agg(in_order).join(_entry_states(rows, template), "part_key")
+    parts = rows.groupBy("part_key").agg(in_order).join(_entry_states(rows, endless, template), "part_key")
 
     def state_before(index: Column) -> Column:
         previous = F.get("turns", index - 1)
@@ -148,10 +154,19 @@ def _with_part_keys(rows: DataFrame, turns_per_part: int) -> DataFrame:
     return ordinary.union(split).withColumn("part_key", F.struct(*keys, "split"))
 
 
-def _entry_states(rows: DataFrame, template: ChatTemplate) -> DataFrame:
+def _entry_states(rows: DataFrame, endless: DataFrame, template: ChatTemplate) -> DataFrame:
     """Each part's number, and the state in which the part before it left the machine. No text is shuffled for this."""
     last_role = F.max(F.struct("turn", "role"))["role"]
     exits = rows.groupBy("conv_id", "part_key").agg(_state_after(last_role, template).alias("exit_state"))
+    if endless.isEmpty():
+        chained = _chained_by_window(exits)
+    else:
+        ordinary, others = (join_null_safe(exits, endless, ["conv_id"], how) for how in ("left_anti", "left_semi"))
+        chained = _chained_by_window(ordinary).unionByName(_chained_in_slices(others))
+    return chained.withColumn("ends_well", F.col("last_state").isin(*template.final))
+
+
+def _chained_by_window(exits: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("conv_id").orderBy("part_key")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return exits.select(
@@ -160,7 +175,17 @@ def _entry_states(rows: DataFrame, template: ChatTemplate) -> DataFrame:
         (F.row_number().over(in_order) - 1).alias("part"),
         F.count("*").over(whole).alias("n_parts"),
         F.lag("exit_state", 1, START).over(in_order).alias("entry_state"),
-        F.last("exit_state").over(whole).isin(*template.final).alias("ends_well"),
+        F.last("exit_state").over(whole).alias("last_state"),
+    )
+
+
+def _chained_in_slices(exits: DataFrame) -> DataFrame:
+    numbered = row_numbers(exits.withColumn("chain", F.struct("conv_id")), "place", ["part_key"], ["chain"])
+    handed_on = numbered.selectExpr("chain", "place + 1 AS place", "exit_state AS entry_state")
+    ends = numbered.groupBy("chain").agg(*named(n_parts="count(*)", last_state="max_by(exit_state, place)"))
+    chained = numbered.join(handed_on, ["chain", "place"], "left").join(broadcast_if_small(ends), "chain")
+    return chained.fillna({"entry_state": START}).selectExpr(
+        "conv_id", "part_key", "INT(place - 1) AS part", "n_parts", "entry_state", "last_state"
     )
 
 
@@ -178,8 +203,8 @@ def _emit(state: Column, turn: Column, template: ChatTemplate) -> Column:
         return F.array(*(F.struct(text.alias("text"), F.lit(flag).alias("loss")) for text, flag in zip(texts, flags)))
 
     before_role, before_text, after_text = template.other
-    named = F.concat(F.lit(before_role), template.escape(turn["role"]), F.lit(before_text))
-    emitted = segments(named, TurnFormat(before_role, after_text))
+    with_role = F.concat(F.lit(before_role), template.escape(turn["role"]), F.lit(before_text))
+    emitted = segments(with_role, TurnFormat(before_role, after_text))
     for role, written in template.formats.items():
         emitted = F.when(turn["role"] == role, segments(F.lit(written.prefix), written)).otherwise(emitted)
     return emitted

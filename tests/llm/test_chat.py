@@ -93,3 +93,14 @@ def test_odd_rows_and_no_rows(spark):
 def test_a_template_whose_marks_a_text_could_imitate_is_refused():
     with pytest.raises(ValueError, match="imitate"):
         replace(INSTRUCT, formats={"user": TurnFormat("User: ", "</s>")})
+
+
+def test_conversations_too_long_for_one_task_get_the_same_parts(spark, many_slices, monkeypatch):
+    # Made-up turns, partly out of order, in two long conversations and a short one.
+    roles = ("user", "assistant", "user", "tool", None, "assistant", "system")
+    lengths = {1: 58, None: 45, 2: 6}
+    rows = [(conv_id, n, roles[n % 7], f"turn {n}") for conv_id, length in lengths.items() for n in range(length)]
+    turns = rows_of(spark, rows + rows[:1] * 12, TURN)
+    expected = format_conversations(turns, turns_per_part=4).orderBy("conv_id", "part").collect()
+    monkeypatch.setattr("holdfast.llm.chat.TURNS_PER_TASK", 10)
+    assert format_conversations(turns, turns_per_part=4).orderBy("conv_id", "part").collect() == expected
