@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.llm import mixing, quality, site_templates, vector_search
+from holdfast.llm.chat import format_conversations
 from holdfast.llm.chunk_dedup import remove_repeated_passages
 from holdfast.llm.licenses import scan_licenses
 from holdfast.llm.near_duplicates import NearCopies, near_duplicate_classes
-from holdfast.llm.packing import pack
+from holdfast.llm.packing import assemble, pack
 from holdfast.llm.secret_scan import BASE_RULES, find_secrets
 from holdfast.llm.stages import SEQUENCE_LENGTH, checksummed_pieces
 from holdfast.llm.tables import read_corpus_table, read_trusted_ids
@@ -27,6 +28,16 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack(checksummed_pieces(read_corpus_table(spark, data_dir, "documents")).drop("ids"), SEQUENCE_LENGTH)
 
 
+def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokenize and pack all documents, and give each training sequence with its token ids and document borders."""
+    return assemble(pack(checksummed_pieces(read_corpus_table(spark, data_dir, "documents")), SEQUENCE_LENGTH))
+
+
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Format every conversation for supervised training, as segments of text with loss flags."""
+    return format_conversations(read_corpus_table(spark, data_dir, "conversations"))
+
+
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove from every document the passages that stand earlier in the corpus."""
     return remove_repeated_passages(spread(read_corpus_table(spark, data_dir, "documents")))

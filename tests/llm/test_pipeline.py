@@ -44,3 +44,16 @@ def test_the_command_line_runs_a_corpus_job(spark, small_dir, tmp_path, monkeypa
     monkeypatch.setattr(cli, "create_session", lambda: spark)
     cli.main(["embedding_neighbours", "--data-dir", small_dir, "--output-dir", str(tmp_path), "--k", "2"], [jobs])
     assert {row["rank"] for row in Output(spark, str(tmp_path)).table("result").read().collect()} == {1, 2}
+
+
+def test_the_command_line_stores_sequences_and_conversations_for_training(spark, small_dir, tmp_path, monkeypatch):
+    def result_of(job: str) -> list:
+        cli.main([job, "--data-dir", small_dir, "--output-dir", str(tmp_path / job)], [jobs])
+        return Output(spark, str(tmp_path / job)).table("result").read().collect()
+
+    monkeypatch.setattr(cli, "create_session", lambda: spark)
+    sequences = result_of("training_sequences")
+    assert {doc_id for row in sequences for doc_id in row.doc_ids} == {doc["doc_id"] for doc in supplied(small_dir)}
+    assert all(row.offsets[0] == 0 and row.offsets[-1] < len(row.ids) / 4 <= 4096 for row in sequences)
+    n_segments = sum(len(row.segments) for row in result_of("formatted_conversations"))
+    assert n_segments == 3 * len(supplied(small_dir, "conversations"))
