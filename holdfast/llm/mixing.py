@@ -67,15 +67,17 @@ def plan_mix(
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The rows of ``docs`` with all their columns, each as often as ``plan`` takes it.
 
-    Rows that agree in id, source and text share their planned copies evenly.
+    Rows that agree in id, source and text share their planned copies evenly. What does not divide goes to the first of
+    them by their other columns as JSON, so the result does not depend on row order.
     """
     wanted = plan.where("copies > 0").groupBy(*_ROW_KEY).agg(F.sum("copies").alias("copies"))
     rows = docs.select("doc_id", "source", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
     # One non-null key lets the join and the window share a single shuffle of the texts.
     key = F.struct(*_ROW_KEY).alias("key")
     taken = rows.select(key, "row").join(wanted.select(key, "copies"), "key")
-    alike = Window.partitionBy("key").orderBy("key")
-    own = F.floor((F.col("copies") - F.row_number().over(alike)) / F.count("*").over(alike)) + 1
+    alike = Window.partitionBy("key").orderBy(F.to_json(F.col("row").dropFields("text")))
+    n_alike = F.count("*").over(alike.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    own = F.floor((F.col("copies") - F.row_number().over(alike)) / n_alike) + 1
     shared = taken.select("row", own.cast("int").alias("own"))
     return shared.select("row", F.explode(F.array_repeat(F.lit(0), "own"))).select("row.*")
 

@@ -76,6 +76,14 @@ def test_given_weights_and_a_smaller_share(spark):
     assert words_by_source(plan_mix(sizes, weights, share=0.4).collect(), "copies") == {"a": 180, "b": 60, "c": 0}
 
 
+@pytest.mark.parametrize("direction", [1, -1])
+def test_rows_that_differ_only_in_further_columns_are_taken_alike_in_any_order(spark, direction):
+    rows = [(1, "w w", "a", lang) for lang in ("de", "en", "es", "fr")][::direction]
+    docs = rows_of(spark, rows, "doc_id long, text string, source string, lang string", partitions=1)
+    plan = measure(docs).distinct().selectExpr("*", "6 AS copies")
+    assert Counter(row.lang for row in apply_mix(docs, plan).collect()) == {"de": 2, "en": 2, "es": 1, "fr": 1}
+
+
 def test_odd_rows_and_no_rows(spark):
     rows = [(n, text, "odd") for n, text in enumerate(ODD_TEXTS)] + [(None, "w w", None)] * 200
     docs = with_clashes(rows_of(spark, rows), "size", "copies", "row", "key", "own")
