@@ -54,20 +54,20 @@ def near_duplicate_classes(docs: DataFrame, settings: NearCopies = NearCopies())
     id has a null class, and further columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    named = texts.where("doc_id IS NOT NULL")
+    keyed = texts.where("doc_id IS NOT NULL")
     sketch = text_function(lambda part: _sketch(part, settings), "digest binary, n_shingles long, buckets array<long>")
-    sketches = materialize(named.select("doc_id", sketch("text").alias("sketch")).select("doc_id", "sketch.*"))
+    sketches = materialize(keyed.select("doc_id", sketch("text").alias("sketch")).select("doc_id", "sketch.*"))
     originals = materialize(sketches.groupBy("digest").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")))
 
     representatives = sketches.withColumnRenamed("doc_id", "node").join(originals, ["node", "digest"], "left_semi")
-    near_links = _near_links(_suspects(representatives), named.withColumnRenamed("doc_id", "node"), settings)
+    near_links = _near_links(_suspects(representatives), keyed.withColumnRenamed("doc_id", "node"), settings)
     copied = originals.where("copies > 1")
     copies = salted_join(sketches.select("doc_id", "digest"), copied, ["digest"], "doc_id", counted_in="copies")
     classes = connected_components(near_links.union(copies.select("doc_id", "node")))
 
     classified = sketches.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    unnamed = texts.where("doc_id IS NULL").select("doc_id", "doc_id")
-    return classified.select("doc_id", F.coalesce("root", "doc_id").alias("class_id")).union(unnamed)
+    unkeyed = texts.where("doc_id IS NULL").select("doc_id", "doc_id")
+    return classified.select("doc_id", F.coalesce("root", "doc_id").alias("class_id")).union(unkeyed)
 
 
 def drop_near_duplicates(docs: DataFrame, settings: NearCopies = NearCopies()) -> DataFrame:
@@ -155,9 +155,8 @@ def _visits_of_strays(labelled: DataFrame, settings: NearCopies) -> DataFrame:
     )
     unsettled = salted_join(seats.drop("shelf"), shelves, ["bucket"], "node").where("NOT label <=> only_label")
     others = named(others="array_distinct(flatten(collect_list(IF(stray, blocks, stray_blocks))))")
-    meetings = unsettled.groupBy("node", "label", "block", "shelf").agg(*others).withColumn(
-        "other", F.explode("others")
-    )
+    partners = unsettled.groupBy("node", "label", "block", "shelf").agg(*others)
+    meetings = partners.withColumn("other", F.explode("others"))
     return meetings.selectExpr("xxhash64(least(block, other), greatest(block, other)) AS tile", "node", "label")
 
 
