@@ -271,3 +271,15 @@ def test_retraining_promotes_once_and_only_after_success(spark, small_dir, tmp_p
     assert max(registry.versions().collect()).model_version == highest + 1
     assert scoring.batch_scoring(spark, small_dir, model_dir=str(tmp_path)).first().model_version == highest + 1
     assert scoring.attribution_dependence(spark, small_dir, model_dir=str(tmp_path)).count() > 0
+
+
+def test_a_finished_repeat_leaves_no_rows_cached(spark, small_dir, tmp_path, monkeypatch):
+    train_runs, blocks = benchmark.train_runs, []
+
+    def watched(split, *settings):
+        blocks.append(split.training.blocks)
+        return train_runs(split, *settings)
+
+    monkeypatch.setattr(benchmark, "train_runs", watched)
+    benchmarks.repeated_benchmark(spark, small_dir, str(tmp_path), 2, ("dummy",), ("all",))
+    assert [one.is_cached for one in blocks] == [False, False]
