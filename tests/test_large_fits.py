@@ -1,12 +1,13 @@
 """Large models and long tables take bounded memory and give the results of the plain computation."""
 
 import pickle
+import weakref
 
 import numpy as np
 import pytest
 
-from holdfast.learning import learners
-from holdfast.learning.learners import BalancedForest, RandomForest
+from holdfast.learning import learners, shards
+from holdfast.learning.learners import BalancedForest, BoostedTrees, RandomForest
 from holdfast.learning.predictors import sigmoid
 from holdfast.learning.training import TrainingSet, out_of_fold, scores_of
 from holdfast.runtime import local_frame
@@ -36,3 +37,28 @@ def test_a_large_forest_is_fitted_in_parts_and_scores_like_a_whole_one(data, mon
     in_parts, found = fit_and_score()
     assert found == expected and np.array_equal(in_parts.table, whole.table)
     assert len(pickle.dumps(in_parts)) < whole.table.nbytes / 4
+
+
+def test_boosting_lets_go_of_its_earlier_models(data, monkeypatch):
+    in_groups, alive, counts = BoostedTrees.in_groups, weakref.WeakSet(), []
+    models = list(in_groups(BoostedTrees(n_trees=4, trees_per_group=1), data.examples()))
+
+    def watched(*_):
+        while models:
+            alive.add(models[0])
+            counts.append(len(alive))
+            yield models.pop(0)
+
+    monkeypatch.setattr(BoostedTrees, "in_groups", watched)
+    assert BoostedTrees().train(data.examples()).table["tree"].max() == 4
+    assert counts == [1, 2, 2, 2]
+
+
+def test_a_large_boosted_model_leaves_the_driver_and_stays_the_same(data, monkeypatch):
+    learner, shorter = BoostedTrees(n_trees=6, trees_per_group=2), BoostedTrees(n_trees=3)
+    whole = learner.train(data.examples())
+    monkeypatch.setattr(learners, "MAX_DRIVER_NODES", 70)
+    monkeypatch.setattr(shards, "_BROADCAST_FROM_BYTES", 0)
+    in_parts = learner.train(data.examples())
+    assert len(in_parts.shared) == 3 and np.array_equal(in_parts.table, whole.table)
+    assert np.array_equal(shorter.part_of(in_parts).table, whole.table[whole.table["tree"] <= 3])
