@@ -7,8 +7,10 @@ import numpy as np
 import pytest
 
 from holdfast.learning import learners, shards
+from holdfast.learning.large_trees import LargeTrees
 from holdfast.learning.learners import BalancedForest, BoostedTrees, RandomForest
 from holdfast.learning.predictors import sigmoid
+from holdfast.learning.stages import PredictorModel
 from holdfast.learning.training import TrainingSet, out_of_fold, scores_of
 from holdfast.runtime import local_frame
 
@@ -62,3 +64,14 @@ def test_a_large_boosted_model_leaves_the_driver_and_stays_the_same(data, monkey
     in_parts = learner.train(data.examples())
     assert len(in_parts.shared) == 3 and np.array_equal(in_parts.table, whole.table)
     assert np.array_equal(shorter.part_of(in_parts).table, whole.table[whole.table["tree"] <= 3])
+
+
+def test_a_large_forest_is_saved_and_loaded_in_parts(data, tmp_path, monkeypatch):
+    whole = DEEP_FOREST.train(data.examples())
+    monkeypatch.setattr(learners, "MAX_DRIVER_NODES", 100)
+    monkeypatch.setattr(learners, "NODES_PER_PART", 100)
+    data.fit(DEEP_FOREST).stages[0].save(f"{tmp_path}/model")
+    loaded = PredictorModel.load(f"{tmp_path}/model").predictor
+    assert isinstance(loaded, LargeTrees) and len(loaded.shared) == 3
+    assert np.array_equal(loaded.table, whole.table)
+    assert loaded.importances(5) == pytest.approx(whole.importances(5), abs=1e-12)
