@@ -6,13 +6,14 @@ import weakref
 import numpy as np
 import pytest
 
-from holdfast.learning import learners, shards
+from holdfast.learning import learners, ranking, shards
 from holdfast.learning.large_trees import LargeTrees
 from holdfast.learning.learners import BalancedForest, BoostedTrees, RandomForest
 from holdfast.learning.predictors import sigmoid
 from holdfast.learning.stages import PredictorModel
 from holdfast.learning.training import TrainingSet, out_of_fold, scores_of
 from holdfast.runtime import local_frame
+from tests.support import roc_auc
 
 INPUTS = np.random.default_rng(0).integers(0, (2, 5, 20, 3000), (6000, 4)).astype(float)
 LABELS = (np.random.default_rng(1).random(6000) < sigmoid(INPUTS @ (1, 0.5, -0.3, 0))).astype(int)
@@ -75,3 +76,11 @@ def test_a_large_forest_is_saved_and_loaded_in_parts(data, tmp_path, monkeypatch
     assert isinstance(loaded, LargeTrees) and len(loaded.shared) == 3
     assert np.array_equal(loaded.table, whole.table)
     assert loaded.importances(5) == pytest.approx(whole.importances(5), abs=1e-12)
+
+
+@pytest.mark.parametrize("rows_per_range", [2000, 500_000])
+def test_ranking_in_ranges_gives_the_exact_roc_auc_whatever_the_ties(data, monkeypatch, rows_per_range):
+    monkeypatch.setattr(ranking, "ROWS_PER_RANGE", rows_per_range)
+    found = ranking.roc_aucs(data.rows, data.size, 4, lambda inputs: inputs.T)
+    assert found == pytest.approx({model: roc_auc(LABELS, scores) for model, scores in enumerate(INPUTS.T)}, abs=1e-12)
+    assert ranking.roc_aucs(data.rows.where("churned = 1"), LABELS.sum(), 4, lambda inputs: inputs.T) == {}
