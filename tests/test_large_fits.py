@@ -1,6 +1,7 @@
 """Large models and long tables take bounded memory and give the results of the plain computation."""
 
 import pickle
+import tracemalloc
 import weakref
 
 import numpy as np
@@ -9,7 +10,8 @@ import pytest
 from holdfast.learning import learners, ranking, shards
 from holdfast.learning.large_trees import LargeTrees
 from holdfast.learning.learners import BalancedForest, BoostedTrees, RandomForest
-from holdfast.learning.predictors import sigmoid
+from holdfast.learning.nodes import Bins, Growth, leaves_reached
+from holdfast.learning.predictors import Trees, sigmoid
 from holdfast.learning.stages import PredictorModel
 from holdfast.learning.training import TrainingSet, out_of_fold, scores_of
 from holdfast.runtime import local_frame
@@ -27,6 +29,20 @@ def data(spark):
     return TrainingSet.of(frame, "abcd")
 
 
+def peak_bytes(work) -> int:
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def noisy_trees(count: int, depth: int) -> np.ndarray:
+    sums = np.random.default_rng(2).normal(LABELS, size=(count, len(LABELS)))
+    return Growth(depth).grow(Bins(INPUTS), np.arange(4), sums, np.ones_like(sums), None)
+
+
 def test_a_large_forest_is_fitted_in_parts_and_scores_like_a_whole_one(data, monkeypatch):
     def fit_and_score():
         model = data.fit(DEEP_FOREST)
@@ -84,3 +100,18 @@ def test_ranking_in_ranges_gives_the_exact_roc_auc_whatever_the_ties(data, monke
     found = ranking.roc_aucs(data.rows, data.size, 4, lambda inputs: inputs.T)
     assert found == pytest.approx({model: roc_auc(LABELS, scores) for model, scores in enumerate(INPUTS.T)}, abs=1e-12)
     assert ranking.roc_aucs(data.rows.where("churned = 1"), LABELS.sum(), 4, lambda inputs: inputs.T) == {}
+
+
+@pytest.mark.parametrize("depth", [0, 3, 9, 40])
+@pytest.mark.parametrize("n_rows", [0, 1, 700, 5999])
+def test_few_and_many_rows_reach_the_leaves_of_a_plain_walk(depth, n_rows):
+    nodes, inputs = noisy_trees(3, depth), INPUTS[:n_rows]
+    at = np.arange(3)[:, None].repeat(n_rows, axis=1)
+    for _ in range(depth):
+        at += nodes["left"][at] + (inputs[np.arange(n_rows), nodes["feature"][at]] > nodes["threshold"][at])
+    assert np.array_equal(leaves_reached(nodes, inputs), at)
+
+
+def test_scoring_holds_no_value_per_tree_and_row():
+    forest = Trees(noisy_trees(100, 3), boosted=False)
+    assert peak_bytes(lambda: forest.probabilities(INPUTS, None)) < 100 * len(INPUTS) * 8 / 4
