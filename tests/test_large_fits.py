@@ -115,3 +115,12 @@ def test_few_and_many_rows_reach_the_leaves_of_a_plain_walk(depth, n_rows):
 def test_scoring_holds_no_value_per_tree_and_row():
     forest = Trees(noisy_trees(100, 3), boosted=False)
     assert peak_bytes(lambda: forest.probabilities(INPUTS, None)) < 100 * len(INPUTS) * 8 / 4
+
+
+def test_histograms_are_exact_without_a_copy_of_each_row_per_feature():
+    inputs = np.tile(INPUTS, (5, 10))
+    bins, rows, amounts = Bins(inputs), np.arange(len(inputs)), np.random.default_rng(3).random((3, len(inputs)))
+    arguments = np.arange(40)[None], np.zeros_like(rows), rows, amounts
+    expected = [np.concatenate([np.bincount(codes, amount) for codes in bins.codes.T]) for amount in amounts]
+    assert np.array_equal(bins.histograms(*arguments), expected)
+    assert peak_bytes(lambda: bins.histograms(*arguments)) < inputs.nbytes / 4
