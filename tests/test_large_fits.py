@@ -124,3 +124,10 @@ def test_histograms_are_exact_without_a_copy_of_each_row_per_feature():
     expected = [np.concatenate([np.bincount(codes, amount) for codes in bins.codes.T]) for amount in amounts]
     assert np.array_equal(bins.histograms(*arguments), expected)
     assert peak_bytes(lambda: bins.histograms(*arguments)) < inputs.nbytes / 4
+
+
+def test_cached_rows_are_compact_and_give_back_the_chosen_entries(data):
+    assert len(pickle.dumps(data.blocks.collect())) < INPUTS.nbytes / 2
+    examples = data.using("da").examples(without_fold=0)
+    shards = examples.from_shards(lambda shard: np.c_[shard.inputs, shard.labels], range(data.n_shards))
+    assert sorted(np.vstack(shards).tolist()) == sorted(np.c_[INPUTS[:, [3, 0]], LABELS][1::2].tolist())
