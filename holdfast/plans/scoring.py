@@ -15,8 +15,10 @@ from holdfast.operators.attribution import Explained
 from holdfast.operators.binning import as_levels
 from holdfast.operators.features import CHARGE_FEATURES, RISK_FLAGS
 from holdfast.operators.information import feature_information
+from holdfast.operators.mixed_scores import LeafTables
 from holdfast.operators.permutations import WALKS, explain_by_permutations
 from holdfast.operators.splits import SEED
+from holdfast.operators.trees import TreeModel
 from holdfast.runtime import materialize, small_table, spread, together
 from holdfast.schema import FEATURES
 from holdfast.sources.registry import ModelRegistry
@@ -51,7 +53,8 @@ def model_agnostic_attributions(
     Only predictions are used, so this serves a model of any family. The error falls with the root of ``walks``.
     """
     model, customers = ModelRegistry(spark, data_dir, model_dir).load(), read_customers(spark, data_dir)
-    explained = explain_by_permutations(model.score(customers), customers, model.score, walks, seed)
+    tables = LeafTables.of(model) if isinstance(model, TreeModel) else None
+    explained = explain_by_permutations(model.score(customers), customers, model.score, walks, seed, tables)
     parts = explained.long_form("customer_id", "churn_probability")
     return parts.select("customer_id", "feature", "attribution", "base_value", "churn_probability")
 

@@ -8,6 +8,7 @@ import pytest
 from holdfast.learning.explaining import explain
 from holdfast.learning.learners import BalancedForest, BoostedTrees, Logistic, NeuralNet, RandomForest
 from holdfast.learning.training import Split
+from holdfast.operators import mixed_scores
 from holdfast.plans import retention, scoring, service
 from holdfast.sources.artifacts import save_artifact
 from holdfast.sources.registry import ModelRegistry
@@ -67,3 +68,16 @@ def test_sampled_attributions_come_near_the_exact_ones(spark, awkward_dir):
     assert (found.attribution[~found.feature.isin(model.features)] == 0).all()
     totals = found.groupby("customer_id").agg({"attribution": "sum", "base_value": "max", "churn_probability": "max"})
     assert (totals.base_value + totals.attribution).tolist() == pytest.approx(totals.churn_probability.tolist())
+
+
+def test_walks_through_leaf_tables_equal_those_through_mixed_rows(spark, data_dir, monkeypatch):
+    def attributions() -> list[float]:
+        found = scoring.model_agnostic_attributions(spark, data_dir, walks=6).collect()
+        return [row.attribution for row in sorted(found)]
+
+    model = ModelRegistry(spark, data_dir).load()
+    assert mixed_scores.LeafTables.of(model)
+    by_tables = attributions()
+    monkeypatch.setattr(mixed_scores, "TESTS_PER_TABLE", 0)
+    assert mixed_scores.LeafTables.of(model) is None
+    assert by_tables == pytest.approx(attributions(), abs=1e-11)
