@@ -131,3 +131,10 @@ def test_cached_rows_are_compact_and_give_back_the_chosen_entries(data):
     examples = data.using("da").examples(without_fold=0)
     shards = examples.from_shards(lambda shard: np.c_[shard.inputs, shard.labels], range(data.n_shards))
     assert sorted(np.vstack(shards).tolist()) == sorted(np.c_[INPUTS[:, [3, 0]], LABELS][1::2].tolist())
+
+
+def test_a_boosting_step_gets_its_slopes_without_new_arrays():
+    margins, labels, weights = INPUTS[:, 2] * 4 - 40, LABELS.astype(float), INPUTS[:, 1].copy()
+    slopes, chances = np.empty((2, len(margins))), 1 / (1 + np.exp(-margins.clip(-30, 30)))
+    assert peak_bytes(lambda: learners._fill_slopes(slopes, margins, labels, weights)) < margins.nbytes
+    assert np.array_equal(slopes, weights * np.stack((labels - chances, chances * (1 - chances))))
