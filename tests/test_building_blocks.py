@@ -157,3 +157,12 @@ def test_inversion_tail_matches_counting_all_orders():
     for inversions in range(16):
         as_extreme = np.mean([abs(count - 7.5) >= abs(inversions - 7.5) for count in counts])
         assert tails.inversions_tail(inversions, 6) == pytest.approx(as_extreme)
+
+
+def test_a_large_upsert_deals_its_rows_evenly_into_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "FEW_KEYS", 0)
+    monkeypatch.setattr(store, "ROWS_PER_TASK", 500)
+    table, news = StoredTable(spark, str(tmp_path)), spark.range(6000).selectExpr("id AS key", "1 AS at")
+    table.upsert(news, "tag", "key", lambda rows: newest_per_key(rows, ["key"], ["at"]))
+    sizes = [size for _, size in table.read().groupBy(F.col("_metadata.file_path")).count().collect()]
+    assert sum(sizes) == 6000 and len(sizes) == 12 and max(sizes) < 600
