@@ -159,3 +159,14 @@ def test_lookups_report_unknown_ids_and_count_each_request_once(spark, awkward_d
     for row in read_rows(awkward_dir, "subscribers"):
         profile = json.loads(profiles[row["customer_id"]])
         assert (profile["account"]["tenure_months"], profile["actual_churn"]) == (row["tenure"], row["churn"] == "Yes")
+
+
+def test_many_long_campaigns_share_one_ranking(spark, monkeypatch):
+    chance = random.Random(11)
+    rows = [(f"c{number}", chance.choice([1, 7, 625]), chance.randrange(30)) for number in range(5000)]
+    candidates = local_frame(spark, rows, "customer_id string, cost_cents bigint, roi_cents bigint")
+    plans = list(itertools.product([0, 40_003, 10**9], [5, 1001, 2000]))
+    monkeypatch.setattr(budget, "allocate", lambda *_: pytest.fail("A campaign ranked the candidates for itself."))
+    found = budget.fund(candidates, local_frame(spark, plans, "budget_cents bigint, max_customers int")).collect()
+    expected = [(*plan, *pick) for plan in plans for pick in walk_one_by_one(rows, *plan) or [[None] * 5]]
+    assert len(found) == len(expected) and set(map(tuple, found)) == set(expected)
