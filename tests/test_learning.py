@@ -283,3 +283,15 @@ def test_a_finished_repeat_leaves_no_rows_cached(spark, small_dir, tmp_path, mon
     monkeypatch.setattr(benchmark, "train_runs", watched)
     benchmarks.repeated_benchmark(spark, small_dir, str(tmp_path), 2, ("dummy",), ("all",))
     assert [one.is_cached for one in blocks] == [False, False]
+
+
+def test_a_fitted_fold_leaves_no_rows_cached(spark, awkward_dir, monkeypatch):
+    fit, blocks = modelling.TrainingSet.fit, []
+
+    def watched(data, learner):
+        blocks.append(data.blocks)
+        return fit(data, learner)
+
+    monkeypatch.setattr(modelling.TrainingSet, "fit", watched)
+    modelling.out_of_fold_predictions(spark, awkward_dir, replace(BOOSTING, n_trees=1))
+    assert [one.is_cached for one in blocks] == [False] * 5
