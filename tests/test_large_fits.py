@@ -10,7 +10,7 @@ import pytest
 from holdfast.learning import learners, ranking, shards
 from holdfast.learning.large_trees import LargeTrees
 from holdfast.learning.learners import BalancedForest, BoostedTrees, RandomForest
-from holdfast.learning.nodes import Bins, Growth, leaves_reached
+from holdfast.learning.nodes import Bins, Growth, leaves_reached, weighted_leaves
 from holdfast.learning.predictors import Trees, sigmoid
 from holdfast.learning.stages import PredictorModel
 from holdfast.learning.training import TrainingSet, out_of_fold, scores_of
@@ -138,3 +138,11 @@ def test_a_boosting_step_gets_its_slopes_without_new_arrays():
     slopes, chances = np.empty((2, len(margins))), 1 / (1 + np.exp(-margins.clip(-30, 30)))
     assert peak_bytes(lambda: learners._fill_slopes(slopes, margins, labels, weights)) < margins.nbytes
     assert np.array_equal(slopes, weights * np.stack((labels - chances, chances * (1 - chances))))
+
+
+@pytest.mark.parametrize("n_rows", [0, 5999])
+def test_leaves_weigh_the_same_without_the_rows_that_a_tree_leaves_out(n_rows):
+    nodes, inputs, labels = noisy_trees(3, 40), INPUTS[:n_rows], LABELS[:n_rows]
+    bags, leaves = np.random.default_rng(4).poisson(size=(3, n_rows)) * 1.7, leaves_reached(nodes, inputs).ravel()
+    expected = [np.bincount(leaves, amount.ravel(), len(nodes)) for amount in (bags * labels, bags)]
+    assert np.array_equal(weighted_leaves(nodes, inputs, labels, bags), expected)
