@@ -146,3 +146,9 @@ def test_leaves_weigh_the_same_without_the_rows_that_a_tree_leaves_out(n_rows):
     bags, leaves = np.random.default_rng(4).poisson(size=(3, n_rows)) * 1.7, leaves_reached(nodes, inputs).ravel()
     expected = [np.bincount(leaves, amount.ravel(), len(nodes)) for amount in (bags * labels, bags)]
     assert np.array_equal(weighted_leaves(nodes, inputs, labels, bags), expected)
+
+
+def test_sums_over_many_shards_are_finished_on_the_executors(data, monkeypatch):
+    monkeypatch.setattr(shards, "_FAN_IN", 2)
+    examples = TrainingSet.of(data.rows, "abcd", rows_per_shard=1200).examples()
+    assert examples.add_up_remotely(lambda shard: shard.inputs.sum(axis=0), list) == INPUTS.sum(axis=0).tolist()
